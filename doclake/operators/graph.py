@@ -1,0 +1,74 @@
+"""Connectivity over an edge table ``(source, target)``, in logarithmically many passes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doclake.operators.keyed import skew_join
+from doclake.scratch import materialize, materialize_measured
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """``(source, target, depth)`` for every node that another node reaches along the edges.
+
+    Each pass doubles the path length covered: a shortest path longer than ``reach`` is one of
+    exactly ``reach`` steps followed by one that is known already.
+    """
+    is_loop = F.col("source") == F.col("target")
+    direct = edges.where(~is_loop).select("source", "target", F.lit(1).alias("depth")).distinct()
+    paths, longest = materialize_measured(direct, F.max("depth"))
+    reach = 1
+    while longest == reach:
+        heads = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
+        tails = paths.withColumnRenamed("source", "via")
+        longer = skew_join(heads, tails, "via").select(
+            "source", "target", (F.col("depth") + reach).alias("depth")
+        )
+        merged = paths.unionByName(longer.where(~is_loop))
+        paths, longest = materialize_measured(
+            merged.groupBy("source", "target").agg(F.min("depth").alias("depth")), F.max("depth")
+        )
+        reach *= 2
+    return paths
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node that is connected to a smaller one; the root is the smallest.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). Neither step adds edges, and neither gathers a neighbourhood.
+    """
+    links = materialize(
+        edges.where(F.col("source") != F.col("target"))
+        .select(
+            F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
+        )
+        .distinct()
+    )
+    while not _is_star_forest(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours on to its smallest one."""
+    least = _least_neighbours(links).withColumnRenamed("node", "root")
+    moved = skew_join(links, least, "root", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and its other smaller neighbours, to its smallest neighbour."""
+    node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    moved = skew_join(links, _least_neighbours(links), "node")
+    return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether every linked node either has exactly one root or is a root itself."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_member", "name"))
+    roles = ends.groupBy("name").agg(F.max("is_member").alias("is_member"), F.count("*").alias("n"))
+    return roles.where((F.col("is_member") == 1) & (F.col("n") > 1)).isEmpty()

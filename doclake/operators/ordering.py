@@ -1,0 +1,72 @@
+"""Running totals and neighbours in ordered groups of any size.
+
+A window function sorts a whole group in one task. Here the rows are range-partitioned by group and
+order, which cuts a large group into slices. Windows run inside the slices, and one summary row per
+slice carries what they need to know about each other.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from doclake.scratch import materialize
+
+
+def scan_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    totals: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add order-dependent columns within each group of ``keys``; no keys make one group.
+
+    Each mapping names new columns. ``totals`` are running sums up to and including the row.
+    ``previous`` and ``following`` are the nearest non-null value in an earlier or a later row.
+    ``order`` must tell apart all rows of a group whose relative position matters.
+    """
+    totals, previous, following = totals or {}, previous or {}, following or {}
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order).withColumns(
+            {"_group": F.struct(*keys) if keys else F.lit(0), "_slice": F.spark_partition_id()}
+        )
+    )
+    inside = Window.partitionBy("_group", "_slice")
+    across = Window.partitionBy("_group")
+    summaries, carried, results = {}, {}, {}
+
+    for name, value in totals.items():
+        summaries[name] = F.sum(value)
+        carried[name] = F.sum(name).over(_before(across.orderBy("_slice")))
+        so_far = inside.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        results[name] = F.sum(value).over(so_far) + F.coalesce(f"_{name}", F.lit(0))
+
+    for values, direction, nearest in ((previous, F.asc, F.max_by), (following, F.desc, F.min_by)):
+        for name, value in values.items():
+            summaries[name] = nearest(value, F.when(value.isNotNull(), F.struct(*order)))
+            carried[name] = F.last(name, True).over(_before(across.orderBy(direction("_slice"))))
+            near = F.last(value, True).over(_before(inside.orderBy(*map(direction, order))))
+            results[name] = F.coalesce(near, f"_{name}")
+
+    # Only groups that cross a border between slices remain: at most two rows per slice.
+    borders = (
+        sliced.groupBy("_group", "_slice")
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
+        .select(
+            "_group",
+            "_slice",
+            F.count("*").over(across).alias("_slices"),
+            *(value.alias(f"_{name}") for name, value in carried.items()),
+        )
+        .where(F.col("_slices") > 1)
+    )
+    return sliced.join(F.broadcast(borders), ["_group", "_slice"], "left").select(
+        *rows.columns, *(value.alias(name) for name, value in results.items())
+    )
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
