@@ -124,9 +124,7 @@ def sections(page_texts: ColumnOrName) -> Column:
             F.transform(F.slice(found, first, F.size(found) - first + 1), from_block)
         )
 
-    return bind(
-        page_texts, lambda all_pages: bind(blocks(all_pages), lambda found: choose(all_pages, found))
-    )
+    return bind(page_texts, lambda bound: bind(blocks(bound), lambda found: choose(bound, found)))
 
 
 def section_id(section_order: ColumnOrName) -> Column:

@@ -32,7 +32,8 @@ def extraction_status(document: ColumnOrName) -> Column:
 
 def language(document: ColumnOrName) -> Column:
     """``es`` if the text holds a Spanish marker word, else ``en``; null without text."""
-    spanish = F.concat(F.lit(" "), document, F.lit(" ")).rlike(f" (?i:{'|'.join(SPANISH_MARKERS)}) ")
+    padded = F.concat(F.lit(" "), document, F.lit(" "))
+    spanish = padded.rlike(f" (?i:{'|'.join(SPANISH_MARKERS)}) ")
     return F.get(F.lit(["en", "es"]), spanish.cast("int"))
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from doclake.functions.arrays import ColumnOrName, bind, column, no_strings
 
-# Bodies of regex character classes: Unicode white space, line breaks, and letters and numbers.
-SPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-LINE_BREAK = r"\x0A-\x0D\x1C-\x1E\x85\x{2028}\x{2029}"
+# Bodies of regex character classes: white space, line breaks, and letters and numbers. The first
+# two add the ASCII separators to Unicode's sets. Spelled out as ranges they match far more slowly.
+SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
+LINE_BREAK = r"\v\x1C-\x1E"
 ALPHANUMERIC = r"\p{L}\p{N}"
 
 

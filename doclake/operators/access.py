@@ -14,7 +14,7 @@ from doclake.functions import labels
 from doclake.functions.arrays import no_strings
 from doclake.operators.chunking import distinct_chunks
 from doclake.operators.graph import shortest_paths
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import StoredLookup, salted_join
 from doclake.scratch import materialize
 
 # Stands for every level that is missing or not spelled like a known one.
@@ -42,12 +42,14 @@ OPEN_TITLE_LEVELS = ("public", "internal")
 ANALYST_DOCUMENT_COLUMNS = ("document_id", "doc_type", "owner_org", "quality_score")
 ANALYST_LOG_COLUMNS = ("query_id", "query_ts", "business_unit", "question_text", "feedback_rating")
 
+_SHELF = ("scope", "level")
+
 
 def effective_groups(entitlements: DataFrame) -> DataFrame:
     """Every group that a principal belongs to, however indirectly, with the fewest steps to it."""
     memberships = _memberships(entitlements)
     return (
-        skew_join(memberships, _lineage(memberships), "member_of")
+        salted_join(memberships, _lineage(memberships), "member_of", by="principal")
         .where(F.col("principal") != F.col("group_name"))
         .groupBy("principal", "group_name")
         .agg((F.min("depth") + 1).alias("depth"))
@@ -67,13 +69,13 @@ def profiles(entitlements: DataFrame) -> DataFrame:
     )
     role = F.when(F.col("group_name").isin(*ROLES), F.col("group_name"))
     group_rights = (
-        skew_join(_lineage(memberships), grants.distinct(), "group_name", "left")
+        salted_join(_lineage(memberships), grants.distinct(), "group_name", "left", by="member_of")
         .select("member_of", role.alias("role"), "business_unit")
         .dropna(how="all", subset=["role", "business_unit"])
         .distinct()
     )
     return (
-        skew_join(memberships, group_rights, "member_of")
+        salted_join(memberships, group_rights, "member_of", by="principal")
         .unionByName(entitlements, allowMissingColumns=True)
         .groupBy("principal")
         .agg(
@@ -90,10 +92,9 @@ def secured_chunks(chunks: DataFrame, entitlements: DataFrame, callers: Sequence
     roles must read its level. Different roles may pass the two tests.
     """
     callers_only = profiles(entitlements).where(F.col("principal").isin(list(callers)))
-    clearances = materialize(_clearances(callers_only).select("principal", "scope", "level"))
-    return skew_join(_shelved(distinct_chunks(chunks)), clearances, ["scope", "level"]).select(
-        F.col("principal").alias("caller"), *chunks.columns
-    )
+    clearances = StoredLookup(_clearances(callers_only).select("principal", *_SHELF), _SHELF)
+    visible = clearances.join(_shelved(distinct_chunks(chunks)), by="chunk_id")
+    return visible.select(F.col("principal").alias("caller"), *chunks.columns)
 
 
 def access_review(entitlements: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -119,8 +120,9 @@ def access_review(entitlements: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     restricted = F.when(F.col("level") == "restricted", F.col("chunks")).otherwise(0)
     counts = ("visible_chunks", "visible_documents", "restricted_chunks")
+    clearances = StoredLookup(_clearances(principals.select(*rights).distinct()), _SHELF)
     visible = (
-        skew_join(label_sets, _clearances(principals.select(*rights).distinct()), ["scope", "level"])
+        clearances.join(label_sets, by="label_set")
         .groupBy(*rights, "label_set")
         .agg(
             F.sum("chunks").alias("visible_chunks"),
@@ -130,7 +132,7 @@ def access_review(entitlements: DataFrame, chunks: DataFrame) -> DataFrame:
         .groupBy(*rights)
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    reviewed = skew_join(principals, visible, rights, "left").fillna(0)
+    reviewed = salted_join(principals, visible, rights, "left", by="principal").fillna(0)
     return reviewed.select("principal", *rights, *counts)
 
 
@@ -168,7 +170,7 @@ def with_refusal(requests: DataFrame, entitlements: DataFrame) -> DataFrame:
         .when(~(_is_overseer(F.array(claimed)) | holds_unit), "unit_not_granted")
     )
     requesters = profiles(entitlements).withColumnRenamed("principal", "requester_principal")
-    joined = skew_join(requests, requesters, "requester_principal", "left")
+    joined = salted_join(requests, requesters, "requester_principal", "left", by="query_id")
     return joined.select(*requests.columns, refusal.alias("refusal"))
 
 

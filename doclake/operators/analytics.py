@@ -13,8 +13,9 @@ from doclake.functions.arrays import element_count
 from doclake.functions.files import checksum
 from doclake.operators import extraction, metadata
 from doclake.operators.chunking import distinct_chunks
-from doclake.operators.keyed import skew_join
-from doclake.operators.manifest import attach_files, current_rows, identified
+from doclake.operators.joins import salted_join
+from doclake.operators.keyed import spread
+from doclake.operators.manifest import attach_files, current_rows, named_files
 from doclake.operators.silver import DESCRIPTIVE_FIELDS
 from doclake.operators.vector_status import current_vectors
 from doclake.scratch import materialize
@@ -155,7 +156,7 @@ def holdings(files: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     sums = [F.sum(name).alias(name) for name in ("unreadable_count", "page_count", "section_count")]
     per_document = (
-        attach_files(identified(manifest).select("document_id", "file_name"), measured)
+        attach_files(named_files(manifest), measured)
         .dropDuplicates(list(VERSION_KEY))
         .groupBy("document_id")
         .agg(F.count("*").alias("version_count"), *sums)
@@ -186,9 +187,8 @@ def section_changes(manifest: DataFrame, texts: DataFrame) -> DataFrame:
         ),
     )
     outlines = materialize(texts.select("file_name", outline.alias("outline")))
-    sides = _file_pairs(manifest, outlines.select("file_name")).unpivot(
-        "document_id", ["old", "new"], "side", "file_name"
-    )
+    pairs = materialize(_file_pairs(manifest, outlines.select("file_name")))
+    sides = pairs.unpivot("document_id", ["old", "new"], "side", "file_name")
     same_title = Window.partitionBy("document_id", "side", "section_title").orderBy("section_order")
 
     def section_on(side: str) -> Column:
@@ -201,8 +201,7 @@ def section_changes(manifest: DataFrame, texts: DataFrame) -> DataFrame:
         .when(F.col("old.digest") != F.col("new.digest"), "changed")
     )
     return (
-        attach_files(sides, outlines)
-        .repartition("document_id")
+        spread(attach_files(sides, outlines), "document_id")
         .select("document_id", "side", F.inline("outline"))
         .withColumn("occurrence", F.row_number().over(same_title))
         .groupBy("document_id", "section_title", "occurrence")
@@ -221,12 +220,15 @@ def section_changes(manifest: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _file_pairs(manifest: DataFrame, readable: DataFrame) -> DataFrame:
     """Per document, its readable current file (``new``) and the other one named last (``old``)."""
-    current = attach_files(current_rows(manifest), readable).select(
-        "document_id", F.col("file_name").alias("new")
-    )
+    candidates = attach_files(named_files(manifest), readable)
+    current = current_rows(manifest).select("document_id", F.col("file_name").alias("current"))
+    is_current = F.col("file_name") == F.col("current")
     return (
-        skew_join(attach_files(manifest, readable), current, "document_id")
-        .where(F.col("file_name") != F.col("new"))
-        .groupBy("document_id", "new")
-        .agg(F.max_by("file_name", "line_no").alias("old"))
+        salted_join(candidates, current, "document_id", by="file_name")
+        .groupBy("document_id")
+        .agg(
+            F.max(F.when(is_current, F.col("file_name"))).alias("new"),
+            F.max_by("file_name", F.when(~is_current, F.col("line_no"))).alias("old"),
+        )
+        .dropna()
     )

@@ -50,7 +50,9 @@ class ExtractiveModel:
             )
 
         def quoted(best: Column) -> Column:
-            return F.concat_ws(" ", text.clean(best["sentence"]), citations.marker(best["position"]))
+            return F.concat_ws(
+                " ", text.clean(best["sentence"]), citations.marker(best["position"])
+            )
 
         best = bind(
             F.array_distinct(text.terms("question_text")),
@@ -68,11 +70,13 @@ class LanguageModel:
 
     def draft(self) -> Column:
         prompt = F.concat_ws("\n\n", "system_text", "prompt_text")
-        return infer(F.when(F.col("passage_count") > 0, prompt), self.load, "string", self.batch_size)
+        return infer(
+            F.when(F.col("passage_count") > 0, prompt), self.load, "string", self.batch_size
+        )
 
 
 def with_context(requests: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add ``context``: the published chunks in ``retrieved_chunk_ids``, each with its position."""
+    """Each request once, with ``context``: the published chunks it retrieved, by position."""
     cited = chunks.select("chunk_id", "document_id", "chunk_text", "citation_label")
     return (
         with_passages(requests, "query_id", "retrieved_chunk_ids", cited)
@@ -96,11 +100,14 @@ def build_prompts(grounded: DataFrame) -> DataFrame:
             F.lit(")"),
         )
 
-    prompt = F.concat_ws(
-        "", F.lit("Question:\n"), "question_text", F.lit("\n\nContext:"), F.transform("context", entry)
-    )
+    question = F.concat_ws("", F.lit("Question:\n"), "question_text", F.lit("\n\nContext:"))
+    prompt = F.concat_ws("", question, F.transform("context", entry))
     return grounded.withColumns(
-        {"system_text": F.lit(SYSTEM_TEXT), "prompt_text": prompt, "passage_count": F.size("context")}
+        {
+            "system_text": F.lit(SYSTEM_TEXT),
+            "prompt_text": prompt,
+            "passage_count": F.size("context"),
+        }
     )
 
 
@@ -134,7 +141,9 @@ def answer(prompts: DataFrame, model: AnswerModel = ExtractiveModel()) -> DataFr
         prompts.withColumn("_draft", model.draft())
         .withColumn("response_text", response)
         .withColumn("_cited", cited)
-        .withColumns({"cited_chunk_ids": F.array_distinct("_cited.chunk_id"), "confidence": confidence})
+        .withColumns(
+            {"cited_chunk_ids": F.array_distinct("_cited.chunk_id"), "confidence": confidence}
+        )
         .drop("_draft", "_cited")
     )
 

@@ -4,19 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions import labels
-from doclake.functions.arrays import element_count
+from doclake.functions.arrays import element_count, no_strings
 from doclake.functions.dates import utc_day
 from doclake.operators import access, metadata
-from doclake.operators.chunking import distinct_chunks
+from doclake.operators.chunking import distinct_chunks, with_document_fields
 from doclake.operators.history import version_starts
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import salted_join
 from doclake.operators.manifest import current_rows
 from doclake.operators.ordering import scan_groups
-from doclake.operators.requests import distinct_requests, retrievals
+from doclake.operators.requests import distinct_requests, hot_chunks, retrievals
 
 
 def policy_violations(log: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Every retrieved position that was unknown, outside the request's unit or above its ceiling."""
+    """Every hit that was unknown, outside the request's unit or above its ceiling."""
     positions = distinct_requests(log).select(
         "*", F.posexplode("retrieved_chunk_ids").alias("index", "chunk_id")
     )
@@ -28,7 +28,7 @@ def policy_violations(log: DataFrame, chunks: DataFrame) -> DataFrame:
         .when(_is_too_sensitive(), "above_ceiling")
     )
     return (
-        skew_join(positions, published, "chunk_id", "left")
+        salted_join(positions, published, "chunk_id", "left", by="query_id", hot=hot_chunks(log))
         .select(
             "query_id",
             (F.col("index") + 1).alias("hit_position"),
@@ -45,7 +45,7 @@ def policy_violations(log: DataFrame, chunks: DataFrame) -> DataFrame:
 def policy_alerts(log: DataFrame, chunks: DataFrame) -> DataFrame:
     """One row per request that retrieved published chunks of another unit or above its ceiling."""
     return (
-        retrievals(distinct_requests(log), _chunk_labels(chunks))
+        retrievals(log, _chunk_labels(chunks))
         .where(_is_off_unit() | _is_too_sensitive())
         .groupBy("query_id", "query_ts", "requester_principal")
         .agg(
@@ -81,33 +81,55 @@ def entitlement_findings(log: DataFrame, entitlements: DataFrame) -> DataFrame:
     )
 
 
+def unused_entitlements(entitlements: DataFrame, log: DataFrame) -> DataFrame:
+    """The users and services that hold roles or units which none of their requests has claimed.
+
+    Groups ask nothing themselves and are left out.
+    """
+    usage = log.groupBy(F.col("requester_principal").alias("principal")).agg(
+        F.collect_set("requester_role").alias("claimed_roles"),
+        F.collect_set("business_unit").alias("claimed_units"),
+        F.max("query_ts").alias("last_request_ts"),
+    )
+    groups = entitlements.select(F.col("member_of").alias("principal")).distinct()
+
+    def unused(rights: str) -> Column:
+        claimed = F.coalesce(f"claimed_{rights}", no_strings())
+        return F.array_except(rights, claimed).alias(f"unused_{rights}")
+
+    return (
+        access.profiles(entitlements)
+        .join(groups, "principal", "left_anti")
+        .join(usage, "principal", "left")
+        .select("principal", unused("roles"), unused("units"), "last_request_ts")
+        .where(F.size("unused_roles") + F.size("unused_units") > 0)
+    )
+
+
 def label_changes(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     """The chunks whose labels lag behind their document's, with the old and the new labels.
 
     A known level is never lowered, since a section may be stricter than its document.
     """
     documents = metadata.clean_labels(current_rows(manifest)).select(
-        "document_id", "business_unit", "sensitivity_level"
-    )
-    stored = distinct_chunks(chunks).select(
-        "chunk_id",
         "document_id",
-        F.col("business_unit").alias("old_unit"),
-        F.col("sensitivity_level").alias("old_level"),
+        F.col("business_unit").alias("document_unit"),
+        F.col("sensitivity_level").alias("document_level"),
     )
-    old_rank = F.coalesce(labels.level_rank("old_level"), F.lit(0))
-    is_stricter = labels.level_rank("sensitivity_level") > old_rank
-    new_level = F.when(is_stricter, F.col("sensitivity_level")).otherwise(F.col("old_level"))
+    old_level, stated_level = F.col("sensitivity_level"), F.col("document_level")
+    old_rank = F.coalesce(labels.level_rank(old_level), F.lit(0))
+    is_stricter = labels.level_rank(stated_level) > old_rank
+    new_level = F.when(is_stricter, stated_level).otherwise(old_level)
     same_unit = F.col("new_unit").eqNullSafe(F.col("old_unit"))
     same_level = F.col("new_level").eqNullSafe(F.col("old_level"))
     return (
-        skew_join(stored, documents, "document_id")
+        with_document_fields(chunks, documents)
         .select(
             "chunk_id",
             "document_id",
-            "old_unit",
-            F.coalesce("business_unit", "old_unit").alias("new_unit"),
-            "old_level",
+            F.col("business_unit").alias("old_unit"),
+            F.coalesce("document_unit", "business_unit").alias("new_unit"),
+            old_level.alias("old_level"),
             new_level.alias("new_level"),
         )
         .where(~(same_unit & same_level))
@@ -122,9 +144,14 @@ def answer_lineage(
     Requests and versions are merged into one timeline per document, and each request takes the
     version before it. The cost is their sum, not their product, however popular a document is.
     """
+    documents = metadata.clean_labels(current_rows(manifest))
+    dated = with_document_fields(
+        chunks.select("chunk_id", "document_id"), documents.select("document_id", "expiration_date")
+    )
+    was_expired = metadata.expired_on(utc_day("query_ts")).alias("was_expired")
     uses = (
-        retrievals(distinct_requests(log), chunks.select("chunk_id", "document_id"))
-        .groupBy("query_id", "document_id", F.col("query_ts").alias("instant"))
+        retrievals(log, dated)
+        .groupBy("query_id", "document_id", F.col("query_ts").alias("instant"), was_expired)
         .agg(F.count("*").cast("int").alias("chunk_count"))
     )
     versions = version_starts(bronze).select(
@@ -140,16 +167,14 @@ def answer_lineage(
         previous={"checksum": version},
         following={"next_version": version},
     )
-    expiries = metadata.clean_labels(current_rows(manifest)).select("document_id", "expiration_date")
-    traced = timeline.where(F.col("query_id").isNotNull())
-    return skew_join(traced, expiries, "document_id", "left").select(
+    return timeline.where(F.col("query_id").isNotNull()).select(
         "query_id",
         "document_id",
         "chunk_count",
         "checksum",
         F.nullif(F.col("versions_so_far").cast("int"), F.lit(0)).alias("version_no"),
         F.col("next_version").isNotNull().alias("superseded_since"),
-        metadata.expired_on(utc_day("instant")).alias("was_expired"),
+        "was_expired",
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions import files as file_functions
-from doclake.operators.keyed import earliest, skew_join
-from doclake.operators.manifest import current_rows
+from doclake.operators.keyed import earliest
+from doclake.operators.manifest import attach_files, current_rows, identified
 from doclake.operators.ordering import scan_groups
 from doclake.scratch import materialize
 from doclake.sources.tables import BRONZE, VERSION_KEY
@@ -33,11 +33,9 @@ def bronze_rows(prints: DataFrame, manifest: DataFrame, ingest_ts: datetime) ->
 
 
 def pair_files(prints: DataFrame, manifest: DataFrame) -> DataFrame:
-    claims = manifest.where(F.col("document_id").isNotNull())
-    return skew_join(
-        claims.select("document_id", "file_name", "source_system"),
-        prints.select("file_name", "content_path", "file_size_bytes", "checksum"),
-        "file_name",
+    claims = identified(manifest).select("document_id", "file_name", "source_system")
+    return attach_files(
+        claims.distinct(), prints.select("file_name", "content_path", "file_size_bytes", "checksum")
     )
 
 
@@ -59,8 +57,7 @@ def versions_of(pairs: DataFrame, ingest_ts: datetime) -> DataFrame:
 
 def current_versions(prints: DataFrame, manifest: DataFrame) -> DataFrame:
     """The version that each document's current manifest row names, where that file exists."""
-    named = skew_join(current_rows(manifest), prints.select("file_name", "checksum"), "file_name")
-    return named.select(*VERSION_KEY)
+    return attach_files(current_rows(manifest), prints).select(*VERSION_KEY)
 
 
 def file_inventory(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doclake.functions import layout
 from doclake.functions.chunks import ChunkSize, token_windows
 from doclake.functions.citations import citation_label
+from doclake.operators.joins import hot_keys, salted_join
 from doclake.operators.metadata import label_sections
 from doclake.sources.tables import CHUNKS
 
@@ -17,6 +18,13 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.dropDuplicates(["chunk_id"])
 
 
+def with_document_fields(chunks: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each published chunk once, with the columns of its document; null if that is unknown."""
+    hot = hot_keys(chunks, "document_id")
+    published = distinct_chunks(chunks)
+    return salted_join(published, documents, "document_id", "left", by="chunk_id", hot=hot)
+
+
 def chunk_texts(texts: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
     """Cut whole texts into chunks, numbered from 0 by ``chunk_index``, without a shuffle."""
     per_section = F.transform(

@@ -73,6 +73,13 @@ def embed(rows: DataFrame, text_column: str, output: str, model: EmbeddingModel)
     )
 
 
+def embed_questions(questions: DataFrame, model: EmbeddingModel) -> DataFrame:
+    """Give the questions that came without a vector one from their text."""
+    is_bare = F.col("question_vector").isNull()
+    embedded = embed(questions.where(is_bare), "question_text", "question_vector", model)
+    return questions.where(~is_bare).unionByName(embedded)
+
+
 def embed_chunks(chunks: DataFrame, model: EmbeddingModel, run_ts: datetime) -> DataFrame:
     """One row of the embeddings table per row of ``chunks``: ``pending``, or ``error``."""
     vector = F.col("embedding_vector")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from doclake.functions import citations, text
 from doclake.functions.arrays import bind, string_set
 from doclake.operators import requests
-from doclake.operators.keyed import latest, skew_join
+from doclake.operators.joins import hot_keys, salted_join
+from doclake.operators.keyed import latest
 from doclake.operators.ordering import scan_groups
 from doclake.sources.tables import EVAL_SAMPLES
 
@@ -68,19 +69,18 @@ def audit_payloads(log: DataFrame, chunks: DataFrame) -> DataFrame:
         "entries",
         lambda entry: citations.resolve_marker_name(entry["marker"], "retrieved_chunk_ids"),
     )
-    shown = requests.distinct_requests(
-        log.withColumn("entries", _payload_entries(F.col("citation_payload"))).select(
-            "query_id",
-            F.col("citation_payload").isNull().alias("is_absent"),
-            F.col("entries.label").alias("labels"),
-            cited.alias("cited"),
-        )
-    )
-    is_right = F.zip_with(
-        "labels",
-        "passages",
-        lambda label, passage: passage["is_published"] & label.eqNullSafe(passage["citation_label"]),
+    shown = log.withColumn("entries", _payload_entries(F.col("citation_payload"))).select(
+        "query_id",
+        F.col("citation_payload").isNull().alias("is_absent"),
+        F.col("entries.label").alias("labels"),
+        cited.alias("cited"),
     )
+    labelled = chunks.select("chunk_id", "citation_label")
+
+    def names_passage(label: Column, passage: Column) -> Column:
+        return passage["is_published"] & label.eqNullSafe(passage["citation_label"])
+
+    is_right = F.zip_with("labels", "passages", names_passage)
     status = (
         F.when(F.col("is_absent"), "absent")
         .when(F.col("labels").isNull(), "malformed")
@@ -88,7 +88,7 @@ def audit_payloads(log: DataFrame, chunks: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        requests.with_passages(shown, "query_id", "cited", chunks.select("chunk_id", "citation_label"))
+        requests.with_passages(shown, "query_id", "cited", labelled, requests.hot_chunks(log))
         .withColumn("wrong_count", F.array_size(F.array_remove(is_right, True)))
         .select(
             "query_id",
@@ -114,7 +114,7 @@ def score_answers(samples: DataFrame, chunks: DataFrame) -> DataFrame:
         citations.markers("actual_answer"),
         lambda written: citations.resolve_marker(written, "actual_citations"),
     )
-    answers = distinct_samples(samples).select(
+    answers = samples.select(
         "eval_sample_id", "actual_answer", "expected_answer", F.array_distinct(cited).alias("cited")
     )
     evidence = text.terms(F.array_join("passages.chunk_text", " "))
@@ -137,6 +137,53 @@ def score_answers(samples: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
+def score_agreement(samples: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per kind of score, how closely the automatic one follows what people gave on the scale."""
+    pairs = (
+        F.struct(
+            F.lit(score).alias("score"),
+            F.col(f"{score}_score").alias("human"),
+            F.col(score).alias("automatic"),
+        )
+        for score in SCORES
+    )
+    human, automatic = F.col("human"), F.col("automatic")
+    return (
+        score_answers(samples, chunks)
+        .join(distinct_samples(samples), "eval_sample_id")
+        .select(F.inline(F.array(*pairs)))
+        .where(human.between(0, 1))
+        .groupBy("score")
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.avg(human).alias("mean_human"),
+            F.avg(automatic).alias("mean_automatic"),
+            F.avg(F.abs(human - automatic)).alias("mean_gap"),
+            F.avg(((human >= 0.5) == (automatic >= 0.5)).cast("int")).alias("same_side_share"),
+        )
+    )
+
+
+def dangling_expectations(samples: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The samples that expect unpublished chunks, so that no retrieval can pass them."""
+    expecting = samples.select(
+        "eval_sample_id",
+        F.col("query_id").isNull().alias("is_curated"),
+        string_set("expected_citations").alias("expected"),
+    )
+    missing = F.filter("passages", lambda passage: ~passage["is_published"])["chunk_id"]
+    return (
+        requests.with_passages(expecting, "eval_sample_id", "expected", chunks.select("chunk_id"))
+        .select(
+            "eval_sample_id",
+            "is_curated",
+            F.size("expected").alias("expected_count"),
+            F.sort_array(missing).alias("missing_citations"),
+        )
+        .where(F.size("missing_citations") > 0)
+    )
+
+
 def draw_samples(
     log: DataFrame, samples: DataFrame, run_ts: datetime, percent: int = 10
 ) -> DataFrame:
@@ -146,14 +193,19 @@ def draw_samples(
     on the curated list takes that list's latest expectations.
     """
     lot = F.conv(F.substring(F.md5("query_id"), 1, 8), 16, 10).cast("bigint") % 100
-    drawn = requests.distinct_requests(log.where(lot < percent))
+    drawn = log.where(lot < percent)
+    hot = hot_keys(drawn, "question_text")
     sampled = samples.select("query_id").distinct().withColumn("is_sampled", F.lit(True))
-    fresh = drawn.join(sampled, "query_id", "left").where(F.col("is_sampled").isNull())
+    fresh = (
+        requests.distinct_requests(drawn)
+        .join(sampled, "query_id", "left")
+        .where(F.col("is_sampled").isNull())
+    )
     expectations = latest(curated(samples), "question_text", "created_ts", "eval_sample_id").select(
         "question_text", "expected_answer", "expected_citations"
     )
     return (
-        skew_join(fresh, expectations, "question_text", "left")
+        salted_join(fresh, expectations, "question_text", "left", by="query_id", hot=hot)
         .withColumns(
             {
                 "eval_sample_id": F.concat(F.lit(f"S-{run_ts:%Y%m%dT%H%M%S%f}-"), "query_id"),
@@ -188,7 +240,7 @@ def review_summary(samples: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def retrieval_benchmark(samples: DataFrame, log: DataFrame) -> DataFrame:
-    """Precision, recall, reciprocal rank and hit rate per strategy, where citations are expected."""
+    """Precision, recall, reciprocal rank and hit rate per strategy, where ids are expected."""
     first_hit = F.array_position("actual_citations", F.get("found", 0))
     measured = (
         samples.withColumns(
@@ -204,7 +256,9 @@ def retrieval_benchmark(samples: DataFrame, log: DataFrame) -> DataFrame:
             F.coalesce(F.try_divide(F.lit(1), first_hit), F.lit(0.0)).alias("reciprocal_rank"),
         )
     )
-    means = (F.avg(name).alias(f"mean_{name}") for name in ("precision", "recall", "reciprocal_rank"))
+    means = (
+        F.avg(name).alias(f"mean_{name}") for name in ("precision", "recall", "reciprocal_rank")
+    )
     return (
         _with_strategy(distinct_samples(measured), log)
         .groupBy("strategy")
@@ -252,7 +306,9 @@ def _with_strategy(samples: DataFrame, log: DataFrame) -> DataFrame:
     """Add the strategy of each sample's request. Curated samples have none and skip the join."""
     has_request = F.col("query_id").isNotNull()
     logged = requests.distinct_requests(log).select("query_id", "retrieval_strategy")
-    served = skew_join(samples.where(has_request), logged, "query_id", "left")
+    served = salted_join(
+        samples.where(has_request), logged, "query_id", "left", by="eval_sample_id"
+    )
     return served.select(*samples.columns, requests.strategy().alias("strategy")).unionByName(
         samples.where(~has_request).withColumn("strategy", F.lit("curated"))
     )

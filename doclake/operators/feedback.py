@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import restrict, salted_join
 from doclake.operators.requests import distinct_requests, valid_rating
 
 
@@ -24,18 +24,24 @@ def judge_events(events: DataFrame, log: DataFrame) -> DataFrame:
         .when(~is_requester, "not_the_requester")
         .when(valid_rating().isNull(), "rating_off_scale")
     )
-    joined = skew_join(events.dropDuplicates(["feedback_id"]), logged, "query_id", "left")
+    distinct_events = events.dropDuplicates(["feedback_id"])
+    joined = salted_join(distinct_events, logged, "query_id", "left", by="feedback_id")
     return joined.select(*events.columns, "previous_rating", reason.alias("reason"))
 
 
-def final_ratings(judged: DataFrame) -> DataFrame:
-    """Per rated request, the latest accepted rating, its time and the number of accepted events."""
+def final_ratings(judged: DataFrame, accepted: DataFrame) -> DataFrame:
+    """For each request that ``judged`` rates, the latest of all ``accepted`` ratings so far.
+
+    Gives the rating logged before, the ``new_rating`` with its time, and the number of events.
+    """
+    rated = judged.where(F.col("reason").isNull()).select("query_id", "previous_rating").distinct()
     return (
-        judged.where(F.col("reason").isNull())
-        .groupBy("query_id", "previous_rating")
+        restrict(accepted, rated, "query_id")
+        .groupBy("query_id")
         .agg(
             F.max_by("feedback_rating", F.struct("feedback_ts", "feedback_id")).alias("new_rating"),
             F.max("feedback_ts").alias("feedback_ts"),
             F.count("*").alias("accepted_events"),
         )
+        .join(rated, "query_id")
     )

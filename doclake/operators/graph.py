@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import hot_keys, salted_join
 from doclake.scratch import materialize, materialize_measured
 
 
@@ -20,7 +20,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while longest == reach:
         heads = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
         tails = paths.withColumnRenamed("source", "via")
-        longer = skew_join(heads, tails, "via").select(
+        longer = salted_join(heads, tails, "via", by="source").select(
             "source", "target", (F.col("depth") + reach).alias("depth")
         )
         merged = paths.unionByName(longer.where(~is_loop))
@@ -45,7 +45,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        hot = hot_keys(_ends(links), "name")
+        links = materialize(_small_star(_large_star(links, hot), hot))
     return links
 
 
@@ -53,22 +54,25 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot: dict[int, int]) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = skew_join(links, least, "root", "left")
+    moved = salted_join(links, least, "root", "left", by="node", hot=hot)
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: dict[int, int]) -> DataFrame:
     """Link each node, and its other smaller neighbours, to its smallest neighbour."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = skew_join(links, _least_neighbours(links), "node")
+    moved = salted_join(links, _least_neighbours(links), "node", by="root", hot=hot)
     return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.posexplode(F.array("root", "node")).alias("has_root", "name"))
+
+
 def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every linked node either has exactly one root or is a root itself."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_member", "name"))
-    roles = ends.groupBy("name").agg(F.max("is_member").alias("is_member"), F.count("*").alias("n"))
-    return roles.where((F.col("is_member") == 1) & (F.col("n") > 1)).isEmpty()
+    """Whether every node that has a root has no other link."""
+    is_unsettled = ((F.max("has_root") == 1) & (F.count("*") > 1)).alias("is_unsettled")
+    return _ends(links).groupBy("name").agg(is_unsettled).where("is_unsettled").isEmpty()

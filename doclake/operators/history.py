@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from doclake.functions.files import mime_type
 from doclake.operators.graph import component_roots
-from doclake.operators.keyed import earliest, skew_join
+from doclake.operators.joins import hot_keys, salted_join
+from doclake.operators.keyed import earliest
 from doclake.operators.manifest import identified
 from doclake.operators.ordering import scan_groups
 from doclake.sources.tables import VERSION_KEY
@@ -25,7 +26,8 @@ def provenance(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
     initial_labels = earliest(identified(manifest), "document_id", "line_no").select(
         "document_id", "sensitivity_level", "business_unit"
     )
-    return skew_join(first_landings(bronze), initial_labels, "document_id", "left").select(
+    versions = first_landings(bronze)
+    return salted_join(versions, initial_labels, "document_id", "left", by="checksum").select(
         "document_id",
         "source_system",
         F.col("source_path").alias("source_uri"),
@@ -37,7 +39,7 @@ def provenance(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
         F.col("content_path").alias("storage_path"),
         "sensitivity_level",
         "business_unit",
-        F.concat(F.lit("run-"), F.unix_micros("ingest_ts").cast("string")).alias("ingestion_run_id"),
+        F.format_string("run-%d", F.unix_micros("ingest_ts")).alias("ingestion_run_id"),
     )
 
 
@@ -54,7 +56,7 @@ def verify_integrity(bronze: DataFrame, prints: DataFrame) -> DataFrame:
         .when(F.col("current_checksum") == F.col("checksum"), "intact")
         .otherwise("changed")
     )
-    return skew_join(stored, today, "file_name", "left").select(
+    return salted_join(stored, today, "file_name", "left", by=F.struct(*VERSION_KEY)).select(
         "document_id",
         "file_name",
         "checksum",
@@ -84,13 +86,15 @@ def duplicate_families(bronze: DataFrame) -> DataFrame:
 
     The holders of a checksum are linked to the least of them, never to each other.
     """
-    holders = identified(bronze).where(F.col("file_size_bytes") > 0).select(*VERSION_KEY)
+    holders = identified(bronze).where(F.col("file_size_bytes") > 0).select(*VERSION_KEY).distinct()
     shared = (
         holders.groupBy("checksum")
         .agg(F.min("document_id").alias("target"), F.max("document_id").alias("last"))
         .where(F.col("target") != F.col("last"))
     )
-    edges = skew_join(holders, shared, "checksum").withColumnRenamed("document_id", "source")
+    edges = salted_join(holders, shared, "checksum", by="document_id").select(
+        F.col("document_id").alias("source"), "target"
+    )
     roots = component_roots(edges).toDF("document_id", "family_id")
     sizes = roots.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
     members = (
@@ -100,7 +104,8 @@ def duplicate_families(bronze: DataFrame) -> DataFrame:
         .join(roots, "document_id", "left")
         .withColumn("family_id", F.coalesce("family_id", "document_id"))
     )
-    return skew_join(members, sizes, "family_id", "left").select(
+    hot = hot_keys(roots, "family_id")
+    return salted_join(members, sizes, "family_id", "left", by="document_id", hot=hot).select(
         "document_id", "family_id", F.coalesce("family_size", F.lit(1)).alias("family_size")
     )
 

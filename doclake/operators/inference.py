@@ -8,14 +8,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Model = Callable[[list[str]], Sequence]
+Model = Callable[[list], Sequence]
 ModelLoader = Callable[[], Model]
 
 
-def infer(texts: Column, load: ModelLoader, result_type: str, batch_size: int) -> Column:
-    """The model's result for each text; null for null texts and those the model fails on.
+def infer(inputs: Column, load: ModelLoader, result_type: str, batch_size: int) -> Column:
+    """The model's result for each input; null for null inputs and those the model fails on.
 
-    The model is loaded once per task, and equal texts in an Arrow batch are sent to it once.
+    The model is loaded once per task, and equal inputs in an Arrow batch are sent to it once.
     """
 
     @F.pandas_udf(result_type)
@@ -28,16 +28,16 @@ def infer(texts: Column, load: ModelLoader, result_type: str, batch_size: int) -
             yield pd.Series([results.get(value) for value in batch], dtype=object)
 
     # Marked so that the optimizer never copies the call into a filter and pays for it twice.
-    return apply_model.asNondeterministic()(texts)
+    return apply_model.asNondeterministic()(inputs)
 
 
-def _isolating_failures(model: Model, texts: list[str]) -> dict:
-    """Halve a batch that raises until the texts to blame stand alone, and leave those out."""
+def _isolating_failures(model: Model, inputs: list) -> dict:
+    """Halve a batch that raises until the inputs to blame stand alone, and leave those out."""
     try:
-        return dict(zip(texts, model(texts), strict=True))
+        return dict(zip(inputs, model(inputs), strict=True))
     except Exception:
-        if len(texts) == 1:
-            logging.getLogger(__name__).exception("the model failed on one text")
+        if len(inputs) == 1:
+            logging.getLogger(__name__).exception("the model failed on one input")
             return {}
-    middle = len(texts) // 2
-    return _isolating_failures(model, texts[:middle]) | _isolating_failures(model, texts[middle:])
+    middle = len(inputs) // 2
+    return _isolating_failures(model, inputs[:middle]) | _isolating_failures(model, inputs[middle:])

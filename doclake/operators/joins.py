@@ -1,0 +1,93 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution alone is not enough. It splits a partition only by the size of its input, which
+says nothing about a few narrow rows that each pick up a large file, and it cannot split at all when
+the other side was just aggregated by the same key.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from doclake.functions.arrays import ColumnOrName
+from doclake.operators.keyed import Keys, key_list, spread, task_count
+from doclake.scratch import materialize_measured
+
+ROWS_PER_SALT = 500
+MAX_HOT_KEYS = 256
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_SALTS_PER_TASK = 8
+
+
+def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
+    """The hashes of the most frequent keys, each with the number of pieces to split it into."""
+    heaviest = (
+        rows.groupBy(F.hash(*key_list(keys)))
+        .count()
+        .where(F.col("count") > 2 * ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    most = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    return {hashed: min(math.ceil(count / ROWS_PER_SALT), most) for hashed, count in heaviest}
+
+
+def salted_join(
+    many: DataFrame,
+    lookup: DataFrame,
+    keys: Keys,
+    how: str = "inner",
+    *,
+    by: ColumnOrName,
+    hot: dict[int, int] | None = None,
+) -> DataFrame:
+    """An inner, left or semi join that splits the hot keys of ``many`` by the column ``by``.
+
+    Only the lookup rows of hot keys are repeated, and the result is that of a plain join. The keys
+    of ``many`` are counted right away, unless ``hot`` was taken from a cheaper source. Keys beyond
+    the hottest are left to adaptive execution.
+    """
+    keys = key_list(keys)
+    hot = hot_keys(many, keys) if hot is None else hot
+    if not hot:
+        return many.join(lookup, keys, how)
+
+    pieces = _pieces(F.hash(*keys), hot)
+    split = many.withColumn("_salt", F.pmod(F.xxhash64(by), pieces).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if how == "inner":
+        # Should Spark broadcast ``many``, the copies must already lie in different tasks.
+        repeated = spread(repeated, *keys, "_salt")
+    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+class StoredLookup:
+    """A lookup that is usually small. It is stored and measured, and broadcast only if it is."""
+
+    def __init__(self, rows: DataFrame, keys: Keys) -> None:
+        self.keys = key_list(keys)
+        self.rows, size = materialize_measured(
+            rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+        )
+        self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
+
+    def join(self, many: DataFrame, how: str = "inner", *, by: ColumnOrName) -> DataFrame:
+        if self.is_small:
+            return many.join(F.broadcast(self.rows), self.keys, how)
+        return salted_join(many, self.rows, self.keys, how, by=by)
+
+
+def restrict(scanned: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """The rows of a table scan whose key occurs in ``wanted``; few keys filter it in place.
+
+    Copies have no column to tell them apart, so hot keys are split by where they were read.
+    """
+    lookup = StoredLookup(wanted.select(*key_list(keys)).distinct(), keys)
+    return lookup.join(scanned, "left_semi", by=F.spark_partition_id())
+
+
+def _pieces(hashed: Column, hot: dict[int, int]) -> Column:
+    counts = F.expr(f"map({', '.join(f'{key}, {count}' for key, count in hot.items())})")
+    return F.when(hashed.isin(list(hot)), counts[hashed]).otherwise(1)

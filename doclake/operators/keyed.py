@@ -2,11 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.functions.arrays import ColumnOrName
-from doclake.scratch import materialize
 
 Keys = str | Sequence[str]
 
@@ -28,38 +27,14 @@ def earliest(rows: DataFrame, keys: Keys, *order: ColumnOrName) -> DataFrame:
     return _pick(F.min_by, rows, key_list(keys), order)
 
 
-def skew_join(many: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution can split the hot keys of ``many``.
-
-    Spark only splits a skewed join partition if both sides come straight from a shuffle and no
-    later step relies on the join's partitioning. A lookup that was just aggregated by the same key
-    defeats that. Joining on a hash of the key as well gives the join shuffles of its own. A lookup
-    that proves small is still broadcast.
-    """
-    keys = key_list(keys)
-    route = F.hash(*keys)
-    return (
-        many.withColumn("_route", route)
-        .join(lookup.withColumn("_route", route), [*keys, "_route"], how)
-        .drop("_route")
-    )
-
-
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose key occurs in ``wanted``.
-
-    The keys are stored first, so Spark knows their size: few keys filter ``rows`` where they are
-    read, and only many keys cause a shuffle.
-    """
-    keys = key_list(keys)
-    return rows.join(materialize(wanted.select(*keys).distinct()), keys, "left_semi")
+def task_count(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly, ahead of work whose cost Spark cannot tell from their size."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks, ahead of work whose cost Spark cannot tell from their size."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def _pick(

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from doclake.functions import labels, text
 from doclake.functions.arrays import ColumnOrName, bind
 from doclake.operators import analytics, metadata
-from doclake.operators.chunking import distinct_chunks
-from doclake.operators.keyed import latest, skew_join
+from doclake.operators.chunking import with_document_fields
+from doclake.operators.keyed import latest
 from doclake.operators.manifest import attach_files, current_rows
 
 _HASHED_FEATURES = 2**17
+# Most slots stay empty in a small corpus; a whole pseudo-count on each would outweigh its text.
+_SMOOTHING = 0.05
 
 
 def is_holdout() -> Column:
@@ -49,7 +51,7 @@ def text_classifier(classes: list[str]) -> Pipeline:
         stages=[
             StringIndexerModel.from_labels(classes, "given", "label", handleInvalid="keep"),
             HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES),
-            NaiveBayes(modelType="complement"),
+            NaiveBayes(modelType="complement", smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
         ]
     )
@@ -76,7 +78,7 @@ def domain_examples(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     domains = metadata.clean_labels(current_rows(manifest)).select(
         "document_id", _if_known("regulatory_domain", labels.REGULATORY_DOMAINS).alias("given")
     )
-    return distinct_chunks(skew_join(chunks, domains, "document_id", "left")).select(
+    return with_document_fields(chunks, domains).select(
         "chunk_id",
         "document_id",
         "given",

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.keyed import latest, skew_join
+from doclake.operators.joins import salted_join
+from doclake.operators.keyed import latest
 from doclake.sources.tables import MANIFEST_COLUMNS
 
 
@@ -21,12 +22,17 @@ def current_rows(manifest: DataFrame) -> DataFrame:
     return latest(identified(manifest), "document_id", "line_no")
 
 
+def named_files(manifest: DataFrame) -> DataFrame:
+    """For each document and file it has ever named, the last row that did so."""
+    return latest(manifest.where(is_complete()), ["document_id", "file_name"], "line_no")
+
+
 def attach_files(documents: DataFrame, per_file: DataFrame) -> DataFrame:
     """Join documents to what was derived from the file they name; others drop out.
 
     Deriving first and joining second parses a file once, however many documents share it.
     """
-    return skew_join(documents, per_file, "file_name")
+    return salted_join(documents, per_file, "file_name", by="document_id")
 
 
 def apply_deliveries(manifest: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -36,11 +42,12 @@ def apply_deliveries(manifest: DataFrame, delivered: DataFrame) -> DataFrame:
     is replaced as a whole, so a later null overwrites an earlier value.
     """
     whole_row = F.struct(*MANIFEST_COLUMNS)
+    arrival = F.struct("delivered_ts", "delivery_name", "row_no")
     before = current_rows(manifest).select("document_id", whole_row.alias("before"))
     after = (
         delivered.where(is_complete())
         .groupBy("document_id")
-        .agg(F.max_by(whole_row, F.struct("delivered_ts", "delivery_name", "row_no")).alias("after"))
+        .agg(F.max_by(whole_row, arrival).alias("after"))
     )
     outcome = (
         F.when(F.col("before").isNull(), "inserted")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from doclake.functions import dates, text
 from doclake.operators import metadata, requests
-from doclake.operators.chunking import distinct_chunks
+from doclake.operators.chunking import distinct_chunks, with_document_fields
 from doclake.operators.evaluation import curated
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import salted_join
 from doclake.operators.manifest import current_rows
 from doclake.operators.ordering import scan_groups
 from doclake.scratch import materialize
@@ -151,7 +151,9 @@ def frequent_questions(log: DataFrame, samples: DataFrame, min_share: float = 0.
     question_key = F.array_join(text.terms("question_text"), " ").alias("question_key")
     asked = log.where(text.has_term("question_text")).select("query_id", question_key)
     counts = materialize(
-        requests.distinct_requests(asked).groupBy("question_key").agg(F.count("*").alias("ask_count"))
+        requests.distinct_requests(asked).groupBy("question_key").agg(
+            F.count("*").alias("ask_count")
+        )
     )
     total = counts.agg(F.sum("ask_count")).scalar()
     covered = curated(samples).select(question_key).distinct().withColumn("is_curated", F.lit(True))
@@ -161,11 +163,13 @@ def frequent_questions(log: DataFrame, samples: DataFrame, min_share: float = 0.
 
 def domain_mix(log: DataFrame, chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each regulatory domain's share of the retrieved passages, for every week with retrievals."""
-    domains = metadata.clean_labels(current_rows(manifest)).select("document_id", "regulatory_domain")
-    placed = distinct_chunks(chunks).select("chunk_id", "document_id")
-    labelled = skew_join(placed, domains, "document_id", "left").fillna("UNKNOWN")
+    documents = metadata.clean_labels(current_rows(manifest))
+    labelled = with_document_fields(
+        chunks.select("chunk_id", "document_id"),
+        documents.select("document_id", "regulatory_domain"),
+    ).fillna("UNKNOWN", ["regulatory_domain"])
     counts = materialize(
-        requests.retrievals(requests.distinct_requests(log), labelled)
+        requests.retrievals(log, labelled)
         .groupBy(dates.utc_week("query_ts").alias("week_start"), "regulatory_domain")
         .agg(F.count("*").alias("retrieval_count"))
     )
@@ -201,7 +205,7 @@ def document_exposure(log: DataFrame, chunks: DataFrame) -> DataFrame:
     """How often, by how many people and how recently each published document was retrieved."""
     placed = chunks.select("chunk_id", "document_id")
     demand = (
-        requests.retrievals(requests.distinct_requests(log), placed)
+        requests.retrievals(log, placed)
         .select("query_id", "document_id", "requester_principal", "query_ts")
         .distinct()
         .groupBy("document_id")
@@ -228,7 +232,8 @@ def document_exposure(log: DataFrame, chunks: DataFrame) -> DataFrame:
         (-F.col("place")).alias("request_count"),
         (F.col("at_least") - F.col("tied") + 1).alias("usage_rank"),
     )
-    return skew_join(usage, ranks, "request_count").select(*usage.columns, "usage_rank")
+    ranked = salted_join(usage, ranks, "request_count", by="document_id")
+    return ranked.select(*usage.columns, "usage_rank")
 
 
 def _sketch(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doclake.functions import text
 from doclake.functions.dates import valid_date
 from doclake.functions.labels import LEVELS
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import salted_join
 
 
 def check(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -35,5 +35,5 @@ def check_manifest(
 ) -> DataFrame:
     """Check every manifest row against the readable ``texts``; only a flag per file is joined."""
     flags = texts.select("file_name", text.is_filled("text").alias("has_text"))
-    joined = skew_join(manifest, flags, "file_name", "left")
+    joined = salted_join(manifest, flags, "file_name", "left", by="line_no")
     return check(joined, rules or manifest_rules()).drop("has_text")

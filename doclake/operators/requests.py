@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclake.functions.arrays import ColumnOrName, collect_in_order, element_count, string_set
+from doclake.functions.arrays import collect_in_order, element_count, string_set
 from doclake.operators.chunking import distinct_chunks
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import hot_keys, salted_join
+from doclake.operators.keyed import spread
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -29,23 +30,38 @@ def retrieved_nothing() -> Column:
     return element_count("retrieved_chunk_ids") == 0
 
 
-def retrievals(requests: DataFrame, chunks: DataFrame) -> DataFrame:
+def hot_chunks(rows: DataFrame, ids: str = "retrieved_chunk_ids") -> dict[int, int]:
+    """The hot keys among the chunk ids that rows list, counted before copies are removed."""
+    return hot_keys(rows.select(F.explode_outer(ids).alias("chunk_id")), "chunk_id")
+
+
+def retrievals(log: DataFrame, chunks: DataFrame) -> DataFrame:
     """One row per request and distinct published chunk it retrieved, with both sides' columns."""
-    named = requests.withColumn("chunk_id", F.explode(string_set("retrieved_chunk_ids")))
-    return skew_join(named.drop("retrieved_chunk_ids"), distinct_chunks(chunks), "chunk_id")
+    named = (
+        distinct_requests(log)
+        .withColumn("chunk_id", F.explode(string_set("retrieved_chunk_ids")))
+        .drop("retrieved_chunk_ids")
+    )
+    published = distinct_chunks(chunks)
+    return salted_join(named, published, "chunk_id", by="query_id", hot=hot_chunks(log))
 
 
-def with_passages(rows: DataFrame, key: str, ids: ColumnOrName, chunks: DataFrame) -> DataFrame:
-    """Add ``passages``: for each element of the array ``ids``, a struct of the chunk's columns.
+def with_passages(
+    rows: DataFrame, key: str, ids: str, chunks: DataFrame, hot: dict[int, int] | None = None
+) -> DataFrame:
+    """Each ``key`` once, with ``passages``: a struct of chunk columns for each element of ``ids``.
 
-    Positions are kept. Each struct has a ``position`` from 1 and ``is_published``, which is false
-    for null and unknown ids. A row travels once, beside its first id, and a group is one row's ids.
+    Each struct has its ``position`` from 1 and ``is_published``, which is false for null and
+    unknown ids. A row travels once, beside its first id, and a group is one row's ids.
     """
     is_first = F.coalesce("index", F.lit(0)) == 0
-    named = rows.select("*", F.posexplode_outer(ids).alias("index", "chunk_id")).select(
-        key, "index", "chunk_id", F.when(is_first, F.struct(*rows.columns)).alias("row")
+    named = (
+        rows.dropDuplicates([key])
+        .select("*", F.posexplode_outer(ids).alias("index", "chunk_id"))
+        .select(key, "index", "chunk_id", F.when(is_first, F.struct(*rows.columns)).alias("row"))
     )
     published = distinct_chunks(chunks).withColumn("is_published", F.lit(True))
+    hot = hot_chunks(rows, ids) if hot is None else hot
     passage = F.struct(
         (F.col("index") + 1).alias("position"),
         F.col("is_published").isNotNull().alias("is_published"),
@@ -53,7 +69,7 @@ def with_passages(rows: DataFrame, key: str, ids: ColumnOrName, chunks: DataFram
     )
     passages = collect_in_order("index", F.when(F.col("index").isNotNull(), passage))
     return (
-        skew_join(named, published, "chunk_id", "left")
+        spread(salted_join(named, published, "chunk_id", "left", by=key, hot=hot), key)
         .groupBy(key)
         .agg(F.first("row", ignorenulls=True).alias("row"), passages.alias("passages"))
         .select("row.*", "passages")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from doclake.functions import labels, text, vectors
 from doclake.functions.arrays import collect_in_order, no_strings, tally
 from doclake.operators import metadata, tiles
-from doclake.operators.chunking import distinct_chunks
+from doclake.operators.chunking import distinct_chunks, with_document_fields
 from doclake.operators.embedding import EmbeddingModel, embed
-from doclake.operators.keyed import restrict, skew_join
+from doclake.operators.joins import restrict, salted_join
 from doclake.operators.manifest import current_rows
 from doclake.operators.vector_status import current_vectors
 from doclake.scratch import materialize, materialize_measured
@@ -33,7 +33,7 @@ SPACE = ("embedding_model", "embedding_dim")
 
 
 def as_searches(questions: DataFrame, levels: Column | None = None) -> DataFrame:
-    """Add ``k`` and the ``levels`` to search: those given, else all up to the question's ceiling."""
+    """Add ``k`` and the ``levels`` to search: those given, else all up to the ceiling."""
     return questions.withColumns(
         {
             "k": F.coalesce("top_k", F.lit(DEFAULT_TOP_K)),
@@ -48,12 +48,20 @@ def vector_searches(searches: DataFrame) -> DataFrame:
     return sound.withColumn("embedding_dim", F.array_size("question_vector"))
 
 
-def faceted_chunks(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each published chunk once, with its document's cleaned type and effective date."""
-    documents = metadata.clean_labels(current_rows(manifest)).select(
-        "document_id", "doc_type", "effective_date"
+def chunk_facets(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each published chunk's ids and labels, with its document's cleaned type and date."""
+    return with_document_fields(
+        chunks.select("chunk_id", "document_id", "business_unit", "sensitivity_level"),
+        metadata.clean_labels(current_rows(manifest)).select(
+            "document_id", "doc_type", "effective_date"
+        ),
     )
-    return distinct_chunks(skew_join(chunks, documents, "document_id", "left"))
+
+
+def faceted_texts(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The facets with ``chunk_text``, which joins them last so that it is shuffled only once."""
+    texts = distinct_chunks(chunks).select("chunk_id", "chunk_text")
+    return texts.join(chunk_facets(chunks, manifest), "chunk_id", "left")
 
 
 def vector_entries(corpus: Corpus, statuses: Sequence[str] = ("ready",)) -> DataFrame:
@@ -68,8 +76,7 @@ def vector_entries(corpus: Corpus, statuses: Sequence[str] = ("ready",)) -> Data
         .withColumn("embedding_dim", F.array_size("embedding_vector"))
         .select("chunk_id", *SPACE, "embedding_vector", "index_status", "indexed_ts")
     )
-    chunks = faceted_chunks(corpus.chunks, corpus.manifest)
-    return chunks.select("chunk_id", "document_id", *FACETS).join(usable, "chunk_id")
+    return chunk_facets(corpus.chunks, corpus.manifest).join(usable, "chunk_id")
 
 
 def count_admitted(
@@ -82,9 +89,7 @@ def count_admitted(
 
 def candidate_counts(searches: DataFrame, corpus: Corpus) -> DataFrame:
     """How many chunks, searchable chunks and documents each question's filters leave."""
-    chunks = materialize(
-        faceted_chunks(corpus.chunks, corpus.manifest).select("chunk_id", "document_id", *FACETS)
-    )
+    chunks = materialize(chunk_facets(corpus.chunks, corpus.manifest))
     is_searchable = (F.col("index_status") == "ready") & vectors.is_sound("embedding_vector")
     spaces = current_vectors(
         corpus.embeddings.withColumn(
@@ -117,7 +122,7 @@ def cosine_search(searches: DataFrame, entries: DataFrame) -> DataFrame:
 def keyword_search(searches: DataFrame, chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     """The best chunks by BM25. Term statistics cover all published chunks, whatever the filters."""
     bags, totals = materialize_measured(
-        faceted_chunks(chunks, manifest)
+        faceted_texts(chunks, manifest)
         .withColumn("terms", text.terms("chunk_text"))
         .select("chunk_id", *FACETS, F.size("terms").alias("length"), tally("terms").alias("bag")),
         F.struct(F.count("*").alias("chunks"), F.avg("length").alias("mean_length")),
@@ -132,7 +137,7 @@ def keyword_search(searches: DataFrame, chunks: DataFrame, manifest: DataFrame)
         .agg(F.log1p((totals["chunks"] - holders + 0.5) / (holders + 0.5)).alias("weight"))
     )
     weighted_searches = (
-        skew_join(asked, rarity, "term")
+        salted_join(asked, rarity, "term", by="query_id")
         .groupBy("query_id")
         .agg(F.collect_list(F.struct("term", "weight")).alias("asked"))
         .join(searches, "query_id")
@@ -149,7 +154,7 @@ def text_search(
 ) -> DataFrame:
     """Embed questions and chunks with one model, ignoring stored vectors, and search by cosine."""
     entries = (
-        embed(faceted_chunks(chunks, manifest), "chunk_text", "embedding_vector", model)
+        embed(faceted_texts(chunks, manifest), "chunk_text", "embedding_vector", model)
         .withColumn("embedding_dim", F.array_size("embedding_vector"))
         .select("chunk_id", *FACETS, *SPACE, "embedding_vector")
     )
@@ -194,7 +199,8 @@ def still_admitted(hits: DataFrame, searches: DataFrame, entries: DataFrame) ->
     )
     in_levels = F.array_contains("levels", F.col("item.sensitivity_level"))
     return tiles.with_rank(
-        skew_join(hits.join(searches, "query_id"), current, "chunk_id")
+        salted_join(hits, current, "chunk_id", by="query_id")
+        .join(searches, "query_id")
         .where(in_scope & in_levels & _passes_document_filters())
         .select(*hits.columns)
     )
@@ -206,7 +212,7 @@ def hydrate(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     passages = distinct_chunks(restrict(chunks, hits, "chunk_id")).select(
         "chunk_id", "document_id", "chunk_text", "citation_label"
     )
-    return skew_join(hits, passages, "chunk_id")
+    return salted_join(hits, passages, "chunk_id", by="query_id")
 
 
 def with_hit_lists(questions: DataFrame, hits: DataFrame) -> DataFrame:
@@ -228,7 +234,7 @@ def _count_scoped(
     )
     described = stock.select(*shelf, name, F.struct("doc_type", "effective_date").alias("item"))
     return (
-        skew_join(described, wanted, shelf)
+        salted_join(wanted, described, shelf, by="query_id")
         .where(_passes_document_filters())
         .groupBy("query_id")
         .agg(F.sum(name).alias(name))

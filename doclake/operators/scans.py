@@ -1,0 +1,88 @@
+"""Pages from the files that plain-text extraction cannot read: scans, PDFs and old encodings.
+
+No OCR engine or PDF parser comes with this package. It finds the files that need one, runs the
+caller's engine over them in batches and records what came out.
+"""
+
+import codecs
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doclake.functions import text
+from doclake.functions.files import extension
+from doclake.operators import extraction
+from doclake.operators.inference import Model, ModelLoader, infer
+
+SCANNED_PAGE_COLUMNS = (
+    "file_name",
+    "page_number",
+    "page_text",
+    "ocr_confidence",
+    "rotation_degrees",
+    "extraction_engine",
+    "extraction_status",
+)
+
+_PAGES = "array<struct<page_text: string, ocr_confidence: double, rotation_degrees: int>>"
+_BINARY_BYTES = frozenset(range(0x1C)) - frozenset(b"\t\n\v\f\r")
+
+
+@dataclass(frozen=True)
+class PageEngine:
+    """``load`` returns a function from a list of files' bytes to the list of pages of each.
+
+    A page is a dict with ``page_text`` and, if it was recognized from an image, ``ocr_confidence``
+    and ``rotation_degrees``. A file that the engine cannot read has no pages.
+    """
+
+    name: str
+    load: ModelLoader
+    batch_size: int = 4
+
+
+def _load_transcoder() -> Model:
+    def pages(content: bytes) -> list[dict]:
+        if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+            encoding = "utf-16"
+        elif content.startswith(b"%PDF-") or not _BINARY_BYTES.isdisjoint(content):
+            return []
+        else:
+            # Any well-formed multi-byte character shows that this is damaged UTF-8.
+            encoding = "cp1252" if content.decode("utf-8", "ignore").isascii() else "utf-8"
+        return [{"page_text": page} for page in content.decode(encoding, "replace").split("\f")]
+
+    return lambda contents: [pages(content) for content in contents]
+
+
+# The default engine recovers text in UTF-16, Windows-1252 or damaged UTF-8, and reads no images.
+TRANSCODER = PageEngine("transcoder", _load_transcoder, batch_size=64)
+
+
+def scanned_pages(files: DataFrame, engine: PageEngine = TRANSCODER) -> DataFrame:
+    """The pages of every file that is not UTF-8, is a PDF, or is named like one.
+
+    A file that the engine cannot read keeps one ``failure`` row without a page. One that is only
+    named like a PDF is read as the plain text it is and never reaches the engine.
+    """
+    files = files.select("file_name", "content")
+    is_plain = text.is_readable("content") & (F.substring("content", 1, 5) != F.lit(b"%PDF-"))
+    misnamed = extraction.decode(files.where((extension("file_name") == "pdf") & is_plain))
+    typed = extraction.diagnose_pages(extraction.pages(misnamed))
+    recognized = (
+        files.where(~is_plain)
+        .withColumn("pages", infer(F.col("content"), engine.load, _PAGES, engine.batch_size))
+        .select("file_name", F.posexplode_outer("pages").alias("index", "page"))
+        .select("file_name", (F.col("index") + 1).alias("page_number"), "page.*")
+        .withColumns(
+            {
+                "page_text": text.strip(text.decode("page_text")),
+                "extraction_engine": F.lit(engine.name),
+            }
+        )
+    )
+    pages = recognized.unionByName(typed.select(*recognized.columns))
+    return extraction.grade(pages.withColumn("text", F.col("page_text"))).select(
+        *SCANNED_PAGE_COLUMNS
+    )

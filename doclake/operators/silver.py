@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions.arrays import collect_in_order
 from doclake.operators import extraction
-from doclake.operators.keyed import skew_join
+from doclake.operators.joins import salted_join
 from doclake.operators.manifest import current_rows
 from doclake.sources import tables
 
@@ -41,17 +41,19 @@ def extract(texts: DataFrame, run_ts: datetime) -> Silver:
     )
 
 
-def silver_tables(versions: DataFrame, manifest: DataFrame, run_ts: datetime) -> Silver:
-    """Silver for decoded document versions, described by their current manifest rows.
+def describe(versions: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add the fields of each version's current manifest row; null if the manifest lacks its id."""
+    described = current_rows(manifest).select("document_id", *DESCRIPTIVE_FIELDS)
+    return salted_join(versions, described, "document_id", "left", by=F.struct(*versions.columns))
+
+
+def silver_tables(described: DataFrame, run_ts: datetime) -> Silver:
+    """The Silver tables of described versions with their ``text``.
 
-    A version without text keeps a ``failure`` row and has no pages or sections. One that the
-    manifest lacks keeps its row with null metadata.
+    A version without text keeps a ``failure`` row and has no pages or sections.
     """
-    summaries, pages, sections = extract(
-        versions.select(*tables.VERSION_KEY, "file_name", "text"), run_ts
-    )
-    described = current_rows(manifest).select("document_id", *DESCRIPTIVE_FIELDS)
-    documents = as_document_rows(skew_join(summaries, described, "document_id", "left"))
+    summaries, pages, sections = extract(described, run_ts)
+    documents = as_document_rows(summaries)
     return Silver(
         documents.select(*tables.SILVER_DOCUMENTS.columns),
         pages.select(*tables.SILVER_PAGES.columns),

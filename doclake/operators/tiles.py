@@ -12,11 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from doclake.operators.joins import StoredLookup
 from doclake.operators.keyed import spread
-from doclake.scratch import materialize, materialize_measured
+from doclake.scratch import materialize_measured
 
 # A full tile has a score matrix of 32 MB.
 ENTRIES_PER_TILE = 8192
@@ -59,26 +60,23 @@ def best_matches(
     def cuts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy(*route).agg(F.ceil(F.count("*") / size).alias(name))
 
-    grid = materialize(
-        cuts(entries, ENTRIES_PER_TILE, "shard").join(
-            cuts(searches, QUESTIONS_PER_TILE, "batch"), route
-        )
-    )
+    shards = cuts(entries, ENTRIES_PER_TILE, "shard")
+    grid = StoredLookup(shards.join(cuts(searches, QUESTIONS_PER_TILE, "batch"), route), route)
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         """Put each row into one of its own cuts, and repeat it for each cut of the other side."""
-        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(own))).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return (
+            rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .groupBy(*route, "shard", "batch")
         )
 
     def search_tile(questions: pa.Table, candidates: pa.Table) -> pa.Table:
         return _tile_hits(questions, candidates, scorer)
 
-    tile = [*route, "shard", "batch"]
     hits = (
-        tiled(spread(searches.join(grid, route)), "query_id", "batch", "shard")
-        .groupBy(*tile)
-        .cogroup(tiled(entries.join(grid, route), "chunk_id", "shard", "batch").groupBy(*tile))
+        tiled(spread(grid.join(searches, by="query_id")), "query_id", "batch", "shard")
+        .cogroup(tiled(grid.join(entries, by="chunk_id"), "chunk_id", "shard", "batch"))
         .applyInArrow(search_tile, "query_id string, chunk_id string, score double")
     )
     # The constant bound lets each task drop its surplus hits before they are shuffled.

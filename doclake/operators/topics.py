@@ -45,11 +45,12 @@ def discover_topics(documents: DataFrame, topic_count: int = 30, seed: int = 7)
     """Put each document in one of at most ``topic_count`` topics, at a distance from its mean."""
     documents, count = materialize_measured(documents, F.count("*"))
     if count > 1 and topic_count > 1:
-        # K-means seeds itself partition by partition, so the layout must follow from the data alone.
+        # K-means seeds itself partition by partition, so the layout must follow from the data.
         tasks = max(_MIN_TASKS, math.ceil(count / _DOCUMENTS_PER_TASK))
         laid_out = documents.repartition(tasks, "document_id").sortWithinPartitions("document_id")
-        kmeans = KMeans(k=topic_count, maxIter=_KMEANS_ITERATIONS, seed=seed, predictionCol="topic_id")
-        assigned = kmeans.fit(laid_out).transform(documents)
+        # The block solver fails when there are fewer distinct vectors than clusters.
+        kmeans = KMeans(k=topic_count, maxIter=_KMEANS_ITERATIONS, seed=seed, solver="row")
+        assigned = kmeans.setPredictionCol("topic_id").fit(laid_out).transform(documents)
     else:
         assigned = documents.withColumn("topic_id", F.lit(0))
 
@@ -59,7 +60,7 @@ def discover_topics(documents: DataFrame, topic_count: int = 30, seed: int = 7)
             vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
         )
     )
-    members = assigned.join(centres, "topic_id").select(
+    members = assigned.join(F.broadcast(centres), "topic_id").select(
         "document_id",
         "chunk_count",
         "topic_id",

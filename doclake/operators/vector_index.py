@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclake.functions import vectors
-from doclake.operators import retrieval, tiles
-from doclake.operators.keyed import skew_join
+from doclake.operators import retrieval
+from doclake.operators.joins import salted_join
 from doclake.operators.retrieval import SPACE
+from doclake.operators.tiles import COSINE, best_matches, unit_rows
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources.tables import INDEX_CELLS
 
@@ -28,7 +29,8 @@ MAX_VALUES_PER_SPACE = 2**22
 MIN_CLUSTERED_ENTRIES = 500
 
 _KMEANS_ITERATIONS = 6
-_KMEANS_SEED = 7
+_SEED = 7
+_ROWS_PER_PRODUCT = 1024
 
 
 def train_cells(entries: DataFrame) -> DataFrame:
@@ -46,8 +48,9 @@ def train_cells(entries: DataFrame) -> DataFrame:
         directions = entries.where(
             (F.col("embedding_model") == model) & (F.col("embedding_dim") == dim)
         ).select(array_to_vector(vectors.unit("embedding_vector")).alias("features"))
+        # The block solver fails when copies leave fewer distinct starting points than cells.
         clusters = KMeans(
-            k=cell_count, initMode="random", maxIter=_KMEANS_ITERATIONS, seed=_KMEANS_SEED
+            k=cell_count, initMode="random", maxIter=_KMEANS_ITERATIONS, seed=_SEED, solver="row"
         ).fit(directions)
         centres += [
             (model, dim, cell, centre.tolist())
@@ -73,9 +76,9 @@ def assign_cells(entries: DataFrame, cells: DataFrame) -> DataFrame:
         for (model, dim), centres in shared.value.items():
             rows = np.flatnonzero((models == model) & (dims == dim))
             offsets = (centres**2).sum(axis=1) / 2
-            for start in range(0, len(rows), tiles.QUESTIONS_PER_TILE):
-                block = rows[start : start + tiles.QUESTIONS_PER_TILE]
-                directions = tiles.unit_rows(np.stack(embeddings.to_numpy()[block]))
+            for start in range(0, len(rows), _ROWS_PER_PRODUCT):
+                block = rows[start : start + _ROWS_PER_PRODUCT]
+                directions = unit_rows(np.stack(embeddings.to_numpy()[block]))
                 nearest[block] = (directions @ centres.T - offsets).argmax(axis=1)
         return pd.Series(nearest)
 
@@ -104,11 +107,11 @@ def index_search(
         _nearest_cells(searches.withColumn("share", share), cells), F.collect_set("cell")
     )
     hits = materialize(
-        tiles.best_matches(
+        best_matches(
             searches.join(probes, "query_id"),
             entries.where(F.col("cell").isin(probed_cells)),
             [*SPACE, "cell"],
-            tiles.COSINE,
+            COSINE,
         )
     )
 
@@ -148,7 +151,7 @@ def _nearest_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
     directed = searches.withColumn("direction", vectors.unit("question_vector"))
     own_cells = Window.partitionBy("query_id")
     return (
-        skew_join(directed, cells, SPACE, "left")
+        salted_join(directed, cells, SPACE, "left", by="query_id")
         .select(
             "query_id",
             "share",

@@ -11,7 +11,7 @@ from doclake.functions.dates import run_instant
 from doclake.operators import analytics, audit, bronze, extraction, metadata, silver
 from doclake.operators.chunking import citable_chunks, distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
-from doclake.operators.keyed import restrict, skew_join
+from doclake.operators.joins import restrict
 from doclake.operators.manifest import attach_files, current_rows
 from doclake.plans.silver import SILVER_DATABASE, SILVER_TABLES
 from doclake.scratch import materialize
@@ -124,7 +124,8 @@ def relabel_chunks(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
     """Carry the manifest's units and levels into the stored chunks; return what changed."""
     stored = warehouse.read(tables.CHUNKS)
     changes = materialize(audit.label_changes(stored, manifest))
-    relabelled = distinct_chunks(stored.join(changes.drop("document_id"), "chunk_id")).withColumns(
+    affected = distinct_chunks(restrict(stored, changes, "chunk_id"))
+    relabelled = affected.join(changes.drop("document_id"), "chunk_id").withColumns(
         {"business_unit": F.col("new_unit"), "sensitivity_level": F.col("new_level")}
     )
     warehouse.upsert(tables.CHUNKS, relabelled)
@@ -139,9 +140,13 @@ def _with_text_signals(documents: DataFrame, pages: DataFrame) -> DataFrame:
     counts = (
         analytics.with_control_counts(pages, "page_text")
         .groupBy(*VERSION_KEY)
-        .agg(*(F.sum(name).cast("int").alias(name) for name in ("control_count", "obligation_count")))
+        .agg(
+            *(F.sum(name).cast("int").alias(name) for name in ("control_count", "obligation_count"))
+        )
+    )
+    unlabelled = documents.where(
+        analytics.stated_type().isNull() | analytics.stated_domain().isNull()
     )
-    unlabelled = documents.where(analytics.stated_type().isNull() | analytics.stated_domain().isNull())
     texts = silver.reassemble(restrict(pages, unlabelled, VERSION_KEY))
     mentioned = analytics.with_mentioned_labels(texts).drop("text")
     return documents.join(counts, list(VERSION_KEY)).join(mentioned, list(VERSION_KEY), "left")

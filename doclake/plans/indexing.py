@@ -9,7 +9,7 @@ from doclake.functions.dates import run_instant
 from doclake.operators import vector_index, vector_status
 from doclake.operators.chunking import distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
-from doclake.operators.keyed import restrict
+from doclake.operators.joins import restrict
 from doclake.operators.retrieval import Corpus, vector_entries
 from doclake.scratch import materialize
 from doclake.sources import tables
@@ -40,7 +40,7 @@ def reindex(
     """
     stored = warehouse.read(tables.EMBEDDINGS)
     plan = materialize(vector_status.reindex_plan(chunks, stored, model.name, model.dim))
-    planned_chunks = distinct_chunks(chunks.join(plan, "chunk_id", "left_semi"))
+    planned_chunks = distinct_chunks(restrict(chunks, plan, "chunk_id"))
     fresh = embed_chunks(planned_chunks, model, run_instant(run_ts))
 
     published = chunks.select("chunk_id").distinct().withColumn("is_published", F.lit(True))
@@ -51,7 +51,7 @@ def reindex(
         .where((F.col("count") > 1) | F.col("is_published").isNull())
     )
     repeated = untidy.where("is_published").join(plan, "chunk_id", "left_anti")
-    survivors = vector_status.current_vectors(stored.join(repeated, "chunk_id", "left_semi"))
+    survivors = vector_status.current_vectors(restrict(stored, repeated, "chunk_id"))
     stale = plan.select("chunk_id").unionByName(untidy.select("chunk_id"))
     warehouse.upsert(tables.EMBEDDINGS, fresh.unionByName(survivors), stale)
     return plan

@@ -53,7 +53,9 @@ def learn_risk_score(
     lowest, highest = assessed
     if lowest == highest:
         path = None
-        scored = examples.withColumn("prediction", F.lit(_NEUTRAL_RISK if lowest is None else lowest))
+        scored = examples.withColumn(
+            "prediction", F.lit(_NEUTRAL_RISK if lowest is None else lowest)
+        )
     else:
         training = examples.where(_is_training())
         model, path = _fit_and_store(warehouse, "risk_score", learning.risk_regressor(), training)
@@ -96,7 +98,9 @@ def _classify(
     """Replace ``text`` by ``predicted`` and ``confidence``; with nothing to learn from, guess."""
     is_scorable = F.lit(True) if is_scorable is None else is_scorable
     is_training = _is_training() & is_scorable
-    examples, seen = materialize_measured(examples, F.collect_set(F.when(is_training, F.col("given"))))
+    examples, seen = materialize_measured(
+        examples, F.collect_set(F.when(is_training, F.col("given")))
+    )
     if len(seen) > 1:
         worded = examples.withColumn("words", words)
         pipeline = learning.text_classifier(sorted(seen))
@@ -126,7 +130,12 @@ def _fit_and_store(
 
 
 def _report(
-    warehouse: Warehouse, name: str, path: str | None, scored: DataFrame, metric: str, measure: Column
+    warehouse: Warehouse,
+    name: str,
+    path: str | None,
+    scored: DataFrame,
+    metric: str,
+    measure: Column,
 ) -> DataFrame:
     """Store the scores, and record the held-out row count and quality that ``measure`` gives."""
     scored, (rows, value) = materialize_measured(scored, measure)

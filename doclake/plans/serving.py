@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from doclake.functions.dates import run_instant
 from doclake.operators import access, answering, evaluation, feedback, retrieval
 from doclake.operators.answering import AnswerModel, ExtractiveModel
-from doclake.operators.keyed import restrict
+from doclake.operators.embedding import EmbeddingModel, embed_questions
+from doclake.operators.joins import restrict
 from doclake.operators.requests import distinct_requests
-from doclake.plans.indexing import search_index
+from doclake.plans.indexing import publish_index, search_index
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources import tables
 from doclake.sources.inputs import Corpus
@@ -25,15 +26,20 @@ def answer_questions(
     entitlements: DataFrame,
     corpus: Corpus,
     model: AnswerModel = ExtractiveModel(),
+    embedder: EmbeddingModel | None = None,
 ) -> int:
     """Authorize, retrieve for, answer and log the questions that are not logged yet; count them.
 
     A refused request is logged without chunks or answer, and each decision is recorded beside the
-    log. ``vector_index`` requests are served from the warehouse's index.
+    log. ``vector_index`` requests are served from the stored index, which is built if it is empty.
+    With an ``embedder``, which must be the chunks' model, questions need not bring a vector.
     """
+    pending = warehouse.unseen(tables.QUERY_LOG, questions)
+    if embedder:
+        pending = embed_questions(pending, embedder)
     asked = F.col("retrieval_strategy")
     requests, strategies = materialize_measured(
-        access.authorize(warehouse.unseen(tables.QUERY_LOG, questions), entitlements).withColumns(
+        access.authorize(pending, entitlements).withColumns(
             {
                 "retrieval_strategy": F.when(asked.isin(INDEXED, HYBRID), asked).otherwise(EXACT),
                 "top_k": F.coalesce("top_k", F.lit(retrieval.DEFAULT_TOP_K)),
@@ -67,15 +73,20 @@ def merge_feedback(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Write each request's latest accepted rating into the log; return the ratings applied.
 
     No other field changes and no request is added. Rejected events are kept with their reason.
+    Accepted ones are kept too, so that an older rating in a later run does not win.
     """
     log = warehouse.read(tables.QUERY_LOG)
     judged = materialize(feedback.judge_events(events, log))
-    rejected = warehouse.unseen(tables.REJECTED_FEEDBACK, judged.where(F.col("reason").isNotNull()))
-    warehouse.append(tables.REJECTED_FEEDBACK, rejected)
-
-    ratings = feedback.final_ratings(judged)
+    is_accepted = F.col("reason").isNull()
+    for table, rows in (
+        (tables.REJECTED_FEEDBACK, judged.where(~is_accepted)),
+        (tables.ACCEPTED_FEEDBACK, judged.where(is_accepted)),
+    ):
+        warehouse.append(table, warehouse.unseen(table, rows))
+
+    ratings = materialize(feedback.final_ratings(judged, warehouse.read(tables.ACCEPTED_FEEDBACK)))
     changed = ratings.where(~F.col("new_rating").eqNullSafe(F.col("previous_rating")))
-    rerated = distinct_requests(log.join(changed.select("query_id", "new_rating"), "query_id"))
+    rerated = distinct_requests(restrict(log, changed, "query_id")).join(changed, "query_id")
     warehouse.upsert(tables.QUERY_LOG, rerated.withColumn("feedback_rating", F.col("new_rating")))
     return ratings
 
@@ -105,6 +116,8 @@ def _retrieve(
         by_keyword = retrieval.keyword_search(deep, corpus.chunks, corpus.manifest)
         hits = hits.unionByName(retrieval.fuse(hybrid, by_vector, by_keyword).select(*hits.columns))
     if INDEXED in strategies:
+        if warehouse.read(tables.INDEX_ENTRIES).isEmpty():
+            publish_index(warehouse, entries)
         # The index may be older than the chunks' labels, so its hits are checked against them.
         from_index = retrieval.still_admitted(search_index(warehouse, indexed), indexed, entries)
         hits = hits.unionByName(from_index)

@@ -10,7 +10,7 @@ from doclake.functions.dates import run_instant
 from doclake.functions.files import checksum
 from doclake.operators import extraction, silver
 from doclake.operators.keyed import latest
-from doclake.operators.manifest import attach_files, identified
+from doclake.operators.manifest import attach_files, named_files
 from doclake.operators.silver import Silver
 from doclake.scratch import cached, materialize
 from doclake.sources import tables
@@ -22,15 +22,16 @@ SILVER_DATABASE = "curated"
 SILVER_TABLES = (tables.SILVER_DOCUMENTS, tables.SILVER_PAGES, tables.SILVER_SECTIONS)
 
 
-def read_versions(bronze: DataFrame) -> DataFrame:
-    """The ``text`` behind each Bronze row's ``content_path``, read by the executors.
+def read_versions(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each Bronze row with its manifest fields and the ``text`` behind its ``content_path``.
 
-    It is null if the file is gone, is not UTF-8, or no longer has the row's checksum. Rows without
-    a checksum column take that of the file.
+    The text is null if the file is gone, is not UTF-8, or no longer has the row's checksum. Rows
+    without a checksum column take that of the file.
     """
-    wanted = [name for name in bronze.columns if name in (*tables.VERSION_KEY, "file_name")]
-    loaded = with_content(bronze.select(*wanted, "content_path"))
-    if "checksum" not in wanted:
+    needed = (*tables.VERSION_KEY, "file_name", "content_path")
+    pointers = bronze.select(*(name for name in needed if name in bronze.columns))
+    loaded = with_content(silver.describe(pointers, manifest))
+    if "checksum" not in bronze.columns:
         return extraction.decode(loaded.withColumn("checksum", checksum("content")))
     intact = F.when(checksum("content") == F.col("checksum"), F.col("content"))
     return extraction.decode(loaded.withColumn("content", intact))
@@ -41,7 +42,7 @@ def silver_from_bronze(
 ) -> Silver:
     """The three Silver outputs for a DataFrame of Bronze rows; nothing is stored."""
     manifest = read_manifest(bronze.sparkSession, manifest_path)
-    return silver.silver_tables(read_versions(bronze), manifest, run_instant(run_ts))
+    return silver.silver_tables(read_versions(bronze, manifest), run_instant(run_ts))
 
 
 def build_silver(
@@ -52,23 +53,22 @@ def build_silver(
     run_ts: datetime | None = None,
 ) -> dict[str, int]:
     """Rebuild the Silver tables from a Bronze table and return their row counts."""
-    versions = read_versions(warehouse.read(tables.BRONZE.named(bronze_table)))
-    manifest = read_manifest(warehouse.spark, manifest_path)
-    return store_silver(warehouse, versions, manifest, database, run_ts)
+    bronze = warehouse.read(tables.BRONZE.named(bronze_table))
+    versions = read_versions(bronze, read_manifest(warehouse.spark, manifest_path))
+    return store_silver(warehouse, versions, database, run_ts)
 
 
 def store_silver(
     warehouse: Warehouse,
     versions: DataFrame,
-    manifest: DataFrame,
     database: str = SILVER_DATABASE,
     run_ts: datetime | None = None,
 ) -> dict[str, int]:
-    """Overwrite the Silver tables with decoded document versions, reading each file once."""
+    """Overwrite the Silver tables with described and decoded versions, reading each file once."""
+    targets = [table.in_database(database) for table in SILVER_TABLES]
     with cached(versions) as texts:
-        outputs = silver.silver_tables(texts, manifest, run_instant(run_ts))
-        targets = [table.in_database(database) for table in SILVER_TABLES]
-        return {table.name: warehouse.overwrite(table, rows) for table, rows in zip(targets, outputs)}
+        outputs = zip(targets, silver.silver_tables(texts, run_instant(run_ts)))
+        return {table.name: warehouse.overwrite(table, rows) for table, rows in outputs}
 
 
 def upsert_silver(
@@ -82,7 +82,7 @@ def upsert_silver(
     """
     readable = files.where(text.is_readable("content")).select("file_name", "content")
     with cached(extraction.decode(readable.withColumn("checksum", checksum("content")))) as texts:
-        offered = attach_files(identified(manifest), texts.select("file_name", "checksum"))
+        offered = attach_files(named_files(manifest), texts.select("file_name", "checksum"))
         winners = materialize(_superseding(warehouse, latest(offered, "document_id", "line_no")))
         summaries, pages, sections = silver.extract(texts.drop("checksum"), run_instant(run_ts))
         replaced = winners.select("document_id")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from doclake.operators import answering, retrieval
 from doclake.operators.answering import AnswerModel, ExtractiveModel
-from doclake.operators.keyed import restrict
+from doclake.operators.joins import restrict
 from doclake.operators.requests import distinct_requests
 from doclake.plans import serving
-from doclake.plans.indexing import publish_index
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
@@ -18,10 +17,9 @@ from doclake.sources.warehouse import Warehouse
 def batch_rag(
     spark: SparkSession, data_dir: str, model: AnswerModel = ExtractiveModel()
 ) -> DataFrame:
-    """The log entries that authorizing, retrieving for and answering the pending questions gives."""
+    """The pending questions as logged after authorization, retrieval and answering."""
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    publish_index(warehouse, materialize(retrieval.vector_entries(data.corpus)))
     serving.answer_questions(warehouse, data.questions, data.entitlements, data.corpus, model)
     logged = warehouse.read(tables.QUERY_LOG)
     return logged.join(warehouse.read(tables.REQUEST_DECISIONS), "query_id").select(
@@ -84,5 +82,5 @@ def feedback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_prompts(data: Snapshot) -> DataFrame:
-    requests = distinct_requests(data.log).select("query_id", "question_text", "retrieved_chunk_ids")
+    requests = data.log.select("query_id", "question_text", "retrieved_chunk_ids")
     return answering.build_prompts(answering.with_context(requests, data.chunks))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +38,14 @@ _AREAS = (
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function that a query module defines."""
+    return queries_in(*_AREAS)
+
+
+def queries_in(*areas: ModuleType) -> dict[str, Query]:
+    """Every public function that the modules define."""
     return {
         name: member
-        for area in _AREAS
+        for area in areas
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
     }

@@ -20,7 +20,7 @@ def corpus_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_analytics(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
-    """Type, domain, controls, obligations, risk, staleness and coverage of each current document."""
+    """Type, domain, controls, obligations, risk, age and coverage of each current document."""
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     publish_analytics(warehouse, data.files, data.corpus, data.reviews, as_of)

@@ -43,6 +43,18 @@ def score_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_answers(data.samples, data.chunks)
 
 
+def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the automatic scores can stand in for the scores that people gave."""
+    data = Snapshot(spark, data_dir)
+    return evaluation.score_agreement(data.samples, data.chunks)
+
+
+def dangling_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation samples whose expected citations point at chunks that are no longer served."""
+    data = Snapshot(spark, data_dir)
+    return evaluation.dangling_expectations(data.samples, data.chunks)
+
+
 def eval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review outcomes and mean human scores per retrieval strategy."""
     data = Snapshot(spark, data_dir)

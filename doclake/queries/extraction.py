@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclake.operators import chunking, extraction
+from doclake.operators import chunking, extraction, scans
 from doclake.plans.curation import grade_extraction
 from doclake.plans.silver import upsert_silver
 from doclake.sources import tables
@@ -57,6 +57,13 @@ def page_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.diagnose_pages(extraction.pages(_texts(spark, data_dir))).drop("page_text")
 
 
+def extract_scanned_pages(
+    spark: SparkSession, data_dir: str, engine: scans.PageEngine = scans.TRANSCODER
+) -> DataFrame:
+    """Pages of the PDF, scanned and otherwise undecodable files. Images need an OCR ``engine``."""
+    return scans.scanned_pages(Snapshot(spark, data_dir).files, engine)
+
+
 def version_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version that each readable file states in its own text."""
     return extraction.label_versions(_texts(spark, data_dir)).drop("text")

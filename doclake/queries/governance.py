@@ -106,10 +106,17 @@ def entitlement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.ENTITLEMENT_FINDINGS)
 
 
+def unused_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roles and units that are held but never used, as candidates for withdrawal."""
+    data = Snapshot(spark, data_dir)
+    return audit.unused_entitlements(data.entitlements, data.log)
+
+
 def relabel_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that carry the manifest's labels into the served chunks."""
     data = Snapshot(spark, data_dir)
-    return gold.relabel_chunks(Warehouse.scratch(spark, {tables.CHUNKS: data.chunks}), data.manifest)
+    warehouse = Warehouse.scratch(spark, {tables.CHUNKS: data.chunks})
+    return gold.relabel_chunks(warehouse, data.manifest)
 
 
 def answer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,13 @@ import re
 from pathlib import Path
 from string import Template
 
-from doclake.functions import text
-
 SQL_FOLDER = Path(__file__).with_name("sql")
 
-_SPACE_CHARACTERS = (chr(code) for code in range(0x3001) if chr(code).isspace())
+_SPACE_CODES = [code for code in range(0x3001) if chr(code).isspace()]
 _CONSTANTS = {
-    "SPACES": " || ".join(f"chr({ord(character)})" for character in _SPACE_CHARACTERS),
-    "SPACE": text.SPACE,
-    "BREAK": text.LINE_BREAK,
+    "SPACES": " || ".join(f"chr({code})" for code in _SPACE_CODES),
+    "SPACE": "".join(rf"\x{{{code:X}}}" for code in _SPACE_CODES),
+    "BREAK": r"\x0A-\x0D\x1C-\x1E\x85\x{2028}\x{2029}",
     "TERM": r"'[\p{L}\p{N}]+'",
     "LEVELS": "['public', 'internal', 'confidential', 'restricted']",
     "ROLES": "('admin', 'compliance_officer', 'analyst', 'llm_app')",

@@ -49,7 +49,8 @@ def index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def topk_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best chunks for each question by BM25."""
     data = Snapshot(spark, data_dir)
-    return retrieval.keyword_search(retrieval.as_searches(data.questions), data.chunks, data.manifest)
+    searches = retrieval.as_searches(data.questions)
+    return retrieval.keyword_search(searches, data.chunks, data.manifest)
 
 
 def topk_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.functions.dates import run_instant
-from doclake.operators import bronze, extraction, vector_status
+from doclake.operators import bronze, extraction, silver, vector_status
 from doclake.operators.embedding import EmbeddingModel, HashingModel
 from doclake.operators.manifest import attach_files
 from doclake.plans import gold, indexing
@@ -24,11 +24,9 @@ def gold_build(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) ->
     prints = materialize(bronze.fingerprints(data.files))
     current = bronze.current_versions(prints, data.manifest)
     warehouse = Warehouse.scratch(spark, {tables.CURRENT_VERSIONS: current})
-    versions = attach_files(
-        bronze.bronze_rows(prints, data.manifest, run_instant()),
-        data.files.select("file_name", "content"),
-    )
-    store_silver(warehouse, extraction.decode(versions), data.manifest)
+    landed = materialize(bronze.bronze_rows(prints, data.manifest, run_instant()))
+    texts = extraction.decode(data.files.select("file_name", "content"))
+    store_silver(warehouse, attach_files(silver.describe(landed, data.manifest), texts))
     gold.build_gold(warehouse, data.reviews, as_of=as_of)
     return warehouse.read(tables.CHUNKS)
 
@@ -36,9 +34,8 @@ def gold_build(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) ->
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What bringing the served chunks in step with changed and withdrawn documents does to each."""
     data = Snapshot(spark, data_dir)
-    warehouse = Warehouse.scratch(
-        spark, {tables.CHUNKS: data.chunks, tables.EMBEDDINGS: vector_status.with_norm(data.vectors)}
-    )
+    served = {tables.CHUNKS: data.chunks, tables.EMBEDDINGS: vector_status.with_norm(data.vectors)}
+    warehouse = Warehouse.scratch(spark, served)
     return gold.refresh_gold(warehouse, data.landing, data.bronze)
 
 
@@ -92,7 +89,7 @@ def reindex_apply(
 def build_vector_index(
     spark: SparkSession, data_dir: str, model: str = TARGET_MODEL, dim: int = TARGET_DIM
 ) -> DataFrame:
-    """The entries of a new index for the target model, with each vector's status before and after."""
+    """The entries of a new index for the target model, with their status before and after."""
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark, {tables.EMBEDDINGS: vector_status.with_norm(data.vectors)})
     indexing.build_index(warehouse, data.chunks, data.manifest, model, dim)

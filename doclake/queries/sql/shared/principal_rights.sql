@@ -5,7 +5,7 @@ WITH RECURSIVE reached(principal, group_name) AS (
     FROM reached r JOIN user_entitlements e ON e.principal = r.group_name
     WHERE e.member_of IS NOT NULL
 ), rights AS (
-    SELECT principal, NULL AS group_name, business_unit FROM user_entitlements
+    SELECT principal, NULL::VARCHAR AS group_name, business_unit FROM user_entitlements
     UNION ALL
     SELECT r.principal, group_name, business_unit
     FROM reached r LEFT JOIN user_entitlements e ON e.principal = r.group_name

@@ -4,14 +4,33 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, on storage that every executor reaches."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather a block's intermediate results in a new folder, and remove that folder afterwards.
+
+    Outside a scope they stay, like Spark's own checkpoints, since a DataFrame may still read them.
+    """
+    own_folder = scratch_path(spark, "scope")
+    token = _scope.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        made = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

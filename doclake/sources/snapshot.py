@@ -25,9 +25,7 @@ INPUT_SCHEMAS = {
         retrieval_strategy string, top_k int, doc_type string, effective_from date,
         effective_to date, embedding_model string, question_vector array<double>""",
     "query_log": tables.QUERY_LOG.schema,
-    "feedback_events": """
-        feedback_id bigint, query_id string, feedback_ts timestamp, principal string,
-        feedback_rating int""",
+    "feedback_events": tables.ACCEPTED_FEEDBACK.schema,
     "eval_samples": tables.EVAL_SAMPLES.schema,
 }
 

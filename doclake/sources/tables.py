@@ -251,6 +251,12 @@ EVAL_SAMPLES = Table(
     compliance_score double, review_status string, reviewer string""",
     ("eval_sample_id",),
 )
+ACCEPTED_FEEDBACK = Table(
+    "serving.accepted_feedback",
+    """feedback_id bigint, query_id string, feedback_ts timestamp, principal string,
+    feedback_rating int""",
+    ("feedback_id",),
+)
 HOURLY_METRICS = Table(
     "serving.hourly_metrics",
     """hour_start timestamp, strategy string, request_count bigint, empty_count bigint,
@@ -311,10 +317,7 @@ UNDECODABLE_FILES = Table(
     ("file_name", "checksum"),
 )
 REJECTED_FEEDBACK = Table(
-    "governance.rejected_feedback",
-    """feedback_id bigint, query_id string, feedback_ts timestamp, principal string,
-    feedback_rating int, reason string""",
-    ("feedback_id",),
+    "governance.rejected_feedback", f"{ACCEPTED_FEEDBACK.schema}, reason string", ("feedback_id",)
 )
 MODEL_RUNS = Table(
     "governance.model_runs",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions.dates import utc_day
 from doclake.scratch import materialize, scratch_path
-from doclake.sources.tables import Partitioning, Table
+from doclake.sources.tables import Partitioning, Table, no_rows
 
 
 class Warehouse:
@@ -40,7 +40,9 @@ class Warehouse:
         self._registered: set[str] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, contents: Mapping[Table, DataFrame] | None = None) -> Self:
+    def scratch(
+        cls, spark: SparkSession, contents: Mapping[Table, DataFrame] | None = None
+    ) -> Self:
         """A new warehouse in the shared scratch folder, holding copies of ``contents``."""
         warehouse = cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid.uuid4().hex[:12]}_")
         for table, rows in (contents or {}).items():
@@ -118,7 +120,9 @@ class Warehouse:
             emptied -= set(_distinct_values(survivors, F.col(partition)))
         self._insert(table, rows.where(is_touched).unionByName(kept), "OVERWRITE", "dynamic")
         for value in emptied:
-            self.spark.sql(f"TRUNCATE TABLE {self.name(table)} PARTITION ({partition} = '{value}')")
+            target = f"{self.name(table)} PARTITION ({partition} = '{value}')"
+            nothing = no_rows(self.spark, table.schema).drop(partition)
+            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=nothing)
 
     def delete(self, table: Table, stale: DataFrame) -> None:
         """Remove the stored rows that match a row of ``stale``."""
@@ -181,11 +185,13 @@ class Warehouse:
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks.
 
-    An anti-join can only broadcast its right side. Narrowing the large table to the keys in
-    question first lets a small batch be checked against it without shuffling it.
+    An anti-join could only broadcast the large table. Narrowing that to the keys in question first
+    lets a small batch be checked against it without shuffling it.
     """
-    known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
-    return rows.join(known.distinct(), list(key), "left_anti")
+    key = list(key)
+    known = stored.select(*key).join(rows.select(*key), key, "left_semi").distinct()
+    marked = rows.join(known.withColumn("_is_stored", F.lit(True)), key, "left")
+    return marked.where(F.col("_is_stored").isNull()).select(*rows.columns)
 
 
 def _distinct_values(rows: DataFrame, partition: Column) -> list:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doclake.scratch import materialize
+from doclake.scratch import materialize, scratch_scope
 from doclake.sources.snapshot import INPUT_SCHEMAS
 
 
@@ -50,7 +50,8 @@ def for_each_batch(
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store(materialize(batch, spark).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        with scratch_scope(spark):
+            store(materialize(batch, spark).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return (

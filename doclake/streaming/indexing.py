@@ -8,7 +8,8 @@ from doclake.functions.dates import run_instant
 from doclake.operators import vector_status
 from doclake.operators.chunking import distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
-from doclake.operators.retrieval import faceted_chunks
+from doclake.operators.joins import restrict
+from doclake.operators.retrieval import chunk_facets
 from doclake.plans.indexing import index_rows
 from doclake.sources import tables
 from doclake.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def stream_embeddings(
     """
 
     def store(batch: DataFrame) -> None:
-        fresh = distinct_chunks(warehouse.unseen(tables.EMBEDDINGS, batch))
+        fresh = warehouse.unseen(tables.EMBEDDINGS, distinct_chunks(batch))
         warehouse.append(tables.EMBEDDINGS, embed_chunks(fresh, model, run_instant()))
 
     return for_each_batch(chunks.select("chunk_id", "document_id", "chunk_text"), store, progress)
@@ -62,7 +63,7 @@ def stream_index(
         usable = decided.where(F.col("embedding_vector").isNotNull()).withColumns(
             {"embedding_model": F.lit(model), "embedding_dim": F.lit(dim)}
         )
-        published = faceted_chunks(chunks.join(usable, "chunk_id", "left_semi"), manifest)
+        published = chunk_facets(restrict(chunks, usable, "chunk_id"), manifest)
         entries = index_rows(warehouse, published.join(usable, "chunk_id"))
         warehouse.upsert(tables.INDEX_ENTRIES, entries, decided.select("chunk_id"))
 

@@ -10,7 +10,9 @@ from doclake.sources.warehouse import Warehouse
 from doclake.streaming.feeds import Progress, for_each_batch
 
 
-def stream_query_log(warehouse: Warehouse, requests: DataFrame, progress: Progress) -> StreamingQuery:
+def stream_query_log(
+    warehouse: Warehouse, requests: DataFrame, progress: Progress
+) -> StreamingQuery:
     """Log each request once and keep the hourly figures current.
 
     The figures of the days that a batch touches are computed anew from the log rather than added
@@ -19,10 +21,10 @@ def stream_query_log(warehouse: Warehouse, requests: DataFrame, progress: Progre
     """
 
     def store(batch: DataFrame) -> None:
-        fresh = warehouse.unseen(tables.QUERY_LOG, batch)
-        warehouse.append(tables.QUERY_LOG, distinct_requests(fresh))
-        touched_days = warehouse.read_partitions(tables.QUERY_LOG, batch)
-        warehouse.overwrite_partitions(tables.HOURLY_METRICS, monitoring.hourly_metrics(touched_days))
+        fresh = warehouse.unseen(tables.QUERY_LOG, distinct_requests(batch))
+        warehouse.append(tables.QUERY_LOG, fresh)
+        figures = monitoring.hourly_metrics(warehouse.read_partitions(tables.QUERY_LOG, batch))
+        warehouse.overwrite_partitions(tables.HOURLY_METRICS, figures)
 
     return for_each_batch(requests, store, progress)
 

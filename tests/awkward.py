@@ -37,9 +37,10 @@ FILES = {
     "..double": b"x\nISO-27001\n2024\n## Purpose\npci\fdss, PCI-DSS and iso 27001; sox. Contracts",
     "naïve 📄.html": "𝐀must mustard _must_ MUST,shall\n• item\n-no\n* required required".encode(),
     ".plain.txt.crc": b"conversion 3, Rev. 3 rev 4..5 VERSION: 2.10.1.\nrev\n7 version 1.rev 2",
-    "tables.txt": b"a|b|c\nx\n1\t2|3\f\ta|b\t\n|x|\fDesigned by\f/S/ owner\fsignatures\f(Signature)",
-    "outline.txt": b"1. SCOPE\na\n1.1.1 DEEP\n1.2 CONTROLS AND SCOPE\fb\f2 CONFIDENTIAL\n2.1. X\nc\n3..1 Y",
-    "outline_r2.txt": b"0 UNRESTRICTED\nn\n1. SCOPE\na\n1.1.1 DEEP\nnew\n2.1. X\nc\n2.1. X\nc",
+    "tables.txt": b"a|b|c\nx\n1\t2|3\f\ta|b\t\n|x|",
+    "signed.txt": b"Designed by\f/S/ owner\fsignatures\f(Signature)",
+    "outline.txt": b"1. SCOPE\na\n1.1.1 DEEP\n1.2 CONTROLS, SCOPE\fb\f2 CONFIDENTIAL\n2.1. X\nc",
+    "outline_r2.txt": b"3..1 UNRESTRICTED\nn\n1. SCOPE\na\n1.1.1 DEEP\nnew\n2.1. X\nc\n2.1. X\nc",
     "labels.txt": b"Control Narrative; control-narrative. policy POLICY procedure HIPAA gdpr",
     "long title.txt": ("📄" * 254 + " tail\nbody").encode(),
     "many sections.txt": "".join(f"H{n}\nline {n}\n" for n in range(1002)).encode(),
@@ -55,7 +56,8 @@ FILES = {
 }
 
 DELIVERIES = {
-    "_first.csv": 'id,name\r\nD1,plain.txt,,Risk\r\n\r\n"D99","a, b.txt","", x ,,,,,,,e,extra\r\n,only.txt',
+    "_first.csv": 'id,name\r\nD1,plain.txt,,Risk\r\n\r\n"D99","a, b.txt","", x ,,,,,,,e,extra',
+    "without id.csv": "header\r\n,only.txt\r\n",
     ".second.csv": "﻿header\n\nD1,blank,wiki\nD1,blank,wiki\nD2\n#D3,hash.txt\n,,,,,,,,,,\n",
     "third [1].csv": "\n\nheader after empty lines\nD99,later.txt,null,NULL\n",
     "empty.csv": "",
@@ -127,7 +129,9 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 def _text(rng: random.Random) -> str | None:
     if rng.random() < 0.3:
-        return rng.choice([None, " ", "?!", "Keep the log", "keep, THE log!", "see [CIT-[CIT-09]09]."])
+        return rng.choice(
+            [None, " ", "?!", "Keep the log", "keep, THE log!", "see [CIT-[CIT-09]09]."]
+        )
     return " ".join(rng.choices(WORDS, k=rng.randint(1, 9)))
 
 
@@ -188,7 +192,11 @@ def _bronze(rng: random.Random, manifest: list[dict]) -> list[dict]:
         }
 
     landed = [
-        row(line["document_id"], line["file_name"], rng.choice([content, content + rng.randbytes(2)]))
+        row(
+            line["document_id"],
+            line["file_name"],
+            rng.choice([content, content + rng.randbytes(2)]),
+        )
         for line in rng.choices(manifest, k=150)
         if (content := FILES.get(line["file_name"])) is not None
     ]
@@ -275,7 +283,9 @@ def _entitlements(rng: random.Random) -> list[dict]:
 
 
 def _request(rng: random.Random, query_id: str) -> dict:
-    rightful = [(USERS[0], "llm_app"), (USERS[1], "analyst"), (USERS[2], ROLES[1]), (USERS[3], "admin")]
+    rightful = [
+        (USERS[0], "llm_app"), (USERS[1], "analyst"), (USERS[2], ROLES[1]), (USERS[3], "admin")
+    ]
     anyone = (rng.choice([*USERS, None]), rng.choice([*ROLES, "g0", None]))
     principal, role = rng.choice([*rightful, anyone, anyone])
     return {
@@ -311,7 +321,9 @@ def _log(rng: random.Random, chunks: list[dict]) -> list[dict]:
         if number < len(fixed):
             return fixed[number]
         markers = rng.choices(["CIT-01", "CIT-002", "CIT-1", "CIT-00", "[CIT-01]", None], k=2)
-        return json.dumps([{"marker": m, "label": rng.choice(chunks)["citation_label"]} for m in markers])
+        return json.dumps(
+            [{"marker": m, "label": rng.choice(chunks)["citation_label"]} for m in markers]
+        )
 
     return [
         _request(rng, f"Q{number}")
@@ -357,7 +369,9 @@ def _samples(rng: random.Random, log: list[dict], chunks: list[dict]) -> list[di
             "groundedness_score": score(),
             "relevance_score": score(),
             "compliance_score": score(),
-            "review_status": rng.choice(["pending", "approved", "rejected", "manual-escalation", None]),
+            "review_status": rng.choice(
+                ["pending", "approved", "rejected", "manual-escalation", None]
+            ),
         }
         for number in range(160)
     ]

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from doclake.queries.catalog import all_queries
 from doclake.session import session_builder
+from doclake.sources.snapshot import Snapshot
 from doclake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_snapshot
@@ -40,7 +41,9 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def snapshot(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], Path]:
+def snapshot(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[[str], Path]:
     """The folder of a supplied scale, of the ``awkward`` hand-made tables, or of ``empty`` ones."""
     built = {"awkward": awkward_tables, "empty": dict}
 
@@ -53,6 +56,11 @@ def snapshot(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> C
     return folder
 
 
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, snapshot: Callable[[str], Path]) -> Snapshot:
+    return Snapshot(spark, str(snapshot("awkward")))
+
+
 @pytest.fixture(scope="session")
 def result(spark: SparkSession, snapshot: Callable[[str], Path]) -> Callable[[str, str], pa.Table]:
     """A query's result on a snapshot, computed once for all the tests that look at it."""

@@ -1,18 +1,23 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doclake.sources.snapshot import INPUT_SCHEMAS
+from doclake.sources.tables import Table
+from doclake.sources.warehouse import Warehouse
 
 
 def at(day: int, hour: int = 0, month: int = 6) -> datetime:
@@ -69,6 +74,45 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
 
+def landing_folder(folder: Path, files: Mapping[str, bytes], lines: Iterable[str]) -> str:
+    """Write files and manifest lines as a landing folder; a second call changes it in place."""
+    (folder / "documents").mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / "documents" / name).write_bytes(content)
+    (folder / "metadata.csv").write_text("\n".join(["header", *lines]), encoding="utf-8")
+    return str(folder)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def crashing(warehouse: Warehouse, method: str, table: Table) -> Iterator[None]:
+    """Expect the block to be interrupted just as it is about to write ``table`` by ``method``."""
+    write = getattr(warehouse, method)
+
+    def write_or_crash(target: Table, *arguments: object) -> object:
+        if target == table:
+            raise RuntimeError("made-up crash")
+        return write(target, *arguments)
+
+    with patch.object(warehouse, method, write_or_crash):
+        with pytest.raises(Exception, match="made-up crash"):
+            yield
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-13)
