@@ -11,10 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doclake.operators.embedding import HashingModel
-from doclake.plans import bronze, corpus, curation, gold, governance, indexing, serving, silver
+from doclake.plans import (
+    bronze,
+    corpus,
+    curation,
+    gold,
+    governance,
+    indexing,
+    models,
+    serving,
+    silver,
+)
 from doclake.plans import manifest as manifest_jobs
 from doclake.plans import rebuild as rebuild_job
 from doclake.queries.catalog import all_queries
+from doclake.relational.keyed import latest
 from doclake.scratch import scratch_scope
 from doclake.session import session_builder
 from doclake.sources import tables
@@ -22,6 +33,9 @@ from doclake.sources.inputs import Corpus
 from doclake.sources.manifest_csv import read_manifest
 from doclake.sources.snapshot import INPUT_SCHEMAS
 from doclake.sources.warehouse import Warehouse
+from doclake.streaming.feeds import Progress
+from doclake.streaming.ingestion import report_unmatched
+from doclake.streaming.jobs import JOB_FEEDS, start_job
 
 
 def generate(warehouse: Warehouse, output_folder: str, count: int = 10, seed: int = 7) -> dict:
@@ -139,6 +153,36 @@ def audit(warehouse: Warehouse, entitlements: str) -> dict:
     }
 
 
+def train(warehouse: Warehouse, source_folder: str, reviews: str, output: str) -> dict:
+    """Train the type, domain and risk models and write their scores to new folders."""
+    landing = bronze.read_landing(warehouse.spark, source_folder)
+    chunks, assessed = warehouse.read(tables.CHUNKS), _input(warehouse, "document_reviews", reviews)
+    scores = {
+        "document_type": models.learn_document_type(warehouse, landing),
+        "policy_domain": models.learn_policy_domain(warehouse, chunks, landing.manifest),
+        "risk_score": models.learn_risk_score(warehouse, landing, assessed),
+    }
+    for name, rows in scores.items():
+        rows.write.parquet(f"{output}/{name}")
+    runs = latest(warehouse.read(tables.MODEL_RUNS), "model_name", "trained_ts").collect()
+    return {run["model_name"]: {run["metric"]: run["holdout_value"]} for run in runs}
+
+
+def stream(
+    warehouse: Warehouse,
+    job: str,
+    feeds: str,
+    checkpoint: str,
+    interval: str = "",
+    manifest: str = "",
+) -> dict:
+    """Run a stream over the feeds in a folder; without an interval, until they are worked off."""
+    rows = read_manifest(warehouse.spark, manifest) if manifest else None
+    running = start_job(warehouse, job, feeds, Progress(checkpoint, interval), rows)
+    running.awaitTermination()
+    return {"unmatched_files": report_unmatched(warehouse)} if job == "bronze" else {}
+
+
 def query(warehouse: Warehouse, name: str, data_dir: str, output: str = "") -> dict:
     """Run a ready-made query on a snapshot; show its first rows, or write all to a new folder."""
     rows = all_queries()[name](warehouse.spark, data_dir)
@@ -164,6 +208,8 @@ COMMANDS = (
     merge_feedback,
     sample,
     audit,
+    train,
+    stream,
     query,
 )
 
@@ -171,17 +217,20 @@ COMMANDS = (
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report as a line of JSON."""
     options = vars(_parser().parse_args(arguments))
-    command, root, buckets = (options.pop(name) for name in ("command", "warehouse", "buckets"))
+    command = options.pop("command")
+    storage = [options.pop(name) for name in ("warehouse", "prefix", "buckets")]
     spark = session_builder(f"doclake {command.__name__}").getOrCreate()
     with scratch_scope(spark):
-        print(json.dumps(command(Warehouse(spark, root, buckets=buckets), **options)))
+        print(json.dumps(command(Warehouse(spark, *storage), **options)))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doclake")
     parser.add_argument("--warehouse", help="where tables lie; default: spark.sql.warehouse.dir")
+    parser.add_argument("--prefix", default="", help="goes before every database name")
     parser.add_argument("--buckets", type=int, help="partitions of the per-document tables")
     commands = parser.add_subparsers(required=True, metavar="command")
+    choices = {"name": sorted(all_queries()), "job": list(JOB_FEEDS)}
     for command in COMMANDS:
         own = commands.add_parser(
             command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
@@ -193,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
                 type=parameter.annotation,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
-                choices=sorted(all_queries()) if parameter.name == "name" else None,
+                choices=choices.get(parameter.name),
             )
     return parser
 

@@ -39,7 +39,7 @@ def language(document: ColumnOrName) -> Column:
 
 def version_mentions(document: ColumnOrName) -> Column:
     """The numbers that follow "version" or "rev", as written and in text order."""
-    pattern = f"{text.word_start('version|rev')}[.: ]++({_DOTTED_NUMBER})"
+    pattern = f"{text.word_start('version', 'rev')}[.: ]++({_DOTTED_NUMBER})"
     return F.regexp_extract_all(document, F.lit(pattern), 1)
 
 
@@ -50,11 +50,11 @@ def has_table(page: ColumnOrName) -> Column:
 
 
 def has_signature(page: ColumnOrName) -> Column:
-    return column(page).rlike(f"(?i:/s/)|{text.whole_word('signed by|signature')}")
+    return column(page).rlike(f"(?i:/s/)|{text.whole_word('signed by', 'signature')}")
 
 
 def obligation_count(line: ColumnOrName) -> Column:
-    return F.regexp_count(line, F.lit(text.whole_word("|".join(OBLIGATION_TERMS))))
+    return F.regexp_count(line, F.lit(text.whole_word(*OBLIGATION_TERMS)))
 
 
 def control_counts(document: ColumnOrName) -> Column:
@@ -86,14 +86,13 @@ def most_mentioned(document: ColumnOrName, vocabulary: Sequence[str]) -> Column:
     """
     gap = f"[^{text.ALPHANUMERIC}]++"
     phrases = {label: gap.join(re.findall(r"[^\W_]+", label)) for label in vocabulary}
-    any_label = text.whole_word(f"({'|'.join(phrases.values())})")
 
     def tally(found: Column, label: str) -> Column:
         count = F.size(F.filter(found, lambda match: match.rlike(rf"(?i)\A{phrases[label]}\z")))
         return F.struct((-count).alias("deficit"), F.lit(label).alias("label"))
 
     counted = bind(
-        F.regexp_extract_all(document, F.lit(any_label), 1),
+        F.regexp_extract_all(document, F.lit(text.whole_word(*phrases.values())), 0),
         lambda found: F.array(*(tally(found, label) for label in vocabulary)),
     )
     return F.array_min(F.filter(counted, lambda entry: entry["deficit"] < 0))["label"]

@@ -70,14 +70,16 @@ def has_term(text: ColumnOrName) -> Column:
     return F.coalesce(column(text).rlike(f"[{ALPHANUMERIC}]"), F.lit(False))
 
 
-def word_start(pattern: str) -> str:
-    """A regex for ``pattern`` in any ASCII case with no letter or number directly before it."""
-    return f"(?:^|[^{ALPHANUMERIC}])(?i:{pattern})"
+def word_start(*words: str) -> str:
+    """A regex for one of the ``words`` in any ASCII case, with no letter or number before it."""
+    initials = "".join(word[0].lower() + word[0].upper() for word in words)
+    # The initials rule out most places cheaply. A letter before them may be two UTF-16 units long.
+    return f"(?=[{initials}])(?<![{ALPHANUMERIC}]{{1,2}})(?i:{'|'.join(words)})"
 
 
-def whole_word(pattern: str) -> str:
-    """A regex for ``pattern`` in any ASCII case with no letter or number on either side."""
-    return f"{word_start(pattern)}(?![{ALPHANUMERIC}])"
+def whole_word(*words: str) -> str:
+    """Like ``word_start``, with no letter or number after the word either."""
+    return f"{word_start(*words)}(?![{ALPHANUMERIC}])"
 
 
 def legible_share(text: ColumnOrName) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from doclake.functions import labels
 from doclake.functions.arrays import no_strings
 from doclake.operators.chunking import distinct_chunks
-from doclake.operators.graph import shortest_paths
-from doclake.operators.joins import StoredLookup, salted_join
+from doclake.relational.graph import shortest_paths
+from doclake.relational.joins import StoredLookup, salted_join
 from doclake.scratch import materialize
 
 # Stands for every level that is missing or not spelled like a known one.

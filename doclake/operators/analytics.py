@@ -13,11 +13,11 @@ from doclake.functions.arrays import element_count
 from doclake.functions.files import checksum
 from doclake.operators import extraction, metadata
 from doclake.operators.chunking import distinct_chunks
-from doclake.operators.joins import salted_join
-from doclake.operators.keyed import spread
 from doclake.operators.manifest import attach_files, current_rows, named_files
 from doclake.operators.silver import DESCRIPTIVE_FIELDS
 from doclake.operators.vector_status import current_vectors
+from doclake.relational.joins import salted_join
+from doclake.relational.keyed import spread
 from doclake.scratch import materialize
 from doclake.sources.tables import DOC_ANALYTICS, VERSION_KEY
 

@@ -9,10 +9,10 @@ from doclake.functions.dates import utc_day
 from doclake.operators import access, metadata
 from doclake.operators.chunking import distinct_chunks, with_document_fields
 from doclake.operators.history import version_starts
-from doclake.operators.joins import salted_join
 from doclake.operators.manifest import current_rows
-from doclake.operators.ordering import scan_groups
-from doclake.operators.requests import distinct_requests, hot_chunks, retrievals
+from doclake.operators.requests import distinct_requests, listed_ids, retrievals
+from doclake.relational.joins import salted_join
+from doclake.relational.ordering import scan_groups
 
 
 def policy_violations(log: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def policy_violations(log: DataFrame, chunks: DataFrame) -> DataFrame:
         .when(_is_too_sensitive(), "above_ceiling")
     )
     return (
-        salted_join(positions, published, "chunk_id", "left", by="query_id", hot=hot_chunks(log))
+        salted_join(positions, published, "chunk_id", "left", by="query_id", like=listed_ids(log))
         .select(
             "query_id",
             (F.col("index") + 1).alias("hit_position"),

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions import files as file_functions
-from doclake.operators.keyed import earliest
 from doclake.operators.manifest import attach_files, current_rows, identified
-from doclake.operators.ordering import scan_groups
+from doclake.relational.keyed import earliest
+from doclake.relational.ordering import scan_groups
 from doclake.scratch import materialize
 from doclake.sources.tables import BRONZE, VERSION_KEY
 

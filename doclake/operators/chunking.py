@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from doclake.functions import layout
 from doclake.functions.chunks import ChunkSize, token_windows
 from doclake.functions.citations import citation_label
-from doclake.operators.joins import hot_keys, salted_join
 from doclake.operators.metadata import label_sections
-from doclake.sources.tables import CHUNKS
+from doclake.relational.joins import salted_join
+from doclake.sources.tables import CHUNKS, VERSION_KEY
 
 
 def distinct_chunks(chunks: DataFrame) -> DataFrame:
@@ -20,9 +20,8 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
 
 def with_document_fields(chunks: DataFrame, documents: DataFrame) -> DataFrame:
     """Each published chunk once, with the columns of its document; null if that is unknown."""
-    hot = hot_keys(chunks, "document_id")
     published = distinct_chunks(chunks)
-    return salted_join(published, documents, "document_id", "left", by="chunk_id", hot=hot)
+    return salted_join(published, documents, "document_id", "left", by="chunk_id", like=chunks)
 
 
 def chunk_texts(texts: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
@@ -47,11 +46,11 @@ def citable_chunks(
 ) -> DataFrame:
     """Rows of the chunks table for the sections of one version per document.
 
-    Sections carry their document's ``doc_title`` and its cleaned unit and level. Ids are
+    Sections carry their version's ``checksum`` and ``doc_title`` and the cleaned labels. Ids are
     positional, so unchanged input gives the same ids. The window that numbers the chunks spans
     one file, which already had to fit in one row.
     """
-    in_document = Window.partitionBy("document_id").orderBy("section_order", "place")
+    in_document = Window.partitionBy(*VERSION_KEY).orderBy("section_order", "place")
     return (
         label_sections(sections)
         .select("*", F.posexplode(token_windows("section_text", size)).alias("place", "chunk"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from doclake.functions import citations, text
 from doclake.functions.arrays import bind, string_set
+from doclake.functions.labels import LEVELS
 from doclake.operators import requests
-from doclake.operators.joins import hot_keys, salted_join
-from doclake.operators.keyed import latest
-from doclake.operators.ordering import scan_groups
+from doclake.relational.joins import salted_join
+from doclake.relational.keyed import latest
+from doclake.relational.ordering import scan_groups
 from doclake.sources.tables import EVAL_SAMPLES
 
 # Review statuses by the name of their count, and the scores that a person gives.
@@ -88,7 +89,7 @@ def audit_payloads(log: DataFrame, chunks: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        requests.with_passages(shown, "query_id", "cited", labelled, requests.hot_chunks(log))
+        requests.with_passages(shown, "query_id", "cited", labelled, requests.listed_ids(log))
         .withColumn("wrong_count", F.array_size(F.array_remove(is_right, True)))
         .select(
             "query_id",
@@ -165,7 +166,11 @@ def score_agreement(samples: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def dangling_expectations(samples: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The samples that expect unpublished chunks, so that no retrieval can pass them."""
+    """The samples that expect chunks which no retrieval can return.
+
+    Such a chunk is not published, or has no known level and so lies under nobody's ceiling.
+    """
+    retrievable = chunks.where(F.col("sensitivity_level").isin(*LEVELS)).select("chunk_id")
     expecting = samples.select(
         "eval_sample_id",
         F.col("query_id").isNull().alias("is_curated"),
@@ -173,7 +178,7 @@ def dangling_expectations(samples: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     missing = F.filter("passages", lambda passage: ~passage["is_published"])["chunk_id"]
     return (
-        requests.with_passages(expecting, "eval_sample_id", "expected", chunks.select("chunk_id"))
+        requests.with_passages(expecting, "eval_sample_id", "expected", retrievable)
         .select(
             "eval_sample_id",
             "is_curated",
@@ -194,7 +199,6 @@ def draw_samples(
     """
     lot = F.conv(F.substring(F.md5("query_id"), 1, 8), 16, 10).cast("bigint") % 100
     drawn = log.where(lot < percent)
-    hot = hot_keys(drawn, "question_text")
     sampled = samples.select("query_id").distinct().withColumn("is_sampled", F.lit(True))
     fresh = (
         requests.distinct_requests(drawn)
@@ -205,7 +209,7 @@ def draw_samples(
         "question_text", "expected_answer", "expected_citations"
     )
     return (
-        salted_join(fresh, expectations, "question_text", "left", by="query_id", hot=hot)
+        salted_join(fresh, expectations, "question_text", "left", by="query_id", like=drawn)
         .withColumns(
             {
                 "eval_sample_id": F.concat(F.lit(f"S-{run_ts:%Y%m%dT%H%M%S%f}-"), "query_id"),

@@ -135,6 +135,18 @@ def link_parents(classified: DataFrame, document_key: Sequence[str]) -> DataFram
     )
 
 
+def lines(texts: DataFrame) -> DataFrame:
+    """One row per stripped, non-blank line, with its number, its page and ``is_heading``."""
+    numbered = F.explode(layout.numbered_lines(layout.pages("text"))).alias("line")
+    return (
+        texts.select("*", numbered)
+        .drop("text")
+        .select("*", "line.*")
+        .drop("line")
+        .withColumnRenamed("text", "line_text")
+    )
+
+
 def headings(texts: DataFrame) -> DataFrame:
     """One row per heading, with its line, its page and the number of lines under it."""
     return (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.joins import restrict, salted_join
 from doclake.operators.requests import distinct_requests, valid_rating
+from doclake.relational.joins import restrict, salted_join
 
 
 def judge_events(events: DataFrame, log: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.files import mime_type
-from doclake.operators.graph import component_roots
-from doclake.operators.joins import hot_keys, salted_join
-from doclake.operators.keyed import earliest
 from doclake.operators.manifest import identified
-from doclake.operators.ordering import scan_groups
+from doclake.relational.graph import component_roots
+from doclake.relational.joins import salted_join
+from doclake.relational.keyed import earliest
+from doclake.relational.ordering import scan_groups
 from doclake.sources.tables import VERSION_KEY
 
 
@@ -104,8 +104,7 @@ def duplicate_families(bronze: DataFrame) -> DataFrame:
         .join(roots, "document_id", "left")
         .withColumn("family_id", F.coalesce("family_id", "document_id"))
     )
-    hot = hot_keys(roots, "family_id")
-    return salted_join(members, sizes, "family_id", "left", by="document_id", hot=hot).select(
+    return salted_join(members, sizes, "family_id", "left", by="document_id", like=roots).select(
         "document_id", "family_id", F.coalesce("family_size", F.lit(1)).alias("family_size")
     )
 

@@ -18,8 +18,8 @@ from doclake.functions import labels, text
 from doclake.functions.arrays import ColumnOrName, bind
 from doclake.operators import analytics, metadata
 from doclake.operators.chunking import with_document_fields
-from doclake.operators.keyed import latest
 from doclake.operators.manifest import attach_files, current_rows
+from doclake.relational.keyed import latest
 
 _HASHED_FEATURES = 2**17
 # Most slots stay empty in a small corpus; a whole pseudo-count on each would outweigh its text.

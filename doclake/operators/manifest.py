@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.joins import salted_join
-from doclake.operators.keyed import latest
+from doclake.relational.joins import salted_join
+from doclake.relational.keyed import latest
 from doclake.sources.tables import MANIFEST_COLUMNS
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions import labels, signals, text
 from doclake.functions.dates import utc_day, valid_date
-from doclake.operators.keyed import latest
+from doclake.relational.keyed import latest
 
 
 def clean_labels(documents: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from doclake.functions import dates, text
 from doclake.operators import metadata, requests
 from doclake.operators.chunking import distinct_chunks, with_document_fields
 from doclake.operators.evaluation import curated
-from doclake.operators.joins import salted_join
 from doclake.operators.manifest import current_rows
-from doclake.operators.ordering import scan_groups
+from doclake.relational.joins import salted_join
+from doclake.relational.ordering import scan_groups
 from doclake.scratch import materialize
 
 # Quantiles are off by at most 1/10,000 of the ranks; 2^14 registers give a standard error of 0.8%.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doclake.functions import text
 from doclake.functions.dates import valid_date
 from doclake.functions.labels import LEVELS
-from doclake.operators.joins import salted_join
+from doclake.relational.joins import salted_join
 
 
 def check(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from doclake.functions.arrays import collect_in_order, element_count, string_set
 from doclake.operators.chunking import distinct_chunks
-from doclake.operators.joins import hot_keys, salted_join
-from doclake.operators.keyed import spread
+from doclake.relational.joins import salted_join
+from doclake.relational.keyed import spread
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def retrieved_nothing() -> Column:
     return element_count("retrieved_chunk_ids") == 0
 
 
-def hot_chunks(rows: DataFrame, ids: str = "retrieved_chunk_ids") -> dict[int, int]:
-    """The hot keys among the chunk ids that rows list, counted before copies are removed."""
-    return hot_keys(rows.select(F.explode_outer(ids).alias("chunk_id")), "chunk_id")
+def listed_ids(rows: DataFrame, ids: str = "retrieved_chunk_ids") -> DataFrame:
+    """Every ``chunk_id`` that the rows list. This shows the hot chunks without removing copies."""
+    return rows.select(F.explode_outer(ids).alias("chunk_id"))
 
 
 def retrievals(log: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -43,11 +43,11 @@ def retrievals(log: DataFrame, chunks: DataFrame) -> DataFrame:
         .drop("retrieved_chunk_ids")
     )
     published = distinct_chunks(chunks)
-    return salted_join(named, published, "chunk_id", by="query_id", hot=hot_chunks(log))
+    return salted_join(named, published, "chunk_id", by="query_id", like=listed_ids(log))
 
 
 def with_passages(
-    rows: DataFrame, key: str, ids: str, chunks: DataFrame, hot: dict[int, int] | None = None
+    rows: DataFrame, key: str, ids: str, chunks: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
     """Each ``key`` once, with ``passages``: a struct of chunk columns for each element of ``ids``.
 
@@ -61,7 +61,7 @@ def with_passages(
         .select(key, "index", "chunk_id", F.when(is_first, F.struct(*rows.columns)).alias("row"))
     )
     published = distinct_chunks(chunks).withColumn("is_published", F.lit(True))
-    hot = hot_chunks(rows, ids) if hot is None else hot
+    like = listed_ids(rows, ids) if like is None else like
     passage = F.struct(
         (F.col("index") + 1).alias("position"),
         F.col("is_published").isNotNull().alias("is_published"),
@@ -69,7 +69,7 @@ def with_passages(
     )
     passages = collect_in_order("index", F.when(F.col("index").isNotNull(), passage))
     return (
-        spread(salted_join(named, published, "chunk_id", "left", by=key, hot=hot), key)
+        spread(salted_join(named, published, "chunk_id", "left", by=key, like=like), key)
         .groupBy(key)
         .agg(F.first("row", ignorenulls=True).alias("row"), passages.alias("passages"))
         .select("row.*", "passages")

@@ -13,9 +13,9 @@ from doclake.functions.arrays import collect_in_order, no_strings, tally
 from doclake.operators import metadata, tiles
 from doclake.operators.chunking import distinct_chunks, with_document_fields
 from doclake.operators.embedding import EmbeddingModel, embed
-from doclake.operators.joins import restrict, salted_join
 from doclake.operators.manifest import current_rows
 from doclake.operators.vector_status import current_vectors
+from doclake.relational.joins import restrict, salted_join
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources.inputs import Corpus
 

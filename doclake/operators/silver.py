@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from doclake.functions.arrays import collect_in_order
 from doclake.operators import extraction
-from doclake.operators.joins import salted_join
 from doclake.operators.manifest import current_rows
+from doclake.relational.joins import salted_join
 from doclake.sources import tables
 
 # The manifest fields that describe a document, as opposed to identifying it or its file.

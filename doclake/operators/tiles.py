@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from doclake.operators.joins import StoredLookup
-from doclake.operators.keyed import spread
+from doclake.relational.joins import StoredLookup
+from doclake.relational.keyed import spread
 from doclake.scratch import materialize_measured
 
 # A full tile has a score matrix of 32 MB.

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from doclake.functions import vectors
 from doclake.operators import retrieval
-from doclake.operators.joins import salted_join
 from doclake.operators.retrieval import SPACE
 from doclake.operators.tiles import COSINE, best_matches, unit_rows
+from doclake.relational.joins import salted_join
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources.tables import INDEX_CELLS
 

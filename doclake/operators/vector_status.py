@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions import vectors
 from doclake.operators.chunking import distinct_chunks
-from doclake.operators.keyed import latest
+from doclake.relational.keyed import latest
 
 
 def current_vectors(embeddings: DataFrame) -> DataFrame:

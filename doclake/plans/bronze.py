@@ -68,7 +68,7 @@ def ingest_bronze(
     prints = materialize(bronze.fingerprints(files))
     rows = bronze.bronze_rows(prints, manifest, run_instant(run_ts))
     if path:
-        written = _append_new_to_path(rows, path)
+        written = _append_new_to_path(rows, path, warehouse.table_format)
     else:
         written = warehouse.append_new(tables.BRONZE.named(table_name), rows)
     warehouse.overwrite(tables.CURRENT_VERSIONS, bronze.current_versions(prints, manifest))
@@ -108,14 +108,14 @@ def _repair(warehouse: Warehouse) -> None:
     warehouse.overwrite(tables.BRONZE_REPAIR, stored.where(F.lit(False)))
 
 
-def _append_new_to_path(rows: DataFrame, path: str) -> int:
+def _append_new_to_path(rows: DataFrame, path: str, table_format: str) -> int:
     try:
-        stored = rows.sparkSession.read.schema(tables.BRONZE.schema).parquet(path)
+        stored = rows.sparkSession.read.load(path, table_format, tables.BRONZE.schema)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     else:
         rows = without_stored(materialize(rows), stored, tables.VERSION_KEY)
     fresh, count = materialize_measured(rows.select(*tables.BRONZE.columns), F.count("*"))
-    fresh.write.mode("append").parquet(path)
+    fresh.write.save(path, table_format, "append")
     return count

@@ -11,9 +11,9 @@ from doclake.functions.dates import run_instant
 from doclake.operators import analytics, audit, bronze, extraction, metadata, silver
 from doclake.operators.chunking import citable_chunks, distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
-from doclake.operators.joins import restrict
 from doclake.operators.manifest import attach_files, current_rows
 from doclake.plans.silver import SILVER_DATABASE, SILVER_TABLES
+from doclake.relational.joins import restrict
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.inputs import Corpus, Landing
@@ -48,7 +48,8 @@ def build_gold(
     labelled = sections.join(metadata.clean_labels(current), list(VERSION_KEY))
     chunk_count = warehouse.overwrite(tables.CHUNKS, citable_chunks(labelled, run_ts, size))
     chunks = warehouse.read(tables.CHUNKS)
-    vector_count = warehouse.overwrite(tables.EMBEDDINGS, embed_chunks(chunks, model, run_ts))
+    embedded = embed_chunks(chunks, model, run_ts)
+    vector_count = warehouse.overwrite(tables.EMBEDDINGS, embedded, is_grouped=True)
     analysed = analytics.document_analytics(
         _with_text_signals(current, pages),
         reviews,
@@ -112,7 +113,7 @@ def refresh_gold(
     warehouse.delete(tables.EMBEDDINGS, losing_vectors.select("chunk_id"))
     warehouse.upsert(tables.CHUNKS, new_chunks, affected)
 
-    stored = distinct_chunks(warehouse.read(tables.CHUNKS))
+    stored = warehouse.read(tables.CHUNKS).select("chunk_id", "document_id").distinct()
     return (
         outcomes.join(_per_document(stored, "chunks_after"), "document_id", "left")
         .join(_per_document(losing_vectors, "vectors_dropped"), "document_id", "left")
@@ -157,7 +158,7 @@ def _changed_documents(landing: Landing, served_versions: DataFrame) -> DataFram
     current = attach_files(current_rows(landing.manifest), bronze.fingerprints(readable))
     served = served_versions.select(*VERSION_KEY).distinct()
     return metadata.clean_labels(current.join(served, list(VERSION_KEY), "left_anti")).select(
-        "document_id", "file_name", "business_unit", "sensitivity_level"
+        *VERSION_KEY, "file_name", "business_unit", "sensitivity_level"
     )
 
 

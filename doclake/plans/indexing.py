@@ -9,8 +9,8 @@ from doclake.functions.dates import run_instant
 from doclake.operators import vector_index, vector_status
 from doclake.operators.chunking import distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
-from doclake.operators.joins import restrict
 from doclake.operators.retrieval import Corpus, vector_entries
+from doclake.relational.joins import restrict
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.warehouse import Warehouse

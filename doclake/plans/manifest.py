@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.manifest import apply_deliveries
+from doclake.operators.manifest import apply_deliveries, is_complete
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.manifest_csv import read_deliveries, write_manifest
@@ -11,8 +11,9 @@ from doclake.sources.warehouse import Warehouse
 
 
 def receive_deliveries(warehouse: Warehouse, delivery_folder: str) -> DataFrame:
-    """Read every delivered line, and quarantine the invalid ones with file and row number."""
-    lines = materialize(read_deliveries(warehouse.spark, delivery_folder))
+    """Read every delivered line, and quarantine those that lack an id or a file name."""
+    delivered = read_deliveries(warehouse.spark, delivery_folder)
+    lines = materialize(delivered.withColumn("is_valid", is_complete()))
     rejected = warehouse.unseen(tables.REJECTED_DELIVERIES, lines.where(~F.col("is_valid")))
     warehouse.append(tables.REJECTED_DELIVERIES, rejected)
     return lines

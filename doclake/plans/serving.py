@@ -9,9 +9,9 @@ from doclake.functions.dates import run_instant
 from doclake.operators import access, answering, evaluation, feedback, retrieval
 from doclake.operators.answering import AnswerModel, ExtractiveModel
 from doclake.operators.embedding import EmbeddingModel, embed_questions
-from doclake.operators.joins import restrict
 from doclake.operators.requests import distinct_requests
 from doclake.plans.indexing import publish_index, search_index
+from doclake.relational.joins import restrict
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources import tables
 from doclake.sources.inputs import Corpus

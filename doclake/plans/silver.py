@@ -9,12 +9,14 @@ from doclake.functions import text
 from doclake.functions.dates import run_instant
 from doclake.functions.files import checksum
 from doclake.operators import extraction, silver
-from doclake.operators.keyed import latest
+from doclake.operators.bronze import bronze_rows, fingerprints
 from doclake.operators.manifest import attach_files, named_files
 from doclake.operators.silver import Silver
+from doclake.relational.keyed import latest
 from doclake.scratch import cached, materialize
 from doclake.sources import tables
 from doclake.sources.folders import with_content
+from doclake.sources.inputs import Landing
 from doclake.sources.manifest_csv import read_manifest
 from doclake.sources.warehouse import Warehouse
 
@@ -37,6 +39,14 @@ def read_versions(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
     return extraction.decode(loaded.withColumn("content", intact))
 
 
+def landed_versions(landing: Landing) -> DataFrame:
+    """What ``read_versions`` gives, for files that are at hand as rows rather than behind paths."""
+    prints = fingerprints(landing.files)
+    versions = materialize(bronze_rows(prints, landing.manifest, run_instant()))
+    texts = extraction.decode(landing.files.select("file_name", "content"))
+    return attach_files(silver.describe(versions, landing.manifest), texts)
+
+
 def silver_from_bronze(
     bronze: DataFrame, manifest_path: str, run_ts: datetime | None = None
 ) -> Silver:

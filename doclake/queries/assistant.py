@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from doclake.operators import answering, retrieval
 from doclake.operators.answering import AnswerModel, ExtractiveModel
-from doclake.operators.joins import restrict
 from doclake.operators.requests import distinct_requests
 from doclake.plans import serving
+from doclake.relational.joins import restrict
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot

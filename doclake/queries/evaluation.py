@@ -50,7 +50,7 @@ def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dangling_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluation samples whose expected citations point at chunks that are no longer served."""
+    """Evaluation samples whose expected citations point at chunks that cannot be retrieved."""
     data = Snapshot(spark, data_dir)
     return evaluation.dangling_expectations(data.samples, data.chunks)
 

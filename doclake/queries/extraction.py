@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.operators import chunking, extraction, scans
+from doclake.operators.silver import silver_tables
 from doclake.plans.curation import grade_extraction
-from doclake.plans.silver import upsert_silver
+from doclake.plans.silver import landed_versions, upsert_silver
+from doclake.queries.defaults import REPORT_TS
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
 from doclake.sources.warehouse import Warehouse
@@ -23,6 +25,11 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.pages(_texts(spark, data_dir))
 
 
+def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of every readable file, which outlines and obligations point into."""
+    return extraction.lines(_texts(spark, data_dir))
+
+
 def extract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable file cut into titled sections at its upper-case headings."""
     return extraction.sections(_texts(spark, data_dir)).select(
@@ -82,6 +89,16 @@ def chunk_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_pages(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
+    """The Silver pages table: every page of every document version."""
+    return silver_tables(landed_versions(Snapshot(spark, data_dir).landing), run_ts).pages
+
+
+def silver_sections(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
+    """The Silver sections table: every section of every document version."""
+    return silver_tables(landed_versions(Snapshot(spark, data_dir).landing), run_ts).sections
+
+
 def silver_upsert(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 6, 1, tzinfo=UTC)
 ) -> DataFrame:

@@ -5,14 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclake.functions.dates import run_instant
-from doclake.operators import bronze, extraction, silver, vector_status
+from doclake.operators import bronze, vector_status
 from doclake.operators.embedding import EmbeddingModel, HashingModel
-from doclake.operators.manifest import attach_files
 from doclake.plans import gold, indexing
-from doclake.plans.silver import store_silver
+from doclake.plans.silver import landed_versions, store_silver
 from doclake.queries.defaults import REPORT_DAY, REPORT_TS, TARGET_DIM, TARGET_MODEL
-from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
 from doclake.sources.warehouse import Warehouse
@@ -21,12 +18,9 @@ from doclake.sources.warehouse import Warehouse
 def gold_build(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The citable chunks that building Silver and then Gold from the landed files gives."""
     data = Snapshot(spark, data_dir)
-    prints = materialize(bronze.fingerprints(data.files))
-    current = bronze.current_versions(prints, data.manifest)
+    current = bronze.current_versions(bronze.fingerprints(data.files), data.manifest)
     warehouse = Warehouse.scratch(spark, {tables.CURRENT_VERSIONS: current})
-    landed = materialize(bronze.bronze_rows(prints, data.manifest, run_instant()))
-    texts = extraction.decode(data.files.select("file_name", "content"))
-    store_silver(warehouse, attach_files(silver.describe(landed, data.manifest), texts))
+    store_silver(warehouse, landed_versions(data.landing))
     gold.build_gold(warehouse, data.reviews, as_of=as_of)
     return warehouse.read(tables.CHUNKS)
 

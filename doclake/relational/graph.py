@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.joins import hot_keys, salted_join
+from doclake.relational.joins import salted_join
 from doclake.scratch import materialize, materialize_measured
 
 
@@ -45,8 +45,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(links):
-        hot = hot_keys(_ends(links), "name")
-        links = materialize(_small_star(_large_star(links, hot), hot))
+        links = materialize(_small_star(_large_star(links), links))
     return links
 
 
@@ -54,25 +53,22 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame, hot: dict[int, int]) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = salted_join(links, least, "root", "left", by="node", hot=hot)
+    moved = salted_join(links, least, "root", "left", by="node")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame, hot: dict[int, int]) -> DataFrame:
+def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
     """Link each node, and its other smaller neighbours, to its smallest neighbour."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = salted_join(links, _least_neighbours(links), "node", by="root", hot=hot)
+    moved = salted_join(links, _least_neighbours(links), "node", by="root", like=like)
     return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _ends(links: DataFrame) -> DataFrame:
-    return links.select(F.posexplode(F.array("root", "node")).alias("has_root", "name"))
-
-
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a root has no other link."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "name"))
     is_unsettled = ((F.max("has_root") == 1) & (F.count("*") > 1)).alias("is_unsettled")
-    return _ends(links).groupBy("name").agg(is_unsettled).where("is_unsettled").isEmpty()
+    return ends.groupBy("name").agg(is_unsettled).where("is_unsettled").isEmpty()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.arrays import ColumnOrName
-from doclake.operators.keyed import Keys, key_list, spread, task_count
+from doclake.relational.keyed import Keys, key_list, spread, task_count
 from doclake.scratch import materialize_measured
 
 ROWS_PER_SALT = 500
@@ -21,19 +21,6 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _SALTS_PER_TASK = 8
 
 
-def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
-    """The hashes of the most frequent keys, each with the number of pieces to split it into."""
-    heaviest = (
-        rows.groupBy(F.hash(*key_list(keys)))
-        .count()
-        .where(F.col("count") > 2 * ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    most = _SALTS_PER_TASK * task_count(rows.sparkSession)
-    return {hashed: min(math.ceil(count / ROWS_PER_SALT), most) for hashed, count in heaviest}
-
-
 def salted_join(
     many: DataFrame,
     lookup: DataFrame,
@@ -41,16 +28,17 @@ def salted_join(
     how: str = "inner",
     *,
     by: ColumnOrName,
-    hot: dict[int, int] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or semi join that splits the hot keys of ``many`` by the column ``by``.
 
-    Only the lookup rows of hot keys are repeated, and the result is that of a plain join. The keys
-    of ``many`` are counted right away, unless ``hot`` was taken from a cheaper source. Keys beyond
-    the hottest are left to adaptive execution.
+    Only the lookup rows of hot keys are repeated, and the result is that of a plain join. Unless
+    Spark will broadcast the lookup anyway, the keys are counted right away: in ``many``, or in
+    ``like`` if that has the same keys at less cost. Those beyond the hottest are left to adaptive
+    execution.
     """
     keys = key_list(keys)
-    hot = hot_keys(many, keys) if hot is None else hot
+    hot = {} if _is_broadcastable(lookup) else _hot_keys(many if like is None else like, keys)
     if not hot:
         return many.join(lookup, keys, how)
 
@@ -88,6 +76,26 @@ def restrict(scanned: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     return lookup.join(scanned, "left_semi", by=F.spark_partition_id())
 
 
+def _is_broadcastable(rows: DataFrame) -> bool:
+    """Spark's own test: whether the plan's estimated size is within the session's threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The hashes of the most frequent keys, each with the number of pieces to split it into."""
+    heaviest = (
+        rows.groupBy(F.hash(*keys))
+        .count()
+        .where(F.col("count") > 2 * ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    most = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    return {hashed: min(math.ceil(count / ROWS_PER_SALT), most) for hashed, count in heaviest}
+
+
 def _pieces(hashed: Column, hot: dict[int, int]) -> Column:
     counts = F.expr(f"map({', '.join(f'{key}, {count}' for key, count in hot.items())})")
     return F.when(hashed.isin(list(hot)), counts[hashed]).otherwise(1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from doclake.operators.keyed import spread
+from doclake.relational.keyed import spread
 
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclake.operators.manifest import is_complete
-from doclake.operators.ordering import scan_groups
+from doclake.relational.ordering import scan_groups
 from doclake.sources.folders import read_files
 from doclake.sources.tables import MANIFEST_COLUMNS, MANIFEST_SCHEMA
 
@@ -42,7 +41,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of every CSV file in a folder of manifest deliveries.
 
     ``row_no`` counts a file's lines from 1 after its header, skipping empty ones. ``delivered_ts``
-    is the file's modification time, and ``is_valid`` says that both required fields are there.
+    is the file's modification time.
     """
     filled_lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"[^\r\n]+"), 0)
     return (
@@ -55,5 +54,4 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("row_no") > 0)
         .withColumn("fields", F.from_csv("line", MANIFEST_SCHEMA, _DIALECT))
         .select("delivery_name", "delivered_ts", "row_no", "fields.*")
-        .withColumn("is_valid", is_complete())
     )

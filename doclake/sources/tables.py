@@ -16,7 +16,7 @@ class Partitioning(Enum):
 
     BY_DOCUMENT = "document_bucket int"
     BY_DAY = "day date"
-    BY_BATCH = "batch_id bigint"
+    BY_BATCH = "batch_id string"
     BY_CELL = "cell bigint"
 
     @property
@@ -38,9 +38,13 @@ class Table:
     def columns(self) -> list[str]:
         return column_names(self.schema)
 
+    @property
+    def catalog(self) -> str:
+        return ".".join(self.name.split(".")[:-2])
+
     @property
     def database(self) -> str:
-        return self.name.rpartition(".")[0] or "default"
+        return ["default", *self.name.split(".")][-2]
 
     @property
     def short_name(self) -> str:

@@ -1,7 +1,7 @@
 """Reads and writes of the lakehouse tables through Spark's catalog.
 
-Tables are plain external Parquet tables. Parquet has no transactions, so each table takes one
-writer at a time, and every write here is built to give the same result when it is run again.
+Tables are external, and Parquet by default. Parquet has no transactions, so each table takes one
+writer at a time, and jobs are built from writes that give the same result when they are run again.
 """
 
 import uuid
@@ -32,11 +32,13 @@ class Warehouse:
         root: str | None = None,
         prefix: str = "",
         buckets: int | None = None,
+        table_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.prefix = prefix
         self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.table_format = table_format
         self._registered: set[str] = set()
 
     @classmethod
@@ -51,7 +53,7 @@ class Warehouse:
 
     def name(self, table: Table) -> str:
         """The table's name in the catalog, where it exists once this returns."""
-        name = f"`{self.prefix}{table.database}`.`{table.short_name}`"
+        name = f"{self._database(table)}.`{table.short_name}`"
         if name not in self._registered:
             if not self.spark.catalog.tableExists(name):
                 self._register(table, name)
@@ -67,9 +69,12 @@ class Warehouse:
         within = F.col(table.partitioning.column).isin(wanted)
         return self._stored(table).where(within).select(*table.columns)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> int:
-        """Replace the whole table and count the rows written."""
-        return self._insert(table, self._laid_out(table, rows), "OVERWRITE")
+    def overwrite(self, table: Table, rows: DataFrame, is_grouped: bool = False) -> int:
+        """Replace the whole table and count the rows written.
+
+        Rows that come straight from a table with the same partitions are grouped already.
+        """
+        return self._insert(table, self._laid_out(table, rows), "OVERWRITE", is_grouped=is_grouped)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> int:
         """Replace those partitions that ``rows`` belong to and count the rows written."""
@@ -97,8 +102,8 @@ class Warehouse:
         """Store ``rows`` in place of the stored rows that match a row of ``stale``.
 
         ``stale`` matches on all its columns and defaults to the keys of ``rows``. Only partitions
-        that hold a stale row are rewritten. New rows are in place before or when old ones go, so
-        an interruption can leave a repeat, which the next attempt removes, but no gap.
+        that hold a stale row are rewritten. New rows are written before old ones go, so a stop
+        between the steps leaves a repeat, which the next attempt removes, rather than a gap.
         """
         partition = table.partitioning.column
         rows = materialize(self._laid_out(table, rows))
@@ -128,20 +133,26 @@ class Warehouse:
         """Remove the stored rows that match a row of ``stale``."""
         self.upsert(table, self.read(table).where(F.lit(False)), stale)
 
+    def _database(self, table: Table) -> str:
+        return ".".join(
+            f"`{part}`" for part in (table.catalog, self.prefix + table.database) if part
+        )
+
     def _register(self, table: Table, name: str) -> None:
-        database = self.prefix + table.database
-        folder = f"{self.root}/{database}"
+        folder = f"{self.root}/{self.prefix}{table.database}"
         schema, partitioned = table.schema, ""
         if table.partitioning:
             partitioned = f"PARTITIONED BY ({table.partitioning.column})"
             if table.partitioning.column not in table.columns:
                 schema = f"{schema}, {table.partitioning.value}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(folder)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioned} "
+            f"CREATE DATABASE IF NOT EXISTS {self._database(table)} LOCATION {_quoted(folder)}"
+        )
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {self.table_format} {partitioned} "
             f"LOCATION {_quoted(f'{folder}/{table.short_name}')}"
         )
-        if table.partitioning:
+        if table.partitioning and self.table_format in ("parquet", "orc"):
             self._find_partitions(name)
 
     def _find_partitions(self, name: str) -> None:
@@ -168,9 +179,16 @@ class Warehouse:
         data = [name for name in table.columns if name != partition]
         return rows.select(*data, self._partition_value(table).alias(partition))
 
-    def _insert(self, table: Table, rows: DataFrame, verb: str, mode: str = "static") -> int:
+    def _insert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        verb: str,
+        mode: str = "static",
+        is_grouped: bool = False,
+    ) -> int:
         name = self.name(table)
-        if table.partitioning not in (None, Partitioning.BY_BATCH):
+        if not is_grouped and table.partitioning not in (None, Partitioning.BY_BATCH):
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", table.partitioning.column)
         written = Observation()

@@ -14,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from doclake.scratch import materialize, scratch_scope
 from doclake.sources.snapshot import INPUT_SCHEMAS
 
+# By default Spark ignores files that are a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -29,16 +32,32 @@ class Progress:
 def read_feed(
     spark: SparkSession, kind: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of one of the input tables, with its declared schema.
-
-    By default Spark ignores files that are a week older than the newest it has seen.
-    """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[kind]).option("maxFileAge", "36500d")
+    """A stream of one of the input tables, with its declared schema."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[kind]).options(**_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def read_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the documents dropped into a folder, shaped like the feed of landed files.
+
+    Spark's file source passes over empty files, names that start with ``.`` or ``_``, and changes
+    to a file it has seen. The batch ingestion picks those up.
+    """
+    drops = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(**_ANY_AGE)
+        .load(folder)
+    )
+    return drops.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_ts"),
+        "content",
+    )
+
+
 def for_each_batch(
     stream: DataFrame, store: Callable[[DataFrame], None], progress: Progress
 ) -> StreamingQuery:
@@ -49,9 +68,11 @@ def for_each_batch(
     """
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
+        # The query id lasts as long as the checkpoint, so another stream's batches never collide.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
-            store(materialize(batch, spark).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            store(materialize(batch, spark).withColumn("batch_id", F.lit(f"{query_id}-{number}")))
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return (

@@ -8,9 +8,9 @@ from doclake.functions.dates import run_instant
 from doclake.operators import vector_status
 from doclake.operators.chunking import distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
-from doclake.operators.joins import restrict
 from doclake.operators.retrieval import chunk_facets
 from doclake.plans.indexing import index_rows
+from doclake.relational.joins import restrict
 from doclake.sources import tables
 from doclake.sources.warehouse import Warehouse
 from doclake.streaming.feeds import Progress, for_each_batch

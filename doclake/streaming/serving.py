@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from doclake.operators import audit, monitoring
-from doclake.operators.requests import distinct_requests
+from doclake.operators.requests import distinct_requests, listed_ids
+from doclake.relational.joins import restrict
 from doclake.sources import tables
 from doclake.sources.warehouse import Warehouse
 from doclake.streaming.feeds import Progress, for_each_batch
@@ -35,7 +36,8 @@ def stream_alerts(
     """Append one alert per request that retrieved chunks out of scope, when it first arrives."""
 
     def store(batch: DataFrame) -> None:
-        warehouse.append_new(tables.POLICY_ALERTS, audit.policy_alerts(batch, chunks))
+        named = restrict(chunks, listed_ids(batch), "chunk_id")
+        warehouse.append_new(tables.POLICY_ALERTS, audit.policy_alerts(batch, named))
 
     scoped = requests.select(
         "query_id",

@@ -20,8 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The time zone is far from UTC and off the hour, since no result may depend on it."""
     session = (
         session_builder("doclake-tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        .master("local[4]")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

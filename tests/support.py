@@ -103,10 +103,10 @@ def crashing(warehouse: Warehouse, method: str, table: Table) -> Iterator[None]:
     """Expect the block to be interrupted just as it is about to write ``table`` by ``method``."""
     write = getattr(warehouse, method)
 
-    def write_or_crash(target: Table, *arguments: object) -> object:
+    def write_or_crash(target: Table, *arguments: object, **options: object) -> object:
         if target == table:
             raise RuntimeError("made-up crash")
-        return write(target, *arguments)
+        return write(target, *arguments, **options)
 
     with patch.object(warehouse, method, write_or_crash):
         with pytest.raises(Exception, match="made-up crash"):

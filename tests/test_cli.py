@@ -6,15 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from doclake import cli
-from tests.support import at, write_snapshot
+from doclake.sources import tables
+from doclake.streaming.jobs import JOB_FEEDS
+from tests.support import at, records, write_snapshot
 
 
-def test_from_a_generated_corpus_to_an_audited_answer(spark, tmp_path, capsys):
-    def run(command, **options):
+@pytest.fixture
+def run(warehouse, capsys):
+    def run_command(command, **options):
         flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        cli.main([f"--warehouse={tmp_path}/lake", command, *flags])
+        cli.main([f"--warehouse={warehouse.root}", f"--prefix={warehouse.prefix}", command, *flags])
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
+    return run_command
+
+
+def test_from_a_generated_corpus_to_an_audited_answer(run, warehouse, tmp_path):
     # The requester and the question are made up for the test.
     question = {
         "query_id": "q",
@@ -56,7 +63,7 @@ def test_from_a_generated_corpus_to_an_audited_answer(spark, tmp_path, capsys):
     assert run("sample", percent=100) == {"queued": 1}
     assert set(run("audit", entitlements=entitlements).values()) == {0}
 
-    (logged,) = pq.read_table(tmp_path / "lake" / "serving" / "rag_queries").to_pylist()
+    (logged,) = records(warehouse.read(tables.QUERY_LOG))
     assert logged["retrieved_chunk_ids"] == ["DOC-00002:sec_001:0"]
     assert (logged["response_text"], logged["feedback_rating"]) == (
         "Keys rotate yearly. [CIT-01]", 4
@@ -66,6 +73,32 @@ def test_from_a_generated_corpus_to_an_audited_answer(spark, tmp_path, capsys):
     assert pq.read_table(tmp_path / "groups")["group_name"].to_pylist() == ["admin"]
 
 
+def test_the_layers_can_be_run_one_by_one(run, tmp_path):
+    landing = tmp_path / "landing"
+    manifest = landing / "metadata.csv"
+    reviews = write_snapshot(tmp_path, {}) / "document_reviews.parquet"
+    run("generate", output_folder=landing, count=3)
+    assert run("ingest", source_folder=landing)["rows_written"] == 3
+    assert set(run("build-silver", manifest=manifest).values()) == {3}
+    assert set(run("build-gold").values()) == {3}
+    assert run("curate", source_folder=landing)["curated.documents"] == 3
+    assert run("upsert-silver", source_folder=landing) == {"inserted": 3}
+    assert len(run("train", source_folder=landing, reviews=reviews, output=tmp_path / "out")) == 3
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "more.csv").write_text("header\nD9,nine.txt")
+    folders = {"deliveries": tmp_path / "in", "output": tmp_path / "new"}
+    assert run("apply-deliveries", manifest=manifest, **folders) == {"unchanged": 3, "inserted": 1}
+
+
+@pytest.mark.parametrize("job", JOB_FEEDS)
+def test_every_stream_starts_and_ends_on_idle_feeds(run, tmp_path, job):
+    for kind in JOB_FEEDS[job]:
+        (tmp_path / kind).mkdir()
+    run("stream", job=job, feeds=tmp_path, checkpoint=tmp_path / "checkpoint")
+    assert (tmp_path / "checkpoint" / "metadata").exists()
+
+
 def test_an_unknown_query_is_refused_with_the_known_names(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--name=nothing", "--data-dir=."])

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from doclake.operators import chunking, extraction, graph, joins, retrieval, tiles
-from doclake.operators.ordering import scan_groups
+from doclake.operators import chunking, extraction, retrieval, tiles
 from doclake.operators.synthetic import generate_manifest
 from doclake.queries.catalog import all_queries
 from doclake.queries.restated import sql_for
+from doclake.relational import graph, joins
+from doclake.relational.ordering import scan_groups
 from tests.support import assert_same_rows, configured, frame, run_sql, tuples
 
 AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

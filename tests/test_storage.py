@@ -94,6 +94,13 @@ def test_tables_are_found_again_without_a_metastore(spark, warehouse):
     assert values(Warehouse(spark, warehouse.root, warehouse.prefix).read(NOTES), "note") == ["a"]
 
 
+def test_a_table_may_name_its_catalog_and_use_another_format(spark, warehouse):
+    in_orc = Warehouse(spark, warehouse.root, warehouse.prefix, table_format="orc")
+    in_orc.overwrite(NOTES.named("spark_catalog.raw.notes"), notes(spark, (1, 1, "a")))
+    assert values(in_orc.read(NOTES), "note") == ["a"]
+    assert list(Path(warehouse.root).rglob("*.orc"))
+
+
 def test_scratch_files_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):

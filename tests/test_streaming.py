@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doclake.operators import audit, extraction, monitoring
 from doclake.sources import tables
 from doclake.streaming import indexing, ingestion, serving
-from doclake.streaming.feeds import Progress, read_feed
+from doclake.streaming.feeds import Progress, read_drops, read_feed
 from tests.support import at, crashing, frame, tuples, values
 
 
@@ -75,6 +75,18 @@ def test_a_crash_between_two_silver_tables_doubles_nothing(spark, warehouse, fee
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/scope-*"))
 
 
+def test_streams_over_two_drop_folders_share_the_silver_tables(spark, warehouse, tmp_path):
+    for name in ("first 100%.txt", "second.txt"):
+        folder = tmp_path / name[:5]
+        folder.mkdir()
+        (folder / name).write_text("page")
+        drops, progress = read_drops(spark, str(folder)), Progress(f"{folder}-checkpoint")
+        ingestion.stream_silver(warehouse, drops, progress).awaitTermination()
+    assert values(warehouse.read(tables.FILE_PAGES), "file_name") == [
+        "first 100%.txt", "second.txt"
+    ]
+
+
 def test_a_late_copy_of_a_chunk_is_not_embedded_again(warehouse, feeds, awkward):
     def consume(chunks):
         feeds.send("published_chunks", chunks)
