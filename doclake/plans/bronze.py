@@ -3,10 +3,10 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doclake import hadoop
 from doclake.functions.dates import run_instant
 from doclake.operators import bronze, history
 from doclake.operators.manifest import is_complete
@@ -109,12 +109,8 @@ def _repair(warehouse: Warehouse) -> None:
 
 
 def _append_new_to_path(rows: DataFrame, path: str, table_format: str) -> int:
-    try:
+    if hadoop.exists(rows.sparkSession, path):
         stored = rows.sparkSession.read.load(path, table_format, tables.BRONZE.schema)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
         rows = without_stored(materialize(rows), stored, tables.VERSION_KEY)
     fresh, count = materialize_measured(rows.select(*tables.BRONZE.columns), F.count("*"))
     fresh.write.save(path, table_format, "append")

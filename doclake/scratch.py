@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from doclake import hadoop
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,8 +31,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        made = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        system, made = hadoop.locate(spark, own_folder)
+        system.delete(made, True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from doclake.hadoop import qualified
 from doclake.relational.keyed import spread
 
 _NAMES_PER_BATCH = 10_000
@@ -33,12 +34,12 @@ class _Locator:
     """Resolves paths as Spark does: one without a scheme lies on the default file system."""
 
     def __init__(self, spark: SparkSession) -> None:
-        default = _URI.fullmatch(spark.sql("SET fs.defaultFS").first()["value"])
+        default = _URI.fullmatch(qualified(spark, "/"))
         self._default = (default["scheme"], default["host"] or "//")
         self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def absolute(self, path: str) -> str:
-        """The path as tables store it: absolute, with a scheme only off the default system."""
+    def stored_form(self, path: str) -> str:
+        """A qualified path as tables store it: with a scheme only off the default system."""
         scheme, host, inner = self._split(path)
         inner = os.path.realpath(inner) if scheme == "file" else inner.rstrip("/")
         return inner if (scheme, host) == self._default else f"{scheme}:{host}{inner}"
@@ -75,7 +76,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     shuffle. Everything that touches file contents runs after it, in parallel.
     """
     locator = _Locator(spark)
-    folder = locator.absolute(folder)
+    folder = locator.stored_form(qualified(spark, folder))
 
     def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in batched(_entries(*locator.folder(folder)), _NAMES_PER_BATCH):
@@ -118,7 +119,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     A retried task writes the same bytes to the same names, and other files are left alone.
     """
     locator = _Locator(files.sparkSession)
-    system, inner = locator.folder(locator.absolute(folder))
+    system, inner = locator.folder(qualified(files.sparkSession, folder))
     system.create_dir(inner)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,10 +8,10 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Self
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from doclake import hadoop
 from doclake.functions.dates import utc_day
 from doclake.scratch import materialize, scratch_path
 from doclake.sources.tables import Partitioning, Table, no_rows
@@ -35,7 +35,7 @@ class Warehouse:
         table_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self.root = hadoop.qualified(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
         self.prefix = prefix
         self.buckets = buckets or spark.sparkContext.defaultParallelism
         self.table_format = table_format
@@ -139,7 +139,11 @@ class Warehouse:
         )
 
     def _register(self, table: Table, name: str) -> None:
+        """Create the table in the catalog, over any files that an earlier session wrote."""
         folder = f"{self.root}/{self.prefix}{table.database}"
+        location = f"{folder}/{table.short_name}"
+        has_files = hadoop.exists(self.spark, location)
+        hadoop.make_folder(self.spark, location)
         schema, partitioned = table.schema, ""
         if table.partitioning:
             partitioned = f"PARTITIONED BY ({table.partitioning.column})"
@@ -150,18 +154,10 @@ class Warehouse:
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {self.table_format} {partitioned} "
-            f"LOCATION {_quoted(f'{folder}/{table.short_name}')}"
+            f"LOCATION {_quoted(location)}"
         )
-        if table.partitioning and self.table_format in ("parquet", "orc"):
-            self._find_partitions(name)
-
-    def _find_partitions(self, name: str) -> None:
-        """Register what an earlier session wrote. A table that is new has no folder yet."""
-        try:
+        if has_files and table.partitioning and self.table_format in ("parquet", "orc"):
             self.spark.catalog.recoverPartitions(name)
-        except Py4JJavaError as error:
-            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
-                raise
 
     def _stored(self, table: Table) -> DataFrame:
         return self.spark.table(self.name(table))

@@ -1,5 +1,7 @@
 """Folders, manifest files, warehouse tables and the scratch area."""
 
+import os
+import random
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from doclake.scratch import materialize, scratch_path, scratch_scope
 from doclake.sources import folders, tables
 from doclake.sources.manifest_csv import read_manifest, scan_manifest, write_manifest
-from doclake.sources.tables import Partitioning, Table
+from doclake.sources.tables import MANIFEST_COLUMNS, Partitioning, Table
 from doclake.sources.warehouse import Warehouse
 from tests.awkward import FILES
 from tests.support import at, configured, frame, tuples, values
@@ -45,6 +47,22 @@ def test_a_manifest_reads_back_with_the_same_values(spark, awkward, tmp_path):
     )
 
 
+def test_any_text_without_line_ends_or_nul_survives_the_manifest_format(spark, tmp_path):
+    rng = random.Random(4)
+    alphabet = [*'",\\# \t\x85a📄', "\N{BYTE ORDER MARK}", "null"]
+    rows = [
+        {
+            name: "".join(rng.choices(alphabet, k=rng.randint(0, 4))) or None
+            for name in MANIFEST_COLUMNS
+        }
+        for _ in range(20_000)
+    ]
+    manifest = frame(spark, tables.MANIFEST_SCHEMA, rows)
+    write_manifest(manifest.repartition(40), str(tmp_path / "out"))
+    assert tuples(scan_manifest(spark, str(tmp_path / "out")).exceptAll(manifest)) == []
+    assert scan_manifest(spark, str(tmp_path / "out")).count() == len(rows)
+
+
 def test_a_manifest_is_never_exported_over_existing_files(awkward, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_manifest(awkward.manifest, str(tmp_path))
@@ -66,7 +84,7 @@ def test_appending_new_rows_skips_stored_keys(spark, warehouse):
 
 def test_an_upsert_rewrites_only_partitions_with_stale_rows(spark, warehouse):
     warehouse.overwrite(NOTES, notes(spark, (1, 1, "a"), (2, 1, "b"), (3, 2, "c")))
-    untouched = set(Path(warehouse.root).rglob("day=2024-06-02/*.parquet"))
+    untouched = set(Path(warehouse.root.removeprefix("file:")).rglob("day=2024-06-02/*.parquet"))
     warehouse.upsert(NOTES, notes(spark, (1, 1, "A"), (4, 2, "d"), (5, 3, "e")))
     assert values(warehouse.read(NOTES), "note") == ["A", "b", "c", "d", "e"]
     assert untouched and all(path.exists() for path in untouched)
@@ -94,11 +112,17 @@ def test_tables_are_found_again_without_a_metastore(spark, warehouse):
     assert values(Warehouse(spark, warehouse.root, warehouse.prefix).read(NOTES), "note") == ["a"]
 
 
+def test_a_relative_root_with_odd_characters_is_taken_from_the_working_folder(spark, tmp_path):
+    root = tmp_path / "Ann's 100% {lake}"
+    Warehouse(spark, os.path.relpath(root), "relative_").append(NOTES, notes(spark, (1, 1, "a")))
+    assert list(root.glob("relative_raw/notes/day=2024-06-01/*.parquet"))
+
+
 def test_a_table_may_name_its_catalog_and_use_another_format(spark, warehouse):
     in_orc = Warehouse(spark, warehouse.root, warehouse.prefix, table_format="orc")
     in_orc.overwrite(NOTES.named("spark_catalog.raw.notes"), notes(spark, (1, 1, "a")))
     assert values(in_orc.read(NOTES), "note") == ["a"]
-    assert list(Path(warehouse.root).rglob("*.orc"))
+    assert list(Path(warehouse.root.removeprefix("file:")).rglob("*.orc"))
 
 
 def test_scratch_files_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
