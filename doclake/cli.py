@@ -29,6 +29,7 @@ from doclake.relational.keyed import latest
 from doclake.scratch import scratch_scope
 from doclake.session import session_builder
 from doclake.sources import tables
+from doclake.sources.folders import read_files
 from doclake.sources.inputs import Corpus
 from doclake.sources.manifest_csv import read_manifest
 from doclake.sources.snapshot import INPUT_SCHEMAS
@@ -93,8 +94,9 @@ def apply_deliveries(warehouse: Warehouse, manifest: str, deliveries: str, outpu
 
 def upsert_silver(warehouse: Warehouse, source_folder: str) -> dict:
     """Update the current documents from a landing folder that holds only new files."""
-    landing = bronze.read_landing(warehouse.spark, source_folder)
-    return _tally(silver.upsert_silver(warehouse, landing.files, landing.manifest), "outcome")
+    files = read_files(warehouse.spark, f"{source_folder}/{bronze.DOCUMENTS_FOLDER}")
+    rows = read_manifest(warehouse.spark, f"{source_folder}/{bronze.MANIFEST_NAME}")
+    return _tally(silver.upsert_silver(warehouse, files, rows), "outcome")
 
 
 def refresh(warehouse: Warehouse, source_folder: str) -> dict:

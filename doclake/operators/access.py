@@ -14,7 +14,7 @@ from doclake.functions import labels
 from doclake.functions.arrays import no_strings
 from doclake.operators.chunking import distinct_chunks
 from doclake.relational.graph import shortest_paths
-from doclake.relational.joins import StoredLookup, salted_join
+from doclake.relational.joins import StoredLookup, restrict, salted_join
 from doclake.scratch import materialize
 
 # Stands for every level that is missing or not spelled like a known one.
@@ -235,7 +235,7 @@ def _in_analyst_units(rows: DataFrame, entitlements: DataFrame, caller: str) ->
         .where((F.col("principal") == caller) & F.array_contains("roles", "analyst"))
         .select(F.explode("units").alias("business_unit"))
     )
-    return rows.join(materialize(units), "business_unit", "left_semi")
+    return restrict(rows, units, "business_unit")
 
 
 def _memberships(entitlements: DataFrame) -> DataFrame:

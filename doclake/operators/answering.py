@@ -28,37 +28,19 @@ class AnswerModel(Protocol):
 
 
 class ExtractiveModel:
-    """The offline default: quote the sentence that shares most terms with the question."""
+    """The offline default: quote the sentence of the passage that best covers the question."""
 
     def draft(self) -> Column:
-        def best_sentence(asked: Column, passage: Column) -> Column:
-            sentences = F.split(
-                citations.without_markers(F.coalesce(passage["chunk_text"], F.lit(""))),
-                _SENTENCE_BREAK,
-            )
-            return F.array_min(
-                F.transform(
-                    sentences,
-                    lambda sentence, index: F.struct(
-                        F.size(F.array_except(asked, text.terms(sentence))).alias("unmatched"),
-                        (~text.has_term(sentence)).alias("is_wordless"),
-                        passage["position"].alias("position"),
-                        index.alias("index"),
-                        sentence.alias("sentence"),
-                    ),
-                )
-            )
-
-        def quoted(best: Column) -> Column:
-            return F.concat_ws(
-                " ", text.clean(best["sentence"]), citations.marker(best["position"])
-            )
-
-        best = bind(
-            F.array_distinct(text.terms("question_text")),
-            lambda asked: F.array_min(F.transform("context", lambda p: best_sentence(asked, p))),
-        )
-        return bind(best, quoted)
+        def quote(asked: Column, passage: Column) -> Column:
+            sentences = F.split(citations.without_markers(passage["chunk_text"]), _SENTENCE_BREAK)
+            sentence = bind(sentences, lambda bound: F.get(bound, _best_match(asked, bound)))
+            return F.concat_ws(" ", text.clean(sentence), citations.marker(passage["position"]))
+
+        def from_best_passage(asked: Column) -> Column:
+            best = F.get("context", _best_match(asked, F.col("context.chunk_text")))
+            return bind(best, lambda passage: quote(asked, passage))
+
+        return bind(text.terms("question_text"), from_best_passage)
 
 
 @dataclass(frozen=True)
@@ -161,3 +143,26 @@ def citation_payload() -> Column:
         ),
     )
     return F.to_json(entries, {"ignoreNullFields": "false"})
+
+
+def _best_match(asked: Column, texts: Column) -> Column:
+    """The index of the first text that holds most of the asked terms; wordless texts come last."""
+
+    def best(term_lists: Column, findable: Column) -> Column:
+        ranks = F.transform(
+            term_lists,
+            lambda terms, index: F.struct(
+                F.size(F.array_except(findable, terms)).alias("unmatched"),
+                (F.size(terms) == 0).alias("is_wordless"),
+                index.alias("index"),
+            ),
+        )
+        return F.array_min(ranks)["index"]
+
+    # Dropping the terms that no text holds keeps a very long question from being scanned per text.
+    return bind(
+        F.transform(texts, lambda one: text.terms(one)),
+        lambda lists: bind(
+            F.array_intersect(asked, F.flatten(lists)), lambda kept: best(lists, kept)
+        ),
+    )

@@ -12,7 +12,7 @@ from doclake.operators import bronze, history
 from doclake.operators.manifest import is_complete
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources import tables
-from doclake.sources.folders import read_files
+from doclake.sources.folders import read_named_files
 from doclake.sources.inputs import Landing
 from doclake.sources.manifest_csv import read_manifest
 from doclake.sources.warehouse import Warehouse, without_stored
@@ -29,10 +29,9 @@ class IngestReport(NamedTuple):
 def read_landing(
     spark: SparkSession, source_folder: str, manifest_name: str = MANIFEST_NAME
 ) -> Landing:
-    return Landing(
-        read_files(spark, f"{source_folder}/{DOCUMENTS_FOLDER}"),
-        read_manifest(spark, f"{source_folder}/{manifest_name}"),
-    )
+    """A landing folder's manifest, and the files that it names."""
+    manifest = read_manifest(spark, f"{source_folder}/{manifest_name}")
+    return Landing(read_named_files(manifest, f"{source_folder}/{DOCUMENTS_FOLDER}"), manifest)
 
 
 def bronze_from_folder(

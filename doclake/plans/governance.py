@@ -1,6 +1,6 @@
 """Per-caller views, and the audits of the query log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,16 @@ MASKED_VIEW_COLUMNS = (
 
 
 def expose_secured_chunks(
-    chunks: DataFrame, entitlements: DataFrame, caller: str, view: str = "secured_chunks"
+    chunks: DataFrame, entitlements: DataFrame, views: Mapping[str, str]
 ) -> DataFrame:
-    """Register, for this session, a view of the chunks that ``caller`` may read."""
-    visible = access.secured_chunks(chunks, entitlements, [caller]).drop("caller")
-    visible.createOrReplaceTempView(view)
+    """Register, for this session, a view of the chunks that a caller may read.
+
+    ``views`` maps each caller to the name of their view. Returns all of them, told apart by a
+    ``caller`` column.
+    """
+    visible = access.secured_chunks(chunks, entitlements, list(views))
+    for caller, view in views.items():
+        visible.where(F.col("caller") == caller).drop("caller").createOrReplaceTempView(view)
     return visible
 
 

@@ -52,10 +52,8 @@ def learn_risk_score(
     )
     lowest, highest = assessed
     if lowest == highest:
-        path = None
-        scored = examples.withColumn(
-            "prediction", F.lit(_NEUTRAL_RISK if lowest is None else lowest)
-        )
+        constant = F.lit(_NEUTRAL_RISK if lowest is None else lowest)
+        scored, path = examples.withColumn("prediction", constant), None
     else:
         training = examples.where(_is_training())
         model, path = _fit_and_store(warehouse, "risk_score", learning.risk_regressor(), training)

@@ -61,11 +61,15 @@ def build_silver(
     bronze_table: str = tables.BRONZE.name,
     database: str = SILVER_DATABASE,
     run_ts: datetime | None = None,
+    strict: bool = False,
 ) -> dict[str, int]:
-    """Rebuild the Silver tables from a Bronze table and return their row counts."""
+    """Rebuild the Silver tables from a Bronze table and return their row counts.
+
+    An unreadable file gives a ``failure`` row, or, if ``strict``, an error before any write.
+    """
     bronze = warehouse.read(tables.BRONZE.named(bronze_table))
     versions = read_versions(bronze, read_manifest(warehouse.spark, manifest_path))
-    return store_silver(warehouse, versions, database, run_ts)
+    return store_silver(warehouse, versions, database, run_ts, strict)
 
 
 def store_silver(
@@ -73,10 +77,13 @@ def store_silver(
     versions: DataFrame,
     database: str = SILVER_DATABASE,
     run_ts: datetime | None = None,
+    strict: bool = False,
 ) -> dict[str, int]:
     """Overwrite the Silver tables with described and decoded versions, reading each file once."""
     targets = [table.in_database(database) for table in SILVER_TABLES]
     with cached(versions) as texts:
+        if strict and (unreadable := texts.where(F.col("text").isNull()).first()):
+            raise ValueError(f"cannot read {unreadable['file_name']}")
         outputs = zip(targets, silver.silver_tables(texts, run_instant(run_ts)))
         return {table.name: warehouse.overwrite(table, rows) for table, rows in outputs}
 

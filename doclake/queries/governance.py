@@ -1,6 +1,7 @@
 """Access rights, per-caller views and audits."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from doclake.functions import layout
 from doclake.operators import access, audit, extraction, metadata
 from doclake.operators.manifest import attach_files, current_rows
 from doclake.plans import gold, governance
+from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
 from doclake.sources.warehouse import Warehouse
@@ -40,7 +42,8 @@ def secured_chunks(
 ) -> DataFrame:
     """The chunks within each caller's business units and sensitivity scope."""
     data = Snapshot(spark, data_dir)
-    return access.secured_chunks(data.chunks, data.entitlements, callers).select(
+    views = {caller: f"secured_chunks_{number}" for number, caller in enumerate(callers)}
+    return governance.expose_secured_chunks(data.chunks, data.entitlements, views).select(
         "caller",
         "chunk_id",
         "document_id",
@@ -59,10 +62,14 @@ def masked_titles(
     titles = extraction.readable_texts(data.files).select(
         "file_name", layout.title("text", "file_name").alias("doc_title")
     )
-    documents = attach_files(metadata.normalize(current_rows(data.manifest), data.reviews), titles)
-    per_role = documents.withColumn("caller_role", F.explode(F.lit(list(roles))))
-    masked = access.mask_titles(per_role, F.array("caller_role"))
-    return masked.select("caller_role", *governance.MASKED_VIEW_COLUMNS)
+    described = metadata.normalize(current_rows(data.manifest), data.reviews)
+    documents = materialize(attach_files(described, titles))
+
+    def seen_by(role: str) -> DataFrame:
+        view = governance.expose_masked_documents(documents, [role], f"masked_documents_{role}")
+        return view.select(F.lit(role).alias("caller_role"), "*")
+
+    return reduce(DataFrame.unionByName, map(seen_by, roles))
 
 
 def analyst_document_view(

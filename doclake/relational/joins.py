@@ -30,7 +30,7 @@ def salted_join(
     by: ColumnOrName,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join that splits the hot keys of ``many`` by the column ``by``.
+    """An inner, left, semi or anti join that splits the hot keys of ``many`` by ``by``.
 
     Only the lookup rows of hot keys are repeated, and the result is that of a plain join. Unless
     Spark will broadcast the lookup anyway, the keys are counted right away: in ``many``, or in
@@ -66,14 +66,20 @@ class StoredLookup:
             return many.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(many, self.rows, self.keys, how, by=by)
 
+    def matching(self, scanned: DataFrame) -> DataFrame:
+        """The rows of a table scan whose key is in the lookup.
 
-def restrict(scanned: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
-    """The rows of a table scan whose key occurs in ``wanted``; few keys filter it in place.
+        Copies have no column to tell them apart, so hot keys are split by where they were read.
+        """
+        return self.join(scanned, "left_semi", by=F.spark_partition_id())
 
-    Copies have no column to tell them apart, so hot keys are split by where they were read.
-    """
-    lookup = StoredLookup(wanted.select(*key_list(keys)).distinct(), keys)
-    return lookup.join(scanned, "left_semi", by=F.spark_partition_id())
+    def not_matching(self, scanned: DataFrame) -> DataFrame:
+        return self.join(scanned, "left_anti", by=F.spark_partition_id())
+
+
+def restrict(scanned: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """The rows of a table scan whose key occurs in ``wanted``; few keys filter it in place."""
+    return StoredLookup(wanted.select(*key_list(keys)).distinct(), keys).matching(scanned)
 
 
 def _is_broadcastable(rows: DataFrame) -> bool:

@@ -5,6 +5,7 @@ cannot follow a column of paths. A store of records must lose neither, so tasks
 file systems (local mounts, HDFS, S3, GCS and Azure) while Spark spreads the paths over them.
 """
 
+import errno
 import os
 import posixpath
 import re
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from doclake.hadoop import qualified
+from doclake.hadoop import exists, qualified
 from doclake.relational.keyed import spread
 
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
+_PLAIN_NAME = re.compile(r"[^/\x00]+")
 _URI = re.compile(r"(?s)(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?P<host>//[^/]*)?(?P<path>/.*)?")
 # Hadoop's names for object stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -59,8 +61,11 @@ class _Locator:
         try:
             with system.open_input_stream(f"{inner}/{name}", compression=None) as stream:
                 return stream.read()
-        except FileNotFoundError:
-            return None
+        except OSError as error:
+            is_absent = isinstance(error, FileNotFoundError) or error.errno == errno.ENAMETOOLONG
+            if is_absent or not system.get_file_info(f"{inner}/{name}").is_file:
+                return None
+            raise
 
     def _split(self, path: str) -> tuple[str, str, str]:
         uri = _URI.fullmatch(path)
@@ -113,6 +118,24 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return with_content(list_files(spark, folder)).where(F.col("content").isNotNull())
 
 
+def read_named_files(names: DataFrame, folder: str) -> DataFrame:
+    """Those files directly in a folder that a ``file_name`` column names, with their ``content``.
+
+    The folder is never listed, so it may hold any number of files.
+    """
+    spark = names.sparkSession
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    folder = _Locator(spark).stored_form(qualified(spark, folder))
+    paths = (
+        names.where(F.col("file_name").rlike(rf"\A{_PLAIN_NAME.pattern}\z"))
+        .select("file_name")
+        .distinct()
+        .withColumn("content_path", F.concat(F.lit(f"{folder}/"), "file_name"))
+    )
+    return with_content(paths).where(F.col("content").isNotNull())
+
+
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``file_name`` in a folder and count the files.
 
@@ -125,7 +148,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if "/" in name or name in ("", ".", ".."):
+                if not _PLAIN_NAME.fullmatch(name):
                     raise ValueError(f"not a plain file name: {name!r}")
                 with system.open_output_stream(f"{inner}/{name}", compression=None) as stream:
                     stream.write(content.as_buffer())

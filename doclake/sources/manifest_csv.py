@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doclake.relational.keyed import spread
 from doclake.relational.ordering import scan_groups
 from doclake.sources.folders import read_files
 from doclake.sources.tables import MANIFEST_COLUMNS, MANIFEST_SCHEMA
 
-# Quotes are escaped by doubling, as in RFC 4180, and white space in a field is data.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes are escaped by doubling, as in RFC 4180, and white space in a field is data. Extra fields
+# are dropped, but only after the parser has had room for them.
+_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxColumns": "1000000",
+}
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +51,13 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     is the file's modification time.
     """
     filled_lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"[^\r\n]+"), 0)
+    lines = read_files(spark, folder).select(
+        F.col("file_name").alias("delivery_name"),
+        F.col("modified_ts").alias("delivered_ts"),
+        F.posexplode(filled_lines).alias("row_no", "line"),
+    )
     return (
-        read_files(spark, folder)
-        .select(
-            F.col("file_name").alias("delivery_name"),
-            F.col("modified_ts").alias("delivered_ts"),
-            F.posexplode(filled_lines).alias("row_no", "line"),
-        )
-        .where(F.col("row_no") > 0)
+        spread(lines.where(F.col("row_no") > 0), "delivery_name", "row_no")
         .withColumn("fields", F.from_csv("line", MANIFEST_SCHEMA, _DIALECT))
         .select("delivery_name", "delivered_ts", "row_no", "fields.*")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from doclake import hadoop
 from doclake.functions.dates import utc_day
-from doclake.scratch import materialize, scratch_path
+from doclake.relational.joins import StoredLookup
+from doclake.scratch import materialize, materialize_measured, scratch_path
 from doclake.sources.tables import Partitioning, Table, no_rows
 
 
@@ -21,7 +22,8 @@ class Warehouse:
     """The databases of one lakehouse, stored under ``root``.
 
     Tables are registered in the catalog on first use, so a later session finds them again even
-    without a metastore. ``prefix`` goes before every database name and keeps environments apart.
+    without a metastore. One that the catalog knows already is used wherever it lies; two lakehouses
+    in one catalog therefore each need a ``prefix``, which goes before every database name.
     ``buckets`` is the number of partitions over which per-document tables are spread; an update
     rewrites whole partitions, so it should grow with the data. It may change between runs.
     """
@@ -105,38 +107,34 @@ class Warehouse:
         that hold a stale row are rewritten. New rows are written before old ones go, so a stop
         between the steps leaves a repeat, which the next attempt removes, rather than a gap.
         """
-        partition = table.partitioning.column
-        rows = materialize(self._laid_out(table, rows))
-        stale = rows.select(*table.key) if stale is None else materialize(stale)
+        partition = F.col(table.partitioning.column)
+        rows, arriving = materialize_measured(self._laid_out(table, rows), F.collect_set(partition))
+        stale = rows.select(*table.key) if stale is None else stale
+        doomed = StoredLookup(stale, stale.columns)
         stored = self._stored(table)
-        touched = _distinct_values(stored.join(stale, stale.columns, "left_semi"), F.col(partition))
-        is_touched = F.col(partition).isin(touched)
-        arriving = _distinct_values(rows, F.col(partition))
+        touched = _distinct_values(doomed.matching(stored), partition)
+        is_touched = partition.isin(touched)
         if set(arriving) - set(touched):
             self._insert(table, rows.where(~is_touched), "INTO")
         if not touched:
             return
 
-        kept = stored.where(is_touched).join(stale, stale.columns, "left_anti")
+        kept = doomed.not_matching(stored.where(is_touched))
         # A dynamic overwrite passes over a partition for which there is no row at all.
         emptied = set(touched) - set(arriving)
         if emptied:
-            survivors = kept.where(F.col(partition).isin(list(emptied)))
-            emptied -= set(_distinct_values(survivors, F.col(partition)))
+            emptied -= set(_distinct_values(kept, partition))
         self._insert(table, rows.where(is_touched).unionByName(kept), "OVERWRITE", "dynamic")
         for value in emptied:
-            target = f"{self.name(table)} PARTITION ({partition} = '{value}')"
-            nothing = no_rows(self.spark, table.schema).drop(partition)
-            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", rows=nothing)
+            self._empty_partition(table, value)
 
     def delete(self, table: Table, stale: DataFrame) -> None:
         """Remove the stored rows that match a row of ``stale``."""
         self.upsert(table, self.read(table).where(F.lit(False)), stale)
 
     def _database(self, table: Table) -> str:
-        return ".".join(
-            f"`{part}`" for part in (table.catalog, self.prefix + table.database) if part
-        )
+        parts = (table.catalog, self.prefix + table.database)
+        return ".".join(f"`{part}`" for part in parts if part)
 
     def _register(self, table: Table, name: str) -> None:
         """Create the table in the catalog, over any files that an earlier session wrote."""
@@ -159,6 +157,13 @@ class Warehouse:
         if has_files and table.partitioning and self.table_format in ("parquet", "orc"):
             self.spark.catalog.recoverPartitions(name)
 
+    def _empty_partition(self, table: Table, value: object) -> None:
+        partition = table.partitioning.column
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name(table)} PARTITION ({partition}='{value}') TABLE {{rows}}",
+            rows=no_rows(self.spark, table.schema).drop(partition),
+        )
+
     def _stored(self, table: Table) -> DataFrame:
         return self.spark.table(self.name(table))
 

@@ -109,6 +109,13 @@ def test_silver_is_rebuilt_from_bronze_with_one_stamp(warehouse, folder):
     assert {row[-1] for rows in (documents, pages, sections) for row in tuples(rows)} == {at(2)}
 
 
+def test_a_strict_silver_build_stops_at_an_unreadable_file(warehouse, folder):
+    bronze.ingest_bronze(warehouse, folder)
+    with pytest.raises(ValueError, match="broken.txt"):
+        silver.build_silver(warehouse, f"{folder}/metadata.csv", strict=True)
+    assert warehouse.read(tables.SILVER_DOCUMENTS).isEmpty()
+
+
 def test_silver_needs_only_ids_and_paths_and_outlives_lost_files(spark, folder):
     pointers = spark.createDataFrame(
         [(name, name, f"{folder}/documents/{name}") for name in ("one.txt", "gone.txt")],

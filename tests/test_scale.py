@@ -45,10 +45,12 @@ def physical_plan(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, how):
     many = skewed(spark, 60_000)
     lookup = spark.range(120).select((F.col("id") % 90).alias("key"), F.col("id").alias("value"))
+    if how == "left_anti":
+        lookup = lookup.where("key <> 0")
     with configured(spark, AS_IF_LARGE):
         joined = joins.salted_join(many, lookup, "key", how, by="id")
         assert tuples(joined) == tuples(many.join(lookup, "key", how))

@@ -166,7 +166,9 @@ def test_views_show_each_combination_of_roles_its_share(spark, roles, visible, m
         {"principal": "me", "member_of": role, "business_unit": "Risk"} for role in [*roles, None]
     ]
     governance.expose_secured_chunks(
-        frame(spark, "published_chunks", labelled), frame(spark, "user_entitlements", rights), "me"
+        frame(spark, "published_chunks", labelled),
+        frame(spark, "user_entitlements", [*rights, {"principal": "boss", "member_of": "admin"}]),
+        {"me": "secured_chunks", "boss": "all_chunks"},
     )
     assert spark.table("secured_chunks").columns == tables.CHUNKS.columns
     assert spark.table("secured_chunks").count() == visible

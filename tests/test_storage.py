@@ -33,6 +33,19 @@ def test_files_of_every_name_survive_a_round_trip(spark, awkward, tmp_path):
     )
 
 
+def test_only_plain_names_of_existing_files_are_read_by_name(spark, tmp_path):
+    (tmp_path / "in" / "nested").mkdir(parents=True)
+    for name in ("in/.kept", "in/nested/deep", "outside"):
+        (tmp_path / name).write_text("x")
+    asked = [
+        ".kept", ".kept", "nested", "nested/deep", "../outside", "..", "a\0", "n" * 999, "", None
+    ]
+    names = frame(spark, "manifest_rows", [{"file_name": name} for name in asked])
+    assert values(folders.read_named_files(names, f"{tmp_path}/in"), "file_name") == [".kept"]
+    with pytest.raises(FileNotFoundError):
+        folders.read_named_files(names, f"{tmp_path}/mistyped")
+
+
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
     escaping = frame(spark, "landing_files", [{"file_name": "../outside", "content": b""}])
     with pytest.raises(Exception, match="not a plain file name"):

@@ -11,7 +11,9 @@ from doclake.functions.chunks import ChunkSize, token_windows
 from doclake.functions.files import extension
 from doclake.functions.labels import clean_unit
 from doclake.operators import extraction, scans
-from tests.support import frame, records, tuples
+from doclake.queries.catalog import all_queries
+from doclake.queries.restated import sql_for
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_snapshot
 
 INTRO = "INTRODUCTION"
 # Text, then its page count, character count, title, language and sections.
@@ -74,6 +76,36 @@ def test_decoding_accepts_exactly_strict_utf8(spark):
     assert applied(spark, text.decode, contents, "binary") == expected
 
 
+@pytest.fixture(scope="module")
+def jumbled_files(spark, tmp_path_factory):
+    rng = random.Random(6)
+    pieces = [
+        *"\n\n\n\r\f\v\x1c\x1f\x85 \t\xa0|.:-•1AÑǅaé規𝐀📄", "2.1 ", "must", "Rev", "signed by", "/s/"
+    ]
+    files = [
+        {"file_name": str(n), "content": "".join(rng.choices(pieces, k=n % 40)).encode()}
+        for n in range(4_000)
+    ]
+    return write_snapshot(tmp_path_factory.mktemp("jumbled"), {"landing_files": files})
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "chunk_sections",
+        "extract_sections",
+        "extraction_quality",
+        "heading_outline",
+        "page_diagnostics",
+        "section_structure",
+        "version_labels",
+    ],
+)
+def test_jumbled_texts_are_read_as_the_sql_reads_them(spark, jumbled_files, query):
+    actual = all_queries()[query](spark, str(jumbled_files)).toArrow()
+    assert_same_rows(actual, run_sql(jumbled_files, sql_for(query)))
+
+
 def test_headings_follow_unicode_case(spark):
     lines = ["1. SCOPE", "A", "ΣΚΟΠΟΣ", "𝐀", "Ⅳ 規", "2024", "規則", "Ⅳ", "Nº 1", "ǅ A", "STRAßE"]
     assert applied(spark, layout.is_heading, lines) == [True] * 5 + [False] * 6
