@@ -100,15 +100,9 @@ def upsert_silver(warehouse: Warehouse, source_folder: str) -> dict:
 
 
 def refresh(warehouse: Warehouse, source_folder: str) -> dict:
-    """Rechunk, relabel and embed what changed since the last ingestion, then ingest it."""
+    """Rechunk, relabel and embed only what has changed since Gold was built or refreshed."""
     landing = bronze.read_landing(warehouse.spark, source_folder)
-    outcomes = gold.refresh_gold(warehouse, landing, warehouse.read(tables.BRONZE))
-    return {
-        "documents": _tally(outcomes, "outcome"),
-        "relabelled_chunks": gold.relabel_chunks(warehouse, landing.manifest).count(),
-        "embedded": _tally(indexing.reindex(warehouse, warehouse.read(tables.CHUNKS)), "reason"),
-        "new_versions": bronze.ingest_bronze(warehouse, source_folder).rows_written,
-    }
+    return _tally(gold.synchronize(warehouse, landing), "outcome")
 
 
 def build_index(

@@ -52,9 +52,8 @@ class LanguageModel:
 
     def draft(self) -> Column:
         prompt = F.concat_ws("\n\n", "system_text", "prompt_text")
-        return infer(
-            F.when(F.col("passage_count") > 0, prompt), self.load, "string", self.batch_size
-        )
+        answerable = F.when(F.col("passage_count") > 0, prompt)
+        return infer(answerable, self.load, "string", self.batch_size)
 
 
 def with_context(requests: DataFrame, chunks: DataFrame) -> DataFrame:

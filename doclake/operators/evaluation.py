@@ -260,15 +260,14 @@ def retrieval_benchmark(samples: DataFrame, log: DataFrame) -> DataFrame:
             F.coalesce(F.try_divide(F.lit(1), first_hit), F.lit(0.0)).alias("reciprocal_rank"),
         )
     )
-    means = (
-        F.avg(name).alias(f"mean_{name}") for name in ("precision", "recall", "reciprocal_rank")
-    )
     return (
         _with_strategy(distinct_samples(measured), log)
         .groupBy("strategy")
         .agg(
             F.count("*").alias("sample_count"),
-            *means,
+            F.avg("precision").alias("mean_precision"),
+            F.avg("recall").alias("mean_recall"),
+            F.avg("reciprocal_rank").alias("mean_reciprocal_rank"),
             F.avg((F.col("recall") > 0).cast("int")).alias("hit_rate"),
         )
     )

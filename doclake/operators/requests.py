@@ -68,9 +68,11 @@ def with_passages(
         *chunks.columns,
     )
     passages = collect_in_order("index", F.when(F.col("index").isNotNull(), passage))
+    joined = salted_join(named, published, "chunk_id", "left", by=key, like=like)
+    # By the bare key, Spark would keep the few partitions it chose before the texts were added.
     return (
-        spread(salted_join(named, published, "chunk_id", "left", by=key, like=like), key)
-        .groupBy(key)
+        spread(joined.withColumn("hashed", F.hash(key)), "hashed")
+        .groupBy("hashed", key)
         .agg(F.first("row", ignorenulls=True).alias("row"), passages.alias("passages"))
         .select("row.*", "passages")
     )

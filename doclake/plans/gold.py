@@ -12,6 +12,7 @@ from doclake.operators import analytics, audit, bronze, extraction, metadata, si
 from doclake.operators.chunking import citable_chunks, distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
 from doclake.operators.manifest import attach_files, current_rows
+from doclake.plans.indexing import reindex
 from doclake.plans.silver import SILVER_DATABASE, SILVER_TABLES
 from doclake.relational.joins import restrict
 from doclake.scratch import materialize
@@ -59,6 +60,7 @@ def build_gold(
         run_ts,
     )
     counts = (chunk_count, vector_count, warehouse.overwrite(tables.DOC_ANALYTICS, analysed))
+    warehouse.overwrite(tables.SERVED_VERSIONS, current)
     return {table.name: count for table, count in zip(GOLD_TABLES, counts)}
 
 
@@ -94,9 +96,9 @@ def refresh_gold(
 ) -> DataFrame:
     """Rechunk changed documents, drop withdrawn ones, and report on every document concerned.
 
-    A current document has changed if ``served_versions``, the Bronze rows as of the last build,
-    lack its file's checksum. Chunk ids are positional, so old vectors go before new chunks come: at
-    no point does a new text stand with an old vector.
+    A current document has changed if ``served_versions`` lacks it with its file's checksum. Chunk
+    ids are positional, so old vectors go before new chunks come: at no point does the embeddings
+    table hold an old vector for a new text.
     """
     changed = materialize(_changed_documents(landing, served_versions))
     texts = extraction.readable_texts(restrict(landing.files, changed, "file_name"))
@@ -133,21 +135,33 @@ def relabel_chunks(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
     return changes
 
 
+def synchronize(
+    warehouse: Warehouse, landing: Landing, model: EmbeddingModel = HashingModel()
+) -> DataFrame:
+    """Bring chunks, labels and embeddings in step with a landing folder; report per document.
+
+    The served versions are recorded after their chunks, so an interrupted run is simply repeated.
+    """
+    report = materialize(refresh_gold(warehouse, landing, warehouse.read(tables.SERVED_VERSIONS)))
+    warehouse.upsert(
+        tables.SERVED_VERSIONS,
+        report.where(F.col("checksum").isNotNull()),
+        report.where(F.col("outcome") != "kept").select("document_id"),
+    )
+    relabel_chunks(warehouse, landing.manifest)
+    reindex(warehouse, warehouse.read(tables.CHUNKS), model)
+    return report
+
+
 def _with_text_signals(documents: DataFrame, pages: DataFrame) -> DataFrame:
     """Add control counts, summed over pages, and mentioned labels where the manifest needs them.
 
     A label can span a page break, so only those documents are put together again.
     """
-    counts = (
-        analytics.with_control_counts(pages, "page_text")
-        .groupBy(*VERSION_KEY)
-        .agg(
-            *(F.sum(name).cast("int").alias(name) for name in ("control_count", "obligation_count"))
-        )
-    )
-    unlabelled = documents.where(
-        analytics.stated_type().isNull() | analytics.stated_domain().isNull()
-    )
+    sums = (F.sum(name).cast("int").alias(name) for name in ("control_count", "obligation_count"))
+    counts = analytics.with_control_counts(pages, "page_text").groupBy(*VERSION_KEY).agg(*sums)
+    lacks_label = analytics.stated_type().isNull() | analytics.stated_domain().isNull()
+    unlabelled = documents.where(lacks_label)
     texts = silver.reassemble(restrict(pages, unlabelled, VERSION_KEY))
     mentioned = analytics.with_mentioned_labels(texts).drop("text")
     return documents.join(counts, list(VERSION_KEY)).join(mentioned, list(VERSION_KEY), "left")
@@ -163,20 +177,19 @@ def _changed_documents(landing: Landing, served_versions: DataFrame) -> DataFram
 
 
 def _refresh_outcomes(old_chunks: DataFrame, changed: DataFrame, manifest: DataFrame) -> DataFrame:
-    def flagged(documents: DataFrame, flag: str) -> DataFrame:
-        return documents.select("document_id").distinct().withColumn(flag, F.lit(True))
-
+    """Each document's ``outcome``, its chunks so far and, if it has changed, its new checksum."""
+    listed = manifest.select("document_id").distinct().withColumn("is_listed", F.lit(True))
     outcome = (
         F.when(F.col("chunks_before").isNull(), "added")
-        .when(F.col("is_changed"), "replaced")
+        .when(F.col("checksum").isNotNull(), "replaced")
         .when(F.col("is_listed"), "kept")
         .otherwise("removed")
     )
     return (
         _per_document(old_chunks, "chunks_before")
-        .join(flagged(manifest, "is_listed"), "document_id", "left")
-        .join(flagged(changed, "is_changed"), "document_id", "full")
-        .select("document_id", outcome.alias("outcome"), "chunks_before")
+        .join(listed, "document_id", "left")
+        .join(changed, "document_id", "full")
+        .select("document_id", "checksum", outcome.alias("outcome"), "chunks_before")
     )
 
 

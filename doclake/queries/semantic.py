@@ -30,7 +30,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     served = {tables.CHUNKS: data.chunks, tables.EMBEDDINGS: vector_status.with_norm(data.vectors)}
     warehouse = Warehouse.scratch(spark, served)
-    return gold.refresh_gold(warehouse, data.landing, data.bronze)
+    return gold.refresh_gold(warehouse, data.landing, data.bronze).drop("checksum")
 
 
 def embed_chunks(

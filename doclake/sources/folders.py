@@ -9,6 +9,7 @@ import errno
 import os
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import batched
@@ -139,23 +140,30 @@ def read_named_files(names: DataFrame, folder: str) -> DataFrame:
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``file_name`` in a folder and count the files.
 
-    A retried task writes the same bytes to the same names, and other files are left alone.
+    Other files are left alone. Each file is moved into place when it is complete, so a task that is
+    lost or overtaken by its retry leaves no half-written one.
     """
     locator = _Locator(files.sparkSession)
     system, inner = locator.folder(qualified(files.sparkSession, folder))
-    system.create_dir(inner)
+    own_folder = f"{inner}/_writing-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = f"{own_folder}/{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 if not _PLAIN_NAME.fullmatch(name):
                     raise ValueError(f"not a plain file name: {name!r}")
-                with system.open_output_stream(f"{inner}/{name}", compression=None) as stream:
+                with system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
+                system.move(unfinished, f"{inner}/{name}")
             yield pa.record_batch({"written": [batch.num_rows]})
 
     rows = files.select("file_name", F.col("content").cast("binary"))
-    return rows.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+    system.create_dir(own_folder)
+    try:
+        return rows.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+    finally:
+        system.delete_dir(own_folder)
 
 
 def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, datetime]]:

@@ -16,6 +16,7 @@ class Partitioning(Enum):
 
     BY_DOCUMENT = "document_bucket int"
     BY_DAY = "day date"
+    BY_MONTH = "month date"
     BY_BATCH = "batch_id string"
     BY_CELL = "cell bigint"
 
@@ -210,6 +211,9 @@ EMBEDDINGS = Table(
     ("chunk_id",),
     *_BY_DOCUMENT,
 )
+SERVED_VERSIONS = Table(
+    "semantic.served_versions", CURRENT_VERSIONS.schema, CURRENT_VERSIONS.key, *_BY_DOCUMENT
+)
 DOC_ANALYTICS = Table(
     "semantic.gold_doc_analytics",
     """document_id string, doc_type string, policy_domain string, control_count int,
@@ -266,7 +270,7 @@ HOURLY_METRICS = Table(
     """hour_start timestamp, strategy string, request_count bigint, empty_count bigint,
     mean_latency_ms double, max_latency_ms int""",
     ("hour_start", "strategy"),
-    Partitioning.BY_DAY,
+    Partitioning.BY_MONTH,
     "hour_start",
 )
 
@@ -293,7 +297,8 @@ POLICY_ALERTS = Table(
     """query_id string, query_ts timestamp, requester_principal string, off_unit_count int,
     too_sensitive_count int, chunk_ids array<string>""",
     ("query_id",),
-    *_BY_REQUEST_DAY,
+    Partitioning.BY_MONTH,
+    "query_ts",
 )
 UNIDENTIFIED_BRONZE = Table(
     "governance.unidentified_bronze_rows", BRONZE.schema, ("source_path", "checksum", "ingest_ts")

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from doclake import hadoop
-from doclake.functions.dates import utc_day
+from doclake.functions.dates import utc_day, utc_month
 from doclake.relational.joins import StoredLookup
-from doclake.scratch import materialize, materialize_measured, scratch_path
+from doclake.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 from doclake.sources.tables import Partitioning, Table, no_rows
 
+_PERIODS = {Partitioning.BY_DAY: utc_day, Partitioning.BY_MONTH: utc_month}
+
 
 class Warehouse:
     """The databases of one lakehouse, stored under ``root``.
@@ -92,11 +94,12 @@ class Warehouse:
 
     def append_new(self, table: Table, rows: DataFrame) -> int:
         """Append the rows whose key is not stored yet and count them."""
-        return self.append(table, self.unseen(table, materialize(rows)))
+        with scratch_scope(self.spark):
+            return self.append(table, self.unseen(table, materialize(rows)))
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. A key of a table partitioned by day keeps its day."""
-        if table.partitioning is Partitioning.BY_DAY:
+        """The rows whose key is not stored. A key is only looked for in its own day or month."""
+        if table.partitioning in _PERIODS:
             return without_stored(rows, self.read_partitions(table, rows), table.key)
         return without_stored(rows, self.read(table), table.key)
 
@@ -107,26 +110,8 @@ class Warehouse:
         that hold a stale row are rewritten. New rows are written before old ones go, so a stop
         between the steps leaves a repeat, which the next attempt removes, rather than a gap.
         """
-        partition = F.col(table.partitioning.column)
-        rows, arriving = materialize_measured(self._laid_out(table, rows), F.collect_set(partition))
-        stale = rows.select(*table.key) if stale is None else stale
-        doomed = StoredLookup(stale, stale.columns)
-        stored = self._stored(table)
-        touched = _distinct_values(doomed.matching(stored), partition)
-        is_touched = partition.isin(touched)
-        if set(arriving) - set(touched):
-            self._insert(table, rows.where(~is_touched), "INTO")
-        if not touched:
-            return
-
-        kept = doomed.not_matching(stored.where(is_touched))
-        # A dynamic overwrite passes over a partition for which there is no row at all.
-        emptied = set(touched) - set(arriving)
-        if emptied:
-            emptied -= set(_distinct_values(kept, partition))
-        self._insert(table, rows.where(is_touched).unionByName(kept), "OVERWRITE", "dynamic")
-        for value in emptied:
-            self._empty_partition(table, value)
+        with scratch_scope(self.spark):
+            self._replace_rows(table, rows, stale)
 
     def delete(self, table: Table, stale: DataFrame) -> None:
         """Remove the stored rows that match a row of ``stale``."""
@@ -157,6 +142,28 @@ class Warehouse:
         if has_files and table.partitioning and self.table_format in ("parquet", "orc"):
             self.spark.catalog.recoverPartitions(name)
 
+    def _replace_rows(self, table: Table, rows: DataFrame, stale: DataFrame | None) -> None:
+        partition = F.col(table.partitioning.column)
+        rows, arriving = materialize_measured(self._laid_out(table, rows), F.collect_set(partition))
+        stale = rows.select(*table.key) if stale is None else stale
+        doomed = StoredLookup(stale, stale.columns)
+        stored = self._stored(table)
+        touched = _distinct_values(doomed.matching(stored), partition)
+        is_touched = partition.isin(touched)
+        if set(arriving) - set(touched):
+            self._insert(table, rows.where(~is_touched), "INTO")
+        if not touched:
+            return
+
+        kept = doomed.not_matching(stored.where(is_touched))
+        # A dynamic overwrite passes over a partition for which there is no row at all.
+        emptied = set(touched) - set(arriving)
+        if emptied:
+            emptied -= set(_distinct_values(kept, partition))
+        self._insert(table, rows.where(is_touched).unionByName(kept), "OVERWRITE", "dynamic")
+        for value in emptied:
+            self._empty_partition(table, value)
+
     def _empty_partition(self, table: Table, value: object) -> None:
         partition = table.partitioning.column
         self.spark.sql(
@@ -171,7 +178,7 @@ class Warehouse:
         source = F.col(table.partition_source)
         if table.partitioning is Partitioning.BY_DOCUMENT:
             return F.pmod(F.xxhash64(source), F.lit(self.buckets)).cast("int")
-        return utc_day(source) if table.partitioning is Partitioning.BY_DAY else source
+        return _PERIODS[table.partitioning](source) if table.partitioning in _PERIODS else source
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.partitioning is None:

@@ -18,14 +18,14 @@ def stream_query_log(
 
     The figures of the days that a batch touches are computed anew from the log rather than added
     to, so late requests count in their own hour and a repeated batch changes nothing. Other days
-    are neither read nor written.
+    of the log are not read.
     """
 
     def store(batch: DataFrame) -> None:
         fresh = warehouse.unseen(tables.QUERY_LOG, distinct_requests(batch))
         warehouse.append(tables.QUERY_LOG, fresh)
         figures = monitoring.hourly_metrics(warehouse.read_partitions(tables.QUERY_LOG, batch))
-        warehouse.overwrite_partitions(tables.HOURLY_METRICS, figures)
+        warehouse.upsert(tables.HOURLY_METRICS, figures)
 
     return for_each_batch(requests, store, progress)
 

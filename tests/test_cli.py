@@ -54,7 +54,7 @@ def test_from_a_generated_corpus_to_an_audited_answer(run, warehouse, tmp_path):
     assert run("generate", output_folder=landing, count=6) == {"documents": 6}
     assert run("rebuild", source_folder=landing, run_id="first")["gold_chunks"] == 6
     (landing / "documents" / "doc-00002.txt").write_text("KEYS\nKeys rotate yearly.")
-    assert run("refresh", source_folder=landing)["documents"] == {"kept": 5, "replaced": 1}
+    assert run("refresh", source_folder=landing) == {"kept": 5, "replaced": 1}
     assert run("build-index", manifest=manifest) == {"entries": 6}
     assert run(
         "answer", questions=questions, entitlements=entitlements, manifest=manifest

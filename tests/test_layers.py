@@ -195,6 +195,21 @@ def test_a_refresh_touches_only_changed_and_withdrawn_documents(warehouse, awkwa
     assert tuples(warehouse.read(tables.CHUNKS)) == refreshed
 
 
+def test_synchronizing_follows_a_document_back_to_an_earlier_version(spark, warehouse, tmp_path):
+    def outcomes(content, lines=LINES[:1]):
+        landing = bronze.read_landing(spark, landing_folder(tmp_path, {"one.txt": content}, lines))
+        report = gold.synchronize(warehouse, landing)
+        assert values(
+            warehouse.read(tables.CHUNKS), "chunk_text"
+        ) == [content.decode()] * len(lines)
+        assert warehouse.read(tables.EMBEDDINGS).count() == len(lines)
+        return values(report, "outcome")
+
+    steps = [outcomes(content) for content in (b"old", b"new", b"old", b"old")]
+    assert steps == [["added"], ["replaced"], ["replaced"], ["kept"]]
+    assert outcomes(b"old", lines=[]) == ["removed"]
+
+
 def test_relabelling_changes_labels_alone_and_only_once(warehouse, awkward):
     label_columns = ("business_unit", "sensitivity_level")
     warehouse.append(tables.CHUNKS, awkward.chunks)

@@ -33,6 +33,11 @@ def test_files_of_every_name_survive_a_round_trip(spark, awkward, tmp_path):
     )
 
 
+def test_writing_no_files_leaves_an_empty_folder(spark, tmp_path):
+    assert folders.write_files(frame(spark, "landing_files", []), str(tmp_path / "new")) == 0
+    assert list((tmp_path / "new").iterdir()) == []
+
+
 def test_only_plain_names_of_existing_files_are_read_by_name(spark, tmp_path):
     (tmp_path / "in" / "nested").mkdir(parents=True)
     for name in ("in/.kept", "in/nested/deep", "outside"):

@@ -131,7 +131,7 @@ def test_late_and_repeated_requests_count_once_in_their_own_hour(warehouse, feed
         serving.stream_query_log(warehouse, requests, feeds.progress).awaitTermination()
 
     feeds.send("query_log", awkward.log.where("query_id < 'Q2'"))
-    with crashing(warehouse, "overwrite_partitions", tables.HOURLY_METRICS):
+    with crashing(warehouse, "upsert", tables.HOURLY_METRICS):
         consume()
     feeds.send("query_log", awkward.log.where("query_id >= 'Q15'"))
     consume()
