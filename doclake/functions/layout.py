@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from doclake.functions import text
 from doclake.functions.arrays import ColumnOrName, bind, column, span
 
+# The title of text that stands under no heading, and the most code points in a document title.
 UNTITLED_SECTION = "INTRODUCTION"
 TITLE_LENGTH = 255
 
-_HEADING = (
-    r"(?s)\A(?=[^\p{IsLowercase}\p{IsTitlecase}]*+\z)(?=.*?\p{IsUppercase})(?=.*?\p{L})"
-)
+_HEADING = r"(?s)\A(?=[^\p{IsLowercase}\p{IsTitlecase}]*+\z)(?=.*?\p{IsUppercase})(?=.*?\p{L})"
 
 
 def pages(document: ColumnOrName) -> Column:

@@ -19,6 +19,7 @@ from doclake.scratch import materialize
 
 # Stands for every level that is missing or not spelled like a known one.
 UNLABELLED = "unlabelled"
+# What a masked view shows in place of a title, and the reason it gives.
 MASKED_TITLE = "[MASKED_TITLE]"
 MASKING_REASON = "TITLE_REDACTED_BY_POLICY"
 

@@ -7,7 +7,7 @@ from doclake.operators.requests import distinct_requests, valid_rating
 from doclake.relational.joins import restrict, salted_join
 
 
-def judge_events(events: DataFrame, log: DataFrame) -> DataFrame:
+def screen_events(events: DataFrame, log: DataFrame) -> DataFrame:
     """Each event once, with the ``reason`` for rejecting it, or null, and the logged rating.
 
     Only the requester may rate a request, and only on the scale from 1 to 5.
@@ -29,12 +29,13 @@ def judge_events(events: DataFrame, log: DataFrame) -> DataFrame:
     return joined.select(*events.columns, "previous_rating", reason.alias("reason"))
 
 
-def final_ratings(judged: DataFrame, accepted: DataFrame) -> DataFrame:
-    """For each request that ``judged`` rates, the latest of all ``accepted`` ratings so far.
+def final_ratings(screened: DataFrame, accepted: DataFrame) -> DataFrame:
+    """For each request that ``screened`` rates, the latest of all ``accepted`` ratings so far.
 
     Gives the rating logged before, the ``new_rating`` with its time, and the number of events.
     """
-    rated = judged.where(F.col("reason").isNull()).select("query_id", "previous_rating").distinct()
+    is_accepted = F.col("reason").isNull()
+    rated = screened.where(is_accepted).select("query_id", "previous_rating").distinct()
     return (
         restrict(accepted, rated, "query_id")
         .groupBy("query_id")

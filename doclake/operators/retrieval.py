@@ -226,11 +226,21 @@ def with_hit_lists(questions: DataFrame, hits: DataFrame) -> DataFrame:
 def _count_scoped(
     searches: DataFrame, items: DataFrame, name: str, route: Sequence[str] = ()
 ) -> DataFrame:
-    """Items are counted per combination of facets first, so searches never meet single items."""
-    shelf = [*route, "scope", "sensitivity_level"]
-    stock = items.groupBy(*shelf, "doc_type", "effective_date").agg(F.count("*").alias(name))
-    wanted = searches.withColumn("scope", labels.scope("business_unit")).withColumn(
-        "sensitivity_level", F.explode("levels")
+    """Items are counted per combination of facets first, so searches never meet single items.
+
+    They are counted with and without their date, and only searches by date meet the former.
+    """
+    shelf = [*route, "scope", "sensitivity_level", "by_date"]
+    stock = (
+        items.withColumn("by_date", F.explode(F.lit([True, False])))
+        .withColumn("effective_date", F.when(F.col("by_date"), F.col("effective_date")))
+        .groupBy(*shelf, "doc_type", "effective_date")
+        .agg(F.count("*").alias(name))
+    )
+    wanted = (
+        searches.withColumn("scope", labels.scope("business_unit"))
+        .withColumn("by_date", F.coalesce("effective_from", "effective_to").isNotNull())
+        .withColumn("sensitivity_level", F.explode("levels"))
     )
     described = stock.select(*shelf, name, F.struct("doc_type", "effective_date").alias("item"))
     return (

@@ -13,6 +13,7 @@ SOURCE_SYSTEMS = ("records_vault", "intranet", "mail_archive", "partner_exchange
 OWNERS = ("Ilka Verhane", "Tomo Brask", "Odile Quenby", "Ravi Solmark")
 VALIDITY_DAYS = (365, 730, 1095)
 
+# The header of the standard document, the manifest fields that fill it, and its fixed text.
 _HEADER = (
     "# %s Document\n\n"
     "Document ID: %s\n"

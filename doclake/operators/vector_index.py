@@ -18,6 +18,7 @@ from doclake.operators import retrieval
 from doclake.operators.retrieval import SPACE
 from doclake.operators.tiles import COSINE, best_matches, unit_rows
 from doclake.relational.joins import salted_join
+from doclake.relational.keyed import spread
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources.tables import INDEX_CELLS
 
@@ -148,7 +149,8 @@ def recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
 
 def _nearest_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
     """``query_id`` and ``cell`` for the nearest ``share`` of the at most ``MAX_CELLS`` cells."""
-    directed = searches.withColumn("direction", vectors.unit("question_vector"))
+    direction = vectors.unit("question_vector")
+    directed = spread(searches, "query_id").withColumn("direction", direction)
     own_cells = Window.partitionBy("query_id")
     return (
         salted_join(directed, cells, SPACE, "left", by="query_id")

@@ -17,6 +17,7 @@ from doclake.sources import tables
 from doclake.sources.inputs import Corpus
 from doclake.sources.warehouse import Warehouse
 
+# The retrieval strategies as the log names them.
 EXACT, INDEXED, HYBRID = "cosine_sql", "vector_index", "hybrid"
 
 
@@ -76,15 +77,16 @@ def merge_feedback(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     Accepted ones are kept too, so that an older rating in a later run does not win.
     """
     log = warehouse.read(tables.QUERY_LOG)
-    judged = materialize(feedback.judge_events(events, log))
+    screened = materialize(feedback.screen_events(events, log))
     is_accepted = F.col("reason").isNull()
     for table, rows in (
-        (tables.REJECTED_FEEDBACK, judged.where(~is_accepted)),
-        (tables.ACCEPTED_FEEDBACK, judged.where(is_accepted)),
+        (tables.REJECTED_FEEDBACK, screened.where(~is_accepted)),
+        (tables.ACCEPTED_FEEDBACK, screened.where(is_accepted)),
     ):
         warehouse.append(table, warehouse.unseen(table, rows))
 
-    ratings = materialize(feedback.final_ratings(judged, warehouse.read(tables.ACCEPTED_FEEDBACK)))
+    accepted = warehouse.read(tables.ACCEPTED_FEEDBACK)
+    ratings = materialize(feedback.final_ratings(screened, accepted))
     changed = ratings.where(~F.col("new_rating").eqNullSafe(F.col("previous_rating")))
     rerated = distinct_requests(restrict(log, changed, "query_id")).join(changed, "query_id")
     warehouse.upsert(tables.QUERY_LOG, rerated.withColumn("feedback_rating", F.col("new_rating")))

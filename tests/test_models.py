@@ -1,4 +1,4 @@
-"""Learned models are judged on held-out documents, and estimates against exact figures."""
+"""Learned models are measured on held-out documents, and estimates against exact figures."""
 
 import itertools
 from collections import defaultdict

@@ -22,7 +22,7 @@ def notes(spark, *rows):
     return frame(spark, NOTES.schema, [{"id": i, "ts": at(day), "note": n} for i, day, n in rows])
 
 
-def test_files_of_every_name_survive_a_round_trip(spark, awkward, tmp_path):
+def test_files_of_every_name_are_read_back_as_written(spark, awkward, tmp_path):
     folder = tmp_path / "100% #1"
     assert folders.write_files(awkward.files, str(folder)) == len(FILES)
     (folder / "nested").mkdir()
