@@ -224,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doclake")
     parser.add_argument("--warehouse", help="where tables lie; default: spark.sql.warehouse.dir")
     parser.add_argument("--prefix", default="", help="goes before every database name")
-    parser.add_argument("--buckets", type=int, help="partitions of the per-document tables")
+    parser.add_argument("--buckets", type=int, help="partitions of the document and chunk tables")
     commands = parser.add_subparsers(required=True, metavar="command")
     choices = {"name": sorted(all_queries()), "job": list(JOB_FEEDS)}
     for command in COMMANDS:

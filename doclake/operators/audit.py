@@ -13,6 +13,7 @@ from doclake.operators.manifest import current_rows
 from doclake.operators.requests import distinct_requests, listed_ids, retrievals
 from doclake.relational.joins import salted_join
 from doclake.relational.ordering import scan_groups
+from doclake.scratch import materialize
 
 
 def policy_violations(log: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -144,28 +145,32 @@ def answer_lineage(
     Requests and versions are merged into one timeline per document, and each request takes the
     version before it. The cost is their sum, not their product, however popular a document is.
     """
-    documents = metadata.clean_labels(current_rows(manifest))
-    dated = with_document_fields(
-        chunks.select("chunk_id", "document_id"), documents.select("document_id", "expiration_date")
+    versions = materialize(version_starts(bronze).drop("run_count"))
+    documents = (
+        versions.groupBy("document_id")
+        .agg(F.max("valid_from").alias("last_change"))
+        .join(metadata.clean_labels(current_rows(manifest)), "document_id", "full")
+        .select("document_id", "last_change", "expiration_date")
     )
-    was_expired = metadata.expired_on(utc_day("query_ts")).alias("was_expired")
     uses = (
-        retrievals(log, dated)
-        .groupBy("query_id", "document_id", F.col("query_ts").alias("instant"), was_expired)
+        retrievals(log, with_document_fields(chunks.select("chunk_id", "document_id"), documents))
+        .groupBy(
+            "query_id",
+            "document_id",
+            F.col("query_ts").alias("instant"),
+            (F.col("last_change") > F.col("query_ts")).eqNullSafe(True).alias("superseded_since"),
+            metadata.expired_on(utc_day("query_ts")).alias("was_expired"),
+        )
         .agg(F.count("*").cast("int").alias("chunk_count"))
     )
-    versions = version_starts(bronze).select(
-        "document_id", F.col("valid_from").alias("instant"), F.col("checksum").alias("version")
-    )
+    changes = versions.withColumnsRenamed({"valid_from": "instant", "checksum": "version"})
     # A version's null query_id sorts it before the requests of the same instant.
-    version = F.col("version")
     timeline = scan_groups(
-        uses.unionByName(versions, allowMissingColumns=True),
+        uses.unionByName(changes, allowMissingColumns=True),
         ["document_id"],
         ["instant", "query_id", "version"],
-        totals={"versions_so_far": version.isNotNull().cast("int")},
-        previous={"checksum": version},
-        following={"next_version": version},
+        totals={"versions_so_far": F.col("version").isNotNull().cast("int")},
+        previous={"checksum": F.col("version")},
     )
     return timeline.where(F.col("query_id").isNotNull()).select(
         "query_id",
@@ -173,7 +178,7 @@ def answer_lineage(
         "chunk_count",
         "checksum",
         F.nullif(F.col("versions_so_far").cast("int"), F.lit(0)).alias("version_no"),
-        F.col("next_version").isNotNull().alias("superseded_since"),
+        "superseded_since",
         "was_expired",
     )
 

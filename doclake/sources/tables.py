@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 class Partitioning(Enum):
     """How a table's files are grouped. The value declares the partition column."""
 
-    BY_DOCUMENT = "document_bucket int"
+    BY_HASH = "bucket int"
     BY_DAY = "day date"
     BY_MONTH = "month date"
     BY_BATCH = "batch_id string"
@@ -67,7 +67,9 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-_BY_DOCUMENT = (Partitioning.BY_DOCUMENT, "document_id")
+# One file bounds a document's pages, but nothing bounds the chunks published under its id.
+_BY_DOCUMENT = (Partitioning.BY_HASH, "document_id")
+_BY_CHUNK = (Partitioning.BY_HASH, "chunk_id")
 _BY_REQUEST_DAY = (Partitioning.BY_DAY, "query_ts")
 _BY_BATCH = (Partitioning.BY_BATCH, "batch_id")
 
@@ -201,7 +203,7 @@ CHUNKS = Table(
     citation_label string, sensitivity_level string, business_unit string,
     gold_created_ts timestamp""",
     ("chunk_id",),
-    *_BY_DOCUMENT,
+    *_BY_CHUNK,
 )
 EMBEDDINGS = Table(
     "semantic.gold_chunk_embeddings",
@@ -209,7 +211,7 @@ EMBEDDINGS = Table(
     embedding_vector array<double>, vector_norm double, index_status string,
     indexed_ts timestamp""",
     ("chunk_id",),
-    *_BY_DOCUMENT,
+    *_BY_CHUNK,
 )
 SERVED_VERSIONS = Table(
     "semantic.served_versions", CURRENT_VERSIONS.schema, CURRENT_VERSIONS.key, *_BY_DOCUMENT

@@ -26,7 +26,7 @@ class Warehouse:
     Tables are registered in the catalog on first use, so a later session finds them again even
     without a metastore. One that the catalog knows already is used wherever it lies; two lakehouses
     in one catalog therefore each need a ``prefix``, which goes before every database name.
-    ``buckets`` is the number of partitions over which per-document tables are spread; an update
+    ``buckets`` is the number of partitions over which documents and chunks are hashed; an update
     rewrites whole partitions, so it should grow with the data. It may change between runs.
     """
 
@@ -176,7 +176,7 @@ class Warehouse:
 
     def _partition_value(self, table: Table) -> Column:
         source = F.col(table.partition_source)
-        if table.partitioning is Partitioning.BY_DOCUMENT:
+        if table.partitioning is Partitioning.BY_HASH:
             return F.pmod(F.xxhash64(source), F.lit(self.buckets)).cast("int")
         return _PERIODS[table.partitioning](source) if table.partitioning in _PERIODS else source
 

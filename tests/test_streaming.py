@@ -150,3 +150,16 @@ def test_an_alert_is_raised_on_first_arrival_and_never_again(warehouse, feeds, a
         ).awaitTermination()
         expected = tuples(audit.policy_alerts(arrived, awkward.chunks))
         assert tuples(warehouse.read(tables.POLICY_ALERTS)) == expected != []
+
+
+def test_a_stream_with_an_interval_keeps_running(warehouse, feeds):
+    feeds.send("query_log", [{"query_id": "first", "query_ts": at(2)}])
+    progress = Progress(feeds.progress.checkpoint, "1 second")
+    running = serving.stream_query_log(warehouse, feeds.read("query_log"), progress)
+    try:
+        running.processAllAvailable()
+        feeds.send("query_log", [{"query_id": "late", "query_ts": at(1)}])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.read(tables.HOURLY_METRICS), "hour_start") == [at(1), at(2)]
