@@ -5,7 +5,7 @@ says nothing about a few narrow rows that each pick up a large file, and it cann
 the other side was just aggregated by the same key.
 """
 
-import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,10 @@ from doclake.functions.arrays import ColumnOrName
 from doclake.relational.keyed import Keys, key_list, spread, task_count
 from doclake.scratch import materialize_measured
 
-ROWS_PER_SALT = 500
-MAX_HOT_KEYS = 256
+ROWS_PER_SALT = 100
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-_SALTS_PER_TASK = 8
+_SALTS_PER_TASK = 4
 
 
 def salted_join(
@@ -29,20 +28,29 @@ def salted_join(
     *,
     by: ColumnOrName,
     like: DataFrame | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits the hot keys of ``many`` by ``by``.
 
-    Only the lookup rows of hot keys are repeated, and the result is that of a plain join. Unless
-    Spark will broadcast the lookup anyway, the keys are counted right away: in ``many``, or in
-    ``like`` if that has the same keys at less cost. Those beyond the hottest are left to adaptive
-    execution.
+    A key is hot if it alone holds half of a task's share of the rows, so there are at most twice as
+    many as tasks, and all of them are split. Only their lookup rows are repeated, and the result is
+    that of a plain join.
+
+    Unless Spark will broadcast the lookup anyway, the keys are counted right away: in ``many``, or
+    in ``like`` if that has the same keys at less cost. A lookup that was aggregated from ``many``
+    saves this pass by naming its column of row counts in ``counted``.
     """
     keys = key_list(keys)
-    hot = {} if _is_broadcastable(lookup) else _hot_keys(many if like is None else like, keys)
+    if _is_broadcastable(lookup):
+        hot = {}
+    elif counted:
+        hot = _hot_keys(lookup.select(F.hash(*keys), F.col(counted).alias("count")))
+    else:
+        hot = _hot_keys((many if like is None else like).groupBy(F.hash(*keys)).count())
     if not hot:
         return many.join(lookup, keys, how)
 
-    pieces = _pieces(F.hash(*keys), hot)
+    pieces = _pieces(keys, hot)
     split = many.withColumn("_salt", F.pmod(F.xxhash64(by), pieces).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     if how == "inner":
@@ -89,19 +97,21 @@ def _is_broadcastable(rows: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """The hashes of the most frequent keys, each with the number of pieces to split it into."""
-    heaviest = (
-        rows.groupBy(F.hash(*keys))
-        .count()
-        .where(F.col("count") > 2 * ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    most = _SALTS_PER_TASK * task_count(rows.sparkSession)
-    return {hashed: min(math.ceil(count / ROWS_PER_SALT), most) for hashed, count in heaviest}
+def _hot_keys(counts: DataFrame) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of pieces to split them into: a power of two."""
+    salts = _SALTS_PER_TASK * task_count(counts.sparkSession)
+    piece = F.greatest(counts.agg(F.sum("count")).scalar() / salts, F.lit(ROWS_PER_SALT))
+    needs = counts.withColumn("count", F.ceil(F.col("count") / piece))
+    hot = defaultdict(list)
+    for hashed, pieces in needs.where(F.col("count") > 2).collect():
+        hot[1 << (pieces - 1).bit_length()].append(hashed)
+    return hot
 
 
-def _pieces(hashed: Column, hot: dict[int, int]) -> Column:
-    counts = F.expr(f"map({', '.join(f'{key}, {count}' for key, count in hot.items())})")
-    return F.when(hashed.isin(list(hot)), counts[hashed]).otherwise(1)
+def _pieces(keys: list[str], hot: dict[int, list[int]]) -> Column:
+    hashed = f"hash({', '.join(f'`{key}`' for key in keys)})"
+    cases = (
+        f"WHEN {hashed} IN ({', '.join(map(str, hashes))}) THEN {pieces}"
+        for pieces, hashes in sorted(hot.items(), reverse=True)
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")

@@ -58,6 +58,18 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, how):
     assert max(per_task.values()) < 0.25 * per_task.total()
 
 
+def test_every_one_of_hundreds_of_hot_keys_is_split(spark):
+    hot_keys, rows_each = 300, 1_000
+    key = F.when(F.col("id") < hot_keys * rows_each, F.col("id") % hot_keys).otherwise(F.col("id"))
+    many = spark.range(hot_keys * rows_each + 10_000).select(key.alias("key"), "id")
+    lookup = spark.range(hot_keys).select(F.col("id").alias("key"))
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "400"}):
+        joined = joins.salted_join(many, lookup, "key", by="id")
+        tasks = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert len(tasks) == hot_keys * rows_each
+    assert tasks.groupby("key")["task"].nunique().min() > 4
+
+
 def test_scanning_groups_in_slices_equals_window_functions(spark, as_if_large):
     rows = skewed(spark, 5_000).withColumn("rare", F.when(F.col("id") % 1500 == 0, F.col("id")))
     rare, group = F.col("rare"), Window.partitionBy("key").orderBy("id")
