@@ -157,6 +157,8 @@ def _without(text: Column, runs: Column) -> Column:
     def remaining(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(runs, lambda run: run.last_line + 1), 0)
         ends = F.array_append(runs.first_line, F.size(lines))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: span(lines, start, end - start)))
+        return F.flatten(
+            F.zip_with(starts, ends, lambda start, end: span(lines, start, end - start))
+        )
 
     return F.array_join(bind(F.split(text, "\n"), remaining), "\n")

@@ -32,9 +32,13 @@ CUES = {
     "iban": ("iban",),
     "ssn": ("ssn", "social security"),
     "account": ("account", "acct", "konto", "compte", "cuenta", "passport"),
-    "local_phone": ("tel", "phone", "telephone", "telefon", "teléfono", "téléphone", "mobile", "fax"),
+    "local_phone": (
+        "tel", "phone", "telephone", "telefon", "teléfono", "téléphone", "mobile", "fax"
+    ),
     "street": ("street", "avenue", "road", "boulevard", "lane"),
-    "secret": ("password", "passwd", "secret", "token", "api_key", "apikey", "access_key", "bearer"),
+    "secret": (
+        "password", "passwd", "secret", "token", "api_key", "apikey", "access_key", "bearer"
+    ),
 }
 
 SPANS_TYPE = "array<struct<kind string, start int, end int>>"
@@ -92,7 +96,10 @@ def redact(docs: DataFrame) -> DataFrame:
     found = over_texts(prepare, f"struct<spans {SPANS_TYPE}, masked string>", "text")
     return unpacked(
         packed(docs, found=found),
-        {"pii_spans": F.col("found.spans"), "redacted_text": F.coalesce("found.masked", "row.text")},
+        {
+            "pii_spans": F.col("found.spans"),
+            "redacted_text": F.coalesce("found.masked", "row.text"),
+        },
     )
 
 
@@ -133,7 +140,9 @@ class Scanner:
         # Lower-casing the bytes changes only A to Z, and so moves no position.
         for last, (length, is_word, kinds) in self._automaton.iter(text.encode().lower().decode()):
             start, end = last + 1 - length, last + 1
-            if not (is_word and (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())):
+            if not (
+                is_word and (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
+            ):
                 yield start, end, kinds
 
 

@@ -5,9 +5,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclake.llm import lines, pii
+from doclake.functions.text import token_count
+from doclake.llm import embeddings, language, lines, mixing, near_duplicates, passages, pii
+from doclake.llm.pieces import Tokenizer
+from doclake.scratch import materialize
 
 SQL_FOLDER = Path(__file__).with_name("sql")
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -35,3 +39,49 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         pii.listing("pii_spans").alias("spans"),
         "redacted_text",
     )
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    tokenizer = Tokenizer(model_path)
+    encoded = tokenizer.tokenize(read_table(spark, data_dir).select("doc_id", "text"))
+    round_trips = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and segments, by a model that never saw the held-out fifth."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0).alias("held_out")
+    docs = read_table(spark, data_dir)
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out, "text"), model).drop("text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and fate in a mix with flatter sources and languages."""
+    profile = materialize(
+        read_table(spark, data_dir).select(
+            "doc_id",
+            "source",
+            "lang",
+            mixing.cued_topic("text").alias("topic"),
+            F.coalesce(token_count("text"), F.lit(0)).cast("long").alias("n_tokens"),
+        )
+    )
+    return mixing.calibrate(profile, mixing.flattened("topic"), "n_tokens").decide(profile)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and its component."""
+    return embeddings.components(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that an earlier document has."""
+    cut = passages.cut_repeats(read_table(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", F.size("passages").alias("n_passages"), "passages", "text")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicates.components(read_table(spark, data_dir))

@@ -1,11 +1,23 @@
-"""Adds per-row results to a table whose other columns may have any name."""
+"""Per-row draws, and results beside the rows of a table whose columns may have any name."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclake.relational.joins import StoredLookup
+from doclake.functions.arrays import ColumnOrName
+from doclake.relational.joins import StoredLookup, restrict
+
+
+def draw(seed: int, *identity: ColumnOrName) -> Column:
+    """A uniform number from 0 up to 1 that depends on nothing but its arguments."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / 2.0**53
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One ``text``, the greatest, for each ``doc_id`` in ``wanted``."""
+    chosen = restrict(docs.select("doc_id", "text"), wanted, "doc_id")
+    return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
 def packed(rows: DataFrame, **keys: Column) -> DataFrame:

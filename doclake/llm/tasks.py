@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -36,14 +36,18 @@ def over_texts(
 ) -> Column:
     """A column of the type ``returns``, computed from whole texts.
 
-    ``prepare`` is called once in each task. What it gives is called with a list of texts and the
-    same rows of ``others``, and gives a list or an Arrow array with one value for each. Null texts
-    are passed as empty ones, and bytes that are not UTF-8 as U+FFFD.
+    ``prepare`` is called once in each Python worker. What it gives is called with a list of texts
+    and the same rows of ``others``, and gives a list or an Arrow array with one value for each.
+    Null texts are passed as empty ones, and bytes that are not UTF-8 as U+FFFD.
     """
     kind = to_arrow_type(DataType.fromDDL(returns))
+    # A worker keeps its copy of a broadcast value from one task to the next.
+    prepared = SparkSession.active().sparkContext.broadcast([])
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
+        if not prepared.value:
+            prepared.value.append(prepare())
+        (compute,) = prepared.value
         for batch in batches:
             whole, *rest = batch.flatten()
             for start, texts in text_slices(whole):

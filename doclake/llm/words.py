@@ -9,6 +9,7 @@ import numpy as np
 SHINGLE_WORDS = 5
 
 _ASCII_SPACES = " \t\n\v\f\r"
+_BASE = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
@@ -79,12 +80,15 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     counts = np.diff(words.bounds)
     firsts = words.bounds[:-1] + width * np.arange(len(counts))
-    size = len(words.hashes) + width * len(counts)
-    padded = np.zeros(size + width, np.uint64)
-    padded[ranges(firsts, counts)] = words.hashes
-    sums = sum(padded[at : at + size] * factor for at, factor in enumerate(odd_factors(width)))
+    padded = np.zeros(1 + len(words.hashes) + width * len(counts), np.uint64)
+    padded[ranges(firsts + 1, counts)] = words.hashes
+
+    # A polynomial hash as the difference of two prefix sums, scaled back to the run's own start.
+    sums = np.cumsum(padded * np.cumprod(np.full(len(padded), _BASE, np.uint64)))
+    back = np.cumprod(np.full(len(padded), pow(_BASE, -1, 1 << 64), np.uint64))
     runs = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    return mix(sums[ranges(firsts, runs)]), offsets_of(runs)
+    starts = ranges(firsts, runs)
+    return mix((sums[starts + width] - sums[starts]) * back[starts]), offsets_of(runs)
 
 
 def shingle_sets(texts: Sequence[str], alphabet: np.ndarray, width: int) -> list[np.ndarray]:
