@@ -61,7 +61,7 @@ class Mixture:
 
     ``report`` has a row for each margin and value, null for the pool, with its ``factor`` and its
     ``present``, ``target`` and ``expected`` share of the tokens. The last two differ if no sample
-    can meet all the targets.
+    can meet all the targets; later margins then prevail.
     """
 
     margins: Mapping[str, Margin]
@@ -172,8 +172,8 @@ def rake(
             reached = np.bincount(code, weights * np.minimum(_products(factors, codes), cap))
             worst = np.abs(reached - scale * target).max(initial=worst)
             factor *= np.divide(scale * target, reached, np.ones(len(target)), where=reached > 0)
-            factor.clip(max=_MAX_FACTOR, out=factor)
-        if worst < _TOLERANCE * scale:
+        # Factors only grow without bound when the targets contradict each other.
+        if worst < _TOLERANCE * scale or max(map(np.max, factors)) > _MAX_FACTOR:
             break
     if kept_share is None:
         factors[0] /= _products(factors, codes).max(initial=0) or 1

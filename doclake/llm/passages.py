@@ -10,6 +10,7 @@ windows of ``min_words`` in which no seed is new, and that no source explains, a
 hashes at the end. With that, no exact repeat is missed.
 """
 
+import string
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -59,7 +60,7 @@ def cut_repeats(
     they share a seed with their source. Repeats inside one document are left alone.
 
     Replaces ``text`` and adds ``passages``: the cut spans of the old text in code points, end
-    exclusive, with their ``source_ids`` and least ``identity``. Overlapping passages form one span.
+    exclusive, with their ``source_ids`` and least ``identity``. Passages that touch form one span.
 
     Texts of any length are searched whole. Null, empty and short texts and rows without an id stay
     as they are, and a whole copy keeps only its outer white space. Repeated rows count once and get
@@ -318,7 +319,7 @@ def _cut(texts: list[str], found: pa.Array) -> list[tuple]:
         spans = []
         for start, end, source_id, identity in (passage.values() for passage in passages or ()):
             sources = {source_id}
-            if spans and start < spans[-1][1]:
+            if spans and not text[spans[-1][1] : start].strip(string.whitespace):
                 start, reached, others, least = spans.pop()
                 end, identity = max(end, reached), min(identity, least)
                 sources.update(others)
