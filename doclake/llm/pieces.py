@@ -48,7 +48,7 @@ class Tokenizer:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of a whole text of any length. Null and empty texts have none."""
-        serialized, vocabulary = self._serialized, self._vocabulary()
+        serialized, vocabulary = self._serialized, self.vocabulary()
 
         def prepare() -> Callable[[list[str]], pa.Array]:
             normalize = SentencePieceProcessor(model_proto=serialized).normalize
@@ -96,7 +96,7 @@ class Tokenizer:
 
         return F.arrow_udf(run, "string")(ids)
 
-    def _vocabulary(self) -> Vocabulary:
+    def vocabulary(self) -> Vocabulary:
         entries = list(enumerate(self._model.pieces))
         normal = [(number, entry) for number, entry in entries if entry.type == _Kind.NORMAL]
         by_byte = {entry.piece: number for number, entry in entries if entry.type == _Kind.BYTE}

@@ -20,10 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that occurred before."""
-    cleaned = lines.delete_repeated_runs(read_table(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select(
-        "doc_id", "text", "n_lines_removed", F.size("removed_runs").alias("n_runs_removed")
-    )
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return lines.delete_repeated_runs(docs).drop("removed_runs")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
