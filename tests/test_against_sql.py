@@ -21,6 +21,6 @@ def test_query_matches_its_sql(result, snapshot, query, data):
         assert actual.column_names == expected.column_names
 
 
-def test_only_drawn_approximate_and_engine_made_results_have_no_sql():
+def test_only_drawn_and_approximate_results_have_no_sql():
     without_sql = set(all_queries()) - {*WHOLE, *PARTIAL}
-    assert without_sql == {"generate_corpus", "topk_indexed", "extract_scanned_pages"}
+    assert without_sql == {"generate_corpus", "topk_indexed"}
