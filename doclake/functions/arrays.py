@@ -28,6 +28,19 @@ def span(bound: Column, start: Column, length: Column) -> Column:
     return F.transform(F.array_repeat(F.lit(0), length), lambda _, step: bound[start + step])
 
 
+def running_sums(numbers: ColumnOrName) -> Column:
+    """Each element plus all before it, in passes that each double the stretch summed."""
+
+    def add_from(sums: Column, distance: Column) -> Column:
+        return F.transform(sums, lambda n, at: n + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+
+    def summed(bound: Column) -> Column:
+        places = F.transform(bound, lambda _, at: at)
+        return F.aggregate(F.filter(places, lambda at: F.bit_count(at) == 1), bound, add_from)
+
+    return bind(numbers, summed)
+
+
 def element_count(values: ColumnOrName) -> Column:
     """The length of an array, 0 for a null one."""
     return F.coalesce(F.array_size(values), F.lit(0))

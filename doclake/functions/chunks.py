@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doclake.functions import text
-from doclake.functions.arrays import ColumnOrName, bind
+from doclake.functions.arrays import ColumnOrName, bind, running_sums
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,10 @@ def token_windows(stripped: ColumnOrName, size: ChunkSize = ChunkSize()) -> Colu
     overlap; a chunk is one stride plus the head of the next.
     """
 
-    def windows(strides: Column, lengths: Column) -> Column:
+    def windows(strides: Column, ends: Column) -> Column:
         def window(stride: Column, index: Column) -> Column:
             head = F.regexp_extract(F.get(strides, index + 1), _token_run(0, size.overlap), 0)
-            start = F.aggregate(F.slice(lengths, 1, index), F.lit(0), lambda total, n: total + n)
+            start = F.coalesce(F.get(ends, index - 1), F.lit(0))
             return bind(
                 F.struct(
                     text.strip(F.concat_ws("", stride, head)).alias("text"), start.alias("start")
@@ -53,8 +53,8 @@ def token_windows(stripped: ColumnOrName, size: ChunkSize = ChunkSize()) -> Colu
     return bind(
         F.regexp_extract_all(stripped, F.lit(_token_run(1, size.stride)), 0),
         lambda strides: bind(
-            F.transform(strides, lambda stride: F.length(stride)),
-            lambda lengths: windows(strides, lengths),
+            running_sums(F.transform(strides, lambda stride: F.length(stride))),
+            lambda ends: windows(strides, ends),
         ),
     )
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from doclake.functions.arrays import ColumnOrName, bind
 
+_SQUARABLE = 1e140
+
 
 def peak(vector: ColumnOrName) -> Column:
     """The largest magnitude among the elements; NaN if one is NaN and 0 if there are none."""
@@ -26,17 +28,29 @@ def is_sound(vector: ColumnOrName) -> Column:
 
 
 def norm(vector: ColumnOrName) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    """The Euclidean length. Where the squares would leave the range, the peak is divided out."""
+
+    def length(largest: Column) -> Column:
+        is_extreme = (largest > 0) & ~largest.between(1 / _SQUARABLE, _SQUARABLE)
+        rescaled = largest * _root_of_squares(_divide(vector, largest))
+        return F.when(is_extreme, rescaled).otherwise(_root_of_squares(vector))
+
+    return bind(peak(vector), length)
 
 
 def unit(vector: ColumnOrName) -> Column:
     """A sound vector scaled to length 1. Dividing by the peak first keeps the squares in range."""
-    return bind(_divide(vector, peak(vector)), lambda scaled: _divide(scaled, norm(scaled)))
+    scaled = _divide(vector, peak(vector))
+    return bind(scaled, lambda bound: _divide(bound, _root_of_squares(bound)))
 
 
 def distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     return norm(F.zip_with(left, right, lambda a, b: a - b))
 
 
+def _root_of_squares(vector: ColumnOrName) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
 def _divide(vector: ColumnOrName, divisor: Column) -> Column:
     return bind(divisor, lambda bound: F.transform(vector, lambda value: value / bound))
