@@ -11,20 +11,31 @@ from pyspark.sql import functions as F
 Model = Callable[[list], Sequence]
 ModelLoader = Callable[[], Model]
 
+# What a model is asked, to tell an outage from bad inputs, while it has not answered anything yet.
+PROBE_TEXT = "Records are kept for seven years."
+
 
 def infer(inputs: Column, load: ModelLoader, result_type: str, batch_size: int) -> Column:
     """The model's result for each input; null for null inputs and those the model fails on.
 
-    The model is loaded once per task, and equal inputs in an Arrow batch are sent to it once.
+    The model is loaded once per task, and equal inputs in an Arrow batch are sent to it once. After
+    any failure it must still answer an input that is known to be good. If it does not, the model is
+    at fault rather than the inputs, and its error fails the job.
     """
 
     @F.pandas_udf(result_type)
     def apply_model(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load()
+        model, known_good = load(), PROBE_TEXT
         for batch in batches:
             results = {}
             for group in batched(batch.dropna().unique(), batch_size):
-                results.update(_isolating_failures(model, list(group)))
+                answered = _isolating_failures(model, list(group))
+                known_good = next(iter(answered), known_good)
+                if failed := [value for value in group if value not in answered]:
+                    model([known_good])
+                    # A brief outage may have ended meanwhile, so these get a second chance.
+                    answered |= _isolating_failures(model, failed)
+                results |= answered
             yield pd.Series([results.get(value) for value in batch], dtype=object)
 
     # Marked so that the optimizer never copies the call into a filter and pays for it twice.

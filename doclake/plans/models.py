@@ -60,9 +60,8 @@ def learn_risk_score(
         scored = model.transform(examples)
     risk = F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)), 6)
     scored = scored.select("document_id", "given", "is_holdout", risk.alias("risk_score"))
-    squared_error = F.when(F.col("is_holdout"), (F.col("risk_score") - F.col("given")) ** 2)
-    error = F.struct(F.count(squared_error), F.sqrt(F.avg(squared_error)))
-    reported = _report(warehouse, "risk_score", path, scored, "rmse", error)
+    squared_error, rmse = (F.col("risk_score") - F.col("given")) ** 2, F.sqrt(F.avg("value"))
+    reported = _report(warehouse, "risk_score", path, scored, "rmse", squared_error, rmse)
     return reported.withColumnRenamed("given", "assessed_risk")
 
 
@@ -113,9 +112,8 @@ def _classify(
         F.when(is_scorable, predicted).alias("predicted"),
         F.when(is_scorable, confidence).alias("confidence"),
     )
-    is_right = F.when(F.col("is_holdout"), F.col("predicted") == F.col("given")).cast("int")
-    accuracy = F.struct(F.count(is_right), F.avg(is_right))
-    return _report(warehouse, name, path, scored, "accuracy", accuracy)
+    is_right = (F.col("predicted") == F.col("given")).cast("int")
+    return _report(warehouse, name, path, scored, "accuracy", is_right, F.avg("value"))
 
 
 def _fit_and_store(
@@ -133,10 +131,17 @@ def _report(
     path: str | None,
     scored: DataFrame,
     metric: str,
-    measure: Column,
+    per_row: Column,
+    overall: Column,
 ) -> DataFrame:
-    """Store the scores, and record the held-out row count and quality that ``measure`` gives."""
-    scored, (rows, value) = materialize_measured(scored, measure)
+    """Store the scores, and record the number of held-out documents and the quality over them.
+
+    ``overall`` aggregates each document's ``value``, the mean of ``per_row``. So a document counts
+    once, however many chunks it has.
+    """
+    scored = materialize(scored)
+    documents = scored.where("is_holdout").groupBy("document_id").agg(F.avg(per_row).alias("value"))
+    rows, value = documents.agg(F.count("value"), overall).first()
     warehouse.append_record(
         tables.MODEL_RUNS,
         model_name=name,
