@@ -4,8 +4,12 @@ These operators shape data for a stated identity. They do not stop anyone who ca
 underlying files, so those must be closed to everybody but the jobs.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from doclake.functions import labels
 from doclake.functions.arrays import no_strings
 from doclake.operators.chunking import distinct_chunks
 from doclake.relational.graph import shortest_paths
-from doclake.relational.joins import StoredLookup, restrict, salted_join
+from doclake.relational.joins import StoredLookup, salted_join
 from doclake.scratch import materialize
 
 # Stands for every level that is missing or not spelled like a known one.
@@ -32,7 +36,8 @@ class Role:
     is_overseer: bool = False
 
 
-# The access policy: the roles, the levels whose titles anyone sees, and the analyst's columns.
+# The access policy: the roles, the levels whose titles anyone sees, the analyst's columns, and the
+# roles that are granted the document analytics.
 ROLES = {
     "admin": Role((*labels.LEVELS, UNLABELLED), is_overseer=True),
     "compliance_officer": Role(("internal", "confidential", "restricted"), is_overseer=True),
@@ -42,10 +47,36 @@ ROLES = {
 OPEN_TITLE_LEVELS = ("public", "internal")
 ANALYST_DOCUMENT_COLUMNS = ("document_id", "doc_type", "owner_org", "quality_score")
 ANALYST_LOG_COLUMNS = ("query_id", "query_ts", "business_unit", "question_text", "feedback_rating")
+ANALYTICS_ROLES = ("analyst", "compliance_officer")
 
 _SHELF = ("scope", "level")
 
 
+@dataclass(frozen=True)
+class Rights:
+    """One caller's roles and units. Its tests are plain filters, which reach the table scan."""
+
+    roles: frozenset[str]
+    units: frozenset[str]
+
+    def as_any_of(self, *roles: str) -> Self:
+        """What is left for a table that only these roles are granted; nothing without one."""
+        held = self.roles.intersection(roles)
+        return type(self)(held, self.units if held else frozenset())
+
+    def covers_unit(self) -> Column:
+        if any(ROLES[role].is_overseer for role in self.roles):
+            return F.lit(True)
+        return F.col("business_unit").isin(sorted(self.units))
+
+    def may_read(self) -> Column:
+        """Whether a row lies in the caller's units and one of their roles reads its level."""
+        levels = {level for role in self.roles for level in ROLES[role].levels}
+        if UNLABELLED in levels:
+            return self.covers_unit()
+        return self.covers_unit() & F.col("sensitivity_level").isin(sorted(levels))
+
+
 def effective_groups(entitlements: DataFrame) -> DataFrame:
     """Every group that a principal belongs to, however indirectly, with the fewest steps to it."""
     memberships = _memberships(entitlements)
@@ -86,16 +117,49 @@ def profiles(entitlements: DataFrame) -> DataFrame:
     )
 
 
+def rights_of(entitlements: DataFrame, callers: Sequence[str]) -> dict[str, Rights]:
+    """The rights of a few callers, found by walking outward from them through their groups.
+
+    Each step is one filtered scan, and only the grants on the callers' own paths are fetched.
+    """
+    groups, units = defaultdict(set), defaultdict(set)
+
+    def fetch_groups(principals: set[str]) -> set[str]:
+        own = entitlements.where(F.col("principal").isin(sorted(principals)))
+        for row in own.select("principal", "member_of", "business_unit").distinct().collect():
+            groups[row.principal].add(row.member_of)
+            units[row.principal].add(row.business_unit)
+        return _held(groups, principals)
+
+    def rights(caller: str) -> Rights:
+        reached = _walk({caller}, lambda principals: _held(groups, principals))
+        return Rights(
+            frozenset(_held(groups, reached) & ROLES.keys()), frozenset(_held(units, reached))
+        )
+
+    _walk(set(callers), fetch_groups)
+    return {caller: rights(caller) for caller in callers}
+
+
 def secured_chunks(chunks: DataFrame, entitlements: DataFrame, callers: Sequence[str]) -> DataFrame:
     """The chunks that each ``caller`` may read, with all their columns.
 
     A chunk must lie in one of the caller's units, unless they are an overseer, and one of their
     roles must read its level. Different roles may pass the two tests.
     """
-    callers_only = profiles(entitlements).where(F.col("principal").isin(list(callers)))
-    clearances = StoredLookup(_clearances(callers_only).select("principal", *_SHELF), _SHELF)
-    visible = clearances.join(_shelved(distinct_chunks(chunks)), by="chunk_id")
-    return visible.select(F.col("principal").alias("caller"), *chunks.columns)
+    rights = rights_of(entitlements, callers)
+    return _per_caller(distinct_chunks(_readable(chunks, rights)), rights)
+
+
+def secured_analytics(
+    labelled: DataFrame, entitlements: DataFrame, callers: Sequence[str]
+) -> DataFrame:
+    """The labelled document analytics that each ``caller`` may read as an analyst or an officer."""
+    rights = {
+        caller: held.as_any_of(*ANALYTICS_ROLES)
+        for caller, held in rights_of(entitlements, callers).items()
+    }
+    return _per_caller(_readable(labelled, rights), rights)
 
 
 def access_review(entitlements: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -231,12 +295,30 @@ def _shelved(chunks: DataFrame) -> DataFrame:
 
 
 def _in_analyst_units(rows: DataFrame, entitlements: DataFrame, caller: str) -> DataFrame:
-    units = (
-        profiles(entitlements)
-        .where((F.col("principal") == caller) & F.array_contains("roles", "analyst"))
-        .select(F.explode("units").alias("business_unit"))
+    return rows.where(rights_of(entitlements, [caller])[caller].as_any_of("analyst").covers_unit())
+
+
+def _readable(rows: DataFrame, rights: Mapping[str, Rights]) -> DataFrame:
+    return rows.where(reduce(or_, (held.may_read() for held in rights.values()), F.lit(False)))
+
+
+def _per_caller(rows: DataFrame, rights: Mapping[str, Rights]) -> DataFrame:
+    readers = F.array(*(F.when(held.may_read(), caller) for caller, held in rights.items()))
+    return rows.select(
+        F.explode(F.array_compact(readers.cast("array<string>"))).alias("caller"), "*"
     )
-    return restrict(rows, units, "business_unit")
+
+
+def _held(grants: Mapping[str, set], principals: set[str]) -> set[str]:
+    return set().union(*(grants[principal] for principal in principals)) - {None}
+
+
+def _walk(start: set[str], step: Callable[[set[str]], set[str]]) -> set[str]:
+    reached, frontier = set(), start
+    while frontier:
+        reached |= frontier
+        frontier = step(frontier) - reached
+    return reached
 
 
 def _memberships(entitlements: DataFrame) -> DataFrame:

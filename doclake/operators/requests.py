@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions.arrays import collect_in_order, element_count, string_set
 from doclake.operators.chunking import distinct_chunks
-from doclake.relational.joins import salted_join
+from doclake.relational.joins import StoredLookup, salted_join
 from doclake.relational.keyed import spread
 
 
@@ -46,13 +46,12 @@ def retrievals(log: DataFrame, chunks: DataFrame) -> DataFrame:
     return salted_join(named, published, "chunk_id", by="query_id", like=listed_ids(log))
 
 
-def with_passages(
-    rows: DataFrame, key: str, ids: str, chunks: DataFrame, like: DataFrame | None = None
-) -> DataFrame:
+def with_passages(rows: DataFrame, key: str, ids: str, chunks: DataFrame) -> DataFrame:
     """Each ``key`` once, with ``passages``: a struct of chunk columns for each element of ``ids``.
 
     Each struct has its ``position`` from 1 and ``is_published``, which is false for null and
-    unknown ids. A row travels once, beside its first id, and a group is one row's ids.
+    unknown ids. A row travels once, beside its first id, and a group is one row's ids. Only the
+    chunks that some row names leave their scan.
     """
     is_first = F.coalesce("index", F.lit(0)) == 0
     named = (
@@ -60,15 +59,17 @@ def with_passages(
         .select("*", F.posexplode_outer(ids).alias("index", "chunk_id"))
         .select(key, "index", "chunk_id", F.when(is_first, F.struct(*rows.columns)).alias("row"))
     )
-    published = distinct_chunks(chunks).withColumn("is_published", F.lit(True))
-    like = listed_ids(rows, ids) if like is None else like
+    uses = StoredLookup(listed_ids(rows, ids).groupBy("chunk_id").count(), "chunk_id")
+    published = distinct_chunks(uses.matching(chunks)).withColumn("is_published", F.lit(True))
     passage = F.struct(
         (F.col("index") + 1).alias("position"),
         F.col("is_published").isNotNull().alias("is_published"),
         *chunks.columns,
     )
     passages = collect_in_order("index", F.when(F.col("index").isNotNull(), passage))
-    joined = salted_join(named, published, "chunk_id", "left", by=key, like=like)
+    joined = salted_join(
+        named, published, "chunk_id", "left", by=key, like=uses.rows, counted="count"
+    )
     # By the bare key, Spark would keep the few partitions it chose before the texts were added.
     return (
         spread(joined.withColumn("hashed", F.hash(key)), "hashed")

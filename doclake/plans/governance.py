@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators import access, audit
+from doclake.operators import access, audit, metadata
+from doclake.operators.manifest import current_rows
 from doclake.sources import tables
 from doclake.sources.warehouse import Warehouse
 
@@ -28,10 +29,18 @@ def expose_secured_chunks(
     ``views`` maps each caller to the name of their view. Returns all of them, told apart by a
     ``caller`` column.
     """
-    visible = access.secured_chunks(chunks, entitlements, list(views))
-    for caller, view in views.items():
-        visible.where(F.col("caller") == caller).drop("caller").createOrReplaceTempView(view)
-    return visible
+    return _expose(access.secured_chunks(chunks, entitlements, list(views)), views)
+
+
+def expose_secured_analytics(
+    warehouse: Warehouse, manifest: DataFrame, entitlements: DataFrame, views: Mapping[str, str]
+) -> DataFrame:
+    """Like ``expose_secured_chunks``, for the stored analytics under the manifest's present labels."""
+    labels = ("business_unit", "sensitivity_level")
+    documents = metadata.clean_labels(current_rows(manifest)).select("document_id", *labels)
+    labelled = warehouse.read(tables.DOC_ANALYTICS).join(documents, "document_id")
+    visible = access.secured_analytics(labelled, entitlements, list(views))
+    return _expose(visible.drop(*labels), views)
 
 
 def expose_masked_documents(
@@ -53,3 +62,9 @@ def audit_entitlements(warehouse: Warehouse, log: DataFrame, entitlements: DataF
     """Replace the findings on requests served under rights that are not held, and count them."""
     findings = audit.entitlement_findings(log, entitlements)
     return warehouse.overwrite(tables.ENTITLEMENT_FINDINGS, findings)
+
+
+def _expose(visible: DataFrame, views: Mapping[str, str]) -> DataFrame:
+    for caller, view in views.items():
+        visible.where(F.col("caller") == caller).drop("caller").createOrReplaceTempView(view)
+    return visible

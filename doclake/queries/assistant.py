@@ -7,7 +7,6 @@ from doclake.operators import answering, retrieval
 from doclake.operators.answering import AnswerModel, ExtractiveModel
 from doclake.operators.requests import distinct_requests
 from doclake.plans import serving
-from doclake.relational.joins import restrict
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
@@ -55,7 +54,7 @@ def citation_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = materialize(retrieval.vector_entries(data.corpus))
     hits = materialize(retrieval.cosine_search(retrieval.as_searches(data.questions), entries))
     requests = retrieval.with_hit_lists(data.questions.select("query_id"), hits)
-    return answering.with_context(requests, restrict(data.chunks, hits, "chunk_id")).select(
+    return answering.with_context(requests, data.chunks).select(
         "query_id",
         F.size("context").alias("citation_count"),
         answering.citation_payload().alias("citation_payload"),

@@ -10,6 +10,7 @@ from doclake.functions import layout
 from doclake.operators import access, audit, extraction, metadata
 from doclake.operators.manifest import attach_files, current_rows
 from doclake.plans import gold, governance
+from doclake.queries.defaults import REPORT_DAY
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
@@ -54,6 +55,17 @@ def secured_chunks(
     )
 
 
+def secured_doc_analytics(
+    spark: SparkSession, data_dir: str, callers: Sequence[str] = DEFAULT_CALLERS
+) -> DataFrame:
+    """The document analytics that each caller is granted as an analyst or compliance officer."""
+    data = Snapshot(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    gold.publish_analytics(warehouse, data.files, data.corpus, data.reviews, REPORT_DAY)
+    views = {caller: f"secured_doc_analytics_{number}" for number, caller in enumerate(callers)}
+    return governance.expose_secured_analytics(warehouse, data.manifest, data.entitlements, views)
+
+
 def masked_titles(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = tuple(access.ROLES)
 ) -> DataFrame:

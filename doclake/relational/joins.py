@@ -37,14 +37,15 @@ def salted_join(
     that of a plain join.
 
     Unless Spark will broadcast the lookup anyway, the keys are counted right away: in ``many``, or
-    in ``like`` if that has the same keys at less cost. A lookup that was aggregated from ``many``
-    saves this pass by naming its column of row counts in ``counted``.
+    in ``like`` if that has the same keys at less cost. This pass is saved if ``counted`` names a
+    column of ``like``, or else of the lookup, that holds each key's number of rows already.
     """
     keys = key_list(keys)
     if _is_broadcastable(lookup):
         hot = {}
     elif counted:
-        hot = _hot_keys(lookup.select(F.hash(*keys), F.col(counted).alias("count")))
+        counts = lookup if like is None else like
+        hot = _hot_keys(counts.select(F.hash(*keys), F.col(counted).alias("count")))
     else:
         hot = _hot_keys((many if like is None else like).groupBy(F.hash(*keys)).count())
     if not hot:
