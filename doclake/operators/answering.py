@@ -27,8 +27,14 @@ class AnswerModel(Protocol):
         """The answer, or null, as an expression over the columns that ``build_prompts`` gives."""
 
 
+@dataclass(frozen=True)
 class ExtractiveModel:
-    """The offline default: quote the sentence of the passage that best covers the question."""
+    """The offline default: quote the sentence of the passage that best covers the question.
+
+    If it ``may_abstain``, it says that evidence is lacking when no passage shares a term with it.
+    """
+
+    may_abstain: bool = True
 
     def draft(self) -> Column:
         def quote(asked: Column, passage: Column) -> Column:
@@ -40,7 +46,10 @@ class ExtractiveModel:
             best = F.get("context", _best_match(asked, F.col("context.chunk_text")))
             return bind(best, lambda passage: quote(asked, passage))
 
-        return bind(text.terms("question_text"), from_best_passage)
+        quotation = bind(text.terms("question_text"), from_best_passage)
+        if self.may_abstain:
+            return F.when(has_evidence(), quotation).otherwise(NO_EVIDENCE_ANSWER)
+        return quotation
 
 
 @dataclass(frozen=True)
@@ -56,9 +65,9 @@ class LanguageModel:
         return infer(answerable, self.load, "string", self.batch_size)
 
 
-def with_context(requests: DataFrame, chunks: DataFrame) -> DataFrame:
+def with_context(requests: DataFrame, chunks: DataFrame, *extra_fields: str) -> DataFrame:
     """Each request once, with ``context``: the published chunks it retrieved, by position."""
-    cited = chunks.select("chunk_id", "document_id", "chunk_text", "citation_label")
+    cited = chunks.select("chunk_id", "document_id", "chunk_text", "citation_label", *extra_fields)
     return (
         with_passages(requests, "query_id", "retrieved_chunk_ids", cited)
         .withColumn("context", F.filter("passages", lambda passage: passage["is_published"]))
@@ -92,24 +101,27 @@ def build_prompts(grounded: DataFrame) -> DataFrame:
     )
 
 
-def answer(prompts: DataFrame, model: AnswerModel = ExtractiveModel()) -> DataFrame:
+def answer(
+    prompts: DataFrame, model: AnswerModel = ExtractiveModel(), may_abstain: bool = True
+) -> DataFrame:
     """Add ``response_text``, the ``cited_chunk_ids`` and a ``confidence``.
 
-    Without context the answer says that evidence is lacking. A draft must abstain or cite only
-    passages of its context; any other is replaced by a quotation. Confidence is the share of the
-    question's terms that occur in the cited passages.
+    Without context the answer says that evidence is lacking. A draft must cite only passages of its
+    context or, if it ``may_abstain``, say the same; any other is replaced by the offline model's.
+    Confidence is the share of the question's terms that occur in the cited passages.
     """
     offered = F.transform("context", lambda passage: citations.marker(passage["position"]))
 
     def if_grounded(draft: Column) -> Column:
         used = citations.markers(draft)
-        is_grounded = F.when(F.size(used) == 0, citations.abstains(draft)).otherwise(
+        abstains = citations.abstains(draft) & F.lit(may_abstain)
+        is_grounded = F.when(F.size(used) == 0, abstains).otherwise(
             F.size(F.array_except(used, offered)) == 0
         )
         return F.when(is_grounded, draft)
 
     response = F.when(F.col("passage_count") == 0, NO_EVIDENCE_ANSWER).otherwise(
-        F.coalesce(if_grounded(F.col("_draft")), ExtractiveModel().draft())
+        F.coalesce(if_grounded(F.col("_draft")), ExtractiveModel(may_abstain).draft())
     )
     cited = F.filter(
         "context",
@@ -129,6 +141,12 @@ def answer(prompts: DataFrame, model: AnswerModel = ExtractiveModel()) -> DataFr
     )
 
 
+def has_evidence() -> Column:
+    """Whether some passage of the ``context`` shares a term with the question."""
+    passages = F.array_join("context.chunk_text", " ")
+    return F.arrays_overlap(text.terms("question_text"), text.terms(passages))
+
+
 def citation_payload() -> Column:
     """The ``context`` as the JSON list that a client shows beside the answer."""
     entries = F.transform(

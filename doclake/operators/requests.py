@@ -46,12 +46,14 @@ def retrievals(log: DataFrame, chunks: DataFrame) -> DataFrame:
     return salted_join(named, published, "chunk_id", by="query_id", like=listed_ids(log))
 
 
-def with_passages(rows: DataFrame, key: str, ids: str, chunks: DataFrame) -> DataFrame:
+def with_passages(
+    rows: DataFrame, key: str, ids: str, chunks: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Each ``key`` once, with ``passages``: a struct of chunk columns for each element of ``ids``.
 
     Each struct has its ``position`` from 1 and ``is_published``, which is false for null and
     unknown ids. A row travels once, beside its first id, and a group is one row's ids. Only the
-    chunks that some row names leave their scan.
+    chunks that some row names leave their scan; ``like`` may list these, and more, at less cost.
     """
     is_first = F.coalesce("index", F.lit(0)) == 0
     named = (
@@ -59,7 +61,8 @@ def with_passages(rows: DataFrame, key: str, ids: str, chunks: DataFrame) -> Dat
         .select("*", F.posexplode_outer(ids).alias("index", "chunk_id"))
         .select(key, "index", "chunk_id", F.when(is_first, F.struct(*rows.columns)).alias("row"))
     )
-    uses = StoredLookup(listed_ids(rows, ids).groupBy("chunk_id").count(), "chunk_id")
+    like = listed_ids(rows, ids) if like is None else like
+    uses = StoredLookup(like.groupBy("chunk_id").count(), "chunk_id")
     published = distinct_chunks(uses.matching(chunks)).withColumn("is_published", F.lit(True))
     passage = F.struct(
         (F.col("index") + 1).alias("position"),

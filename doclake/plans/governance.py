@@ -35,7 +35,7 @@ def expose_secured_chunks(
 def expose_secured_analytics(
     warehouse: Warehouse, manifest: DataFrame, entitlements: DataFrame, views: Mapping[str, str]
 ) -> DataFrame:
-    """Like ``expose_secured_chunks``, for the stored analytics under the manifest's present labels."""
+    """Like ``expose_secured_chunks``, for the stored analytics under the manifest's labels."""
     labels = ("business_unit", "sensitivity_level")
     documents = metadata.clean_labels(current_rows(manifest)).select("document_id", *labels)
     labelled = warehouse.read(tables.DOC_ANALYTICS).join(documents, "document_id")

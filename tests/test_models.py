@@ -38,7 +38,10 @@ def test_chunk_domains_are_learned(warehouse, supplied):
     scored = models.learn_policy_domain(warehouse, supplied.chunks, supplied.manifest).toPandas()
     held_out = scored[scored["is_holdout"] & scored["given_domain"].notna()]
     is_right = held_out["given_domain"] == held_out["predicted_domain"]
-    assert is_right.groupby(held_out["document_id"]).mean().mean() > 0.6
+    per_document = is_right.groupby(held_out["document_id"]).mean()
+    (run,) = records(warehouse.read(tables.MODEL_RUNS))
+    assert run["holdout_rows"] == len(per_document)
+    assert pytest.approx(per_document.mean()) == run["holdout_value"] > 0.6
     assert (scored["confidence"].isna() == scored["predicted_domain"].isna()).all()
 
 

@@ -1,10 +1,8 @@
 """Text, layout and chunking. All texts and the corrupted bytes are made up for these tests."""
 
-import codecs
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from doclake.functions import layout, text
 from doclake.functions.chunks import ChunkSize, token_windows
