@@ -7,8 +7,10 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doclake.operators.embedding import HashingModel
 from doclake.plans import (
@@ -19,24 +21,29 @@ from doclake.plans import (
     governance,
     indexing,
     models,
+    nightly,
     serving,
     silver,
 )
 from doclake.plans import manifest as manifest_jobs
 from doclake.plans import rebuild as rebuild_job
+from doclake.plans.desk import Desk
+from doclake.plans.evaluation import evaluate_curated
 from doclake.queries.catalog import all_queries
 from doclake.relational.keyed import latest
 from doclake.scratch import scratch_scope
 from doclake.session import session_builder
 from doclake.sources import tables
-from doclake.sources.folders import read_files
-from doclake.sources.inputs import Corpus
-from doclake.sources.manifest_csv import read_manifest
+from doclake.sources.folders import read_files, read_named_files
+from doclake.sources.inputs import Corpus, Landing
+from doclake.sources.manifest_csv import read_deliveries, read_manifest
 from doclake.sources.snapshot import INPUT_SCHEMAS
 from doclake.sources.warehouse import Warehouse
-from doclake.streaming.feeds import Progress
+from doclake.streaming.drop_folder import document_status, stream_drop_folder
+from doclake.streaming.feeds import Progress, read_feed
 from doclake.streaming.ingestion import report_unmatched
 from doclake.streaming.jobs import JOB_FEEDS, start_job
+from doclake.streaming.serving import stream_replies
 
 
 def generate(warehouse: Warehouse, output_folder: str, count: int = 10, seed: int = 7) -> dict:
@@ -105,6 +112,21 @@ def refresh(warehouse: Warehouse, source_folder: str) -> dict:
     return _tally(gold.synchronize(warehouse, landing), "outcome")
 
 
+def update(warehouse: Warehouse, source_folder: str, deliveries: str) -> dict:
+    """Carry new files and delivered manifest files through every layer and into the index."""
+    rows = read_manifest(warehouse.spark, f"{source_folder}/{bronze.MANIFEST_NAME}")
+    delivered = read_deliveries(warehouse.spark, deliveries)
+    named = (
+        lines.select("file_name") for lines in (
+            rows, delivered, warehouse.read(tables.DELIVERED_LINES)
+        )
+    )
+    files = read_named_files(
+        reduce(DataFrame.union, named), f"{source_folder}/{bronze.DOCUMENTS_FOLDER}"
+    )
+    return _tally(nightly.update(warehouse, Landing(files, rows), delivered), "outcome")
+
+
 def build_index(
     warehouse: Warehouse, manifest: str, model: str = HashingModel.name, dim: int = HashingModel.dim
 ) -> dict:
@@ -116,15 +138,8 @@ def build_index(
 
 def answer(warehouse: Warehouse, questions: str, entitlements: str, manifest: str) -> dict:
     """Answer and log a batch of questions; those without a vector are embedded first."""
-    served = Corpus(
-        warehouse.read(tables.CHUNKS),
-        warehouse.read(tables.EMBEDDINGS),
-        read_manifest(warehouse.spark, manifest),
-    )
     asked = _input(warehouse, "pending_questions", questions)
-    rights = _input(warehouse, "user_entitlements", entitlements)
-    logged = serving.answer_questions(warehouse, asked, rights, served, embedder=HashingModel())
-    return {"logged": logged}
+    return {"logged": _desk(warehouse, entitlements, manifest).serve(asked)}
 
 
 def merge_feedback(warehouse: Warehouse, events: str) -> dict:
@@ -139,6 +154,13 @@ def sample(warehouse: Warehouse, percent: int = 10) -> dict:
     return {"queued": serving.sample_for_review(warehouse, log, percent).count()}
 
 
+def evaluate(warehouse: Warehouse) -> dict:
+    """Ask the curated questions again; report their mean recall now and in their previous runs."""
+    samples = evaluate_curated(warehouse, warehouse.read(tables.CHUNKS))
+    means = (F.avg(name).alias(name) for name in ("recall", "previous_recall"))
+    return samples.agg(F.count("*").alias("questions"), *means).first().asDict()
+
+
 def audit(warehouse: Warehouse, entitlements: str) -> dict:
     """Check the query log against chunk labels and entitlements."""
     log, chunks = warehouse.read(tables.QUERY_LOG), warehouse.read(tables.CHUNKS)
@@ -179,6 +201,27 @@ def stream(
     return {"unmatched_files": report_unmatched(warehouse)} if job == "bronze" else {}
 
 
+def watch(warehouse: Warehouse, source_folder: str, checkpoint: str, interval: str = "") -> dict:
+    """Keep Bronze and the current documents up to date with a drop folder."""
+    stream_drop_folder(warehouse, source_folder, Progress(checkpoint, interval)).awaitTermination()
+    return _tally(document_status(warehouse), "status")
+
+
+def serve(
+    warehouse: Warehouse,
+    questions: str,
+    entitlements: str,
+    manifest: str,
+    checkpoint: str,
+    interval: str = "",
+) -> dict:
+    """Reply to the questions in a feed as they arrive."""
+    feed = read_feed(warehouse.spark, "pending_questions", questions)
+    desk = _desk(warehouse, entitlements, manifest)
+    stream_replies(desk, feed, Progress(checkpoint, interval)).awaitTermination()
+    return _tally(warehouse.read(tables.REPLIES), "decision")
+
+
 def query(warehouse: Warehouse, name: str, data_dir: str, output: str = "") -> dict:
     """Run a ready-made query on a snapshot; show its first rows, or write all to a new folder."""
     rows = all_queries()[name](warehouse.spark, data_dir)
@@ -199,13 +242,17 @@ COMMANDS = (
     apply_deliveries,
     upsert_silver,
     refresh,
+    update,
     build_index,
     answer,
     merge_feedback,
     sample,
+    evaluate,
     audit,
     train,
     stream,
+    watch,
+    serve,
     query,
 )
 
@@ -243,6 +290,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _desk(warehouse: Warehouse, entitlements: str, manifest: str) -> Desk:
+    served = Corpus(
+        warehouse.read(tables.CHUNKS),
+        warehouse.read(tables.EMBEDDINGS),
+        read_manifest(warehouse.spark, manifest),
+    )
+    rights = _input(warehouse, "user_entitlements", entitlements)
+    return Desk(warehouse, rights, served, embedder=HashingModel())
+
+
 def _input(warehouse: Warehouse, kind: str, path: str) -> DataFrame:
     """An input table from a Parquet path; empty if no path is given."""
     spark, schema = warehouse.spark, INPUT_SCHEMAS[kind]

@@ -30,3 +30,7 @@ def extension(file_name: ColumnOrName) -> Column:
 
 def mime_type(file_extension: ColumnOrName) -> Column:
     return F.coalesce(translate(file_extension, MIME_TYPES), F.lit("application/octet-stream"))
+
+
+def fingerprint(content: ColumnOrName) -> dict[str, Column]:
+    return {"file_size_bytes": size_bytes(content), "checksum": checksum(content)}

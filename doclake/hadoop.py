@@ -24,3 +24,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     system, located = locate(spark, path)
     system.mkdirs(located)
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength() if system.exists(located) else 0

@@ -224,8 +224,8 @@ def analyst_requests(log: DataFrame, entitlements: DataFrame, caller: str) -> Da
     return own.select(*ANALYST_LOG_COLUMNS).dropDuplicates(["query_id"])
 
 
-def with_refusal(requests: DataFrame, entitlements: DataFrame) -> DataFrame:
-    """Add ``refusal``: why the requester may not act in the claimed role and unit, or null."""
+def with_refusal(requests: DataFrame, principals: DataFrame) -> DataFrame:
+    """Add ``refusal``: why the ``profiles`` do not allow the claimed role and unit, or null."""
     claimed = F.col("requester_role")
     holds_role = F.array_contains("roles", claimed).eqNullSafe(True)
     holds_unit = F.array_contains("units", F.col("business_unit")).eqNullSafe(True)
@@ -234,21 +234,22 @@ def with_refusal(requests: DataFrame, entitlements: DataFrame) -> DataFrame:
         .when(~holds_role, "role_not_held")
         .when(~(_is_overseer(F.array(claimed)) | holds_unit), "unit_not_granted")
     )
-    requesters = profiles(entitlements).withColumnRenamed("principal", "requester_principal")
+    requesters = principals.withColumnRenamed("principal", "requester_principal")
     joined = salted_join(requests, requesters, "requester_principal", "left", by="query_id")
     return joined.select(*requests.columns, refusal.alias("refusal"))
 
 
-def authorize(questions: DataFrame, entitlements: DataFrame) -> DataFrame:
+def authorize(questions: DataFrame, principals: DataFrame) -> DataFrame:
     """Add each request's ``decision`` and the ``allowed_levels`` it may retrieve, lowest first.
 
-    Only the claimed role counts, and the request's own sensitivity ceiling narrows it further.
+    ``principals`` are the ``profiles``. Only the claimed role counts, and the request's own
+    sensitivity ceiling narrows it further.
     """
     levels = F.array_intersect(
         labels.levels_up_to("sensitivity_level"), readable_levels(F.array("requester_role"))
     )
     return (
-        with_refusal(questions, entitlements)
+        with_refusal(questions, principals)
         .withColumns(
             {
                 "decision": F.coalesce("refusal", F.lit("allowed")),

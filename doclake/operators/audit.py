@@ -69,7 +69,7 @@ def entitlement_findings(log: DataFrame, entitlements: DataFrame) -> DataFrame:
         log.withColumn("chunks_retrieved", element_count("retrieved_chunk_ids"))
     )
     return (
-        access.with_refusal(requests, entitlements)
+        access.with_refusal(requests, access.profiles(entitlements))
         .select(
             "query_id",
             "requester_principal",

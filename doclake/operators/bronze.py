@@ -19,12 +19,7 @@ from doclake.sources.tables import BRONZE, VERSION_KEY
 
 def fingerprints(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by ``file_size_bytes`` and ``checksum``."""
-    return files.withColumns(
-        {
-            "file_size_bytes": file_functions.size_bytes("content"),
-            "checksum": file_functions.checksum("content"),
-        }
-    ).drop("content")
+    return files.withColumns(file_functions.fingerprint("content")).drop("content")
 
 
 def bronze_rows(prints: DataFrame, manifest: DataFrame, ingest_ts: datetime) -> DataFrame:

@@ -81,11 +81,15 @@ def embed_questions(questions: DataFrame, model: EmbeddingModel) -> DataFrame:
 
 
 def embed_chunks(chunks: DataFrame, model: EmbeddingModel, run_ts: datetime) -> DataFrame:
-    """One row of the embeddings table per row of ``chunks``: ``pending``, or ``error``."""
+    """One row of the embeddings table per row of ``chunks``: ``pending``, or ``error``.
+
+    The ``chunk_index`` is passed on, if there is one, so that a vector is stored like its chunk.
+    """
     vector = F.col("embedding_vector")
     return embed(chunks, "chunk_text", "embedding_vector", model).select(
         "chunk_id",
         "document_id",
+        *{"chunk_index"}.intersection(chunks.columns),
         "embedding_model",
         F.lit(model.dim).alias("embedding_dim"),
         vector,

@@ -208,23 +208,30 @@ def draw_samples(
     expectations = latest(curated(samples), "question_text", "created_ts", "eval_sample_id").select(
         "question_text", "expected_answer", "expected_citations"
     )
-    return (
-        salted_join(fresh, expectations, "question_text", "left", by="query_id", like=drawn)
-        .withColumns(
+    expecting = salted_join(fresh, expectations, "question_text", "left", by="query_id", like=drawn)
+    return unreviewed(
+        expecting.withColumns(
             {
                 "eval_sample_id": F.concat(F.lit(f"S-{run_ts:%Y%m%dT%H%M%S%f}-"), "query_id"),
                 "created_ts": F.lit(run_ts),
                 "actual_answer": F.col("response_text"),
                 "actual_citations": F.col("retrieved_chunk_ids"),
-                "review_status": F.lit("pending"),
-                "reviewer": F.lit(None).cast("string"),
-                **{f"{score}_score": F.lit(None).cast("double") for score in SCORES},
             }
         )
-        .select(*EVAL_SAMPLES.columns)
     )
 
 
+def unreviewed(samples: DataFrame) -> DataFrame:
+    """New samples as rows of the evaluation table, pending and without a reviewer's scores."""
+    return samples.withColumns(
+        {
+            "review_status": F.lit("pending"),
+            "reviewer": F.lit(None).cast("string"),
+            **{f"{score}_score": F.lit(None).cast("double") for score in SCORES},
+        }
+    ).select(*EVAL_SAMPLES.columns)
+
+
 def review_summary(samples: DataFrame, log: DataFrame) -> DataFrame:
     """Review outcomes and mean human scores per strategy; scores off the scale are skipped."""
 

@@ -6,13 +6,14 @@ document versions and streams alike. Null text stands for bytes that could not b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclake.functions import layout, signals, text
 from doclake.functions.arrays import element_count
 
 EXTRACTION_ENGINE = "plaintext"
+SUMMARY_FIELDS = ("doc_title", "doc_language", "extraction_status", "page_count", "char_count")
 
 
 def decode(files: DataFrame) -> DataFrame:
@@ -37,20 +38,18 @@ def grade(texts: DataFrame) -> DataFrame:
 
 
 def summarize(texts: DataFrame) -> DataFrame:
-    """Add title, language, status and size. The ``file_name`` stands in for a missing title."""
-    status = F.when(F.col("text").isNull(), "failure").otherwise("success")
-    return (
-        texts.withColumn("_pages", layout.pages("text"))
-        .withColumns(
-            {
-                "doc_title": layout.title("text", "file_name"),
-                "doc_language": signals.language(F.array_join("_pages", "\n")),
-                "extraction_status": status,
-                "page_count": element_count("_pages"),
-                "char_count": layout.char_count("_pages"),
-            }
-        )
-        .drop("_pages")
+    """Add title, language, status, size and the ``page_texts``, which later steps then reuse.
+
+    The ``file_name`` stands in for a missing title.
+    """
+    return texts.withColumn("page_texts", layout.pages("text")).withColumns(
+        {
+            "doc_title": layout.title("text", "file_name"),
+            "doc_language": signals.language(F.array_join("page_texts", "\n")),
+            "extraction_status": F.when(F.col("text").isNull(), "failure").otherwise("success"),
+            "page_count": element_count("page_texts"),
+            "char_count": layout.char_count("page_texts"),
+        }
     )
 
 
@@ -68,9 +67,9 @@ def label_versions(texts: DataFrame) -> DataFrame:
 def pages(texts: DataFrame) -> DataFrame:
     """One row per page, with ``page_number`` from 1 and ``page_text``."""
     return (
-        texts.select("*", F.posexplode(layout.pages("text")).alias("page_number", "page_text"))
+        texts.select("*", F.posexplode(_page_texts(texts)).alias("page_number", "page_text"))
         .withColumn("page_number", F.col("page_number") + 1)
-        .drop("text")
+        .drop("text", "page_texts")
     )
 
 
@@ -90,9 +89,9 @@ def diagnose_pages(page_rows: DataFrame) -> DataFrame:
 def sections(texts: DataFrame) -> DataFrame:
     """One row per section, with its order, id, title, text and page span."""
     return (
-        texts.select("*", F.inline(layout.sections(layout.pages("text"))))
+        texts.select("*", F.inline(layout.sections(_page_texts(texts))))
         .withColumn("section_id", layout.section_id("section_order"))
-        .drop("text")
+        .drop("text", "page_texts")
     )
 
 
@@ -170,3 +169,7 @@ def body_lines(texts: DataFrame) -> DataFrame:
 
 def _blocks(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.inline(layout.blocks(layout.pages("text")))).drop("text")
+
+
+def _page_texts(texts: DataFrame) -> Column:
+    return F.col("page_texts") if "page_texts" in texts.columns else layout.pages("text")

@@ -31,6 +31,8 @@ FUSION_OFFSET = 60
 FACETS = ("business_unit", "sensitivity_level", "doc_type", "effective_date")
 SPACE = ("embedding_model", "embedding_dim")
 
+_CHUNK_LABELS = ("chunk_id", "document_id", "business_unit", "sensitivity_level")
+
 
 def as_searches(questions: DataFrame, levels: Column | None = None) -> DataFrame:
     """Add ``k`` and the ``levels`` to search: those given, else all up to the ceiling."""
@@ -48,14 +50,15 @@ def vector_searches(searches: DataFrame) -> DataFrame:
     return sound.withColumn("embedding_dim", F.array_size("question_vector"))
 
 
+def document_facets(manifest: DataFrame) -> DataFrame:
+    """Each document's cleaned type and date."""
+    documents = metadata.clean_labels(current_rows(manifest))
+    return documents.select("document_id", "doc_type", "effective_date")
+
+
 def chunk_facets(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each published chunk's ids and labels, with its document's cleaned type and date."""
-    return with_document_fields(
-        chunks.select("chunk_id", "document_id", "business_unit", "sensitivity_level"),
-        metadata.clean_labels(current_rows(manifest)).select(
-            "document_id", "doc_type", "effective_date"
-        ),
-    )
+    return with_document_fields(chunks.select(*_CHUNK_LABELS), document_facets(manifest))
 
 
 def faceted_texts(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -121,18 +124,16 @@ def cosine_search(searches: DataFrame, entries: DataFrame) -> DataFrame:
 
 def keyword_search(searches: DataFrame, chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     """The best chunks by BM25. Term statistics cover all published chunks, whatever the filters."""
-    bags, totals = materialize_measured(
-        faceted_texts(chunks, manifest)
-        .withColumn("terms", text.terms("chunk_text"))
-        .select("chunk_id", *FACETS, F.size("terms").alias("length"), tally("terms").alias("bag")),
-        F.struct(F.count("*").alias("chunks"), F.avg("length").alias("mean_length")),
-    )
     asked = searches.select(
         "query_id", F.explode(F.array_distinct(text.terms("question_text"))).alias("term")
     )
+    bags, totals = materialize_measured(
+        _asked_terms(chunks, asked),
+        F.struct(F.count("*").alias("chunks"), F.avg("length").alias("mean_length")),
+    )
     holders = F.count("*")
     rarity = (
-        restrict(bags.select(F.explode("bag.value").alias("term")), asked, "term")
+        bags.select(F.explode("bag.value").alias("term"))
         .groupBy("term")
         .agg(F.log1p((totals["chunks"] - holders + 0.5) / (holders + 0.5)).alias("weight"))
     )
@@ -145,7 +146,9 @@ def keyword_search(searches: DataFrame, chunks: DataFrame, manifest: DataFrame)
     )
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (totals["mean_length"] or 1))
     saturation = F.transform("bag.count", lambda count: (BM25_K1 + 1) * count / (count + damping))
-    weighted_chunks = bags.withColumns({"terms": F.col("bag.value"), "weights": saturation})
+    matching = bags.where(F.size("bag") > 0)
+    faceted = salted_join(matching, document_facets(manifest), "document_id", "left", by="chunk_id")
+    weighted_chunks = faceted.withColumns({"terms": F.col("bag.value"), "weights": saturation})
     return tiles.best_matches(weighted_searches, weighted_chunks, (), tiles.TERM_WEIGHTS)
 
 
@@ -191,21 +194,6 @@ def hybrid_search(searches: DataFrame, entries: DataFrame, corpus: Corpus) -> Da
     return fuse(searches, cosine_search(deep, entries), by_keyword)
 
 
-def still_admitted(hits: DataFrame, searches: DataFrame, entries: DataFrame) -> DataFrame:
-    """Drop the hits that are no longer among ``entries`` or no longer pass their filters."""
-    current = entries.select("chunk_id", F.struct(*FACETS).alias("item"))
-    in_scope = F.array_contains(
-        labels.scopes_holding("item.business_unit"), labels.scope("business_unit")
-    )
-    in_levels = F.array_contains("levels", F.col("item.sensitivity_level"))
-    return tiles.with_rank(
-        salted_join(hits, current, "chunk_id", by="query_id")
-        .join(searches, "query_id")
-        .where(in_scope & in_levels & _passes_document_filters())
-        .select(*hits.columns)
-    )
-
-
 def hydrate(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add document, text and citation to ranked hits. Only the texts of hits leave their scan."""
     hits = materialize(hits)
@@ -223,6 +211,27 @@ def with_hit_lists(questions: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def _asked_terms(chunks: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each published chunk once, with its ``length`` and a ``bag`` of the asked terms it holds.
+
+    Texts and all other terms stay in the scan. An empty term stands in for each chunk, so that
+    those without any asked term are still counted.
+    """
+    stand_in = F.struct(F.lit("").alias("value"), F.lit(0).alias("count"))
+    held = (
+        chunks.select(*_CHUNK_LABELS, text.terms("chunk_text").alias("terms"))
+        .select(*_CHUNK_LABELS, F.size("terms").alias("length"), tally("terms").alias("bag"))
+        .select(*_CHUNK_LABELS, "length", F.inline(F.array_append("bag", stand_in)))
+    )
+    wanted = asked.select(F.explode(F.array("term", F.lit(""))).alias("value"))
+    entry = F.when(F.col("value") != "", F.struct("value", "count"))
+    return (
+        restrict(held, wanted, "value")
+        .groupBy(*_CHUNK_LABELS, "length")
+        .agg(F.collect_set(entry).alias("bag"))
+    )
+
+
 def _count_scoped(
     searches: DataFrame, items: DataFrame, name: str, route: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from doclake.functions.arrays import collect_in_order
 from doclake.operators import extraction
-from doclake.operators.manifest import current_rows
+from doclake.operators.manifest import attach_files, current_rows
 from doclake.relational.joins import salted_join
+from doclake.scratch import materialize
 from doclake.sources import tables
 
 # The manifest fields that describe a document, as opposed to identifying it or its file.
@@ -31,29 +32,41 @@ class Silver(NamedTuple):
     sections: DataFrame
 
 
-def extract(texts: DataFrame, run_ts: datetime) -> Silver:
-    """A summary, the pages and the sections of each text, all stamped with one instant."""
-    stamped = texts.withColumn("extraction_ts", F.lit(run_ts))
+def parse(files: DataFrame) -> DataFrame:
+    """Replace each ``content`` by its summary and pages, and store that, to read it only once."""
+    return materialize(extraction.summarize(extraction.decode(files)).drop("text"))
+
+
+def extract(parsed: DataFrame, run_ts: datetime) -> Silver:
+    """The summaries, pages and sections of parsed files, all stamped with one instant.
+
+    A file that could not be decoded keeps a ``failure`` summary and has no pages or sections.
+    """
+    stamped = parsed.withColumn("extraction_ts", F.lit(run_ts))
     return Silver(
-        extraction.summarize(stamped).drop("text"),
+        as_document_rows(stamped.drop("page_texts")),
         extraction.pages(stamped),
         extraction.sections(stamped),
     )
 
 
+def of_documents(described: DataFrame, per_file: Silver) -> Silver:
+    """Hand what was extracted from each file to the described documents that name it."""
+    summaries, pages, sections = (
+        attach_files(described, rows.drop("checksum")) for rows in per_file
+    )
+    return Silver(as_document_rows(summaries), pages, sections)
+
+
 def describe(versions: DataFrame, manifest: DataFrame) -> DataFrame:
     """Add the fields of each version's current manifest row; null if the manifest lacks its id."""
     described = current_rows(manifest).select("document_id", *DESCRIPTIVE_FIELDS)
     return salted_join(versions, described, "document_id", "left", by=F.struct(*versions.columns))
 
 
-def silver_tables(described: DataFrame, run_ts: datetime) -> Silver:
-    """The Silver tables of described versions with their ``text``.
-
-    A version without text keeps a ``failure`` row and has no pages or sections.
-    """
-    summaries, pages, sections = extract(described, run_ts)
-    documents = as_document_rows(summaries)
+def as_tables(outputs: Silver) -> Silver:
+    """Just the columns of the Silver tables."""
+    documents, pages, sections = outputs
     return Silver(
         documents.select(*tables.SILVER_DOCUMENTS.columns),
         pages.select(*tables.SILVER_PAGES.columns),

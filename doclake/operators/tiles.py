@@ -95,8 +95,9 @@ def cut_to_k(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     return ranked.join(depths, "query_id").where(F.col("hit_rank") <= F.col("k")).drop("k")
 
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
+def directions(lists: pa.ChunkedArray) -> np.ndarray:
     """Sound vectors scaled to length 1. Dividing by the peak first keeps the squares in range."""
+    vectors = pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
@@ -152,9 +153,6 @@ def _rounded(scores: np.ndarray) -> np.ndarray:
 
 
 def _cosines(questions: pa.Table, entries: pa.Table) -> np.ndarray:
-    def directions(lists: pa.ChunkedArray) -> np.ndarray:
-        return unit_rows(pc.list_flatten(lists).to_numpy().reshape(len(lists), -1))
-
     return directions(questions["question_vector"]) @ directions(entries["embedding_vector"]).T
 
 

@@ -1,116 +1,120 @@
 """An inverted-file vector index (Jégou et al., 2011) held in two ordinary tables.
 
-The vectors of each model are clustered into cells, and a search reads only the cells nearest to
-its question. Scores and filters stay exact; only neighbours in unread cells can be missed.
+The vectors of each space are clustered into regions, and those of each region into cells. A search
+finds the regions nearest to its question, then the nearest cells in those, and reads only these.
+Scores and filters stay exact; only neighbours in unread cells can be missed.
+
+A group of ``n`` vectors gets ``n ** (1 / 4)`` centres on either level, whatever its size. A task
+only ever holds the centres of one group, and none are broadcast.
 """
 
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from doclake.functions import vectors
 from doclake.operators import retrieval
 from doclake.operators.retrieval import SPACE
-from doclake.operators.tiles import COSINE, best_matches, unit_rows
-from doclake.relational.joins import salted_join
-from doclake.relational.keyed import spread
+from doclake.operators.tiles import COSINE, best_matches, directions
+from doclake.relational.joins import StoredLookup, salted_join
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources.tables import INDEX_CELLS
 
-# These bound the centres that every task holds. The vectors of a space that is too small to be
-# clustered, or not among the largest, all lie in cell 0 and are searched in full.
-MAX_CELLS = 4096
-MAX_CLUSTERED_SPACES = 8
-MAX_VALUES_PER_SPACE = 2**22
-MIN_CLUSTERED_ENTRIES = 500
+# Centres are fitted on a sample of about this many vectors each. Every vector is indexed.
+SAMPLE_PER_CENTRE = 128
+VECTORS_PER_TASK = 8192
 
-_KMEANS_ITERATIONS = 6
-_SEED = 7
-_ROWS_PER_PRODUCT = 1024
+_GROUP = [*SPACE, "region"]
+# The regions are the cells of region 0, and the cells of a region have its number as their prefix.
+_TOP = 0
+_NUMBERS_PER_GROUP = 100_000
+_KMEANS_ITERATIONS = 10
 
 
 def train_cells(entries: DataFrame) -> DataFrame:
-    """The cell centres of each space, from k-means over the directions of all its entries."""
-    largest = (
-        entries.groupBy(*SPACE)
-        .count()
-        .where(F.col("count") >= MIN_CLUSTERED_ENTRIES)
-        .orderBy(F.desc("count"), *SPACE)
-        .take(MAX_CLUSTERED_SPACES)
-    )
-    centres = []
-    for model, dim, count in largest:
-        cell_count = min(math.isqrt(count) // 2, MAX_CELLS, max(MAX_VALUES_PER_SPACE // dim, 2))
-        directions = entries.where(
-            (F.col("embedding_model") == model) & (F.col("embedding_dim") == dim)
-        ).select(array_to_vector(vectors.unit("embedding_vector")).alias("features"))
-        # The block solver fails when copies leave fewer distinct starting points than cells.
-        clusters = KMeans(
-            k=cell_count, initMode="random", maxIter=_KMEANS_ITERATIONS, seed=_SEED, solver="row"
-        ).fit(directions)
-        centres += [
-            (model, dim, cell, centre.tolist())
-            for cell, centre in enumerate(clusters.clusterCenters())
-        ]
-    return entries.sparkSession.createDataFrame(centres, INDEX_CELLS.schema)
+    """The centres of the regions and of the cells for every space of the stored ``entries``."""
+    vectors = entries.select("chunk_id", *SPACE, "embedding_vector")
+    regions = materialize(_fit(_at_top(vectors)))
+    in_regions = materialize(_descend(_nearest(_at_top(vectors), regions, "embedding_vector")))
+    return regions.unionByName(materialize(_fit(in_regions)))
 
 
 def assign_cells(entries: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add the ``cell`` whose centre is nearest to each entry's direction."""
-    by_space: dict[tuple[str, int], list] = {}
-    for model, dim, _, centre in sorted(cells.select(*INDEX_CELLS.columns).collect()):
-        by_space.setdefault((model, dim), []).append(centre)
-    if not by_space:
-        return entries.withColumn("cell", F.lit(0).cast("bigint"))
-    shared = entries.sparkSession.sparkContext.broadcast(
-        {space: np.array(centres) for space, centres in by_space.items()}
+    """Add the nearest ``cell`` of the nearest region to stored entries whose space has cells."""
+    in_regions = materialize(_descend(_nearest(_at_top(entries), cells, "embedding_vector")))
+    return _nearest(in_regions, cells, "embedding_vector").drop("region", "distance")
+
+
+def spaces(cells: DataFrame) -> DataFrame:
+    """Each space's number of ``regions`` and ``cells``, and of entries they were ``fitted_on``."""
+    is_region = F.col("region") == _TOP
+    return cells.groupBy(*SPACE).agg(
+        F.count_if(is_region).alias("regions"),
+        F.count_if(~is_region).alias("cells"),
+        F.max("fitted_on").alias("fitted_on"),
     )
 
-    @F.pandas_udf("bigint")
-    def nearest_cell(models: pd.Series, dims: pd.Series, embeddings: pd.Series) -> pd.Series:
-        nearest = np.zeros(len(models), np.int64)
-        for (model, dim), centres in shared.value.items():
-            rows = np.flatnonzero((models == model) & (dims == dim))
-            offsets = (centres**2).sum(axis=1) / 2
-            for start in range(0, len(rows), _ROWS_PER_PRODUCT):
-                block = rows[start : start + _ROWS_PER_PRODUCT]
-                directions = unit_rows(np.stack(embeddings.to_numpy()[block]))
-                nearest[block] = (directions @ centres.T - offsets).argmax(axis=1)
-        return pd.Series(nearest)
 
-    return entries.withColumn("cell", nearest_cell(*SPACE, "embedding_vector"))
+def probed_cells(
+    searches: DataFrame, cells: DataFrame, breadth: float = 2.0, share: Column | None = None
+) -> DataFrame:
+    """``query_id`` and ``cell`` for the nearest ``breadth * log2(cells)``, or that ``share``."""
+
+    def wanted(count: str, least_share: Column) -> Column:
+        return F.greatest(
+            F.ceil(breadth * F.log2(count)), F.ceil(least_share * F.col(count)), F.lit(1)
+        )
+
+    share = F.lit(0.0) if share is None else share
+    asking = materialize(
+        salted_join(searches, spaces(cells), SPACE, by="query_id").select(
+            "query_id",
+            *SPACE,
+            "question_vector",
+            wanted("regions", F.sqrt(share)).alias("regions"),
+            wanted("cells", share).alias("cells"),
+        )
+    )
+    in_regions = _descend(_nearest(_at_top(asking), cells, "question_vector", "regions"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "cell"))
+    return (
+        _nearest(materialize(in_regions), cells, "question_vector", "cells")
+        .withColumn("place", place)
+        .where(F.col("place") <= F.col("cells"))
+        .select("query_id", "cell")
+    )
 
 
 def index_search(
     searches: DataFrame,
     entries: DataFrame,
     cells: DataFrame,
-    probe_share: float = 0.125,
+    breadth: float = 2.0,
     oversampling: int = 20,
 ) -> DataFrame:
     """Approximate nearest entries for each search.
 
-    A search reads the nearest ``probe_share`` of its space's cells, and more if its filters are so
-    narrow that those would hold fewer than ``oversampling`` times ``k`` eligible entries. One that
-    still finds fewer hits than exist is repeated over all cells.
+    A search reads ``breadth * log2(cells)`` cells, so its share of the entries falls as they grow.
+    It reads more if its filters are so narrow that those would hold fewer than ``oversampling``
+    times ``k`` eligible entries. One that still finds fewer hits than exist is repeated over all
+    cells.
     """
     searches = retrieval.vector_searches(searches).where(F.col("k") > 0)
     eligible = retrieval.count_admitted(searches, entries, "eligible", SPACE)
     searches = materialize(searches.join(eligible, "query_id"))
 
-    share = F.greatest(F.lit(probe_share), F.col("k") / F.col("eligible") * oversampling)
-    probes, probed_cells = materialize_measured(
-        _nearest_cells(searches.withColumn("share", share), cells), F.collect_set("cell")
+    share = F.col("k") / F.col("eligible") * oversampling
+    probes, read_cells = materialize_measured(
+        probed_cells(searches, cells, breadth, share), F.collect_set("cell")
     )
     hits = materialize(
         best_matches(
             searches.join(probes, "query_id"),
-            entries.where(F.col("cell").isin(probed_cells)),
+            entries.where(F.col("cell").isin(read_cells)),
             [*SPACE, "cell"],
             COSINE,
         )
@@ -147,25 +151,88 @@ def recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
-    """``query_id`` and ``cell`` for the nearest ``share`` of the at most ``MAX_CELLS`` cells."""
-    direction = vectors.unit("question_vector")
-    directed = spread(searches, "query_id").withColumn("direction", direction)
-    own_cells = Window.partitionBy("query_id")
-    return (
-        salted_join(directed, cells, SPACE, "left", by="query_id")
-        .select(
-            "query_id",
-            "share",
-            F.coalesce("cell", F.lit(0)).alias("cell"),
-            vectors.distance("direction", "centre").alias("distance"),
-        )
-        .withColumns(
-            {
-                "place": F.row_number().over(own_cells.orderBy("distance", "cell")),
-                "wanted": F.ceil(F.count("*").over(own_cells) * F.col("share")),
-            }
+def _at_top(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("region", F.lit(_TOP).cast("bigint"))
+
+
+def _descend(placed: DataFrame) -> DataFrame:
+    return placed.drop("region", "distance").withColumnRenamed("cell", "region")
+
+
+def _group_sizes(rows: DataFrame) -> StoredLookup:
+    return StoredLookup(rows.groupBy(_GROUP).agg(F.count("*").alias("size")), _GROUP)
+
+
+def _fit(vectors: DataFrame) -> DataFrame:
+    """The centres of each group, by k-means on a sample that is drawn by the hash of the ids."""
+
+    def fit_group(sample: pa.Table) -> pa.Table:
+        size, region = sample["size"][0].as_py(), sample["region"][0].as_py()
+        points = directions(sample.sort_by("chunk_id")["embedding_vector"])
+        centres = _kmeans(points, math.ceil(size ** (1 / 4)))
+        group = sample.slice(0, len(centres))
+        numbers = region * _NUMBERS_PER_GROUP + np.arange(len(centres)) + 1
+        columns = [*group.select(_GROUP).columns, numbers, list(centres), group["size"]]
+        return pa.table(columns, INDEX_CELLS.columns)
+
+    size = F.col("size")
+    is_drawn = F.pmod(F.xxhash64("chunk_id"), size) < SAMPLE_PER_CENTRE * F.ceil(size ** (1 / 4))
+    sample = _group_sizes(vectors).join(vectors, by="chunk_id").where(is_drawn)
+    return sample.groupBy(_GROUP).applyInArrow(fit_group, INDEX_CELLS.schema)
+
+
+def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres, started by k-means++. Each is the nearest one to some point."""
+    random = np.random.default_rng(0)
+    centres, gaps = [], np.full(len(points), 4.0)
+    while len(centres) < count and gaps.any():
+        centres.append(random.choice(points, p=gaps / gaps.sum()))
+        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1).round(12))
+    for _ in range(_KMEANS_ITERATIONS):
+        nearest = _distances(points, np.array(centres)).argmin(axis=1)
+        centres = [points[nearest == centre].mean(axis=0) for centre in np.unique(nearest)]
+    return np.array(centres)[np.unique(_distances(points, np.array(centres)).argmin(axis=1))]
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances from unit vectors to centres."""
+    return 1 + (centres**2).sum(axis=1) - 2 * points @ centres.T
+
+
+def _nearest(rows: DataFrame, cells: DataFrame, vector: str, count: str | None = None) -> DataFrame:
+    """Each stored row with the ``cell`` and ``distance`` of the nearest centre of its group.
+
+    Questions name a ``count`` column, and are repeated for that many of the nearest centres.
+    """
+    schema = StructType([*rows.schema, *StructType.fromDDL("cell bigint, distance double")])
+
+    def place(members: pa.Table, centres: pa.Table) -> pa.Table:
+        if members.num_rows and centres.num_rows:
+            centres = centres.sort_by("cell")
+            gaps = _distances(directions(members[vector]), np.stack(centres["centre"].to_numpy()))
+        else:
+            gaps = np.zeros((members.num_rows, 0))
+        wanted = members[count].to_numpy() if count else np.ones(members.num_rows)
+        member, rank = np.nonzero(np.arange(gaps.shape[1]) < wanted[:, None])
+        chosen = np.argsort(gaps, axis=1, kind="stable")[member, rank]
+        return (
+            members.drop_columns("shard")
+            .take(member)
+            .append_column("cell", centres["cell"].take(chosen))
+            .append_column("distance", [gaps[member, chosen]])
+            .cast(to_arrow_schema(schema))
         )
-        .where(F.col("place") <= F.col("wanted"))
-        .select("query_id", "cell")
+
+    sizes, shards = _group_sizes(rows), F.ceil(F.col("size") / VECTORS_PER_TASK)
+    key = "query_id" if count else "chunk_id"
+    members = sizes.join(rows, by=key).select(
+        *rows.columns, F.pmod(F.xxhash64(key), shards).alias("shard")
+    )
+    copies = sizes.join(cells, by="cell").select(
+        *_GROUP, "cell", "centre", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+    )
+    return (
+        members.groupBy(*_GROUP, "shard")
+        .cogroup(copies.groupBy(*_GROUP, "shard"))
+        .applyInArrow(place, schema)
     )

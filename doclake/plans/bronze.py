@@ -12,6 +12,7 @@ from doclake.operators import bronze, history
 from doclake.operators.manifest import is_complete
 from doclake.scratch import materialize, materialize_measured
 from doclake.sources import tables
+from doclake.sources.archive import Archive
 from doclake.sources.folders import read_named_files
 from doclake.sources.inputs import Landing
 from doclake.sources.manifest_csv import read_manifest
@@ -60,11 +61,12 @@ def ingest_bronze(
 ) -> IngestReport:
     """Append a landing folder's new versions to ``path`` if one is given, else to the table.
 
-    Manifest rows without a document id or a file name are kept in a table of their own.
+    The bytes are archived before their rows are written. Manifest rows without a document id or a
+    file name are kept in a table of their own.
     """
     files, manifest = read_landing(warehouse.spark, source_folder, manifest_name)
     incomplete = warehouse.overwrite(tables.INCOMPLETE_MANIFEST, manifest.where(~is_complete()))
-    prints = materialize(bronze.fingerprints(files))
+    prints = Archive(warehouse).keep(files)
     rows = bronze.bronze_rows(prints, manifest, run_instant(run_ts))
     if path:
         written = _append_new_to_path(rows, path, warehouse.table_format)
@@ -83,7 +85,7 @@ def merge_bronze(
     document id are set aside. A changed file adds a version and never replaces one.
     """
     _repair(warehouse)
-    prints = bronze.fingerprints(landing.files)
+    prints = Archive(warehouse).keep(landing.files)
     batch = materialize(bronze.bronze_rows(prints, landing.manifest, run_instant(run_ts)))
     added = materialize(warehouse.unseen(tables.BRONZE, batch))
     warehouse.append(tables.BRONZE, added)

@@ -10,7 +10,7 @@ from doclake.functions import layout, text
 from doclake.functions.dates import run_instant
 from doclake.operators import bronze, extraction, history, metadata, quality
 from doclake.operators.manifest import attach_files, current_rows
-from doclake.scratch import cached, materialize, materialize_measured
+from doclake.scratch import materialize, materialize_measured
 from doclake.sources import tables
 from doclake.sources.inputs import Landing
 from doclake.sources.warehouse import Warehouse
@@ -57,23 +57,23 @@ def curate_documents(
     run_ts = run_instant(run_ts)
     manifest = landing.manifest
     decoded = bronze.fingerprints(landing.files.withColumn("text", text.decode("content")))
-    with cached(decoded) as files:
-        landed = history.provenance(bronze.bronze_rows(files, manifest, run_ts), manifest)
-        written = {
-            tables.BRONZE_PROVENANCE.name: warehouse.append_new(tables.BRONZE_PROVENANCE, landed)
-        }
-        texts = files.where(F.col("text").isNotNull()).select("file_name", "text")
-        checked = materialize(quality.check_manifest(current_rows(manifest), texts))
-        accepted = materialize(metadata.normalize(checked.where("is_valid"), reviews))
-        outputs = {
-            tables.QUARANTINED_DOCUMENTS: checked.where(~F.col("is_valid")),
-            tables.CURATED_PAGES: _pages(accepted, texts, run_ts),
-            tables.CURATED_SECTIONS: _sections(accepted, texts),
-            tables.CURATED_DOCUMENTS: _documents(accepted, texts, run_ts),
-        }
-        return written | {
-            table.name: warehouse.overwrite(table, rows) for table, rows in outputs.items()
-        }
+    files = materialize(decoded)
+    landed = history.provenance(bronze.bronze_rows(files, manifest, run_ts), manifest)
+    written = {
+        tables.BRONZE_PROVENANCE.name: warehouse.append_new(tables.BRONZE_PROVENANCE, landed)
+    }
+    texts = files.where(F.col("text").isNotNull()).select("file_name", "text")
+    checked = materialize(quality.check_manifest(current_rows(manifest), texts))
+    accepted = materialize(metadata.normalize(checked.where("is_valid"), reviews))
+    outputs = {
+        tables.QUARANTINED_DOCUMENTS: checked.where(~F.col("is_valid")),
+        tables.CURATED_PAGES: _pages(accepted, texts, run_ts),
+        tables.CURATED_SECTIONS: _sections(accepted, texts),
+        tables.CURATED_DOCUMENTS: _documents(accepted, texts, run_ts),
+    }
+    return written | {
+        table.name: warehouse.overwrite(table, rows) for table, rows in outputs.items()
+    }
 
 
 def _documents(accepted: DataFrame, texts: DataFrame, run_ts: datetime) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that build and maintain the served chunks, their embeddings and the document analytics."""
 
 from datetime import date, datetime
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from doclake.operators import analytics, audit, bronze, extraction, metadata, si
 from doclake.operators.chunking import citable_chunks, distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
 from doclake.operators.manifest import attach_files, current_rows
-from doclake.plans.indexing import reindex
+from doclake.plans.indexing import refresh_index, reindex
 from doclake.plans.silver import SILVER_DATABASE, SILVER_TABLES
-from doclake.relational.joins import restrict
+from doclake.relational.joins import StoredLookup, restrict
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.inputs import Corpus, Landing
@@ -35,7 +36,7 @@ def build_gold(
 ) -> dict[str, int]:
     """Rebuild the Gold tables from the stored Silver of each document's current, readable version.
 
-    Returns their row counts.
+    No table changes until all vectors are made. Returns their row counts.
     """
     run_ts = run_instant(run_ts)
     documents, pages, sections = (
@@ -47,10 +48,9 @@ def build_gold(
         .withColumnRenamed("doc_type", "document_type")
     )
     labelled = sections.join(metadata.clean_labels(current), list(VERSION_KEY))
-    chunk_count = warehouse.overwrite(tables.CHUNKS, citable_chunks(labelled, run_ts, size))
-    chunks = warehouse.read(tables.CHUNKS)
-    embedded = embed_chunks(chunks, model, run_ts)
-    vector_count = warehouse.overwrite(tables.EMBEDDINGS, embedded, is_grouped=True)
+    chunks = materialize(citable_chunks(labelled, run_ts, size))
+    vector_count = warehouse.replace(tables.EMBEDDINGS, embed_chunks(chunks, model, run_ts))
+    chunk_count = warehouse.overwrite(tables.CHUNKS, chunks)
     analysed = analytics.document_analytics(
         _with_text_signals(current, pages),
         reviews,
@@ -96,26 +96,47 @@ def refresh_gold(
 ) -> DataFrame:
     """Rechunk changed documents, drop withdrawn ones, and report on every document concerned.
 
-    A current document has changed if ``served_versions`` lacks it with its file's checksum. Chunk
-    ids are positional, so old vectors go before new chunks come: at no point does the embeddings
-    table hold an old vector for a new text.
+    A current document has changed if ``served_versions`` lacks it with its file's checksum.
     """
-    changed = materialize(_changed_documents(landing, served_versions))
+    readable = landing.files.where(text.is_readable("content")).select("file_name", "content")
+    current = attach_files(current_rows(landing.manifest), bronze.fingerprints(readable))
+    changed = materialize(changed_documents(current, served_versions))
     texts = extraction.readable_texts(restrict(landing.files, changed, "file_name"))
     sections = extraction.sections(texts.withColumn("doc_title", layout.title("text", "file_name")))
     new_chunks = citable_chunks(attach_files(changed, sections), run_instant(run_ts), size)
+    return replace_chunks(warehouse, changed, new_chunks, landing.manifest)
+
 
-    old_chunks = distinct_chunks(warehouse.read(tables.CHUNKS)).select("chunk_id", "document_id")
-    outcomes = materialize(_refresh_outcomes(old_chunks, changed, landing.manifest))
-    affected = outcomes.where(F.col("outcome") != "kept").select("document_id")
-    embedded = warehouse.read(tables.EMBEDDINGS).select("chunk_id").distinct()
-    losing_vectors = materialize(
-        restrict(old_chunks, affected, "document_id").join(embedded, "chunk_id", "left_semi")
+def changed_documents(current: DataFrame, served_versions: DataFrame) -> DataFrame:
+    """The current manifest rows whose ``checksum`` is not the one served, with clean labels."""
+    served = served_versions.select(*VERSION_KEY).distinct()
+    return metadata.clean_labels(current.join(served, list(VERSION_KEY), "left_anti")).select(
+        *VERSION_KEY, "file_name", "business_unit", "sensitivity_level"
     )
-    warehouse.delete(tables.EMBEDDINGS, losing_vectors.select("chunk_id"))
-    warehouse.upsert(tables.CHUNKS, new_chunks, affected)
 
-    stored = warehouse.read(tables.CHUNKS).select("chunk_id", "document_id").distinct()
+
+def replace_chunks(
+    warehouse: Warehouse, changed: DataFrame, new_chunks: DataFrame, manifest: DataFrame
+) -> DataFrame:
+    """Give the changed documents their new chunks and the withdrawn ones none; report on each.
+
+    Chunk ids are positional, so old index entries and vectors go before new chunks come: at no
+    point is an old vector held for a new text.
+    """
+    identity = ["chunk_id", "document_id"]
+    old_chunks = warehouse.read(tables.CHUNKS).select(identity)
+    outcomes = materialize(_refresh_outcomes(old_chunks.distinct(), changed, manifest))
+    affected = outcomes.where(F.col("outcome") != "kept")
+    doomed = materialize(restrict(old_chunks, affected, "document_id").distinct())
+    vectors = materialize(
+        restrict(warehouse.read(tables.EMBEDDINGS).select(identity), doomed, "chunk_id")
+    )
+    warehouse.delete(tables.INDEX_ENTRIES, doomed.select("chunk_id"))
+    warehouse.delete(tables.EMBEDDINGS, vectors)
+    warehouse.upsert(tables.CHUNKS, new_chunks, doomed)
+
+    stored = warehouse.read(tables.CHUNKS).select(identity).distinct()
+    losing_vectors = doomed.join(vectors.select("chunk_id").distinct(), "chunk_id")
     return (
         outcomes.join(_per_document(stored, "chunks_after"), "document_id", "left")
         .join(_per_document(losing_vectors, "vectors_dropped"), "document_id", "left")
@@ -123,33 +144,44 @@ def refresh_gold(
     )
 
 
-def relabel_chunks(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
-    """Carry the manifest's units and levels into the stored chunks; return what changed."""
-    stored = warehouse.read(tables.CHUNKS)
-    changes = materialize(audit.label_changes(stored, manifest))
-    affected = distinct_chunks(restrict(stored, changes, "chunk_id"))
-    relabelled = affected.join(changes.drop("document_id"), "chunk_id").withColumns(
-        {"business_unit": F.col("new_unit"), "sensitivity_level": F.col("new_level")}
+def record_served(warehouse: Warehouse, report: DataFrame) -> None:
+    """Note the versions that ``replace_chunks`` reports. A run that stops earlier is repeated."""
+    warehouse.upsert(
+        tables.SERVED_VERSIONS,
+        report.where(F.col("checksum").isNotNull()),
+        report.where(F.col("outcome") != "kept").select("document_id"),
     )
-    warehouse.upsert(tables.CHUNKS, relabelled)
+
+
+def relabel_chunks(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
+    """Carry the manifest's units and levels into the index and the chunks; return what changed."""
+    changes = materialize(audit.label_changes(warehouse.read(tables.CHUNKS), manifest))
+    new_labels = StoredLookup(changes.select("chunk_id", "new_unit", "new_level"), "chunk_id")
+    for table in filterfalse(warehouse.is_empty, (tables.INDEX_ENTRIES, tables.CHUNKS)):
+        affected = new_labels.join(warehouse.read_partitions(table, changes), by="chunk_id")
+        relabelled = materialize(
+            distinct_chunks(affected).withColumns(
+                {"business_unit": F.col("new_unit"), "sensitivity_level": F.col("new_level")}
+            )
+        )
+        warehouse.upsert(table, relabelled, relabelled.select("chunk_id", table.partition_source))
     return changes
 
 
 def synchronize(
     warehouse: Warehouse, landing: Landing, model: EmbeddingModel = HashingModel()
 ) -> DataFrame:
-    """Bring chunks, labels and embeddings in step with a landing folder; report per document.
+    """Bring chunks, labels, embeddings and any index in step with a landing folder.
 
-    The served versions are recorded after their chunks, so an interrupted run is simply repeated.
+    Reports on each document.
     """
+    has_index = not warehouse.is_empty(tables.INDEX_CELLS)
     report = materialize(refresh_gold(warehouse, landing, warehouse.read(tables.SERVED_VERSIONS)))
-    warehouse.upsert(
-        tables.SERVED_VERSIONS,
-        report.where(F.col("checksum").isNotNull()),
-        report.where(F.col("outcome") != "kept").select("document_id"),
-    )
+    record_served(warehouse, report)
     relabel_chunks(warehouse, landing.manifest)
     reindex(warehouse, warehouse.read(tables.CHUNKS), model)
+    if has_index:
+        refresh_index(warehouse, landing.manifest, model.name)
     return report
 
 
@@ -167,15 +199,6 @@ def _with_text_signals(documents: DataFrame, pages: DataFrame) -> DataFrame:
     return documents.join(counts, list(VERSION_KEY)).join(mentioned, list(VERSION_KEY), "left")
 
 
-def _changed_documents(landing: Landing, served_versions: DataFrame) -> DataFrame:
-    readable = landing.files.where(text.is_readable("content")).select("file_name", "content")
-    current = attach_files(current_rows(landing.manifest), bronze.fingerprints(readable))
-    served = served_versions.select(*VERSION_KEY).distinct()
-    return metadata.clean_labels(current.join(served, list(VERSION_KEY), "left_anti")).select(
-        *VERSION_KEY, "file_name", "business_unit", "sensitivity_level"
-    )
-
-
 def _refresh_outcomes(old_chunks: DataFrame, changed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each document's ``outcome``, its chunks so far and, if it has changed, its new checksum."""
     listed = manifest.select("document_id").distinct().withColumn("is_listed", F.lit(True))

@@ -9,12 +9,16 @@ from doclake.functions.dates import run_instant
 from doclake.operators import vector_index, vector_status
 from doclake.operators.chunking import distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
-from doclake.operators.retrieval import Corpus, vector_entries
-from doclake.relational.joins import restrict
-from doclake.scratch import materialize
+from doclake.operators.retrieval import SPACE, vector_entries
+from doclake.relational.joins import StoredLookup, restrict
+from doclake.scratch import materialize, materialize_measured
 from doclake.sources import tables
+from doclake.sources.inputs import Corpus
 from doclake.sources.warehouse import Warehouse
 
+# A space is clustered anew once it has this many times the entries that its cells were fitted on.
+RECLUSTER_GROWTH = 4
+
 
 def embed_all(
     warehouse: Warehouse,
@@ -22,9 +26,9 @@ def embed_all(
     model: EmbeddingModel = HashingModel(),
     run_ts: datetime | None = None,
 ) -> int:
-    """Replace the embeddings table with one row per chunk, and count them."""
+    """Replace the embeddings table with one row per chunk, once all are made, and count them."""
     embedded = embed_chunks(distinct_chunks(chunks), model, run_instant(run_ts))
-    return warehouse.overwrite(tables.EMBEDDINGS, embedded)
+    return warehouse.replace(tables.EMBEDDINGS, embedded)
 
 
 def reindex(
@@ -32,14 +36,16 @@ def reindex(
     chunks: DataFrame,
     model: EmbeddingModel = HashingModel(),
     run_ts: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Embed the chunks whose vector is not fit for ``model``; return the plan that was applied.
 
     Afterwards the table holds one row per published chunk: superseded rows and the vectors of
-    unpublished chunks are gone.
+    unpublished chunks are gone. If the model only stands in for a ``target``, the vectors that are
+    fit for that one stay, and the new ones still bear the name of the model that made them.
     """
     stored = warehouse.read(tables.EMBEDDINGS)
-    plan = materialize(vector_status.reindex_plan(chunks, stored, model.name, model.dim))
+    plan = materialize(vector_status.reindex_plan(chunks, stored, target or model.name, model.dim))
     planned_chunks = distinct_chunks(restrict(chunks, plan, "chunk_id"))
     fresh = embed_chunks(planned_chunks, model, run_instant(run_ts))
 
@@ -53,39 +59,106 @@ def reindex(
     repeated = untidy.where("is_published").join(plan, "chunk_id", "left_anti")
     survivors = vector_status.current_vectors(restrict(stored, repeated, "chunk_id"))
     stale = plan.select("chunk_id").unionByName(untidy.select("chunk_id"))
-    warehouse.upsert(tables.EMBEDDINGS, fresh.unionByName(survivors), stale)
+    warehouse.upsert(
+        tables.EMBEDDINGS, materialize(fresh.select(stored.columns).unionByName(survivors)), stale
+    )
     return plan
 
 
-def publish_index(warehouse: Warehouse, entries: DataFrame) -> int:
-    """Replace the index with stored vector ``entries``, clustered anew, and count them."""
-    warehouse.overwrite(tables.INDEX_CELLS, vector_index.train_cells(entries))
-    return warehouse.overwrite(tables.INDEX_ENTRIES, index_rows(warehouse, entries))
+def indexable_entries(corpus: Corpus) -> DataFrame:
+    """What the index should hold: the published chunks with a sound, ready or pending vector."""
+    return vector_entries(corpus, ("ready", "pending"))
 
 
-def index_rows(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """Vector entries as rows of the index, placed in its present cells."""
-    measured = vector_status.with_norm(entries).withColumnRenamed("index_status", "previous_status")
-    return vector_index.assign_cells(measured, warehouse.read(tables.INDEX_CELLS))
+def publish_index(warehouse: Warehouse, entries: DataFrame, model: str | None = None) -> None:
+    """Cluster the spaces of the stored ``entries`` anew, in place of what the index had for them.
+
+    All else of ``model`` goes too. The entries of other spaces stay searchable.
+    """
+    cells = vector_index.train_cells(entries)
+    renewed = StoredLookup(vector_index.spaces(cells).select(*SPACE, "regions"), SPACE)
+    is_replaced = F.col("regions").isNotNull() | F.col("embedding_model").eqNullSafe(model)
+    old_entries, old_cells = (
+        renewed.join(warehouse.read(table), "left", by="cell")
+        for table in (tables.INDEX_ENTRIES, tables.INDEX_CELLS)
+    )
+    stale = old_entries.where(is_replaced).select("chunk_id").union(entries.select("chunk_id"))
+    all_cells = materialize(old_cells.where(~is_replaced).select(cells.columns).union(cells))
+    warehouse.upsert(
+        tables.INDEX_ENTRIES, vector_index.assign_cells(_as_rows(entries), cells), stale
+    )
+    warehouse.overwrite(tables.INDEX_CELLS, all_cells)
 
 
 def build_index(
     warehouse: Warehouse, chunks: DataFrame, manifest: DataFrame, model: str, dim: int
 ) -> int:
-    """Index a model's ready and pending vectors, then mark the pending ones ready."""
-    stored = warehouse.read(tables.EMBEDDINGS)
-    usable = vector_entries(Corpus(chunks, stored, manifest), ("ready", "pending"))
-    entries = materialize(usable.where(vector_status.is_indexable(model, dim)))
-    count = publish_index(warehouse, entries)
+    """Index a model's ready and pending vectors anew, mark the pending ones ready and count all."""
+    usable = indexable_entries(Corpus(chunks, warehouse.read(tables.EMBEDDINGS), manifest))
+    own = usable.where(vector_status.is_indexable(model, dim))
+    entries, count = materialize_measured(own, F.count("*"))
+    publish_index(warehouse, entries, model)
+    _mark_ready(warehouse, entries)
+    return count
 
-    row_key = ["chunk_id", "indexed_ts"]
-    pending = entries.where(F.col("index_status") == "pending").select(*row_key)
-    ready = restrict(stored, pending, row_key).dropDuplicates(row_key)
-    warehouse.upsert(tables.EMBEDDINGS, ready.withColumn("index_status", F.lit("ready")), pending)
+
+def update_index(warehouse: Warehouse, entries: DataFrame, stale: DataFrame) -> None:
+    """Put ``entries`` into the index in place of the chunks in ``stale``.
+
+    They join the present cells. A space that has none, or has outgrown them, gets new ones.
+    """
+    entries = materialize(entries)
+    known = StoredLookup(vector_index.spaces(warehouse.read(tables.INDEX_CELLS)), SPACE)
+    if not (unknown := known.not_matching(entries)).isEmpty():
+        warehouse.append(tables.INDEX_CELLS, vector_index.train_cells(unknown))
+    placed = vector_index.assign_cells(_as_rows(entries), warehouse.read(tables.INDEX_CELLS))
+    warehouse.upsert(tables.INDEX_ENTRIES, placed, stale.select("chunk_id"))
+
+    index = warehouse.read(tables.INDEX_ENTRIES)
+    sizes = index.groupBy(*SPACE).count().join(known.rows, list(SPACE))
+    outgrown = sizes.where(F.col("count") > RECLUSTER_GROWTH * F.col("fitted_on"))
+    if not outgrown.isEmpty():
+        publish_index(warehouse, materialize(restrict(index, outgrown, SPACE).drop("cell")))
+
+
+def sync_index(warehouse: Warehouse, entries: DataFrame) -> int:
+    """Make the index hold exactly the stored ``entries``; count the chunks for which it did not.
+
+    The two are compared without their vectors, and only cells with a difference are rewritten.
+    """
+    index = warehouse.read(tables.INDEX_ENTRIES)
+    state = F.struct(*index.drop("embedding_vector", "previous_status", "cell").columns)
+    wanted = _as_rows(entries).select("chunk_id", state.alias("wanted"))
+    compared = wanted.join(index.select("chunk_id", state.alias("held")), "chunk_id", "full")
+    differing, count = materialize_measured(
+        compared.where(~F.equal_null("wanted", "held")).select("chunk_id"), F.count("*")
+    )
+    if count:
+        update_index(warehouse, restrict(entries, differing, "chunk_id"), differing)
     return count
 
 
+def refresh_index(warehouse: Warehouse, manifest: DataFrame, model: str) -> None:
+    """Bring the index in step with the stored tables, and mark the vectors of ``model`` ready."""
+    served = Corpus(warehouse.read(tables.CHUNKS), warehouse.read(tables.EMBEDDINGS), manifest)
+    entries = materialize(indexable_entries(served))
+    sync_index(warehouse, entries)
+    _mark_ready(warehouse, entries.where(F.col("embedding_model") == model))
+
+
 def search_index(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
     """Answer searches from the stored index."""
     entries, cells = warehouse.read(tables.INDEX_ENTRIES), warehouse.read(tables.INDEX_CELLS)
     return vector_index.index_search(searches, entries, cells)
+
+
+def _as_rows(entries: DataFrame) -> DataFrame:
+    return vector_status.with_norm(entries).withColumnRenamed("index_status", "previous_status")
+
+
+def _mark_ready(warehouse: Warehouse, entries: DataFrame) -> None:
+    row_key = ["chunk_id", "indexed_ts"]
+    pending = entries.where(F.col("index_status") == "pending")
+    rows = restrict(warehouse.read(tables.EMBEDDINGS), pending, row_key).dropDuplicates(row_key)
+    ready = materialize(rows.withColumn("index_status", F.lit("ready")))
+    warehouse.upsert(tables.EMBEDDINGS, ready, ready.select(*row_key, "document_id"))

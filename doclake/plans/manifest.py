@@ -3,20 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.operators.manifest import apply_deliveries, is_complete
+from doclake.operators.manifest import apply_deliveries, current_rows, is_complete
+from doclake.relational.ordering import scan_groups
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.manifest_csv import read_deliveries, write_manifest
-from doclake.sources.warehouse import Warehouse
+from doclake.sources.warehouse import Warehouse, without_stored
 
 
 def receive_deliveries(warehouse: Warehouse, delivery_folder: str) -> DataFrame:
     """Read every delivered line, and quarantine those that lack an id or a file name."""
-    delivered = read_deliveries(warehouse.spark, delivery_folder)
-    lines = materialize(delivered.withColumn("is_valid", is_complete()))
-    rejected = warehouse.unseen(tables.REJECTED_DELIVERIES, lines.where(~F.col("is_valid")))
-    warehouse.append(tables.REJECTED_DELIVERIES, rejected)
-    return lines
+    return _screen(warehouse, read_deliveries(warehouse.spark, delivery_folder))
+
+
+def keep_lines(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Store the valid delivered lines for good and return them; the others are quarantined."""
+    valid = _screen(warehouse, delivered).where("is_valid")
+    warehouse.append(tables.DELIVERED_LINES, warehouse.unseen(tables.DELIVERED_LINES, valid))
+    return valid
+
+
+def amend_manifest(warehouse: Warehouse, manifest: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The manifest followed by all lines ever delivered. Its current rows are stored."""
+    keep_lines(warehouse, delivered)
+    last_line = manifest.agg(F.max("line_no")).first()[0] or 0
+    kept = warehouse.read(tables.DELIVERED_LINES)
+    numbered = scan_groups(kept, [], tables.DELIVERED_LINES.key, totals={"place": F.lit(1)})
+    appended = numbered.withColumn("line_no", F.col("place") + last_line).select(manifest.columns)
+    amended = materialize(manifest.unionByName(appended))
+
+    current, stored = materialize(current_rows(amended)), warehouse.read(tables.CURRENT_MANIFEST)
+    new, old = (
+        without_stored(*pair, stored.columns) for pair in ((current, stored), (stored, current))
+    )
+    warehouse.upsert(tables.CURRENT_MANIFEST, new, old.select("document_id"))
+    return amended
 
 
 def update_manifest(
@@ -40,3 +61,12 @@ def update_manifest(
     updated = materialize(apply_deliveries(manifest, lines))
     write_manifest(updated, output_path)
     return updated
+
+
+def _screen(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Lines without a time of delivery are the manifest's own, which need not name a file."""
+    is_own = F.col("delivered_ts").isNull() & F.col("document_id").isNotNull()
+    lines = materialize(delivered.withColumn("is_valid", is_complete() | is_own))
+    rejected = warehouse.unseen(tables.REJECTED_DELIVERIES, lines.where(~F.col("is_valid")))
+    warehouse.append(tables.REJECTED_DELIVERIES, rejected)
+    return lines

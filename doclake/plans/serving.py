@@ -6,68 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.dates import run_instant
-from doclake.operators import access, answering, evaluation, feedback, retrieval
-from doclake.operators.answering import AnswerModel, ExtractiveModel
-from doclake.operators.embedding import EmbeddingModel, embed_questions
+from doclake.operators import evaluation, feedback
+from doclake.operators.answering import AnswerModel
+from doclake.operators.embedding import EmbeddingModel
 from doclake.operators.requests import distinct_requests
-from doclake.plans.indexing import publish_index, search_index
+from doclake.plans.desk import QUOTING_MODEL, Desk
 from doclake.relational.joins import restrict
-from doclake.scratch import materialize, materialize_measured
+from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.inputs import Corpus
 from doclake.sources.warehouse import Warehouse
 
-# The retrieval strategies as the log names them.
-EXACT, INDEXED, HYBRID = "cosine_sql", "vector_index", "hybrid"
-
 
 def answer_questions(
     warehouse: Warehouse,
     questions: DataFrame,
     entitlements: DataFrame,
     corpus: Corpus,
-    model: AnswerModel = ExtractiveModel(),
+    model: AnswerModel = QUOTING_MODEL,
     embedder: EmbeddingModel | None = None,
 ) -> int:
-    """Authorize, retrieve for, answer and log the questions that are not logged yet; count them.
-
-    A refused request is logged without chunks or answer, and each decision is recorded beside the
-    log. ``vector_index`` requests are served from the stored index, which is built if it is empty.
-    With an ``embedder``, which must be the chunks' model, questions need not bring a vector.
-    """
-    pending = warehouse.unseen(tables.QUERY_LOG, questions)
-    if embedder:
-        pending = embed_questions(pending, embedder)
-    asked = F.col("retrieval_strategy")
-    requests, strategies = materialize_measured(
-        access.authorize(pending, entitlements).withColumns(
-            {
-                "retrieval_strategy": F.when(asked.isin(INDEXED, HYBRID), asked).otherwise(EXACT),
-                "top_k": F.coalesce("top_k", F.lit(retrieval.DEFAULT_TOP_K)),
-            }
-        ),
-        F.collect_set("retrieval_strategy"),
-    )
-    if not strategies:
-        return 0
-    is_allowed = F.col("decision") == "allowed"
-    searches = retrieval.as_searches(requests.where(is_allowed), F.col("allowed_levels"))
-    hits = materialize(_retrieve(warehouse, searches, corpus, strategies))
-
-    grounded = answering.with_context(
-        retrieval.with_hit_lists(requests.drop("question_vector"), hits),
-        restrict(corpus.chunks, hits, "chunk_id"),
-    )
-    answered = answering.answer(answering.build_prompts(grounded), model).withColumns(
-        {
-            "response_text": F.when(is_allowed, F.col("response_text")),
-            "citation_payload": F.when(is_allowed, answering.citation_payload()),
-            "latency_ms": F.lit(None).cast("int"),
-            "feedback_rating": F.lit(None).cast("int"),
-        }
-    )
-    warehouse.upsert(tables.REQUEST_DECISIONS, requests)
-    return warehouse.append(tables.QUERY_LOG, answered)
+    """Answer and log the questions of one batch that are not logged yet; see ``Desk``."""
+    return Desk(warehouse, entitlements, corpus, model, embedder).serve(questions)
 
 
 def merge_feedback(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -101,26 +61,3 @@ def sample_for_review(
     drawn = materialize(evaluation.draw_samples(log, existing, run_instant(run_ts), percent))
     warehouse.append(tables.EVAL_SAMPLES, drawn)
     return drawn
-
-
-def _retrieve(
-    warehouse: Warehouse, searches: DataFrame, corpus: Corpus, strategies: list[str]
-) -> DataFrame:
-    """The hits of each search by its own strategy. Exact and hybrid ones share one vector scan."""
-    exact, indexed, hybrid = (
-        searches.where(F.col("retrieval_strategy") == name) for name in (EXACT, INDEXED, HYBRID)
-    )
-    entries = materialize(retrieval.vector_entries(corpus))
-    deep = retrieval.for_fusion(hybrid)
-    by_vector = materialize(retrieval.cosine_search(exact.unionByName(deep), entries))
-    hits = by_vector.join(exact, "query_id", "left_semi")
-    if HYBRID in strategies:
-        by_keyword = retrieval.keyword_search(deep, corpus.chunks, corpus.manifest)
-        hits = hits.unionByName(retrieval.fuse(hybrid, by_vector, by_keyword).select(*hits.columns))
-    if INDEXED in strategies:
-        if warehouse.read(tables.INDEX_ENTRIES).isEmpty():
-            publish_index(warehouse, entries)
-        # The index may be older than the chunks' labels, so its hits are checked against them.
-        from_index = retrieval.still_admitted(search_index(warehouse, indexed), indexed, entries)
-        hits = hits.unionByName(from_index)
-    return hits

@@ -1,58 +1,71 @@
 """Jobs that extract documents, pages and sections into Silver."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions import text
 from doclake.functions.dates import run_instant
-from doclake.functions.files import checksum
-from doclake.operators import extraction, silver
-from doclake.operators.bronze import bronze_rows, fingerprints
+from doclake.functions.files import checksum, fingerprint
+from doclake.operators import silver
+from doclake.operators.bronze import bronze_rows
+from doclake.operators.extraction import SUMMARY_FIELDS
 from doclake.operators.manifest import attach_files, named_files
 from doclake.operators.silver import Silver
+from doclake.relational.joins import restrict
 from doclake.relational.keyed import latest
-from doclake.scratch import cached, materialize
+from doclake.scratch import materialize
 from doclake.sources import tables
+from doclake.sources.archive import Archive
 from doclake.sources.folders import with_content
-from doclake.sources.inputs import Landing
 from doclake.sources.manifest_csv import read_manifest
-from doclake.sources.warehouse import Warehouse
+from doclake.sources.tables import Table
+from doclake.sources.warehouse import Warehouse, without_stored
 
 SILVER_DATABASE = "curated"
 SILVER_TABLES = (tables.SILVER_DOCUMENTS, tables.SILVER_PAGES, tables.SILVER_SECTIONS)
+CURRENT_TABLES = (tables.CURRENT_DOCUMENTS, tables.CURRENT_PAGES, tables.CURRENT_SECTIONS)
 
+_DERIVED_FIELDS = (*SUMMARY_FIELDS, "silver_updated_ts")
 
-def read_versions(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each Bronze row with its manifest fields and the ``text`` behind its ``content_path``.
 
-    The text is null if the file is gone, is not UTF-8, or no longer has the row's checksum. Rows
-    without a checksum column take that of the file.
+def read_versions(bronze: DataFrame, manifest: DataFrame, paths: Column | None = None) -> DataFrame:
+    """Each Bronze row with its manifest fields and the ``content`` behind its ``content_path``.
+
+    With an array of ``paths``, the first file that has the row's checksum is read; the content is
+    null if none has. Rows without a checksum column take that of the file.
     """
     needed = (*tables.VERSION_KEY, "file_name", "content_path")
     pointers = bronze.select(*(name for name in needed if name in bronze.columns))
-    loaded = with_content(silver.describe(pointers, manifest))
+    described = silver.describe(pointers, manifest)
     if "checksum" not in bronze.columns:
-        return extraction.decode(loaded.withColumn("checksum", checksum("content")))
-    intact = F.when(checksum("content") == F.col("checksum"), F.col("content"))
-    return extraction.decode(loaded.withColumn("content", intact))
+        return with_content(described, paths).withColumn("checksum", checksum("content"))
+    return with_content(described, paths, F.col("checksum"))
+
+
+def parse_landed(files: DataFrame) -> DataFrame:
+    """Fingerprint and parse files that are at hand as rows, in one pass over their bytes."""
+    return silver.parse(files.withColumns(fingerprint("content")))
 
 
-def landed_versions(landing: Landing) -> DataFrame:
-    """What ``read_versions`` gives, for files that are at hand as rows rather than behind paths."""
-    prints = fingerprints(landing.files)
-    versions = materialize(bronze_rows(prints, landing.manifest, run_instant()))
-    texts = extraction.decode(landing.files.select("file_name", "content"))
-    return attach_files(silver.describe(versions, landing.manifest), texts)
+def silver_from_parsed(
+    parsed: DataFrame, manifest: DataFrame, run_ts: datetime | None = None
+) -> Silver:
+    """The three Silver outputs for every version that the manifest makes of the parsed files."""
+    run_ts = run_instant(run_ts)
+    versions = bronze_rows(parsed, manifest, run_ts).select(*tables.VERSION_KEY, "file_name")
+    described = materialize(silver.describe(versions, manifest))
+    return silver.as_tables(silver.of_documents(described, silver.extract(parsed, run_ts)))
 
 
 def silver_from_bronze(
     bronze: DataFrame, manifest_path: str, run_ts: datetime | None = None
 ) -> Silver:
-    """The three Silver outputs for a DataFrame of Bronze rows; nothing is stored."""
-    manifest = read_manifest(bronze.sparkSession, manifest_path)
-    return silver.silver_tables(read_versions(bronze, manifest), run_instant(run_ts))
+    """The three Silver outputs for a DataFrame of Bronze rows; no table is written."""
+    versions = read_versions(bronze, read_manifest(bronze.sparkSession, manifest_path))
+    return silver.as_tables(silver.extract(silver.parse(versions), run_instant(run_ts)))
 
 
 def build_silver(
@@ -62,30 +75,42 @@ def build_silver(
     database: str = SILVER_DATABASE,
     run_ts: datetime | None = None,
     strict: bool = False,
+    archive_only: bool = False,
 ) -> dict[str, int]:
     """Rebuild the Silver tables from a Bronze table and return their row counts.
 
-    An unreadable file gives a ``failure`` row, or, if ``strict``, an error before any write.
+    A version whose file has since changed or gone is read from the archive, and with
+    ``archive_only`` all are. An unreadable one gives a ``failure`` row, or, if ``strict``, an error
+    before any write.
     """
-    bronze = warehouse.read(tables.BRONZE.named(bronze_table))
-    versions = read_versions(bronze, read_manifest(warehouse.spark, manifest_path))
-    return store_silver(warehouse, versions, database, run_ts, strict)
+    copy = Archive(warehouse).storage_path()
+    versions = read_versions(
+        warehouse.read(tables.BRONZE.named(bronze_table)),
+        read_manifest(warehouse.spark, manifest_path),
+        F.array(copy) if archive_only else F.array("content_path", copy),
+    )
+    parsed = silver.parse(versions)
+    if strict and (unreadable := parsed.where(F.col("page_texts").isNull()).first()):
+        raise ValueError(f"cannot read {unreadable['file_name']}")
+    return store_silver(warehouse, silver.extract(parsed, run_instant(run_ts)), database)
 
 
 def store_silver(
-    warehouse: Warehouse,
-    versions: DataFrame,
-    database: str = SILVER_DATABASE,
-    run_ts: datetime | None = None,
-    strict: bool = False,
+    warehouse: Warehouse, outputs: Silver, database: str = SILVER_DATABASE
 ) -> dict[str, int]:
-    """Overwrite the Silver tables with described and decoded versions, reading each file once."""
-    targets = [table.in_database(database) for table in SILVER_TABLES]
-    with cached(versions) as texts:
-        if strict and (unreadable := texts.where(F.col("text").isNull()).first()):
-            raise ValueError(f"cannot read {unreadable['file_name']}")
-        outputs = zip(targets, silver.silver_tables(texts, run_instant(run_ts)))
-        return {table.name: warehouse.overwrite(table, rows) for table, rows in outputs}
+    """Overwrite the Silver tables and return their row counts."""
+    targets = (table.in_database(database) for table in SILVER_TABLES)
+    return {table.name: warehouse.overwrite(table, rows) for table, rows in zip(targets, outputs)}
+
+
+def with_stored_counts(
+    warehouse: Warehouse, versions: DataFrame, layer: Sequence[Table]
+) -> DataFrame:
+    """Count each version's pages and sections in ``SILVER_TABLES`` or ``CURRENT_TABLES``."""
+    for table, name in zip(layer[1:], ("page_count", "section_count")):
+        counts = warehouse.read(table).groupBy(*tables.VERSION_KEY).agg(F.count("*").alias(name))
+        versions = versions.join(counts, list(tables.VERSION_KEY), "left").fillna(0, [name])
+    return versions
 
 
 def upsert_silver(
@@ -98,21 +123,59 @@ def upsert_silver(
     after the pages is repeated in full.
     """
     readable = files.where(text.is_readable("content")).select("file_name", "content")
-    with cached(extraction.decode(readable.withColumn("checksum", checksum("content")))) as texts:
-        offered = attach_files(named_files(manifest), texts.select("file_name", "checksum"))
-        winners = materialize(_superseding(warehouse, latest(offered, "document_id", "line_no")))
-        summaries, pages, sections = silver.extract(texts.drop("checksum"), run_instant(run_ts))
-        replaced = winners.select("document_id")
-        warehouse.upsert(tables.CURRENT_PAGES, attach_files(winners, pages), replaced)
-        warehouse.upsert(tables.CURRENT_SECTIONS, attach_files(winners, sections), replaced)
-        documents = silver.as_document_rows(attach_files(winners, summaries))
-        warehouse.upsert(tables.CURRENT_DOCUMENTS, documents)
+    parsed = parse_landed(readable)
+    offered = attach_files(named_files(manifest), parsed.select("file_name", "checksum"))
+    winners = materialize(
+        _superseding(warehouse, materialize(latest(offered, "document_id", "line_no")))
+    )
+    outputs = silver.of_documents(winners, silver.extract(parsed, run_instant(run_ts)))
+    _replace_current(warehouse, outputs, winners)
     return winners.select("document_id", "outcome")
 
 
+def update_documents(
+    warehouse: Warehouse, wanted: DataFrame, run_ts: datetime | None = None
+) -> None:
+    """Give the current documents these manifest rows, and the archived file of each ``checksum``.
+
+    Only a new file is extracted; a document whose row alone has changed keeps its pages. Without a
+    checksum, its status is ``missing_file``.
+    """
+    run_ts = run_instant(run_ts)
+    stated = [name for name in tables.CURRENT_DOCUMENTS.columns if name not in _DERIVED_FIELDS]
+    wanted = materialize(silver.as_document_rows(wanted).select(stated))
+    stored = restrict(
+        warehouse.read_partitions(tables.CURRENT_DOCUMENTS, wanted), wanted, "document_id"
+    )
+    same_file = [*tables.VERSION_KEY, "file_name"]
+    due = materialize(
+        without_stored(wanted, stored, stated).join(
+            stored.select(*same_file, *SUMMARY_FIELDS), same_file, "left"
+        )
+    )
+    is_extracted, status = F.col("extraction_status").isNotNull(), F.col("extraction_status")
+    outputs = silver.extract(
+        silver.parse(Archive(warehouse).with_content(due.where(~is_extracted))), run_ts
+    )
+    documents = (
+        due.where(is_extracted)
+        .withColumn("silver_updated_ts", F.lit(run_ts))
+        .unionByName(outputs.documents)
+        .withColumn("extraction_status", F.nvl2("checksum", status, F.lit("missing_file")))
+    )
+    _replace_current(warehouse, outputs._replace(documents=documents), due.where(~is_extracted))
+
+
+def _replace_current(warehouse: Warehouse, outputs: Silver, extracted: DataFrame) -> None:
+    replaced = extracted.select("document_id")
+    warehouse.upsert(tables.CURRENT_PAGES, outputs.pages, replaced)
+    warehouse.upsert(tables.CURRENT_SECTIONS, outputs.sections, replaced)
+    warehouse.upsert(tables.CURRENT_DOCUMENTS, outputs.documents)
+
+
 def _superseding(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     """The offered manifest rows that outrank the stored one, or whose file has new bytes."""
-    stored = warehouse.read(tables.CURRENT_DOCUMENTS).select(
+    stored = warehouse.read_partitions(tables.CURRENT_DOCUMENTS, offered).select(
         "document_id", F.struct("line_no", "checksum").alias("stored")
     )
     is_new = F.col("stored").isNull()

@@ -7,15 +7,14 @@ from doclake.operators import answering, retrieval
 from doclake.operators.answering import AnswerModel, ExtractiveModel
 from doclake.operators.requests import distinct_requests
 from doclake.plans import serving
+from doclake.plans.desk import QUOTING_MODEL
 from doclake.scratch import materialize
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
 from doclake.sources.warehouse import Warehouse
 
 
-def batch_rag(
-    spark: SparkSession, data_dir: str, model: AnswerModel = ExtractiveModel()
-) -> DataFrame:
+def batch_rag(spark: SparkSession, data_dir: str, model: AnswerModel = QUOTING_MODEL) -> DataFrame:
     """The pending questions as logged after authorization, retrieval and answering."""
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
@@ -42,7 +41,7 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_answers(
     spark: SparkSession, data_dir: str, model: AnswerModel = ExtractiveModel()
 ) -> DataFrame:
-    """A newly drafted, cited answer with a confidence for every logged request."""
+    """For every logged request, a new cited answer with a confidence, or an abstention."""
     return answering.answer(_logged_prompts(Snapshot(spark, data_dir)), model).select(
         "query_id", "response_text", "cited_chunk_ids", "confidence", "passage_count"
     )

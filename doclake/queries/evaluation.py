@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doclake.operators import evaluation
 from doclake.plans import serving
+from doclake.plans.evaluation import evaluate_curated
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
 from doclake.sources.warehouse import Warehouse
@@ -37,6 +38,14 @@ def sample_for_review(spark: SparkSession, data_dir: str, percent: int = 10) ->
     )
 
 
+def run_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples from asking every curated question again, with scores and recall then and now."""
+    data = Snapshot(spark, data_dir)
+    return evaluate_curated(
+        Warehouse.scratch(spark, {tables.EVAL_SAMPLES: data.samples}), data.chunks
+    )
+
+
 def score_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic groundedness, relevance and compliance scores for every evaluation sample."""
     data = Snapshot(spark, data_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.operators import chunking, extraction
-from doclake.operators.silver import silver_tables
+from doclake.operators.silver import Silver
+from doclake.plans import silver
 from doclake.plans.curation import grade_extraction
-from doclake.plans.silver import landed_versions, upsert_silver
 from doclake.queries.defaults import REPORT_TS
 from doclake.sources import tables
 from doclake.sources.snapshot import Snapshot
@@ -84,12 +84,12 @@ def chunk_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_pages(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
     """The Silver pages table: every page of every document version."""
-    return silver_tables(landed_versions(Snapshot(spark, data_dir).landing), run_ts).pages
+    return _silver(spark, data_dir, run_ts).pages
 
 
 def silver_sections(spark: SparkSession, data_dir: str, run_ts: datetime = REPORT_TS) -> DataFrame:
     """The Silver sections table: every section of every document version."""
-    return silver_tables(landed_versions(Snapshot(spark, data_dir).landing), run_ts).sections
+    return _silver(spark, data_dir, run_ts).sections
 
 
 def silver_upsert(
@@ -99,21 +99,22 @@ def silver_upsert(
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     is_recent = F.col("modified_ts") >= F.lit(since)
-    upsert_silver(warehouse, data.files.where(~is_recent), data.manifest)
-    outcomes = upsert_silver(warehouse, data.files.where(is_recent), data.manifest)
-
-    def stored_count(table: tables.Table, name: str) -> DataFrame:
-        return warehouse.read(table).groupBy("document_id").agg(F.count("*").alias(name))
-
+    silver.upsert_silver(warehouse, data.files.where(~is_recent), data.manifest)
+    outcomes = silver.upsert_silver(warehouse, data.files.where(is_recent), data.manifest)
+    identity = ["document_id", "file_name", "checksum"]
+    documents = warehouse.read(tables.CURRENT_DOCUMENTS).select(identity)
     return (
-        warehouse.read(tables.CURRENT_DOCUMENTS)
-        .select("document_id", "file_name", "checksum")
-        .join(stored_count(tables.CURRENT_PAGES, "page_count"), "document_id", "left")
-        .join(stored_count(tables.CURRENT_SECTIONS, "section_count"), "document_id", "left")
+        silver.with_stored_counts(warehouse, documents, silver.CURRENT_TABLES)
         .join(outcomes, "document_id", "left")
+        .select(*identity, "page_count", "section_count", "outcome")
         .fillna("unchanged", ["outcome"])
     )
 
 
+def _silver(spark: SparkSession, data_dir: str, run_ts: datetime) -> Silver:
+    data = Snapshot(spark, data_dir)
+    return silver.silver_from_parsed(silver.parse_landed(data.files), data.manifest, run_ts)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.readable_texts(Snapshot(spark, data_dir).files)

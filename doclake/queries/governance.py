@@ -105,7 +105,7 @@ def analyst_query_view(
 def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending request may proceed, and the levels that it may retrieve."""
     data = Snapshot(spark, data_dir)
-    decided = access.authorize(data.questions, data.entitlements)
+    decided = access.authorize(data.questions, access.profiles(data.entitlements))
     return decided.select("query_id", "decision", "allowed_levels")
 
 

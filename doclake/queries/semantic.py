@@ -5,12 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doclake.functions.dates import run_instant
 from doclake.operators import bronze, vector_status
 from doclake.operators.embedding import EmbeddingModel, HashingModel
-from doclake.plans import gold, indexing
-from doclake.plans.silver import landed_versions, store_silver
+from doclake.operators.retrieval import FACETS
+from doclake.plans import gold, indexing, nightly, silver
 from doclake.queries.defaults import REPORT_DAY, REPORT_TS, TARGET_DIM, TARGET_MODEL
+from doclake.scratch import materialize
 from doclake.sources import tables
+from doclake.sources.manifest_csv import delivered_lines
 from doclake.sources.snapshot import Snapshot
 from doclake.sources.warehouse import Warehouse
 
@@ -18,9 +21,10 @@ from doclake.sources.warehouse import Warehouse
 def gold_build(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The citable chunks that building Silver and then Gold from the landed files gives."""
     data = Snapshot(spark, data_dir)
-    current = bronze.current_versions(bronze.fingerprints(data.files), data.manifest)
+    parsed = silver.parse_landed(data.files)
+    current = bronze.current_versions(parsed, data.manifest)
     warehouse = Warehouse.scratch(spark, {tables.CURRENT_VERSIONS: current})
-    store_silver(warehouse, landed_versions(data.landing))
+    silver.store_silver(warehouse, silver.silver_from_parsed(parsed, data.manifest))
     gold.build_gold(warehouse, data.reviews, as_of=as_of)
     return warehouse.read(tables.CHUNKS)
 
@@ -33,6 +37,26 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.refresh_gold(warehouse, data.landing, data.bronze).drop("checksum")
 
 
+def nightly_update(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = HashingModel()
+) -> DataFrame:
+    """The stored index after the landed files and the deliveries have gone through every layer."""
+    data, run_ts = Snapshot(spark, data_dir), run_instant()
+    served = {tables.CHUNKS: data.chunks, tables.EMBEDDINGS: vector_status.with_norm(data.vectors)}
+    warehouse = Warehouse.scratch(spark, served | {tables.BRONZE: data.bronze})
+    indexing.publish_index(warehouse, materialize(indexing.indexable_entries(data.corpus)))
+    delivered = delivered_lines(data.table("manifest_deliveries"))
+    nightly.update(warehouse, data.landing, delivered, model, run_ts=run_ts)
+    is_new = (F.col("gold_created_ts") == F.lit(run_ts)).alias("is_new")
+    return (
+        warehouse.read(tables.INDEX_ENTRIES)
+        .join(
+            warehouse.read(tables.CHUNKS).select("chunk_id", is_new).distinct(), "chunk_id", "left"
+        )
+        .select("chunk_id", "document_id", "is_new", *FACETS, "embedding_model")
+    )
+
+
 def embed_chunks(
     spark: SparkSession, data_dir: str, model: EmbeddingModel = HashingModel()
 ) -> DataFrame:
@@ -58,17 +82,20 @@ def reindex_plan(
 def reindex_apply(
     spark: SparkSession,
     data_dir: str,
-    model: EmbeddingModel = HashingModel(TARGET_MODEL, TARGET_DIM),
+    model: EmbeddingModel = HashingModel(dim=TARGET_DIM),
     run_ts: datetime = REPORT_TS,
+    target: str = TARGET_MODEL,
 ) -> DataFrame:
     """The embeddings table after the reindex plan is carried out, with each chunk's outcome.
 
-    By default the offline model stands in under the target's name. Pass the real one to get vectors
-    that compare with those kept.
+    By default the offline model stands in for the ``target``, under its own name. Pass the real one
+    to get vectors that compare with those kept.
     """
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark, {tables.EMBEDDINGS: vector_status.with_norm(data.vectors)})
-    plan = indexing.reindex(warehouse, data.chunks, model, run_ts).select("chunk_id", "reason")
+    plan = indexing.reindex(
+        warehouse, data.chunks, model, run_ts, target
+    ).select("chunk_id", "reason")
     outcome = (
         F.when(F.col("reason").isNull(), "kept")
         .when(F.col("reason") == "missing", "inserted")

@@ -1,16 +1,7 @@
-WITH postings AS (
-    SELECT chunk_id, term, len(terms) AS size, count(*) AS f
-    FROM served_chunks, unnest(terms) AS u(term)
-    GROUP BY ALL
-), weighted AS (
-    SELECT chunk_id, term, count(*) OVER (PARTITION BY term) AS n,
-           ln(1 + ((SELECT count(*) FROM served_chunks) - n + 0.5) / (n + 0.5)) * 2.2 * f
-           / (f + 1.2 * (0.25 + 0.75 * size / (SELECT avg(len(terms)) FROM served_chunks))) AS weight
-    FROM postings
-), asked AS (
+WITH asked AS (
     SELECT DISTINCT query_id, lower(unnest(regexp_extract_all(question_text, $TERM))) AS term
     FROM pending_questions
 )
 SELECT query_id, k, chunk_id, sensitivity_level, round(sum(weight), 6) AS score
-FROM asked JOIN weighted USING (term) JOIN question_candidates USING (query_id, chunk_id)
+FROM asked JOIN term_weights USING (term) JOIN question_candidates USING (query_id, chunk_id)
 GROUP BY ALL

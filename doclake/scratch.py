@@ -2,37 +2,49 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from doclake import hadoop
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanup: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, on storage that every executor reaches."""
-    return f"{_scope.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope.folder if scope else _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather a block's intermediate results in a new folder, and remove that folder afterwards.
 
-    Outside a scope they stay, like Spark's own checkpoints, since a DataFrame may still read them.
+    The scratch warehouses that the block made leave the catalog too. Outside a scope both stay,
+    like Spark's own checkpoints, since a DataFrame may still read them.
     """
     own_folder = scratch_path(spark, "scope")
-    token = _scope.set(own_folder)
-    try:
+    system, made = hadoop.locate(spark, own_folder)
+    with ExitStack() as cleanup:
+        cleanup.callback(system.delete, made, True)
+        cleanup.callback(_scope.reset, _scope.set(_Scope(own_folder, cleanup)))
         yield
-    finally:
-        _scope.reset(token)
-        system, made = hadoop.locate(spark, own_folder)
-        system.delete(made, True)
+
+
+def release_with_scope(release: Callable[[], None]) -> None:
+    """Have ``release`` called when the present ``scratch_scope`` ends, if there is one."""
+    if scope := _scope.get():
+        scope.cleanup.callback(release)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -54,16 +66,6 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["value"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between several writes. Lost partitions are rebuilt from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -3,9 +3,11 @@
 from pyspark.sql import SparkSession
 
 # The jobs give the same results without these. Streaming state has one entry per chunk, which
-# belongs on disk rather than on the executors' heap.
+# belongs on disk rather than on the executors' heap. Recording the Python line behind every
+# column expression would take longer than running a small job.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,31 +6,44 @@ file systems (local mounts, HDFS, S3, GCS and Azure) while Spark spreads the pat
 """
 
 import errno
+import hashlib
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from doclake.hadoop import exists, qualified
 from doclake.relational.keyed import spread
+from doclake.scratch import materialize
 
+SPLIT_BYTES = 16 * 1024 * 1024
+
+_OVERLAPPED_REQUESTS = 8
+_BYTES_PER_LINE_SEARCH = 64 * 1024
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 _PLAIN_NAME = re.compile(r"[^/\x00]+")
 _URI = re.compile(r"(?s)(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?P<host>//[^/]*)?(?P<path>/.*)?")
 # Hadoop's names for object stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_LISTING = pa.schema([("file_name", pa.string()), ("modified_ts", pa.timestamp("us", "UTC"))])
+_LISTING = {
+    "file_name": pa.string(),
+    "modified_ts": pa.timestamp("us", "UTC"),
+    "listed_bytes": pa.int64(),
+    "content_path": pa.string(),
+}
 
 
 class _Locator:
@@ -54,20 +67,34 @@ class _Locator:
             self._opened[path] = fs.FileSystem.from_uri(uri)
         return self._opened[path]
 
-    def read(self, path: str | None) -> bytes | None:
-        if path is None:
-            return None
+    def file(self, path: str) -> tuple[fs.FileSystem, str]:
         parent, name = posixpath.split(path)
         system, inner = self.folder(parent)
+        return system, f"{inner}/{name}"
+
+    def read(self, path: str) -> bytes | None:
+        system, inner = self.file(path)
         try:
-            with system.open_input_stream(f"{inner}/{name}", compression=None) as stream:
+            with system.open_input_stream(inner, compression=None) as stream:
                 return stream.read()
         except OSError as error:
             is_absent = isinstance(error, FileNotFoundError) or error.errno == errno.ENAMETOOLONG
-            if is_absent or not system.get_file_info(f"{inner}/{name}").is_file:
+            if is_absent or not system.get_file_info(inner).is_file:
                 return None
             raise
 
+    def read_first(self, paths: Sequence[str | None], checksum: str | None) -> bytes | None:
+        """The bytes of the first file that exists and, if one is given, has the checksum."""
+        for content in map(self.read, filter(None, paths)):
+            if content is not None and (
+                checksum is None or checksum == hashlib.sha256(content).hexdigest()
+            ):
+                return content
+        return None
+
+    def is_local(self, path: str | None) -> bool:
+        return self._split(path or "")[0] == "file"
+
     def _split(self, path: str) -> tuple[str, str, str]:
         uri = _URI.fullmatch(path)
         if uri is None:
@@ -76,42 +103,78 @@ class _Locator:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``modified_ts`` and ``content_path`` of each file directly in a folder.
+    """The listing of a folder that exists; see ``listed``."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return listed(spark.range(1, numPartitions=1), folder)
 
-    A file system lists one folder as one sequence, so a single task streams the names into a
-    shuffle. Everything that touches file contents runs after it, in parallel.
+
+def listed(ticks: DataFrame, path: str) -> DataFrame:
+    """For each row of ``ticks``, the files directly in a folder, or the one file that a path names.
+
+    Gives ``file_name``, ``modified_ts``, ``listed_bytes`` and ``content_path``. A file system lists
+    one folder as one sequence, so a single task streams the names into a shuffle. Everything that
+    touches file contents runs after it, in parallel.
     """
-    locator = _Locator(spark)
-    folder = locator.stored_form(qualified(spark, folder))
+    locator = _Locator(ticks.sparkSession)
+    path = stored_form(ticks.sparkSession, path)
+    schema = pa.schema(_LISTING)
 
-    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in batched(_entries(*locator.folder(folder)), _NAMES_PER_BATCH):
-            yield pa.record_batch([list(values) for values in zip(*entries)], schema=_LISTING)
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in range(sum(map(len, batches))):
+            system, inner = locator.folder(path)
+            folder = posixpath.dirname(path) if system.get_file_info(inner).is_file else path
+            rows = ((*entry, f"{folder}/{entry[0]}") for entry in _entries(system, inner))
+            for part in batched(rows, _NAMES_PER_BATCH):
+                yield pa.record_batch([list(values) for values in zip(*part)], schema=schema)
 
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(names, "file_name string, modified_ts timestamp")
-        .withColumn("content_path", F.concat(F.lit(f"{folder}/"), "file_name"))
-    )
+    return ticks.mapInArrow(names, from_arrow_schema(schema))
+
+
+def stored_form(spark: SparkSession, path: str) -> str:
+    """A path as tables store it: absolute, and with a scheme only off the default file system."""
+    return _Locator(spark).stored_form(qualified(spark, path))
 
 
-def with_content(rows: DataFrame) -> DataFrame:
-    """Add the bytes behind each ``content_path`` as ``content``; null if the file is gone."""
+def with_content(
+    rows: DataFrame, paths: Column | None = None, checksum: Column | None = None
+) -> DataFrame:
+    """Add the bytes behind each ``content_path`` as ``content``; null if the file is gone.
+
+    With an array of ``paths``, the first file that exists is taken instead. With a ``checksum``,
+    files that do not have it count as gone. Reads from a remote store overlap.
+    """
     locator = _Locator(rows.sparkSession)
+    paths = F.array("content_path") if paths is None else paths
+    asking = rows.withColumns({"_paths": paths, "_checksum": F.lit(checksum).cast("string")})
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, held = [], 0
-            for done, path in enumerate(batch["content_path"].to_pylist(), start=1):
-                contents.append(locator.read(path))
-                held += len(contents[-1] or b"")
-                if held >= _BYTES_PER_BATCH or done == batch.num_rows:
-                    part = batch.slice(done - len(contents), len(contents))
-                    yield part.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
+    def contents_of(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+        requests = zip(batch["_paths"].to_pylist(), batch["_checksum"].to_pylist())
+        with ThreadPoolExecutor(_OVERLAPPED_REQUESTS) as pool:
+            for group in batched(requests, _OVERLAPPED_REQUESTS):
+                each = map if locator.is_local(group[0][0][0]) else pool.map
+                yield from each(locator.read_first, *zip(*group))
+
+    return _with_bytes(asking, contents_of).drop("_paths", "_checksum")
 
-    schema = StructType([*rows.schema, StructField("content", BinaryType())])
-    return spread(rows).mapInArrow(read, schema)
+
+def in_line_splits(listing: DataFrame) -> DataFrame:
+    """Each listed text file in pieces, by ``split_start``, so that it need not fit in one row.
+
+    A piece's ``content`` has the whole lines that start within its ``SPLIT_BYTES``.
+    """
+    locator, size = _Locator(listing.sparkSession), SPLIT_BYTES
+
+    def contents_of(batch: pa.RecordBatch) -> Iterator[bytes]:
+        for path, start in zip(batch["content_path"].to_pylist(), batch["split_start"].to_pylist()):
+            system, inner = locator.file(path)
+            with system.open_input_file(inner) as file:
+                first, beyond = (_line_start(file, place) for place in (start, start + size))
+                yield file.read_at(beyond - first, first)
+
+    starts = F.sequence(F.lit(0), F.col("listed_bytes") - 1, F.lit(size))
+    splits = listing.where(F.col("listed_bytes") > 0).withColumn("split_start", F.explode(starts))
+    return _with_bytes(splits, contents_of)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,36 +206,90 @@ def write_files(files: DataFrame, folder: str) -> int:
     Other files are left alone. Each file is moved into place when it is complete, so a task that is
     lost or overtaken by its retry leaves no half-written one.
     """
-    locator = _Locator(files.sparkSession)
-    system, inner = locator.folder(qualified(files.sparkSession, folder))
+    with _writing(files.select("file_name", "content"), folder, F.col("file_name")) as written:
+        return written.count()
+
+
+def write_missing(files: DataFrame, folder: str, subfolder: Column, name: Column) -> DataFrame:
+    """Write each ``content`` to ``subfolder/name``, unless that exists; return the rest."""
+    with _writing(files, folder, subfolder, name, replace=False) as written:
+        return materialize(written)
+
+
+@contextmanager
+def _writing(
+    files: DataFrame, folder: str, *names: Column, replace: bool = True
+) -> Iterator[DataFrame]:
+    """The rows without ``content``. Computing them, within the block, writes the files."""
+    system, inner = _Locator(files.sparkSession).folder(qualified(files.sparkSession, folder))
     own_folder = f"{inner}/_writing-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = f"{own_folder}/{uuid.uuid4().hex}"
+        # Tasks that created their files in one folder would wait for each other's lock on it.
+        system.create_dir(staging := f"{own_folder}/{uuid.uuid4().hex}")
+        made = {inner}
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if not _PLAIN_NAME.fullmatch(name):
-                    raise ValueError(f"not a plain file name: {name!r}")
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_buffer())
-                system.move(unfinished, f"{inner}/{name}")
-            yield pa.record_batch({"written": [batch.num_rows]})
-
-    rows = files.select("file_name", F.col("content").cast("binary"))
+            for parts, content in zip(batch["_target"].to_pylist(), batch["content"]):
+                if not all(map(_PLAIN_NAME.fullmatch, parts)):
+                    raise ValueError(f"not a plain file name: {parts[-1]!r}")
+                target = posixpath.join(inner, *parts)
+                if replace or not system.get_file_info(target).is_file:
+                    if (parent := posixpath.dirname(target)) not in made:
+                        system.create_dir(parent)
+                        made.add(parent)
+                    with system.open_output_stream(f"{staging}/file") as stream:
+                        stream.write(content.as_buffer())
+                    system.move(f"{staging}/file", target)
+            yield batch.drop_columns(["_target", "content"])
+
+    rows = files.withColumns(
+        {"content": F.col("content").cast("binary"), "_target": F.array(*names)}
+    )
     system.create_dir(own_folder)
     try:
-        return rows.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+        yield rows.mapInArrow(write, files.drop("content").schema)
     finally:
         system.delete_dir(own_folder)
 
 
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, datetime]]:
-    if isinstance(system, fs.LocalFileSystem):
-        with os.scandir(folder) as found:
+def _with_bytes(
+    rows: DataFrame, contents_of: Callable[[pa.RecordBatch], Iterator[bytes | None]]
+) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, held = [], 0
+            for done, content in enumerate(contents_of(batch), start=1):
+                contents.append(content)
+                held += len(content or b"")
+                if held >= _BYTES_PER_BATCH or done == batch.num_rows:
+                    part = batch.slice(done - len(contents), len(contents))
+                    yield part.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    schema = StructType([*rows.schema, StructField("content", BinaryType())])
+    return spread(rows).mapInArrow(read, schema)
+
+
+def _line_start(file: pa.NativeFile, place: int) -> int:
+    """The first start of a line at or after a place, or else the end of the file."""
+    if place == 0:
+        return 0
+    for start in range(place - 1, file.size(), _BYTES_PER_LINE_SEARCH):
+        if (found := file.read_at(_BYTES_PER_LINE_SEARCH, start).find(b"\n")) >= 0:
+            return start + found + 1
+    return file.size()
+
+
+def _entries(system: fs.FileSystem, path: str) -> Iterator[tuple[str, int, int]]:
+    """Name, modification time in microseconds and size of the files at a path, if it exists."""
+    own = system.get_file_info(path)
+    if own.type == fs.FileType.Directory and isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as found:
             for entry in found:
                 if entry.is_file():
-                    yield entry.name, datetime.fromtimestamp(entry.stat().st_mtime, UTC)
+                    yield entry.name, entry.stat().st_mtime_ns // 1000, entry.stat().st_size
     else:
-        for info in system.get_file_info(fs.FileSelector(folder)):
+        inside = fs.FileSelector(path, allow_not_found=True)
+        for info in [own] if own.is_file else system.get_file_info(inside):
             if info.is_file:
-                yield info.base_name, info.mtime
+                yield info.base_name, info.mtime_ns // 1000, info.size

@@ -1,21 +1,23 @@
 """Manifest files: headed UTF-8 CSV with eleven string fields that bind by position."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doclake.relational.keyed import spread
-from doclake.relational.ordering import scan_groups
-from doclake.sources.folders import read_files
+from doclake.scratch import materialize
+from doclake.sources.folders import in_line_splits, list_files
 from doclake.sources.tables import MANIFEST_COLUMNS, MANIFEST_SCHEMA
 
 # Quotes are escaped by doubling, as in RFC 4180, and white space in a field is data. Extra fields
 # are dropped, but only after the parser has had room for them.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "maxColumns": "1000000",
 }
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf"\G({_QUOTED}|[^,]*+),"
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -28,15 +30,23 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
     A large file is read in parallel splits; file, split and place in the split restore its order.
     """
-    rows = scan_manifest(spark, path).select(
-        *MANIFEST_COLUMNS,
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place"),
+    split = ["file_path", "file_block_start"]
+    rows = materialize(
+        scan_manifest(spark, path).select(
+            *MANIFEST_COLUMNS,
+            *(f"_metadata.{name}" for name in split),
+            F.monotonically_increasing_id().alias("place"),
+        )
+    )
+    # One row per split, of which Spark holds a list for planning the scan anyway.
+    splits = rows.groupBy(split).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    splits = splits.toArrow().sort_by([(name, "ascending") for name in split])
+    lines = splits["lines"].to_numpy()
+    shifts = lines.cumsum() - lines + 1 - splits["first"].to_numpy()
+    shifted = spark.createDataFrame(splits.append_column("shift", [shifts]))
+    return rows.join(F.broadcast(shifted), split).select(
+        (F.col("place") + F.col("shift")).alias("line_no"), *MANIFEST_COLUMNS
     )
-    order = ["file_path", "file_block_start", "place"]
-    numbered = scan_groups(rows, [], order, totals={"line_no": F.lit(1)})
-    return numbered.select("line_no", *MANIFEST_COLUMNS)
 
 
 def write_manifest(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -50,14 +60,41 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     ``row_no`` counts a file's lines from 1 after its header, skipping empty ones. ``delivered_ts``
     is the file's modification time.
     """
-    filled_lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"[^\r\n]+"), 0)
-    lines = read_files(spark, folder).select(
-        F.col("file_name").alias("delivery_name"),
-        F.col("modified_ts").alias("delivered_ts"),
-        F.posexplode(filled_lines).alias("row_no", "line"),
+    return read_listed(list_files(spark, folder))
+
+
+def read_listed(listing: DataFrame) -> DataFrame:
+    """Like ``read_deliveries``, for some listed files. Large ones are read in parallel splits."""
+    named = {"file_name": "delivery_name", "modified_ts": "delivered_ts"}
+    splits = in_line_splits(listing).withColumnsRenamed(named)
+    return delivered_lines(
+        splits.withColumn("csv_text", F.col("content").cast("string")), "split_start"
+    )
+
+
+def delivered_lines(texts: DataFrame, *order: str) -> DataFrame:
+    """The data lines of each ``csv_text``. With ``order``, a delivery may come in pieces."""
+    piece = ["delivery_name", "delivered_ts", *order]
+    lines = F.array_remove(F.split("csv_text", r"\r?\n"), "")
+    pieces = materialize(
+        texts.select(*piece, lines.alias("lines")).withColumn("size", F.size("lines"))
     )
+    so_far = F.sum("size").over(Window.partitionBy(*piece[:2]).orderBy(*piece))
+    offsets = pieces.select(*piece, (so_far - F.col("size")).alias("offset"))
+    fields = (_unquoted(F.get("fields", n)).alias(name) for n, name in enumerate(MANIFEST_COLUMNS))
     return (
-        spread(lines.where(F.col("row_no") > 0), "delivery_name", "row_no")
-        .withColumn("fields", F.from_csv("line", MANIFEST_SCHEMA, _DIALECT))
-        .select("delivery_name", "delivered_ts", "row_no", "fields.*")
+        pieces.select(*piece, F.posexplode("lines").alias("place", "line"))
+        .join(offsets, piece)
+        .select(
+            *piece[:2],
+            (F.col("offset") + F.col("place")).cast("int").alias("row_no"),
+            F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD), 1).alias("fields"),
+        )
+        .where(F.col("row_no") > 0)
+        .select(*piece[:2], "row_no", *fields)
     )
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field), F.lit(""))

@@ -27,13 +27,18 @@ class Partitioning(Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition. ``partition_source`` is the column its partitioning is derived from."""
+    """A table's definition.
+
+    ``partition_source`` is the column that its partitioning is derived from. If nothing bounds the
+    rows under one hashed value, ``overflow_by`` names the column that spreads those of a large one.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
     partition_source: str | None = None
+    overflow_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -69,7 +74,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 # One file bounds a document's pages, but nothing bounds the chunks published under its id.
 _BY_DOCUMENT = (Partitioning.BY_HASH, "document_id")
-_BY_CHUNK = (Partitioning.BY_HASH, "chunk_id")
+_BY_DOCUMENT_OR_CHUNK = (*_BY_DOCUMENT, "chunk_id")
+_BY_FILE = (Partitioning.BY_HASH, "file_name")
 _BY_REQUEST_DAY = (Partitioning.BY_DAY, "query_ts")
 _BY_BATCH = (Partitioning.BY_BATCH, "batch_id")
 
@@ -89,6 +95,7 @@ BRONZE = Table(
     ingest_ts timestamp, file_size_bytes bigint, source_system string, checksum string,
     content_path string""",
     VERSION_KEY,
+    *_BY_DOCUMENT,
 )
 BRONZE_REPAIR = BRONZE.named("raw.bronze_repair")
 BRONZE_PROVENANCE = Table(
@@ -106,13 +113,25 @@ ARRIVED_FILES = Table(
     "raw.arrived_files",
     "file_name string, content_path string, file_size_bytes bigint, checksum string",
     ("file_name", "checksum"),
-    *_BY_BATCH,
+    *_BY_FILE,
 )
 ARRIVED_CLAIMS = Table(
     "raw.arrived_manifest_rows",
     "document_id string, file_name string, source_system string",
-    ("document_id", "file_name"),
-    *_BY_BATCH,
+    ("document_id", "file_name", "source_system"),
+    *_BY_FILE,
+)
+DROPPED_FILES = Table(
+    "raw.dropped_files", "file_name string, checksum string", ("file_name",), *_BY_FILE
+)
+DELIVERED_LINES = Table(
+    "raw.delivered_lines",
+    f"delivered_ts timestamp, delivery_name string, row_no int, {MANIFEST_SCHEMA}",
+    ("delivered_ts", "delivery_name", "row_no"),
+    *_BY_DOCUMENT,
+)
+CURRENT_MANIFEST = Table(
+    "raw.current_manifest", MANIFEST_SCHEMA, ("document_id",), *_BY_DOCUMENT
 )
 
 SILVER_DOCUMENTS = Table(
@@ -203,7 +222,7 @@ CHUNKS = Table(
     citation_label string, sensitivity_level string, business_unit string,
     gold_created_ts timestamp""",
     ("chunk_id",),
-    *_BY_CHUNK,
+    *_BY_DOCUMENT_OR_CHUNK,
 )
 EMBEDDINGS = Table(
     "semantic.gold_chunk_embeddings",
@@ -211,7 +230,7 @@ EMBEDDINGS = Table(
     embedding_vector array<double>, vector_norm double, index_status string,
     indexed_ts timestamp""",
     ("chunk_id",),
-    *_BY_CHUNK,
+    *_BY_DOCUMENT_OR_CHUNK,
 )
 SERVED_VERSIONS = Table(
     "semantic.served_versions", CURRENT_VERSIONS.schema, CURRENT_VERSIONS.key, *_BY_DOCUMENT
@@ -235,7 +254,8 @@ INDEX_ENTRIES = Table(
 )
 INDEX_CELLS = Table(
     "semantic.vector_index_cells",
-    "embedding_model string, embedding_dim int, cell bigint, centre array<double>",
+    """embedding_model string, embedding_dim int, region bigint, cell bigint,
+    centre array<double>, fitted_on bigint""",
     ("embedding_model", "embedding_dim", "cell"),
 )
 TOPIC_CENTRES = Table(
@@ -253,6 +273,14 @@ QUERY_LOG = Table(
     ("query_id",),
     *_BY_REQUEST_DAY,
 )
+REPLIES = Table(
+    "serving.replies",
+    """query_id string, query_ts timestamp, decision string, retrieved_chunk_ids array<string>,
+    response_text string, citation_payload string, confidence double, flags array<string>,
+    latency_ms int""",
+    ("query_id",),
+    *_BY_REQUEST_DAY,
+)
 EVAL_SAMPLES = Table(
     "serving.rag_eval_samples",
     """eval_sample_id string, created_ts timestamp, query_id string, question_text string,
@@ -312,6 +340,8 @@ REJECTED_DELIVERIES = Table(
     "governance.rejected_delivery_lines",
     f"delivery_name string, row_no int, {MANIFEST_SCHEMA}",
     ("delivery_name", "row_no"),
+    Partitioning.BY_HASH,
+    "delivery_name",
 )
 QUARANTINED_MANIFEST = Table(
     "governance.quarantined_manifest_rows",

@@ -2,8 +2,13 @@
 
 Tables are external, and Parquet by default. Parquet has no transactions, so each table takes one
 writer at a time, and jobs are built from writes that give the same result when they are run again.
+
+Hashed tables have a power of two of buckets, numbered from that count up to twice it. A number thus
+tells which count it was hashed with, and keys can be found without a scan after the count has
+grown. A large document's chunks overflow into the buckets with the negated numbers.
 """
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Self
@@ -14,9 +19,19 @@ from pyspark.sql import functions as F
 from doclake import hadoop
 from doclake.functions.dates import utc_day, utc_month
 from doclake.relational.joins import StoredLookup
-from doclake.scratch import materialize, materialize_measured, scratch_path, scratch_scope
+from doclake.scratch import (
+    materialize,
+    materialize_measured,
+    release_with_scope,
+    scratch_path,
+    scratch_scope,
+)
 from doclake.sources.tables import Partitioning, Table, no_rows
 
+BYTES_PER_BUCKET = 2 * 1024**3
+OVERFLOW_ROWS = 1_000
+
+_SIZED_BY = ("curated", "semantic")
 _PERIODS = {Partitioning.BY_DAY: utc_day, Partitioning.BY_MONTH: utc_month}
 
 
@@ -26,8 +41,8 @@ class Warehouse:
     Tables are registered in the catalog on first use, so a later session finds them again even
     without a metastore. One that the catalog knows already is used wherever it lies; two lakehouses
     in one catalog therefore each need a ``prefix``, which goes before every database name.
-    ``buckets`` is the number of partitions over which documents and chunks are hashed; an update
-    rewrites whole partitions, so it should grow with the data. It may change between runs.
+    ``buckets`` is the least number of partitions over which documents are hashed. An update
+    rewrites whole partitions, so by default it grows with the size of Silver and Gold.
     """
 
     def __init__(
@@ -41,8 +56,9 @@ class Warehouse:
         self.spark = spark
         self.root = hadoop.qualified(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
         self.prefix = prefix
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
         self.table_format = table_format
+        self._least_buckets = buckets
+        self._stored_bytes: int | None = None
         self._registered: set[str] = set()
 
     @classmethod
@@ -51,10 +67,21 @@ class Warehouse:
     ) -> Self:
         """A new warehouse in the shared scratch folder, holding copies of ``contents``."""
         warehouse = cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid.uuid4().hex[:12]}_")
+        release_with_scope(warehouse._drop_scratch_databases)
         for table, rows in (contents or {}).items():
             warehouse.append(table, rows)
         return warehouse
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets that new rows are hashed into."""
+        if self._stored_bytes is None:
+            folders = (f"{self.root}/{self.prefix}{database}" for database in _SIZED_BY)
+            self._stored_bytes = sum(hadoop.bytes_under(self.spark, folder) for folder in folders)
+        by_size = math.ceil(self._stored_bytes / BYTES_PER_BUCKET)
+        wanted = self._least_buckets or max(by_size, self.spark.sparkContext.defaultParallelism)
+        return 1 << (wanted - 1).bit_length()
+
     def name(self, table: Table) -> str:
         """The table's name in the catalog, where it exists once this returns."""
         name = f"{self._database(table)}.`{table.short_name}`"
@@ -68,17 +95,24 @@ class Warehouse:
         return self._stored(table).select(*table.columns)
 
     def read_partitions(self, table: Table, like: DataFrame) -> DataFrame:
-        """The stored rows of those partitions that the rows of ``like`` belong to."""
-        wanted = _distinct_values(like, self._partition_value(table))
-        within = F.col(table.partitioning.column).isin(wanted)
-        return self._stored(table).where(within).select(*table.columns)
-
-    def overwrite(self, table: Table, rows: DataFrame, is_grouped: bool = False) -> int:
-        """Replace the whole table and count the rows written.
-
-        Rows that come straight from a table with the same partitions are grouped already.
-        """
-        return self._insert(table, self._laid_out(table, rows), "OVERWRITE", is_grouped=is_grouped)
+        """The stored rows of those partitions that can hold the rows of ``like``."""
+        return self._stored_around(table, like).select(*table.columns)
+
+    def is_empty(self, table: Table) -> bool:
+        return bool(
+            table.partitioning and not self._partitions(table)
+        ) or self.read(table).isEmpty()
+
+    def overwrite(self, table: Table, rows: DataFrame) -> int:
+        """Replace the whole table and count the rows written. The old rows go first."""
+        laid_out = self._laid_out(table, rows)
+        self._stored_bytes = None
+        return self._insert(table, laid_out, "OVERWRITE")
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Like ``overwrite``, but the old rows stay until all the new ones have been computed."""
+        with scratch_scope(self.spark):
+            return self.overwrite(table, rows if self.is_empty(table) else materialize(rows))
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> int:
         """Replace those partitions that ``rows`` belong to and count the rows written."""
@@ -95,27 +129,32 @@ class Warehouse:
     def append_new(self, table: Table, rows: DataFrame) -> int:
         """Append the rows whose key is not stored yet and count them."""
         with scratch_scope(self.spark):
-            return self.append(table, self.unseen(table, materialize(rows)))
+            fresh = rows if self.is_empty(table) else self.unseen(table, materialize(rows))
+            return self.append(table, fresh)
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. A key is only looked for in its own day or month."""
-        if table.partitioning in _PERIODS:
-            return without_stored(rows, self.read_partitions(table, rows), table.key)
-        return without_stored(rows, self.read(table), table.key)
+        """The rows whose key is not stored. It is only looked for in the row's own partitions."""
+        return without_stored(rows, self.read_partitions(table, rows), table.key)
 
     def upsert(self, table: Table, rows: DataFrame, stale: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the stored rows that match a row of ``stale``.
 
         ``stale`` matches on all its columns and defaults to the keys of ``rows``. Only partitions
-        that hold a stale row are rewritten. New rows are written before old ones go, so a stop
-        between the steps leaves a repeat, which the next attempt removes, rather than a gap.
+        that hold a stale row are rewritten, and if ``stale`` has the column that they derive from,
+        no others are read. New rows are written before old ones go, so a stop between the steps
+        leaves a repeat, which the next attempt removes, rather than a gap.
         """
         with scratch_scope(self.spark):
             self._replace_rows(table, rows, stale)
 
     def delete(self, table: Table, stale: DataFrame) -> None:
         """Remove the stored rows that match a row of ``stale``."""
-        self.upsert(table, self.read(table).where(F.lit(False)), stale)
+        if self._partitions(table):
+            self.upsert(table, self.read(table).where(F.lit(False)), stale)
+
+    def _drop_scratch_databases(self) -> None:
+        for database in {name.rpartition(".")[0] for name in self._registered}:
+            self.spark.sql(f"DROP DATABASE {database} CASCADE")
 
     def _database(self, table: Table) -> str:
         parts = (table.catalog, self.prefix + table.database)
@@ -143,11 +182,14 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
 
     def _replace_rows(self, table: Table, rows: DataFrame, stale: DataFrame | None) -> None:
+        if not self._partitions(table):
+            self.append(table, rows)
+            return
         partition = F.col(table.partitioning.column)
         rows, arriving = materialize_measured(self._laid_out(table, rows), F.collect_set(partition))
         stale = rows.select(*table.key) if stale is None else stale
         doomed = StoredLookup(stale, stale.columns)
-        stored = self._stored(table)
+        stored = self._stored_around(table, doomed.rows)
         touched = _distinct_values(doomed.matching(stored), partition)
         is_touched = partition.isin(touched)
         if set(arriving) - set(touched):
@@ -174,29 +216,48 @@ class Warehouse:
     def _stored(self, table: Table) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def _partition_value(self, table: Table) -> Column:
-        source = F.col(table.partition_source)
-        if table.partitioning is Partitioning.BY_HASH:
-            return F.pmod(F.xxhash64(source), F.lit(self.buckets)).cast("int")
-        return _PERIODS[table.partitioning](source) if table.partitioning in _PERIODS else source
+    def _partitions(self, table: Table) -> list[str]:
+        """The values of a table's partitions, from the catalog alone."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return [row[0].partition("=")[2] for row in listed]
+
+    def _stored_around(self, table: Table, like: DataFrame) -> DataFrame:
+        stored = self._stored(table)
+        if table.partition_source not in like.columns:
+            return stored
+        if not (present := self._partitions(table)):
+            return stored.limit(0)
+        partition = F.col(table.partitioning.column)
+        if table.partitioning is not Partitioning.BY_HASH:
+            return stored.where(partition.isin(_distinct_values(like, _period_or_value(table))))
+
+        def counts(sign: int) -> set[int]:
+            return {1 << int(n).bit_length() - 1 for n in present if sign * int(n) > 0}
+
+        places = [_bucket(table.partition_source, count) for count in counts(1)]
+        knows_overflow = table.overflow_by in like.columns
+        if knows_overflow:
+            places += [-_bucket(table.overflow_by, count) for count in counts(-1)]
+        is_near = partition.isin(_distinct_values(like, F.explode(F.array(*places))))
+        return stored.where(is_near if knows_overflow else is_near | (partition < 0))
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.partitioning is None:
             return rows.select(*table.columns)
+        if table.partitioning is not Partitioning.BY_HASH:
+            value = _period_or_value(table)
+        else:
+            value = _bucket(table.partition_source, self.buckets)
+        if table.overflow_by:
+            rows, overflows = _with_overflow(rows, table)
+            value = F.when(overflows, -_bucket(table.overflow_by, self.buckets)).otherwise(value)
         partition = table.partitioning.column
         data = [name for name in table.columns if name != partition]
-        return rows.select(*data, self._partition_value(table).alias(partition))
+        return rows.select(*data, value.alias(partition))
 
-    def _insert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        verb: str,
-        mode: str = "static",
-        is_grouped: bool = False,
-    ) -> int:
+    def _insert(self, table: Table, rows: DataFrame, verb: str, mode: str = "static") -> int:
         name = self.name(table)
-        if not is_grouped and table.partitioning not in (None, Partitioning.BY_BATCH):
+        if table.partitioning not in (None, Partitioning.BY_BATCH):
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", table.partitioning.column)
         written = Observation()
@@ -212,14 +273,37 @@ def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     """The rows whose key ``stored`` lacks.
 
     An anti-join could only broadcast the large table. Narrowing that to the keys in question first
-    lets a small batch be checked against it without shuffling it.
+    lets a small batch be checked against it without shuffling it. Null equals null within a key.
     """
-    key = list(key)
-    known = stored.select(*key).join(rows.select(*key), key, "left_semi").distinct()
-    marked = rows.join(known.withColumn("_is_stored", F.lit(True)), key, "left")
+    whole = F.struct(*key).alias("_key")
+    known = stored.select(whole).join(rows.select(whole), "_key", "left_semi").distinct()
+    marked = rows.select("*", whole).join(
+        known.withColumn("_is_stored", F.lit(True)), "_key", "left"
+    )
     return marked.where(F.col("_is_stored").isNull()).select(*rows.columns)
 
 
+def _bucket(source: str, count: int) -> Column:
+    return (F.pmod(F.xxhash64(source), F.lit(count)) + count).cast("int")
+
+
+def _period_or_value(table: Table) -> Column:
+    return _PERIODS.get(table.partitioning, F.col)(table.partition_source)
+
+
+def _with_overflow(rows: DataFrame, table: Table) -> tuple[DataFrame, Column]:
+    """The rows, and a test for those that leave their document's bucket.
+
+    Rows that know their ``chunk_index`` decide for themselves. Others are counted first, so they
+    should be stored already.
+    """
+    if "chunk_index" in rows.columns:
+        return rows, F.col("chunk_index") >= OVERFLOW_ROWS
+    counts = rows.groupBy(table.partition_source).agg(F.count("*").alias("_rows"))
+    large = StoredLookup(counts.where(F.col("_rows") > OVERFLOW_ROWS), table.partition_source)
+    return large.join(rows, "left", by=table.overflow_by), F.col("_rows").isNotNull()
+
+
 def _distinct_values(rows: DataFrame, partition: Column) -> list:
     """One value per table partition, however many rows there are."""
     return [row[0] for row in rows.select(partition).distinct().collect()]

@@ -1,17 +1,19 @@
-"""Reading a feed, and running a job on each of its micro-batches.
+"""Reading a feed or watching a folder, and running a job on each micro-batch.
 
 A feed is a folder to which a producer adds Parquet files. No job here sets a watermark, because no
 record may be dropped for being late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doclake.scratch import materialize, scratch_scope
+from doclake.sources.folders import listed
 from doclake.sources.snapshot import INPUT_SCHEMAS
 
 # By default Spark ignores files that are a week older than the newest it has seen.
@@ -39,23 +41,18 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def read_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the documents dropped into a folder, shaped like the feed of landed files.
+def watch(spark: SparkSession, places: Mapping[str, str]) -> DataFrame:
+    """A stream of the files that appear or change in some folders, each with its ``place``.
 
-    Spark's file source passes over empty files, names that start with ``.`` or ``_``, and changes
-    to a file it has seen. The batch ingestion picks those up.
+    Spark's file sources pass over empty files, names that start with ``.`` or ``_``, and revisions.
+    Here every trigger lists the folders, and the stream's state knows what it has passed on.
+    Senders should move files into place when they are complete.
     """
-    drops = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(**_ANY_AGE)
-        .load(folder)
-    )
-    return drops.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_ts"),
-        "content",
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    listings = (
+        listed(ticks, path).withColumn("place", F.lit(name)) for name, path in places.items()
     )
+    return reduce(DataFrame.unionByName, listings).dropDuplicates()
 
 
 def for_each_batch(

@@ -9,7 +9,7 @@ from doclake.operators import vector_status
 from doclake.operators.chunking import distinct_chunks
 from doclake.operators.embedding import EmbeddingModel, HashingModel, embed_chunks
 from doclake.operators.retrieval import chunk_facets
-from doclake.plans.indexing import index_rows
+from doclake.plans.indexing import update_index
 from doclake.relational.joins import restrict
 from doclake.sources import tables
 from doclake.sources.warehouse import Warehouse
@@ -25,33 +25,32 @@ def stream_embeddings(
     """Embed each arriving chunk that the embeddings table lacks.
 
     The table itself tells what is done, so neither a late copy nor a repeated batch reaches the
-    model again.
+    model again. Only the buckets of the batch's documents are asked.
     """
 
     def store(batch: DataFrame) -> None:
         fresh = warehouse.unseen(tables.EMBEDDINGS, distinct_chunks(batch))
         warehouse.append(tables.EMBEDDINGS, embed_chunks(fresh, model, run_instant()))
 
-    return for_each_batch(chunks.select("chunk_id", "document_id", "chunk_text"), store, progress)
+    texts = chunks.select("chunk_id", "document_id", "chunk_index", "chunk_text")
+    return for_each_batch(texts, store, progress)
 
 
 def stream_index(
     warehouse: Warehouse,
     embeddings: DataFrame,
     chunks: DataFrame,
+    manifest: DataFrame,
     model: str,
     dim: int,
     progress: Progress,
-    manifest: DataFrame | None = None,
 ) -> StreamingQuery:
     """Upsert or remove a chunk's index entry whenever its latest embedding changes.
 
     The stream's state holds each chunk's deciding row, so an older row that comes late neither
-    overwrites an entry nor brings back a removed one. Entries go to the index's present cells.
-    Without a ``manifest`` they have no document type and date to be filtered by.
+    overwrites an entry nor brings back a removed one. The ``manifest`` gives the entries their
+    document type and date. The first batch fits cells if the index has none.
     """
-    if manifest is None:
-        manifest = tables.no_rows(warehouse.spark, tables.MANIFEST_ROW_SCHEMA)
     usable_vector = F.when(vector_status.is_indexable(model, dim), F.col("embedding_vector"))
     deciding = vector_status.current_vectors(
         embeddings.select(
@@ -64,7 +63,6 @@ def stream_index(
             {"embedding_model": F.lit(model), "embedding_dim": F.lit(dim)}
         )
         published = chunk_facets(restrict(chunks, usable, "chunk_id"), manifest)
-        entries = index_rows(warehouse, published.join(usable, "chunk_id"))
-        warehouse.upsert(tables.INDEX_ENTRIES, entries, decided.select("chunk_id"))
+        update_index(warehouse, published.join(usable, "chunk_id"), decided)
 
     return for_each_batch(deciding, store, progress)

@@ -8,7 +8,9 @@ from doclake.functions.dates import run_instant
 from doclake.functions.files import checksum
 from doclake.operators import bronze, extraction, silver
 from doclake.operators.manifest import is_complete
+from doclake.scratch import materialize
 from doclake.sources import tables
+from doclake.sources.archive import Archive
 from doclake.sources.warehouse import Warehouse
 from doclake.streaming.feeds import Progress, for_each_batch
 
@@ -22,26 +24,36 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append a version to Bronze as soon as both its file and a manifest row have arrived.
 
-    Fingerprints and manifest rows are parked in tables for good, since a partner may come at any
-    time and a file can be named again. Each batch is paired with all that is parked of the other
-    kind. ``documents_folder`` is where the announced files lie.
+    ``documents_folder`` is where the announced files lie. Their bytes are archived on arrival.
     """
-    prints = bronze.fingerprints(files.select("file_name", "content")).withColumn(
+    located = files.select("file_name", "content").withColumn(
         "content_path", F.concat(F.lit(f"{documents_folder.rstrip('/')}/"), "file_name")
     )
-    claims = manifest.where(is_complete()).select(*tables.ARRIVED_CLAIMS.columns)
+    claims = manifest.select(*tables.ARRIVED_CLAIMS.columns)
 
     def store(batch: DataFrame) -> None:
-        is_file = F.col("checksum").isNotNull()
-        new_prints, new_claims = batch.where(is_file), batch.where(~is_file).distinct()
-        warehouse.overwrite_partitions(tables.ARRIVED_FILES, new_prints)
-        warehouse.overwrite_partitions(tables.ARRIVED_CLAIMS, new_claims)
-        pairs = bronze.pair_files(new_prints, warehouse.read(tables.ARRIVED_CLAIMS)).unionByName(
-            bronze.pair_files(warehouse.read(tables.ARRIVED_FILES), new_claims)
-        )
-        warehouse.append_new(tables.BRONZE, bronze.versions_of(pairs, run_instant()))
+        is_file = F.col("content").isNotNull()
+        prints = Archive(warehouse).keep(batch.where(is_file).select(located.columns))
+        pair_arrivals(warehouse, prints, batch.where(~is_file))
+
+    return for_each_batch(located.unionByName(claims, allowMissingColumns=True), store, progress)
+
 
-    return for_each_batch(prints.unionByName(claims, allowMissingColumns=True), store, progress)
+def pair_arrivals(warehouse: Warehouse, prints: DataFrame, lines: DataFrame) -> DataFrame:
+    """Land the versions that a batch of files and manifest lines completes; return all of them.
+
+    Both kinds are parked for good, since a partner may come at any time and a file can be named
+    again. Partners are looked for in the buckets of the batch's file names, and stored versions in
+    those of its documents.
+    """
+    claims = lines.where(is_complete()).select(*tables.ARRIVED_CLAIMS.columns).distinct()
+    for table, rows in ((tables.ARRIVED_FILES, prints), (tables.ARRIVED_CLAIMS, claims)):
+        warehouse.append(table, warehouse.unseen(table, rows))
+    pairs = bronze.pair_files(prints, warehouse.read_partitions(tables.ARRIVED_CLAIMS, prints))
+    earlier = bronze.pair_files(warehouse.read_partitions(tables.ARRIVED_FILES, claims), claims)
+    versions = materialize(bronze.versions_of(pairs.unionByName(earlier), run_instant()))
+    warehouse.append(tables.BRONZE, warehouse.unseen(tables.BRONZE, versions))
+    return versions
 
 
 def report_unmatched(warehouse: Warehouse) -> int:
@@ -59,13 +71,15 @@ def stream_silver(warehouse: Warehouse, files: DataFrame, progress: Progress) ->
     """
     fingerprinted = files.select("file_name", "content", checksum("content").alias("checksum"))
 
-    def store(texts: DataFrame) -> None:
-        summaries, pages, sections = silver.extract(texts, run_instant())
+    def store(parsed: DataFrame) -> None:
+        documents, pages, sections = silver.extract(parsed, run_instant())
+        summaries = documents.withColumnRenamed("silver_updated_ts", "extraction_ts")
         warehouse.overwrite_partitions(tables.FILE_PAGES, pages)
         warehouse.overwrite_partitions(tables.FILE_SECTIONS, sections)
         warehouse.overwrite_partitions(tables.FILE_DOCUMENTS, summaries)
 
-    return for_each_batch(extraction.decode(fingerprinted), store, progress)
+    summarized = extraction.summarize(extraction.decode(fingerprinted))
+    return for_each_batch(summarized.drop("text"), store, progress)
 
 
 def extraction_counts(warehouse: Warehouse) -> DataFrame:

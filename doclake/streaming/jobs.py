@@ -35,9 +35,11 @@ def start_job(
         case "embeddings":
             return indexing.stream_embeddings(warehouse, *feeds, progress, model)
         case "index":
+            if manifest is None:
+                raise ValueError("the index stream needs a manifest for its type and date filters")
             chunks = warehouse.read(tables.CHUNKS)
             return indexing.stream_index(
-                warehouse, *feeds, chunks, model.name, model.dim, progress, manifest
+                warehouse, *feeds, chunks, manifest, model.name, model.dim, progress
             )
         case "query-log":
             return serving.stream_query_log(warehouse, *feeds, progress)

@@ -1,31 +1,53 @@
-"""Streams over served requests: the query log, hourly figures and policy alerts."""
+"""Streams around the assistant: replies, the query log, hourly figures and policy alerts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from doclake.functions.dates import utc_hour
 from doclake.operators import audit, monitoring
 from doclake.operators.requests import distinct_requests, listed_ids
-from doclake.relational.joins import restrict
+from doclake.plans.desk import Desk
+from doclake.relational.joins import StoredLookup, restrict
 from doclake.sources import tables
-from doclake.sources.warehouse import Warehouse
+from doclake.sources.warehouse import Warehouse, without_stored
 from doclake.streaming.feeds import Progress, for_each_batch
 
 
+def stream_replies(desk: Desk, questions: DataFrame, progress: Progress) -> StreamingQuery:
+    """Reply to each question, and log it, in the batch in which it arrives.
+
+    Rights, vectors and the index are prepared once, so restart the stream when they have changed.
+    """
+    desk.prepare()
+    return for_each_batch(questions, desk.serve, progress)
+
+
 def stream_query_log(
     warehouse: Warehouse, requests: DataFrame, progress: Progress
 ) -> StreamingQuery:
     """Log each request once and keep the hourly figures current.
 
-    The figures of the days that a batch touches are computed anew from the log rather than added
+    The figures of the hours that a batch touches are computed anew from the log rather than added
     to, so late requests count in their own hour and a repeated batch changes nothing. Other days
-    of the log are not read.
+    of the log are not read, and other hours are skipped in the scan.
     """
+    hour = utc_hour("query_ts")
 
     def store(batch: DataFrame) -> None:
-        fresh = warehouse.unseen(tables.QUERY_LOG, distinct_requests(batch))
+        hours = StoredLookup(batch.select(hour.alias("hour")).distinct(), "hour")
+        ends = hours.rows.agg(F.unix_seconds(F.min("hour")), F.unix_seconds(F.max("hour")) + 3600)
+        is_near = F.col("query_ts").between(
+            *(F.timestamp_seconds(F.lit(end).cast("long")) for end in ends.first())
+        )
+
+        def logged() -> DataFrame:
+            near = warehouse.read_partitions(tables.QUERY_LOG, batch).where(is_near)
+            return hours.matching(near.withColumn("hour", hour))
+
+        fresh = without_stored(distinct_requests(batch), logged(), tables.QUERY_LOG.key)
         warehouse.append(tables.QUERY_LOG, fresh)
-        figures = monitoring.hourly_metrics(warehouse.read_partitions(tables.QUERY_LOG, batch))
-        warehouse.upsert(tables.HOURLY_METRICS, figures)
+        warehouse.upsert(tables.HOURLY_METRICS, monitoring.hourly_metrics(logged()))
 
     return for_each_batch(requests, store, progress)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from doclake.queries.catalog import all_queries
 from doclake.session import session_builder
@@ -22,7 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("doclake-tests")
         .master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -52,6 +54,8 @@ def snapshot(
     def folder(name: str) -> Path:
         if name in built:
             return write_snapshot(tmp_path_factory.mktemp(name), built[name]())
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
         return Path(os.environ["TEST_DATA_DIR"]) / name
 
     return folder
@@ -71,3 +75,17 @@ def result(spark: SparkSession, snapshot: Callable[[str], Path]) -> Callable[[st
         return all_queries()[query](spark, str(snapshot(data))).toArrow()
 
     return run
+
+
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> list[str]:
+    """The physical plan of every step that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans

@@ -1,7 +1,8 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -83,6 +84,29 @@ def landing_folder(folder: Path, files: Mapping[str, bytes], lines: Iterable[str
     return str(folder)
 
 
+def data_files(warehouse: Warehouse, table: Table | None = None) -> set[Path]:
+    """The Parquet files of a table, or of the whole warehouse."""
+    inside = f"{table.short_name}/**/" if table else ""
+    return set(Path(warehouse.root.removeprefix("file:")).rglob(f"{inside}*.parquet"))
+
+
+def compute_ahead(request: pytest.FixtureRequest, cached: Callable[[str, str], object]) -> None:
+    """Fill a cache for each ``query`` and ``data`` that the module's selected tests will ask for.
+
+    Small jobs mostly wait for Spark, so several run side by side. A failure shows in its own test.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and "query" in item.fixturenames
+    ]
+    for data in {case["data"] for case in cases}:
+        request.getfixturevalue("snapshot")(data)
+    with ThreadPoolExecutor(5) as pool:
+        for case in cases:
+            pool.submit(cached, case["query"], case["data"])
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}

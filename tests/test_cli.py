@@ -61,6 +61,7 @@ def test_from_a_generated_corpus_to_an_audited_answer(run, warehouse, tmp_path):
     )["logged"] == 1
     assert run("merge-feedback", events=events) == {"rated_requests": 1}
     assert run("sample", percent=100) == {"queued": 1}
+    assert run("evaluate")["questions"] == 0
     assert set(run("audit", entitlements=entitlements).values()) == {0}
 
     (logged,) = records(warehouse.read(tables.QUERY_LOG))
@@ -89,13 +90,18 @@ def test_the_layers_can_be_run_one_by_one(run, tmp_path):
     (tmp_path / "in" / "more.csv").write_text("header\nD9,nine.txt")
     folders = {"deliveries": tmp_path / "in", "output": tmp_path / "new"}
     assert run("apply-deliveries", manifest=manifest, **folders) == {"unchanged": 3, "inserted": 1}
+    (landing / "documents" / "nine.txt").write_text("A late document.")
+    assert run(
+        "update", source_folder=landing, deliveries=tmp_path / "in"
+    ) == {"kept": 3, "added": 1}
 
 
 @pytest.mark.parametrize("job", JOB_FEEDS)
 def test_every_stream_starts_and_ends_on_idle_feeds(run, tmp_path, job):
     for kind in JOB_FEEDS[job]:
         (tmp_path / kind).mkdir()
-    run("stream", job=job, feeds=tmp_path, checkpoint=tmp_path / "checkpoint")
+    (manifest := tmp_path / "metadata.csv").write_text("header")
+    run("stream", job=job, feeds=tmp_path, checkpoint=tmp_path / "checkpoint", manifest=manifest)
     assert (tmp_path / "checkpoint" / "metadata").exists()
 
 

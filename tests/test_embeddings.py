@@ -77,18 +77,51 @@ def test_a_callers_model_may_fail_on_single_texts(spark):
     assert outcomes == [("pending", 5.0), *[("error", None)] * 5, ("pending", 5.0)]
 
 
-def test_reindexing_keeps_fit_vectors_and_can_be_repeated(warehouse, awkward):
-    model = HashingModel("emb-v2", 64)
+def test_a_model_outage_fails_the_job_and_leaves_the_old_vectors(spark, warehouse):
+    def unreachable(texts):
+        raise ConnectionError("made-up outage")
+
+    chunks, dead = chunks_of(spark, "one", "two"), PythonModel("own", 2, lambda: unreachable)
+    indexing.embed_all(warehouse, chunks)
+    before = tuples(warehouse.read(tables.EMBEDDINGS))
+    for job in (indexing.embed_all, indexing.reindex):
+        with pytest.raises(Exception, match="made-up outage"):
+            job(warehouse, chunks, dead)
+    assert tuples(warehouse.read(tables.EMBEDDINGS)) == before != []
+
+
+def test_norms_of_extreme_vectors(spark):
+    vectors = [[3e-200, 4e-200], [3.0, -4.0], [3e200, 4e200]]
+    rows = [
+        {
+            "chunk_id": str(vector),
+            "embedding_dim": 2,
+            "embedding_vector": vector,
+            "indexed_ts": at(1),
+        }
+        for vector in vectors
+    ]
+    health = vector_status.vector_health(frame(spark, "chunk_vectors", rows))
+    assert values(health, "vector_norm") == pytest.approx([5e-200, 5, 5e200], rel=1e-15, abs=0)
+
+
+def test_reindexing_keeps_fit_vectors_and_ends_the_same_after_a_crash(warehouse, awkward):
+    model = HashingModel("stand-in", 64)
     before = vector_status.with_norm(awkward.vectors).select(*tables.EMBEDDINGS.columns)
     warehouse.append(tables.EMBEDDINGS, before)
-    plan = indexing.reindex(warehouse, awkward.chunks, model, at(30))
+    plan = indexing.reindex(warehouse, awkward.chunks, model, at(30), "emb-v2")
     after = tuples(warehouse.read(tables.EMBEDDINGS))
     fit = awkward.chunks.join(plan, "chunk_id", "left_anti")
     kept = vector_status.current_vectors(before).join(fit, "chunk_id", "left_semi")
     assert [row for row in after if row[-1] != at(30)] == tuples(kept) != []
+    assert {row[2] for row in after if row[-1] == at(30)} == {"stand-in"}
 
-    indexing.reindex(warehouse, awkward.chunks, model, at(30))
-    assert tuples(warehouse.read(tables.EMBEDDINGS)) == after
+    # An upsert that stops midway has stored some new rows and removed none of the old ones.
+    stopped = Warehouse.scratch(warehouse.spark, {tables.EMBEDDINGS: before})
+    written = warehouse.read(tables.EMBEDDINGS).where("embedding_model = 'stand-in'")
+    stopped.append(tables.EMBEDDINGS, materialize(written.limit(5)))
+    indexing.reindex(stopped, awkward.chunks, model, at(30), "emb-v2")
+    assert tuples(stopped.read(tables.EMBEDDINGS)) == after
 
 
 def test_rebuilding_the_index_doubles_nothing(warehouse, awkward):
@@ -111,6 +144,41 @@ def test_cells_hold_similar_vectors(indexed):
     assert mean_pair_cosine(cells.values()) > mean_pair_cosine([sum(cells.values(), [])]) + 0.05
 
 
+def test_every_model_is_clustered_and_larger_ones_are_searched_in_smaller_shares(spark):
+    draws, topics = np.random.default_rng(0), np.random.default_rng(1).standard_normal((60, 16))
+    sizes = {f"m{number}": 60 for number in range(7)} | {"s": 600, "t": 6_000, "u": 60_000}
+
+    def around_topics(count):
+        return draws.choice(topics, count) + 0.3 * draws.standard_normal((count, 16))
+
+    def as_rows(per_model, key, vector):
+        schema = f"{key} string, embedding_model string, embedding_dim int, {vector} array<double>"
+        rows = (
+            {key: f"{model}:{n}", "embedding_model": model, "embedding_dim": 16, vector: values}
+            for model, matrix in per_model.items()
+            for n, values in enumerate(matrix.tolist())
+        )
+        return materialize(frame(spark, schema, rows))
+
+    stored = {model: around_topics(size) for model, size in sizes.items()}
+    asked = {model: around_topics(40) for model in "stu"}
+    entries = as_rows(stored, "chunk_id", "embedding_vector")
+    cells = vector_index.train_cells(entries)
+    placed = dict(tuples(vector_index.assign_cells(entries, cells), "chunk_id", "cell"))
+    cell_of = {m: np.array([placed[f"{m}:{n}"] for n in range(size)]) for m, size in sizes.items()}
+    assert all(len(set(own)) > 4 for own in cell_of.values())
+
+    probes = vector_index.probed_cells(as_rows(asked, "query_id", "question_vector"), cells)
+    read = probes.toPandas().groupby("query_id")["cell"].apply(list)
+    shares = []
+    for model, questions in asked.items():
+        is_read = np.array([np.isin(cell_of[model], read[f"{model}:{n}"]) for n in range(40)])
+        nearest = np.argsort(-directions(questions) @ directions(stored[model]).T)[:, :5]
+        assert np.take_along_axis(is_read, nearest, 1).mean() >= 0.95
+        shares.append(is_read.mean())
+    assert shares[0] > 1.5 * shares[1] > 2.25 * shares[2]
+
+
 def test_the_index_returns_true_scores_and_nearly_all_exact_hits(result, snapshot):
     candidates = run_sql(snapshot("sf0.01"), sql_for("question_candidates")).to_pylist()
     cosines = {(row["query_id"], row["chunk_id"]): row["cosine"] for row in candidates}
@@ -132,7 +200,7 @@ def test_the_index_returns_true_scores_and_nearly_all_exact_hits(result, snapsho
 def test_probing_every_cell_is_exact_and_probing_one_still_fills_each_list(indexed):
     searches, entries, cells = indexed
     exact = retrieval.cosine_search(searches, entries)
-    assert tuples(vector_index.index_search(searches, entries, cells, 1.0)) == tuples(exact)
+    assert tuples(vector_index.index_search(searches, entries, cells, 100)) == tuples(exact)
     narrow = vector_index.index_search(searches, entries, cells, 0.001, oversampling=0)
     assert tuples(narrow) != tuples(exact)
     assert tuples(narrow, "query_id", "hit_rank") == tuples(exact, "query_id", "hit_rank")

@@ -6,6 +6,7 @@ All documents and people are made up for these tests.
 import hashlib
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from doclake.operators import history, synthetic, vector_status
 from doclake.plans import bronze, curation, gold, manifest, rebuild, silver
 from doclake.plans.corpus import generate_corpus
 from doclake.sources import tables
+from doclake.sources.archive import Archive
 from doclake.sources.folders import write_files
 from doclake.sources.manifest_csv import scan_manifest, write_manifest
 from tests.support import at, crashing, frame, landing_folder, records, tuples, values
@@ -109,6 +111,23 @@ def test_silver_is_rebuilt_from_bronze_with_one_stamp(warehouse, folder):
     assert {row[-1] for rows in (documents, pages, sections) for row in tuples(rows)} == {at(2)}
 
 
+def test_every_version_keeps_its_pages_after_its_file_is_revised_or_removed(warehouse, tmp_path):
+    archive = Archive(warehouse)
+
+    def ingest(content):
+        bronze.ingest_bronze(warehouse, landing_folder(tmp_path, {"one.txt": content}, LINES[:1]))
+        return {path: path.stat().st_ino for path in Path(archive.folder).glob("*/*")}
+
+    first, second, again = map(ingest, (b"old\fwords", b"new", b"old\fwords"))
+    assert len(first) == 1 and first.items() < second.items() and again == second
+    (tmp_path / "documents" / "one.txt").write_bytes(b"never ingested")
+    for archive_only in (False, True):
+        silver.build_silver(warehouse, f"{tmp_path}/metadata.csv", archive_only=archive_only)
+        assert values(warehouse.read(tables.SILVER_PAGES), "page_text") == ["new", "old", "words"]
+    verified = archive.verify(warehouse.read(tables.BRONZE)).where("stored_checksum = checksum")
+    assert values(verified, "stored_size_bytes") == [3, 9]
+
+
 def test_a_strict_silver_build_stops_at_an_unreadable_file(warehouse, folder):
     bronze.ingest_bronze(warehouse, folder)
     with pytest.raises(ValueError, match="broken.txt"):

@@ -1,6 +1,7 @@
 """The building blocks for skewed data give plain results, and plans keep their intended shape."""
 
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from doclake.operators import chunking, extraction, retrieval, tiles
+from doclake.functions.chunks import ChunkSize
+from doclake.operators import chunking, evaluation, extraction, retrieval, tiles
 from doclake.operators.synthetic import generate_manifest
 from doclake.queries.catalog import all_queries
 from doclake.queries.restated import sql_for
 from doclake.relational import graph, joins
 from doclake.relational.ordering import scan_groups
+from doclake.sources.snapshot import Snapshot
 from tests.support import assert_same_rows, configured, frame, run_sql, tuples
 
 AS_IF_LARGE = {
@@ -150,6 +153,33 @@ def test_grids_and_searches_need_no_cross_join(spark, snapshot, capsys, query):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_a_callers_filter_reaches_the_scan_of_the_chunks(spark, snapshot, capsys):
+    view = all_queries()["secured_chunks"](spark, str(snapshot("sf0.01")), ["u00001@corp.example"])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(view, capsys)
+    assert re.search(r"PushedFilters: \[.*business_unit.*sensitivity_level.*\], ReadSchema", plan)
+    assert "Join" not in plan
+
+
+def test_only_cited_texts_and_asked_terms_are_shuffled(spark, snapshot, stored_plans, capsys):
+    data = Snapshot(spark, str(snapshot("sf0.01")))
+    scoring = physical_plan(evaluation.score_answers(data.samples, data.chunks), capsys)
+    below_the_last_exchange = scoring.partition("chunk_text:string>")[0].rpartition(" Exchange ")[2]
+    assert "LeftSemi" in below_the_last_exchange
+
+    retrieval.keyword_search(retrieval.as_searches(data.questions), data.chunks, data.manifest)
+    (reading_texts,) = (plan for plan in stored_plans if "chunk_text" in plan)
+    above, _, below = reading_texts.rpartition(" Exchange ")
+    assert "chunk_text" not in above and "LeftSemi" in below
+
+
+def test_chunk_offsets_of_a_very_long_section(spark):
+    count = 200_000
+    texts = frame(spark, "text string", [{"text": "ab " * count}])
+    chunks = chunking.chunk_texts(texts, ChunkSize(1, 0))
+    assert chunks.where("start_char_offset = 3 * chunk_index").count() == count
+
+
 def test_a_document_with_very_many_sections_is_cut_whole(spark):
     count = 100_000
     texts = frame(spark, "text string", [{"text": "1.1 RULE\nkeep it\n" * count}])

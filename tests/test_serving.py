@@ -6,11 +6,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from doclake.operators import answering, retrieval
-from doclake.plans import governance, indexing, serving
+from doclake.operators import answering, retrieval, vector_status
+from doclake.plans import gold, governance, indexing, serving
 from doclake.queries.restated import sql_for
 from doclake.scratch import materialize
 from doclake.sources import tables
+from doclake.sources.inputs import Corpus
+from doclake.sources.snapshot import Snapshot
+from doclake.sources.warehouse import Warehouse
 from tests.support import crashing, frame, records, run_sql, tuples, values
 
 
@@ -59,6 +62,44 @@ def test_a_stale_index_leaks_nothing_and_no_request_is_logged_twice(warehouse, a
     assert not any(values(warehouse.read(tables.QUERY_LOG), "retrieved_chunk_ids"))
 
 
+def test_the_index_stays_true_through_rebuilds_relabelling_and_a_refresh(spark, snapshot):
+    data = Snapshot(spark, str(snapshot("sf0.01")))
+    stored = {tables.CHUNKS: data.chunks, tables.EMBEDDINGS: vector_status.with_norm(data.vectors)}
+    warehouse = Warehouse.scratch(spark, stored)
+
+    def raised(rows, third):
+        is_raised = F.pmod(F.hash("document_id"), 3) == third
+        level = F.when(is_raised, "restricted").otherwise(F.col("sensitivity_level"))
+        return rows.withColumn("sensitivity_level", level)
+
+    indexing.publish_index(warehouse, materialize(indexing.indexable_entries(data.corpus)))
+    indexing.build_index(warehouse, data.chunks, data.manifest, "emb-v2", 64)
+    gold.relabel_chunks(warehouse, raised(data.manifest, 0))
+    gold.refresh_gold(warehouse, data.landing, data.bronze)
+    corpus = Corpus(*map(warehouse.read, stored), data.manifest)
+    assert indexing.sync_index(warehouse, materialize(indexing.indexable_entries(corpus))) == 0
+
+    # Another third is raised behind the index's back, and each question is asked both ways.
+    strategy = F.explode(F.lit(["cosine_sql", "vector_index"]))
+    questions = data.questions.withColumn("retrieval_strategy", strategy).withColumn(
+        "query_id", F.concat("query_id", "retrieval_strategy")
+    )
+    corpus = corpus._replace(chunks=raised(corpus.chunks, 1))
+    serving.answer_questions(warehouse, questions, data.entitlements, corpus)
+    lists = [
+        ids for _, ids in tuples(
+            warehouse.read(tables.QUERY_LOG), "query_id", "retrieved_chunk_ids"
+        )
+    ]
+    exact, approximate = lists[::2], lists[1::2]
+    assert list(map(len, approximate)) == list(map(len, exact))
+    found = sum(len(set(best) & set(hits)) for best, hits in zip(exact, approximate))
+    assert found >= 0.95 * sum(map(len, exact)) > 500
+    assert governance.audit_retrievals(
+        warehouse, warehouse.read(tables.QUERY_LOG), corpus.chunks
+    ) == 0
+
+
 def prompts_for(spark, *questions):
     chunks = frame(
         spark,
@@ -76,11 +117,11 @@ def prompts_for(spark, *questions):
     return answering.build_prompts(answering.with_context(log, chunks))
 
 
-def test_the_offline_model_quotes_the_best_sentence(spark):
-    answers = answering.answer(prompts_for(spark, "When do keys rotate?"))
+def test_the_offline_model_quotes_the_best_sentence_or_abstains(spark):
+    answers = answering.answer(prompts_for(spark, "When do keys rotate?", "Who pays?"))
     assert tuples(answers, "response_text", "cited_chunk_ids", "confidence") == [
         ("Keys   rotate yearly. [CIT-03]", ["b"], 0.5),
-        (answering.NO_EVIDENCE_ANSWER, [], 0.0),
+        *[(answering.NO_EVIDENCE_ANSWER, [], 0.0)] * 2,
     ]
 
 
@@ -93,9 +134,10 @@ def test_a_language_models_draft_is_kept_only_if_it_is_grounded(spark):
     }
 
     def generate(prompts):
-        return [drafts[re.search(r"Question:\n(\w+)", prompt)[1]] for prompt in prompts]
+        asked = (re.search(r"Question:\n(\w+)", prompt) for prompt in prompts)
+        return [drafts[question[1] if question else "abstain"] for question in asked]
 
-    prompts = prompts_for(spark, *drafts, "raise")
+    prompts = prompts_for(spark, *(f"{kind} visitors" for kind in [*drafts, "raise"]))
     answers = answering.answer(prompts, answering.LanguageModel(lambda: generate))
     assert [text for _, text in tuples(answers, "query_id", "response_text")] == [
         drafts["abstain"],

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from doclake.scratch import materialize, scratch_path, scratch_scope
 from doclake.sources import folders, tables
-from doclake.sources.manifest_csv import read_manifest, scan_manifest, write_manifest
+from doclake.sources import warehouse as storage
+from doclake.sources.manifest_csv import (
+    read_deliveries,
+    read_manifest,
+    scan_manifest,
+    write_manifest,
+)
 from doclake.sources.tables import MANIFEST_COLUMNS, Partitioning, Table
 from doclake.sources.warehouse import Warehouse
 from tests.awkward import FILES
-from tests.support import at, configured, frame, tuples, values
+from tests.support import at, configured, data_files, frame, tuples, values
 
 NOTES = Table("raw.notes", "id int, ts timestamp, note string", ("id",), Partitioning.BY_DAY, "ts")
 
@@ -65,9 +71,9 @@ def test_a_manifest_reads_back_with_the_same_values(spark, awkward, tmp_path):
     )
 
 
-def test_any_text_without_line_ends_or_nul_survives_the_manifest_format(spark, tmp_path):
+def test_any_text_without_line_ends_survives_the_manifest_format(spark, tmp_path):
     rng = random.Random(4)
-    alphabet = [*'",\\# \t\x85a📄', "\N{BYTE ORDER MARK}", "null"]
+    alphabet = [*'",\\# \t\0\x85a📄', "\N{BYTE ORDER MARK}", "null"]
     rows = [
         {
             name: "".join(rng.choices(alphabet, k=rng.randint(0, 4))) or None
@@ -94,6 +100,51 @@ def test_manifest_lines_keep_their_order_across_splits(spark, tmp_path):
     assert numbered == [(number, str(number)) for number in range(1, 5001)]
 
 
+@pytest.mark.parametrize("split_bytes", [3, 1_000])
+def test_delivered_fields_stay_exactly_as_written_across_splits(
+    spark, tmp_path, monkeypatch, split_bytes
+):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", split_bytes)
+    text = '\r\n\nheader\r\n\ufeffD1,"a\0,b",\n\n" D1 ","",é\r\n#3,"say ""so""",x' + "," * 30
+    (tmp_path / "_odd.csv").write_bytes(text.encode())
+    (tmp_path / "empty.csv").touch()
+    lines = read_deliveries(spark, str(tmp_path))
+    assert tuples(lines, "row_no", "document_id", "file_name", "source_system") == [
+        (1, "\ufeffD1", "a\0,b", None),
+        (2, " D1 ", None, "é"),
+        (3, "#3", 'say "so"', "x"),
+    ]
+
+
+def test_changing_one_document_touches_one_bucket_while_a_huge_one_spreads(spark, warehouse):
+    lake = Warehouse(spark, warehouse.root, warehouse.prefix, buckets=16)
+    sizes = {f"D{number}": 20 for number in range(200)} | {"huge": 6_000}
+    rows = [
+        {"chunk_id": f"{document}:{index}", "document_id": document, "chunk_index": index}
+        for document, size in sizes.items()
+        for index in range(size)
+    ]
+    lake.overwrite(tables.CHUNKS, frame(spark, "published_chunks", rows))
+    per_bucket = spark.table(lake.name(tables.CHUNKS)).groupBy("bucket").count()
+    assert max(values(per_bucket, "count")) < 1_600
+
+    before = data_files(lake, tables.CHUNKS)
+    changed = frame(spark, "published_chunks", rows[:20]).withColumn("chunk_text", F.lit("new"))
+    assert lake.read_partitions(tables.CHUNKS, changed.limit(1)).count() < 2_000
+    lake.upsert(tables.CHUNKS, changed, changed.select("document_id"))
+    assert len({path.parent for path in before ^ data_files(lake, tables.CHUNKS)}) == 1
+    lake.delete(tables.CHUNKS, frame(spark, "document_id string", rows[-1:]))
+    assert lake.read(tables.CHUNKS).count() == 4_000
+
+
+def test_the_bucket_count_follows_the_stored_bytes(warehouse, awkward, monkeypatch):
+    at_first = warehouse.buckets
+    warehouse.overwrite(tables.CHUNKS, awkward.chunks)
+    stored = sum(path.stat().st_size for path in data_files(warehouse))
+    monkeypatch.setattr(storage, "BYTES_PER_BUCKET", stored // 100)
+    assert at_first < warehouse.buckets == 128
+
+
 def test_appending_new_rows_skips_stored_keys(spark, warehouse):
     assert warehouse.append_new(NOTES, notes(spark, (1, 1, "a"))) == 1
     assert warehouse.append_new(NOTES, notes(spark, (1, 1, "again"), (2, 1, "b"))) == 1
@@ -120,7 +171,7 @@ def test_an_upsert_finds_rows_after_the_bucket_count_has_changed(spark, warehous
     warehouse.overwrite(tables.CHUNKS, awkward.chunks.distinct())
     regrown = Warehouse(spark, warehouse.root, warehouse.prefix, warehouse.buckets + 5)
     changed = awkward.chunks.distinct().withColumn("chunk_text", F.lit("new"))
-    regrown.upsert(tables.CHUNKS, changed)
+    regrown.upsert(tables.CHUNKS, changed, changed.select("document_id", "chunk_id"))
     assert tuples(regrown.read(tables.CHUNKS)) == tuples(changed)
 
 
@@ -149,5 +200,6 @@ def test_scratch_files_lie_in_the_shared_folder_and_a_scope_removes_only_its_own
         inside = Path(scratch_path(spark, "probe"))
         spark.range(1).write.parquet(str(inside))
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and inside.exists()
-    assert not inside.parent.exists()
+        trial = Warehouse.scratch(spark, {NOTES: notes(spark, (1, 1, "a"))})
+    assert not inside.parent.exists() and not spark.catalog.databaseExists(f"{trial.prefix}raw")
     assert kept.count() == 3

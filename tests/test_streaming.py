@@ -1,14 +1,19 @@
 """Streams give the batch result whatever the order of arrival, across crashes and restarts."""
 
+import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from doclake.operators import audit, extraction, monitoring
+from doclake.operators import audit, extraction, monitoring, retrieval
+from doclake.plans.desk import Desk
+from doclake.plans.indexing import search_index
 from doclake.sources import tables
-from doclake.streaming import indexing, ingestion, serving
-from doclake.streaming.feeds import Progress, read_drops, read_feed
+from doclake.sources.inputs import Corpus
+from doclake.streaming import drop_folder, indexing, ingestion, serving
+from doclake.streaming.feeds import Progress, read_feed
 from tests.support import at, crashing, frame, tuples, values
 
 
@@ -75,16 +80,84 @@ def test_a_crash_between_two_silver_tables_doubles_nothing(spark, warehouse, fee
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/scope-*"))
 
 
-def test_streams_over_two_drop_folders_share_the_silver_tables(spark, warehouse, tmp_path):
-    for name in ("first 100%.txt", "second.txt"):
-        folder = tmp_path / name[:5]
-        folder.mkdir()
-        (folder / name).write_text("page")
-        drops, progress = read_drops(spark, str(folder)), Progress(f"{folder}-checkpoint")
-        ingestion.stream_silver(warehouse, drops, progress).awaitTermination()
-    assert values(warehouse.read(tables.FILE_PAGES), "file_name") == [
-        "first 100%.txt", "second.txt"
+def test_streams_over_two_feeds_share_the_silver_tables(spark, warehouse, tmp_path):
+    for name in ("first", "second"):
+        own = Feeds(spark, tmp_path / name)
+        own.send("landing_files", [{"file_name": name, "content": b"page"}])
+        ingestion.stream_silver(
+            warehouse, own.read("landing_files"), own.progress
+        ).awaitTermination()
+    assert values(warehouse.read(tables.FILE_PAGES), "file_name") == ["first", "second"]
+
+
+def test_a_drop_folder_loses_nothing_whatever_comes_when(warehouse, tmp_path):
+    def drop(path, content, day=1):
+        (file := tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+        os.utime(file, (at(day).timestamp(),) * 2)
+
+    def consume():
+        progress = Progress(f"{tmp_path}/checkpoint")
+        drop_folder.stream_drop_folder(warehouse, f"{tmp_path}/in", progress).awaitTermination()
+
+    drop("documents/.hidden", b"one page")
+    drop("documents/_empty", b"")
+    drop("deliveries/_new.csv", b"h\nD1,.hidden,,Risk\nD2,bad\n,nameless", day=9)
+    with crashing(warehouse, "upsert", tables.CURRENT_SECTIONS):
+        consume()
+    consume()
+    drop("documents/.hidden", b"TWO\fPAGES\nnow", day=2)
+    drop("documents/bad", b"\xff")
+    drop("deliveries/metadata.csv", b"h\nD1,_empty,,Legal\nD3,_empty,,Legal", day=5)
+    drop("metadata.csv", b"h\nD1,gone\nD3,gone\nD4,gone", day=20)
+    consume()
+    assert tuples(drop_folder.document_status(warehouse).drop("checksum", "sensitivity_level")) == [
+        ("D1", ".hidden", "Risk", "success", 2, 1, 3),
+        ("D2", "bad", None, "failure", 0, 0, 1),
+        ("D3", "_empty", "Legal", "success", 1, 1, 1),
+        ("D4", "gone", None, "missing_file", 0, 0, 0),
     ]
+    assert values(warehouse.read(tables.REJECTED_DELIVERIES), "file_name") == ["nameless"]
+
+
+def test_replies_are_flagged_and_logged_once_with_their_own_latency(spark, warehouse, feeds):
+    # The passages, people and questions are made up for the test.
+    passages = {"old": ("Keys rotate yearly.", [1.0, 0.0]), "new": ("Doors stay shut.", [0.0, 1.0])}
+    common = {"sensitivity_level": "public", "embedding_model": "m", "index_status": "ready"}
+    rows = [
+        {"chunk_id": name, "document_id": name, "chunk_text": text, "embedding_vector": vector}
+        | {"line_no": 1, "indexed_ts": at(1), "expiration_date": f"2024-06-0{day}", **common}
+        for day, (name, (text, vector)) in enumerate(passages.items(), start=4)
+    ]
+    kinds = ("published_chunks", "chunk_vectors", "manifest_rows")
+    rights = frame(spark, "user_entitlements", [{"principal": "me", "member_of": "admin"}])
+    desk = Desk(warehouse, rights, Corpus(*(frame(spark, kind, rows) for kind in kinds)))
+
+    def question(text, near, principal="me"):
+        asker = {"requester_principal": principal, "requester_role": "admin", "query_ts": at(5)}
+        wanted = {"question_text": text, "question_vector": passages[near][1], "top_k": 1}
+        return {"query_id": text} | asker | wanted | common
+
+    def consume(*questions):
+        feeds.send("pending_questions", list(questions))
+        serving.stream_replies(
+            desk, feeds.read("pending_questions"), feeds.progress
+        ).awaitTermination()
+
+    with crashing(warehouse, "append", tables.QUERY_LOG):
+        consume(question("keys expire", "old"), question("lunch", "old"))
+    consume(
+        question("doors", "new"), question("secrets", "new", "stranger"), question("lunch", "old")
+    )
+    replies, log = warehouse.read(tables.REPLIES), warehouse.read(tables.QUERY_LOG)
+    assert tuples(replies, "query_id", "retrieved_chunk_ids", "confidence", "flags") == [
+        ("doors", ["new"], 1.0, []),
+        ("keys expire", ["old"], 0.5, ["expired_source"]),
+        ("lunch", ["old"], 0.0, ["weak_evidence", "expired_source"]),
+        ("secrets", [], None, ["refused"]),
+    ]
+    assert tuples(log, "query_id", "latency_ms") == tuples(replies, "query_id", "latency_ms")
+    assert min(values(log, "latency_ms")) > 0
 
 
 def test_a_late_copy_of_a_chunk_is_not_embedded_again(warehouse, feeds, awkward):
@@ -113,7 +186,8 @@ def test_an_older_vector_neither_overwrites_nor_revives_an_entry(spark, warehous
 
     def consume():
         stream = feeds.read("chunk_vectors")
-        indexing.stream_index(warehouse, stream, chunks, "m", 1, feeds.progress).awaitTermination()
+        served = chunks, frame(spark, "manifest_rows", [])
+        indexing.stream_index(warehouse, stream, *served, "m", 1, feeds.progress).awaitTermination()
         return tuples(warehouse.read(tables.INDEX_ENTRIES), "chunk_id", "embedding_vector")
 
     send(("a", 5, [5.0]), ("b", 5, [5.0]), ("c", 5, [5.0]), ("unpublished", 5, [5.0]))
@@ -125,6 +199,33 @@ def test_an_older_vector_neither_overwrites_nor_revives_an_entry(spark, warehous
     assert consume() == [("a", [5.0]), ("c", [7.0])]
 
 
+def test_a_streamed_index_grows_its_cells_and_filters_by_type_and_date(spark, warehouse, feeds):
+    rows = [
+        {"chunk_id": f"c{n}", "document_id": f"D{n % 3}", "embedding_vector": [n - 150.0, 50.0]}
+        | {"sensitivity_level": "public", "embedding_model": "m", "index_status": "ready"}
+        | {"indexed_ts": at(1)}
+        for n in range(300)
+    ]
+    described = [("policy", "2020-01-01"), ("contract", "2024-01-01"), (" Policy", "2024-01-01")]
+    manifest = [
+        {"line_no": n, "document_id": f"D{n}", "document_type": kind, "effective_date": day}
+        for n, (kind, day) in enumerate(described)
+    ]
+    served = frame(spark, "published_chunks", rows), frame(spark, "manifest_rows", manifest)
+    feeds.send("chunk_vectors", rows[:1])
+    feeds.send("chunk_vectors", rows[1:])
+    stream = feeds.read("chunk_vectors")
+    indexing.stream_index(warehouse, stream, *served, "m", 2, feeds.progress).awaitTermination()
+    assert len(set(values(warehouse.read(tables.INDEX_ENTRIES), "cell"))) > 8
+
+    filters = {"doc_type": "policy", "effective_from": date(2023, 1, 1), "top_k": 2}
+    question = rows[0] | filters | {"query_id": "q", "question_vector": [0.0, 1.0]}
+    hits = search_index(
+        warehouse, retrieval.as_searches(frame(spark, "pending_questions", [question]))
+    )
+    assert tuples(hits, "hit_rank", "chunk_id") == [(1, "c149"), (2, "c152")]
+
+
 def test_late_and_repeated_requests_count_once_in_their_own_hour(warehouse, feeds, awkward):
     def consume():
         requests = feeds.read("query_log")
