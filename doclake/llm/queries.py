@@ -1,5 +1,6 @@
 """The corpus operators with their production settings, over a folder of ``<table>.parquet``."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def sql_for(query: Callable) -> str:
+    """A query restated as plain DuckDB SQL, for those whose result SQL can state."""
+    return (SQL_FOLDER / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that occurred before."""
     docs = read_table(spark, data_dir).select("doc_id", "text")

@@ -14,14 +14,14 @@ def folder(snapshot):
 
 
 @pytest.mark.parametrize(
-    "path", sorted(queries.SQL_FOLDER.glob("*.sql")), ids=lambda path: path.stem
+    "query", [queries.line_dedup, queries.embedding_components, queries.near_duplicate_components]
 )
-def test_query_matches_its_sql(spark, folder, path):
+def test_query_matches_its_sql(spark, folder, query):
     with duckdb.connect() as database:
         for name in ("documents", "embeddings"):
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = database.sql(path.read_text()).to_arrow_table()
-    assert_same_rows(getattr(queries, path.stem)(spark, folder).toArrow(), expected)
+        expected = database.sql(queries.sql_for(query)).to_arrow_table()
+    assert_same_rows(query(spark, folder).toArrow(), expected)
 
 
 def test_held_out_languages_are_right_and_their_labels_are_never_read(spark, folder, tmp_path):
