@@ -14,18 +14,22 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, pairwise
+from operator import add, mul
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclake.functions.vectors import is_sound
+from doclake.functions.arrays import collect_in_order
+from doclake.functions.vectors import is_sound, unit
 from doclake.llm.tasks import as_lists, over_groups
-from doclake.llm.tiles import TILE, block_of, in_tiles, least_reachable
+from doclake.llm.tiles import TILE, in_tiles, least_reachable
 from doclake.relational.graph import component_roots
 from doclake.relational.joins import StoredLookup, salted_join
+from doclake.relational.keyed import latest
 from doclake.scratch import materialize, materialize_measured
 
 MIN_COSINE = 0.95
@@ -35,6 +39,8 @@ CELL_VECTORS = 256
 BLOCK_VECTORS = 768
 
 _WINDOW_DEVIATIONS = 2.0
+_CENTRE_SAMPLE = 200
+_ROUNDING = 1e-9
 _SAME_VECTOR = ["vector_hash", "vector_check"]
 
 
@@ -81,14 +87,13 @@ def components(
     Nor do rows without an id, which are kept, or vectors of different lengths. Rows with one id
     count as one vector, the greatest sound one, and get the same result.
 
-    Equal vectors are searched once. A large group of unequal near copies is spread over many tiles,
-    but counting its links takes time in proportion to their number.
+    Equal vectors and tight groups of near copies cost linear time. A large group too loose to be
+    linked all through is spread over many tiles, and takes time in proportion to its pairs.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
-    vector = F.col("embedding").cast("array<double>")
     named = materialize(
-        embeddings.where(F.col("vec_id").isNotNull() & is_sound(vector))
+        embeddings.where(F.col("vec_id").isNotNull() & is_sound(_doubles("embedding")))
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("vector"))
         .withColumns(dict(zip(_SAME_VECTOR, (F.xxhash64("vector"), F.hash("vector")))))
@@ -142,26 +147,64 @@ def collision_counts(projected: np.ndarray, half_window: float) -> np.ndarray:
 
 
 def _search(distinct: DataFrame, calibration: Calibration) -> DataFrame:
-    """Per tile, each linked ``node`` with its number of ``links`` and a connected ``target``."""
-    members = distinct.select(
-        "node", "copies", "vector", F.posexplode(_cells(calibration)).alias("layout", "cell")
-    ).withColumn("bucket", F.xxhash64(F.size("vector"), "layout", "cell"))
-    crowded = (
-        members.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-        .where(F.col("blocks") > 1)
+    """Rows that give a ``node`` some of its ``links``, and a ``target`` that it is connected to."""
+    nodes = distinct.select("node", "copies", "vector")
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        dealt = rows.select("*", F.posexplode(_cells(calibration)).alias("layout", "cell"))
+        return dealt.withColumn(
+            "bucket", F.xxhash64(F.size("vector"), "layout", "cell")
+        ).drop("cell")
+
+    balls = materialize(_balls(in_cells(nodes), calibration))
+    members = in_cells(
+        nodes.join(balls.select("node", F.col("target").alias("ball")), "node", "left")
     )
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = StoredLookup(crowded, "bucket").join(members, "left", by="node")
     return over_groups(
-        in_tiles(
-            placed.withColumn("block", block_of("node", blocks)), blocks
-        ).drop("cell", "blocks"),
+        in_tiles(members, "node", "ball", F.lit(1 / BLOCK_VECTORS)),
         TILE,
         "node",
         partial(_tile_links, calibration=calibration),
         "node long, links long, target long",
+    ).unionByName(balls)
+
+
+def _balls(members: DataFrame, calibration: Calibration) -> DataFrame:
+    """The ``links`` inside tight groups of near copies, whose first ``node`` is the ``target``.
+
+    Vectors within half the threshold angle of one centre are all linked with each other, so their
+    pairs are counted without being formed. A vector tries the median of its most crowded cell.
+    """
+    size = F.col("count")
+    crowded = StoredLookup(members.groupBy("bucket").count().where(size > BLOCK_VECTORS), "bucket")
+    trying = materialize(latest(crowded.join(members, by="node"), "node", "count", "bucket"))
+    centres = (
+        trying.where(F.pmod(F.xxhash64("node"), size) < _CENTRE_SAMPLE)
+        .select("bucket", F.posexplode(unit(_doubles("vector"))).alias("axis", "value"))
+        .groupBy("bucket", "axis")
+        .agg(F.median("value").alias("value"))
+        .groupBy("bucket")
+        .agg(collect_in_order("axis", "value").alias("centre"))
+        .where(is_sound("centre"))
+        .withColumn("centre", unit("centre"))
+    )
+    cosine = F.aggregate(F.zip_with(unit(_doubles("vector")), "centre", mul), F.lit(0.0), add)
+    inside = materialize(
+        StoredLookup(centres, "bucket")
+        .join(trying, by="node")
+        .where(cosine > math.cos(math.acos(calibration.min_cosine) / 2) + _ROUNDING)
+        .select("bucket", "node", "copies")
     )
+    totals = inside.groupBy("bucket").agg(
+        F.sum("copies").alias("total"), F.min("node").alias("target")
+    )
+    return salted_join(inside, totals, "bucket", by="node", counted="total").select(
+        "node", (F.col("total") - F.col("copies")).alias("links"), "target"
+    )
+
+
+def _doubles(vector: str) -> Column:
+    return F.col(vector).cast("array<double>")
 
 
 def _cells(calibration: Calibration) -> Column:
@@ -215,7 +258,8 @@ def _verified_pairs(tile: pa.RecordBatch, calibration: Calibration) -> np.ndarra
     )
     if tile["low"][0] != tile["high"][0]:
         passing &= block[:, None] != block
-    pairs = np.array(np.nonzero(passing))
+    ball = pc.coalesce(tile["ball"], tile["node"]).to_numpy()
+    pairs = np.array(np.nonzero(passing & (ball[:, None] != ball)))
     for earlier in cells.T[: tile["layout"][0].as_py()]:
         pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
 

@@ -163,7 +163,9 @@ def _roots(sets: DataFrame, docs: DataFrame, search: _Search) -> DataFrame:
     roots = component_roots(_links(block_by_block, docs, search))
     if (most_blocks or 0) <= 1:
         return roots
-    rest = _unsettled_tiles(_labelled(members.where(F.col("blocks") > 1), roots), search)
+    crowded = materialize(_labelled(members.where(F.col("blocks") > 1), roots))
+    unsettled = materialize(crowded.join(_able_to_link(crowded, search), "doc_id", "left_semi"))
+    rest = in_tiles(unsettled, "doc_id", "component", _load())
     more, count = materialize_measured(_links(rest, docs, search), F.count("*"))
     return component_roots(more.union(roots)) if count else roots
 
@@ -194,31 +196,6 @@ def _bucket_members(sets: DataFrame, search: _Search) -> DataFrame:
     return shared.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
 
 
-def _unsettled_tiles(crowded: DataFrame, search: _Search) -> DataFrame:
-    """Tiles that cover every pair of a crowded bucket which could still join two components."""
-    crowded = materialize(crowded)
-    members = materialize(crowded.join(_able_to_link(crowded, search), "doc_id", "left_semi"))
-    load = F.col("load")
-    layout = materialize(
-        members.groupBy("bucket", "component")
-        .agg(F.sum(_load()).alias("load"), F.count("*").alias("size"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", F.struct(load, "component")).alias("largest"),
-            F.ceil(F.max(load)).alias("largest_blocks"),
-            F.ceil(F.sum(load) - F.max(load)).alias("other_blocks"),
-            F.sum("size").alias("left"),
-        )
-        .where(F.col("other_blocks") > 0)
-    )
-    in_largest, others = F.col("component") == F.col("largest"), F.col("other_blocks")
-    block = F.when(in_largest, others + block_of("doc_id", F.col("largest_blocks")))
-    placed = salted_join(members, layout, "bucket", by="doc_id", counted="left").withColumn(
-        "block", block.otherwise(block_of("doc_id", others)).cast("int")
-    )
-    return in_tiles(placed, others + F.when(in_largest, 0).otherwise(F.col("largest_blocks")))
-
-
 def _able_to_link(members: DataFrame, search: _Search) -> DataFrame:
     """The members with enough register values that occur in another component as well.
 

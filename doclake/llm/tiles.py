@@ -9,6 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doclake.relational.joins import salted_join
+from doclake.scratch import materialize
+
 TILE = ("bucket", "low", "high")
 
 
@@ -16,13 +19,37 @@ def block_of(member: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", member), blocks).cast("int")
 
 
-def in_tiles(members: DataFrame, partner_blocks: Column) -> DataFrame:
-    """Send each member to the tiles that its ``block`` forms with the first ``partner_blocks``."""
-    partner = F.explode(F.sequence(F.lit(0), partner_blocks.cast("int") - 1))
+def in_tiles(members: DataFrame, member: str, group: str, load: Column) -> DataFrame:
+    """Tiles that cover every pair of each ``bucket``, except perhaps those inside one ``group``.
+
+    ``load`` is the share of a block that a member takes. The largest group of a crowded bucket gets
+    blocks of its own, which never meet each other, so it costs linear time. Null is no group.
+    """
+    total, largest = F.sum("load"), F.max(F.when(F.col(group).isNotNull(), F.struct("load", group)))
+    settled = F.coalesce(largest["load"], F.lit(0))
+    crowded = materialize(
+        members.groupBy("bucket", group)
+        .agg(F.sum(load).alias("load"), F.count("*").alias("crowd"))
+        .groupBy("bucket")
+        .agg(
+            largest[group].alias("largest"),
+            F.ceil(settled).alias("largest_blocks"),
+            F.ceil(total - settled).alias("other_blocks"),
+            F.when(total > 1, F.sum("crowd")).alias("crowd"),
+        )
+        .where(F.col("crowd").isNotNull())
+    )
+    in_largest, others = F.col(group) == F.col("largest"), F.col("other_blocks")
+    own_block = F.when(in_largest, others + block_of(member, F.col("largest_blocks")))
+    partners = others + F.when(in_largest, 0).otherwise(F.col("largest_blocks"))
     return (
-        members.withColumn("partner", partner)
+        salted_join(members, crowded, "bucket", "left", by=member, counted="crowd")
+        .fillna({"other_blocks": 1, "largest_blocks": 0})
+        .where(others > 0)
+        .withColumn("block", own_block.otherwise(block_of(member, others)).cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners.cast("int") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner")
+        .select(*members.columns, "block", "low", "high")
     )
 
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from doclake.llm import embeddings
+from doclake.llm.tasks import over_groups
 from tests.llm.support import smallest_reachable, table
 from tests.support import tuples
 
@@ -43,6 +44,27 @@ def test_large_groups_across_many_tiles_equal_all_pairs(spark, as_if_large, monk
     assert tuples(found) == [(n, linked[n].sum(), root, n == root) for n, root in roots.items()]
 
 
+def test_a_large_tight_group_is_counted_without_forming_its_pairs(spark, monkeypatch):
+    draws, tiled_rows = np.random.default_rng(3), []
+    base = unit(draws.standard_normal((300, 32)))
+    crowd = turned(base[:1].repeat(10_000, axis=0), draws.uniform(0.993, 1, 10_000), draws)
+
+    def counting(rows, *arguments):
+        tiled_rows.append(rows.count())
+        return over_groups(rows, *arguments)
+
+    monkeypatch.setattr(embeddings, "over_groups", counting)
+    found = embeddings.components(
+        table(spark, SCHEMA, enumerate(np.vstack([base, crowd]).tolist()))
+    )
+    assert tuples(found.groupBy("n_links", "kept").count()) == [
+        (0, True, 299),
+        (10_000, False, 10_000),
+        (10_000, True, 1),
+    ]
+    assert tiled_rows[0] < 20 * len(crowd)
+
+
 def test_recall_right_at_the_threshold_follows_the_calibration(spark):
     draws = np.random.default_rng(2)
     base = unit(draws.standard_normal((2_000, 64)))
