@@ -5,19 +5,18 @@ the streaming search in ``viterbi``, which gives the same ids as that package.
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from doclake.functions.arrays import ColumnOrName
-from doclake.llm.tasks import BYTES_PER_SLICE, as_lists, over_texts, slices
+from doclake.functions.arrays import ColumnOrName, bind
+from doclake.llm.tasks import as_lists, over_texts
 from doclake.llm.viterbi import SPACE, StreamingViterbi, Vocabulary
 from doclake.llm.words import offsets_of
 
@@ -54,15 +53,9 @@ class Tokenizer:
             normalize = SentencePieceProcessor(model_proto=serialized).normalize
             search = StreamingViterbi(vocabulary)
 
-            def ids_of(text: str) -> np.ndarray:
-                ids = np.frombuffer(search.encode(normalize(text)), np.int32)
-                if vocabulary.byte_ids:
-                    return ids
-                return ids[(ids != vocabulary.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
-
             def encode(texts: list[str]) -> pa.Array:
-                encoded = list(map(ids_of, texts))
-                return as_lists(np.concatenate(encoded), offsets_of(list(map(len, encoded))))
+                lists = search.encode(list(map(normalize, texts)))
+                return lists if vocabulary.byte_ids else _one_per_run(lists, vocabulary.unknown_id)
 
             return encode
 
@@ -75,26 +68,16 @@ class Tokenizer:
         bytes that are not UTF-8 become U+FFFD. The model writes spaces as U+2581, so that character
         itself comes back as a space.
         """
-        spellings, unknown = self._spellings(), self._model.trainer_spec.unk_id
-        prefix = b" " if self._model.normalizer_spec.add_dummy_prefix else b""
-
-        def spell(lists: pa.ListArray) -> list[str | None]:
-            flat = lists.flatten().fill_null(unknown).to_numpy()
-            known = np.where((flat >= 0) & (flat < len(spellings)), flat, unknown)
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            joined = pc.binary_join(as_lists(spellings.take(known), offsets), b"").to_pylist()
-            return [
-                spelled.removeprefix(prefix).decode(errors="replace") if is_given else None
-                for spelled, is_given in zip(joined, lists.is_valid().to_pylist())
-            ]
-
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                sizes = 4 * batch.value_lengths().fill_null(0).to_numpy().astype(np.int64) + 1
-                for start, end in slices(sizes, BYTES_PER_SLICE):
-                    yield pa.array(spell(batch[start:end]), pa.string())
-
-        return F.arrow_udf(run, "string")(ids)
+        in_hex = [spelling.hex() for spelling in self._spellings()]
+        spellings = F.split(F.lit(",".join(in_hex)), ",")
+        unknown = in_hex[self._model.trainer_spec.unk_id]
+        spelled = F.transform(
+            ids, lambda number: F.coalesce(F.get(spellings, number), F.lit(unknown))
+        )
+        text = F.make_valid_utf8(F.unhex(F.array_join(spelled, "")).cast("string"))
+        if not self._model.normalizer_spec.add_dummy_prefix:
+            return text
+        return bind(text, lambda whole: F.substr(whole, whole.startswith(" ").cast("int") + 1))
 
     def vocabulary(self) -> Vocabulary:
         entries = list(enumerate(self._model.pieces))
@@ -108,7 +91,7 @@ class Tokenizer:
             byte_ids=tuple(by_byte[name] for name in sorted(by_byte)),
         )
 
-    def _spellings(self) -> pa.Array:
+    def _spellings(self) -> list[bytes]:
         fixed = {_Kind.CONTROL: b"", _Kind.UNKNOWN: self._model.trainer_spec.unk_surface.encode()}
 
         def spelling(entry: _Kind) -> bytes:
@@ -116,4 +99,12 @@ class Tokenizer:
                 return bytes([int(entry.piece.strip("<>"), 16)])
             return fixed.get(entry.type, entry.piece.replace(SPACE, " ").encode())
 
-        return pa.array(map(spelling, self._model.pieces), pa.binary())
+        return list(map(spelling, self._model.pieces))
+
+
+def _one_per_run(lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
+    """Neighbouring unknown characters share one id."""
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    is_kept = (ids != unknown_id) | (np.diff(ids, prepend=-1) != 0)
+    is_kept[offsets[offsets < len(ids)]] = True
+    return as_lists(ids[is_kept], offsets_of(is_kept)[offsets])

@@ -5,20 +5,31 @@ still be under way, which is never longer than the longest piece. Any final path
 of them. So once their backpointer paths all start with the same piece, its ids are committed and
 the search forgets everything before its end.
 
-What remains depends only on the uncommitted characters, so each step can be remembered. If no piece
-reaches across the start of a word, all paths converge there, and whole words are remembered too.
+What remains depends only on the uncommitted characters, so each step is worked out once and then
+looked up. If no piece reaches across the start of a word, all paths converge there, and all words
+can be streamed side by side.
 """
 
-import re
-import struct
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
-SPACE = "▁"
-REMEMBERED = 500_000
+import numpy as np
+import pyarrow as pa
+
+from doclake.llm.tasks import as_lists
+from doclake.llm.words import offsets_of
 
-_LONGEST_REMEMBERED_WORD = 32
+SPACE = "▁"
+REMEMBERED_STEPS = 600_000
+
+# A step leads from a boundary and a character to a boundary and some committed ids. Either pair is
+# held as one integer, with the boundary's number in the high bits.
+_SHIFT = 32
+_LOW = (1 << _SHIFT) - 1
+_END_OF_WORD = 0x110000
+_RECENT_STEPS = 1_000_003
+_FEW_WORDS = 16
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -35,13 +46,12 @@ class Vocabulary(NamedTuple):
 class _Boundary:
     """The end of some uncommitted characters, with the best path that leads to it."""
 
-    __slots__ = ("back", "piece", "score", "opening", "window", "steps")
+    __slots__ = ("back", "piece", "score", "opening", "window")
 
     def __init__(self, back: "_Boundary | None" = None, piece: str = "", score: float = 0) -> None:
         self.back, self.piece, self.score = back, piece, score
         self.opening = back and back.opening or piece
-        self.window: list[tuple[_Boundary, str]] = []
-        self.steps: dict[str, tuple[bytes, _Boundary]] = {}
+        self.window: tuple[_Boundary | str, ...] = ()  # each open piece's start and text so far
 
 
 class StreamingViterbi:
@@ -56,63 +66,93 @@ class StreamingViterbi:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._unfinished = {piece[:end] for piece in vocabulary.ids for end in range(1, len(piece))}
+        # Remembered boundaries share these strings, rather than each holding equal ones.
+        self._spellings = {text: text for text in (*self._unfinished, *vocabulary.ids)}
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in vocabulary.ids)
-        self._word = re.compile("(?s).+" if spans_words else f"{SPACE}*+[^{SPACE}]++|{SPACE}++")
-        self._words: dict[str, bytes] = {}
+        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in vocabulary.ids)
         self._forget()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text's pieces, as native 32-bit integers."""
-        remembered = self._words.get
-        return b"".join(
-            [remembered(word) or self._learn(word) for word in self._word.findall(text)]
-        )
-
-    def _learn(self, word: str) -> bytes:
-        ids = self._stream(word)
-        if len(self._words) >= REMEMBERED:
-            self._words.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._words[word] = ids
-        return ids
-
-    def _stream(self, text: str) -> bytes:
-        ids, boundary = bytearray(), self._start
-        for char in text:
-            try:
-                committed, boundary = boundary.steps[char]
-            except KeyError:
-                if self._step_count >= REMEMBERED:
-                    self._forget()
-                committed, boundary = self._step(boundary, char)
-            ids += committed
-        return b"".join([ids, *map(self._packed_ids, _path(boundary))])
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text's pieces."""
+        if len(self._steps) > REMEMBERED_STEPS:
+            self._forget()
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        text_starts = offsets_of(list(map(len, texts)))
+        is_space, is_cut = chars == ord(SPACE), np.zeros(len(chars) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & (not self._spans_words)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        starts = cuts + np.arange(len(cuts))
+
+        outputs = self._stream(np.insert(chars, cuts[1:], _END_OF_WORD), starts[:-1])
+        committed = pa.array(self._committed, pa.list_(pa.int32())).take(outputs)
+        offsets = committed.offsets.to_numpy()[starts[np.searchsorted(cuts, text_starts)]]
+        return as_lists(committed.values, offsets)
 
     def _forget(self) -> None:
-        self._start, self._step_count, self._neighbours = _Boundary(), 0, {}
-
-    def _step(self, boundary: _Boundary, char: str) -> tuple[bytes, _Boundary]:
-        """Read one character; gives the ids that it commits and the new last boundary."""
-        arcs = [(start, spelled + char) for start, spelled in boundary.window] + [(boundary, char)]
+        self._boundaries = [_Boundary()]
+        self._committed: list[tuple[int, ...]] = []
+        self._outputs: dict[tuple[int, ...], int] = {}
+        self._neighbours: dict[tuple[str, ...], bool] = {}
+        self._steps: dict[int, int] = {}
+        self._recent = np.full((_RECENT_STEPS, 2), -1)
+
+    def _stream(self, chars: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Read on from each place to the end of its word; gives what each character commits."""
+        outputs, states = np.empty(len(chars), np.int64), np.zeros_like(places)
+        while len(places) > _FEW_WORDS:
+            read = chars[places]
+            outcomes = self._outcomes(states | read)
+            outputs[places] = outcomes & _LOW
+            goes_on = read != _END_OF_WORD
+            places, states = places[goes_on] + 1, outcomes[goes_on] & ~_LOW
+        ends = np.flatnonzero(chars == _END_OF_WORD) + 1
+        for start, outcome in zip(places.tolist(), states.tolist()):
+            rest = chars[start : ends[np.searchsorted(ends, start, "right")]]
+            for place, char in enumerate(rest.tolist(), start):
+                outcome = self._outcome(outcome & ~_LOW | char)
+                outputs[place] = outcome & _LOW
+        return outputs
+
+    def _outcomes(self, steps: np.ndarray) -> np.ndarray:
+        """Look many steps up at once, in a table that has one slot for each of the recent ones."""
+        known, outcomes = self._recent.take(steps % _RECENT_STEPS, axis=0).T
+        missed = np.flatnonzero(known != steps)
+        distinct, copies = np.unique(steps[missed], return_inverse=True)
+        found = np.fromiter(map(self._outcome, distinct.tolist()), np.int64)
+        self._recent[distinct % _RECENT_STEPS] = np.column_stack([distinct, found])
+        outcomes[missed] = found[copies]
+        return outcomes
+
+    def _outcome(self, step: int) -> int:
+        if step not in self._steps:
+            state, ids = self._advance(self._boundaries[step >> _SHIFT], step & _LOW)
+            if ids not in self._outputs:
+                self._outputs[ids] = len(self._committed)
+                self._committed.append(ids)
+            self._steps[step] = state | self._outputs[ids]
+        return self._steps[step]
+
+    def _advance(self, boundary: _Boundary, code: int) -> tuple[int, tuple[int, ...]]:
+        """The boundary after one more character, and the ids that this commits."""
+        if code == _END_OF_WORD:
+            return 0, tuple(chain.from_iterable(map(self._ids, _path(boundary))))
+        char = chr(code)
+        longer = (self._spellings.get(spelled + char) for spelled in boundary.window[1::2])
+        arcs = [*zip(boundary.window[::2], longer), (boundary, char)]
         ending = [arc for arc in arcs[:-1] if arc[1] in self._vocabulary.ids] + arcs[-1:]
         reached = self._merged(ending) if self._vocabulary.by_merges else self._likeliest(ending)
-        reached.window = [arc for arc in arcs if arc[1] in self._unfinished]
-        if all(start.opening == reached.opening for start, _ in reached.window):
-            outcome = self._commit(reached)
-        else:
-            outcome = b"", reached
-        boundary.steps[char] = outcome
-        self._step_count += 1
-        return outcome
-
-    def _commit(self, reached: _Boundary) -> tuple[bytes, _Boundary]:
+        reached.window = sum((arc for arc in arcs if arc[1] in self._unfinished), ())
+        if any(start.opening != reached.opening for start in reached.window[::2]):
+            self._boundaries.append(reached)
+            return len(self._boundaries) - 1 << _SHIFT, ()
+
         opening, *rest = _path(reached)
-        ids, boundary = self._packed_ids(opening), self._start
+        ids, outcome = list(self._ids(opening)), 0
         for char in "".join(rest):
-            committed, boundary = boundary.steps.get(char) or self._step(boundary, char)
-            ids += committed
-        return ids, boundary
+            outcome = self._outcome(outcome & ~_LOW | ord(char))
+            ids += self._committed[outcome & _LOW]
+        return outcome & ~_LOW, tuple(ids)
 
     def _likeliest(self, arcs: list[tuple[_Boundary, str]]) -> _Boundary:
         scores = self._vocabulary.scores
@@ -129,11 +169,11 @@ class StreamingViterbi:
                 return _Boundary(start, piece)
         return _Boundary(*arcs[-1])
 
-    def _packed_ids(self, piece: str) -> bytes:
+    def _ids(self, piece: str) -> tuple[int, ...]:
         vocabulary = self._vocabulary
         if piece in vocabulary.ids or not vocabulary.byte_ids:
-            return struct.pack("i", vocabulary.ids.get(piece, vocabulary.unknown_id))
-        return b"".join(struct.pack("i", vocabulary.byte_ids[byte]) for byte in piece.encode())
+            return (vocabulary.ids.get(piece, vocabulary.unknown_id),)
+        return tuple(vocabulary.byte_ids[byte] for byte in piece.encode())
 
 
 def _path(boundary: _Boundary) -> list[str]:

@@ -1,6 +1,7 @@
 """The streaming search gives the ids of the ``sentencepiece`` package, and decoding undoes it."""
 
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +37,7 @@ def search():
 
 
 def ids_of(search, text):
-    return np.frombuffer(search.encode(text), np.int32).tolist()
+    return search.encode([text])[0].as_py()
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -61,11 +62,15 @@ def test_committed_pieces_are_a_likeliest_path(scores, text):
     assert "".join(path) == text and sum(map(scores.get, path)) == best[-1]
 
 
-def test_forgetting_in_the_middle_of_a_word_changes_nothing(package, monkeypatch):
-    monkeypatch.setattr(viterbi, "REMEMBERED", 7)
-    text = "internationalization of  tokenizers " * 3 + "a" * 500
-    fresh = StreamingViterbi(Tokenizer().vocabulary())
-    assert ids_of(fresh, package.normalize(text)) == package.encode(text)
+def test_many_words_side_by_side_in_a_search_that_keeps_forgetting(package, monkeypatch):
+    monkeypatch.setattr(viterbi, "REMEMBERED_STEPS", 7)
+    monkeypatch.setattr(viterbi, "_RECENT_STEPS", 11)
+    fresh, draws = StreamingViterbi(Tokenizer().vocabulary()), random.Random(0)
+    for _ in range(3):
+        texts = ["".join(draws.choices(PARTS, k=draws.randrange(40))) for _ in range(300)]
+        assert fresh.encode(
+            list(map(package.normalize, texts))
+        ).to_pylist() == package.encode(texts)
 
 
 def test_odd_rows_round_trip(spark, package):
