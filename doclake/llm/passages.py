@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.llm.chaining import Match, align, chains
-from doclake.llm.rows import beside, texts_of, unpacked
+from doclake.llm.rows import packed, texts_of, unpacked
 from doclake.llm.tasks import as_lists, as_structs, over_texts
 from doclake.llm.words import Words, offsets_of, ranges, shingles, spaced_alphabet, split_words
-from doclake.relational.joins import salted_join
+from doclake.relational.joins import StoredLookup, salted_join
 from doclake.scratch import materialize
 
 MIN_WORDS = 50
@@ -66,17 +66,23 @@ def cut_repeats(
     as they are, and a whole copy keeps only its outer white space. Repeated rows count once and get
     the same result. If one id has several texts, only the greatest is cut or serves as a source.
     """
-    found = find_repeats(docs, min_words, min_identity)
-    per_document = found.groupBy("doc_id", "version").agg(
-        F.sort_array(
-            F.collect_list(F.struct("start", "end", "source_id", "identity"))
-        ).alias("found")
+    identity = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")}
+    passage = F.struct("start", "end", "source_id", "identity")
+    found = materialize(
+        find_repeats(docs, min_words, min_identity)
+        .groupBy(*identity)
+        .agg(F.sort_array(F.collect_list(passage)).alias("found"))
+    )
+    # Only the texts that have a passage travel to meet it.
+    rows, affected = packed(docs, **identity), StoredLookup(found.select("doc_id"), "doc_id")
+    meeting = salted_join(
+        affected.matching(rows), found, list(identity), "left", by=F.spark_partition_id()
     )
-    rows = beside(docs, per_document, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
     has_repeats, text = F.col("found").isNotNull(), F.col("row.text")
     cut = over_texts(lambda: _cut, _CUT_TYPE, F.when(has_repeats, text), "found")
+    every_row = meeting.unionByName(affected.not_matching(rows), allowMissingColumns=True)
     return unpacked(
-        rows.withColumn("cut", cut),
+        every_row.withColumn("cut", cut),
         {
             "text": F.when(has_repeats, F.col("cut.text")).otherwise(text),
             "passages": F.col("cut.passages"),
