@@ -3,6 +3,7 @@
 The sequences are the *text*, in which passages are sought, and a *source* that came before it.
 """
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -164,5 +165,16 @@ def _extend(
             ):
                 if further > onward.get(diagonal, -1):
                     onward[diagonal] = further
+        ahead = step * best[0]
+        if not edits and _pairs(text, at + ahead, step, cost).isdisjoint(
+            _pairs(source, source_at + ahead, step, cost)
+        ):
+            break
         front, edits = onward, edits + 1
     return best
+
+
+def _pairs(words: Sequence[int], at: int, step: int, cost: float) -> set[tuple[int, int]]:
+    """The neighbouring words as far as an extension could get on single matches between edits."""
+    reach = 2 * math.ceil(cost * _MAX_DROP_EDITS / (cost - 2)) + 4
+    return set(pairwise(words[at : at + reach] if step > 0 else words[max(at - reach, 0) : at + 1]))

@@ -50,6 +50,16 @@ class _Excerpt(NamedTuple):
     text: str
 
 
+class _Hashed(NamedTuple):
+    """A text's words with their places, and the hashes of its k-mers and of its windows."""
+
+    words: list[int]
+    starts: np.ndarray
+    ends: np.ndarray
+    kmers: np.ndarray
+    windows: np.ndarray
+
+
 def cut_repeats(
     docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY
 ) -> DataFrame:
@@ -97,8 +107,8 @@ def find_repeats(
 
     Passages may overlap. ``version`` is the hash of the text that they lie in.
     """
-    if min_words < _SEEDED_WORDS or not 0.5 <= min_identity <= 1:
-        raise ValueError(f"min_words must be {_SEEDED_WORDS} or more, and min_identity 0.5 to 1")
+    if min_words < _SEEDED_WORDS or not 0.6 <= min_identity <= 1:
+        raise ValueError(f"min_words must be {_SEEDED_WORDS} or more, and min_identity 0.6 to 1")
     anchored = materialize(_anchors(docs))
     blocks = _source_blocks(anchored, docs, min_words)
     work = texts_of(docs, anchored).join(anchored, "doc_id").join(blocks, "doc_id", "left")
@@ -215,67 +225,86 @@ def _repeated_windows(windows: DataFrame) -> DataFrame:
 
 
 class _Aligner:
-    """Searches one document at a time against the excerpts of its sources."""
+    """Searches documents against the excerpts of their sources."""
 
     def __init__(self, min_words: int, min_identity: float) -> None:
         self._min_words, self._min_identity = min_words, min_identity
         self._alphabet = spaced_alphabet()
 
     def search(self, texts: list[str], anchors: pa.Array, blocks: pa.Array) -> list[tuple]:
+        excerpts = list(map(_excerpts, blocks.to_pylist()))
+        sources = self._hashed([excerpt.text for own in excerpts for excerpt in own])
         return [
-            self._search(text, [field.to_numpy() for field in own.values.flatten()], _excerpts(cut))
-            for text, own, cut in zip(texts, anchors, blocks.to_pylist())
+            self._search(text, np.array(seeds.values.flatten()), own, [next(sources) for _ in own])
+            for text, seeds, own in zip(self._hashed(texts), anchors, excerpts)
         ]
 
-    def _search(self, text: str, anchors: list[np.ndarray], excerpts: list[_Excerpt]) -> tuple:
-        words = split_words([text, *(excerpt.text for excerpt in excerpts)], self._alphabet)
-        own, *sources = (part.tolist() for part in np.split(words.hashes, words.bounds[1:-1]))
-        if len(own) < self._min_words:
+    def _hashed(self, texts: list[str]) -> Iterator[_Hashed]:
+        words = split_words(texts, self._alphabet)
+        runs = [shingles(words, width) for width in (SEED_WORDS, self._min_words)]
+        for row, origin in enumerate(words.origins):
+            own = slice(words.bounds[row], words.bounds[row + 1])
+            yield _Hashed(
+                words.hashes[own].tolist(),
+                words.starts[own] - origin,
+                words.ends[own] - origin,
+                *(hashes[bounds[row] : bounds[row + 1]] for hashes, bounds in runs),
+            )
+
+    def _search(
+        self, text: _Hashed, anchors: np.ndarray, excerpts: list[_Excerpt], sources: list[_Hashed]
+    ) -> tuple[list, list]:
+        """A document's passages, and the windows that may repeat a source it was not joined to."""
+        width, passages, is_cut = self._min_words, [], np.zeros(len(text.words), bool)
+        if len(text.words) < width:
             return [], []
-        starts, ends = words.starts - words.origins[0], words.ends - words.origins[0]
-        passages, is_cut = [], np.zeros(len(own), bool)
 
         def accept(start: int, end: int, excerpt: _Excerpt, identity: float) -> None:
-            if end - start >= self._min_words and not is_cut[start:end].all():
+            if end - start >= width and not is_cut[start:end].all():
                 is_cut[start:end] = True
-                passages.append((starts[start], ends[end - 1], excerpt.source_id, identity))
+                passages.append(
+                    (text.starts[start], text.ends[end - 1], excerpt.source_id, identity)
+                )
 
+        source_words = [source.words for source in sources]
         chained = [
             (chain, number)
-            for number, matches in enumerate(_matches(anchors, own, sources, excerpts))
+            for number, matches in enumerate(_matches(anchors, text.words, source_words, excerpts))
             for chain in chains(matches)
         ]
         for chain, number in sorted(chained, key=lambda pair: pair[0][0].start - pair[0][-1].end):
             if not is_cut[chain[0].start : chain[-1].end].all():
-                for found in align(chain, own, sources[number], self._min_identity):
+                for found in align(chain, text.words, source_words[number], self._min_identity):
                     accept(found.start, found.end, excerpts[number], found.identity)
 
-        windows, holders = self._windows(words)
-        for at in np.flatnonzero((holders >= 0) & _any_within(~is_cut, self._min_words)):
-            accept(at, at + self._min_words, excerpts[holders[at]], 1.0)
-        rest = np.flatnonzero((holders < 0) & ~self._have_new_seeds(words, anchored=anchors[-1]))
-        columns = windows[rest].view(np.int64), starts[rest], ends[rest + self._min_words - 1]
+        holders = _holders(text.windows, [source.windows for source in sources])
+        for at in np.flatnonzero((holders >= 0) & _any_within(~is_cut, width)):
+            accept(at, at + width, excerpts[holders[at]], 1.0)
+        has_new_seed = _any_within(
+            _selects_new_seed(text.kmers, anchors[-1]), width - _SEEDED_WORDS + 1
+        )
+        rest = np.flatnonzero((holders < 0) & ~has_new_seed)
+        columns = text.windows[rest].view(np.int64), text.starts[rest], text.ends[rest + width - 1]
         return passages, list(zip(*(values.tolist() for values in columns)))
 
-    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each of the document's windows, and an excerpt that has it, or -1."""
-        hashes, bounds = shingles(words, self._min_words)
-        own, theirs = hashes[: bounds[1]], hashes[bounds[1] :]
-        if not len(theirs):
-            return own, np.full(len(own), -1)
-        order = np.argsort(theirs)
-        nearest = order.take(np.searchsorted(theirs[order], own), mode="clip")
-        holders = np.searchsorted(bounds[2:], nearest + len(own), "right")
-        return own, np.where(theirs[nearest] == own, holders, -1)
-
-    def _have_new_seeds(self, words: Words, anchored: np.ndarray) -> np.ndarray:
-        """Whether each of the document's windows selects a seed's very first occurrence."""
-        hashes, bounds = shingles(words, SEED_WORDS)
-        selected = minimizers(hashes[: bounds[1]])
-        is_new = np.zeros(bounds[1], bool)
-        is_new[selected[np.unique(hashes[selected], return_index=True)[1]]] = True
-        is_new[anchored[anchored < len(is_new)]] = False
-        return _any_within(is_new[selected], self._min_words - _SEEDED_WORDS + 1)
+
+def _holders(hashes: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """For each hash, the number of one of the other arrays that has it, or -1."""
+    if not others:
+        return np.full(len(hashes), -1)
+    theirs = np.concatenate(others)
+    order = np.argsort(theirs)
+    nearest = order.take(np.searchsorted(theirs[order], hashes), mode="clip")
+    numbers = np.arange(len(others)).repeat(list(map(len, others)))
+    return np.where(theirs[nearest] == hashes, numbers[nearest], -1)
+
+
+def _selects_new_seed(kmers: np.ndarray, anchored: np.ndarray) -> np.ndarray:
+    """Whether each window of k-mers selects the very first occurrence of a seed."""
+    selected, is_new = minimizers(kmers), np.zeros(len(kmers), bool)
+    is_new[selected[np.unique(kmers[selected], return_index=True)[1]]] = True
+    is_new[anchored[anchored < len(kmers)]] = False
+    return is_new[selected]
 
 
 def _any_within(flags: np.ndarray, width: int) -> np.ndarray:
@@ -294,14 +323,14 @@ def _excerpts(blocks: list[dict] | None) -> list[_Excerpt]:
 
 
 def _matches(
-    anchors: list[np.ndarray], own: list[int], sources: list[list[int]], excerpts: list[_Excerpt]
+    anchors: np.ndarray, own: list[int], sources: list[list[int]], excerpts: list[_Excerpt]
 ) -> list[list[Match]]:
     """Each excerpt's anchors, checked against the words and joined where those between agree."""
     source_ids, source_places, places = anchors
     order = np.lexsort((places, places - source_places, source_ids))
     beginnings = [excerpt[:2] for excerpt in excerpts]
     found: list[list[Match]] = [[] for _ in excerpts]
-    for source_id, source_at, at in zip(*(field[order].tolist() for field in anchors)):
+    for source_id, source_at, at in anchors[:, order].T.tolist():
         number = bisect_right(beginnings, (source_id, source_at)) - 1
         if number < 0 or excerpts[number].source_id != source_id:
             continue
