@@ -16,7 +16,7 @@ from doclake.operators.manifest import attach_files, named_files
 from doclake.operators.silver import Silver
 from doclake.relational.joins import restrict
 from doclake.relational.keyed import latest
-from doclake.scratch import materialize
+from doclake.scratch import materialize, materialize_measured
 from doclake.sources import tables
 from doclake.sources.archive import Archive
 from doclake.sources.folders import with_content
@@ -144,26 +144,21 @@ def update_documents(
     run_ts = run_instant(run_ts)
     stated = [name for name in tables.CURRENT_DOCUMENTS.columns if name not in _DERIVED_FIELDS]
     wanted = materialize(silver.as_document_rows(wanted).select(stated))
-    stored = restrict(
-        warehouse.read_partitions(tables.CURRENT_DOCUMENTS, wanted), wanted, "document_id"
-    )
+    near = warehouse.read_partitions(tables.CURRENT_DOCUMENTS, wanted)
+    differing, count = materialize_measured(without_stored(wanted, near, stated), F.count("*"))
+    if not count:
+        return
     same_file = [*tables.VERSION_KEY, "file_name"]
-    due = materialize(
-        without_stored(wanted, stored, stated).join(
-            stored.select(*same_file, *SUMMARY_FIELDS), same_file, "left"
-        )
-    )
-    is_extracted, status = F.col("extraction_status").isNotNull(), F.col("extraction_status")
-    outputs = silver.extract(
-        silver.parse(Archive(warehouse).with_content(due.where(~is_extracted))), run_ts
-    )
+    summaries = restrict(near.select(*same_file, *SUMMARY_FIELDS), differing, same_file)
+    unread = differing.join(summaries, same_file, "left_anti")
+    outputs = silver.extract(silver.parse(Archive(warehouse).with_content(unread)), run_ts)
+    status = F.nvl2("checksum", "extraction_status", F.lit("missing_file"))
     documents = (
-        due.where(is_extracted)
+        differing.join(summaries, same_file)
         .withColumn("silver_updated_ts", F.lit(run_ts))
-        .unionByName(outputs.documents)
-        .withColumn("extraction_status", F.nvl2("checksum", status, F.lit("missing_file")))
+        .unionByName(outputs.documents.withColumn("extraction_status", status))
     )
-    _replace_current(warehouse, outputs._replace(documents=documents), due.where(~is_extracted))
+    _replace_current(warehouse, outputs._replace(documents=documents), outputs.documents)
 
 
 def _replace_current(warehouse: Warehouse, outputs: Silver, extracted: DataFrame) -> None:

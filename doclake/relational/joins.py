@@ -69,6 +69,9 @@ class StoredLookup:
             rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
         )
         self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
+        if not size:
+            # Lets the optimizer drop the join, and often the scan on its other side.
+            self.rows = self.rows.limit(0)
 
     def join(self, many: DataFrame, how: str = "inner", *, by: ColumnOrName) -> DataFrame:
         if self.is_small:

@@ -145,12 +145,19 @@ class Warehouse:
         leaves a repeat, which the next attempt removes, rather than a gap.
         """
         with scratch_scope(self.spark):
-            self._replace_rows(table, rows, stale)
+            if not self._partitions(table):
+                self.append(table, rows)
+                return
+            partitions = F.collect_set(table.partitioning.column)
+            rows, arriving = materialize_measured(self._laid_out(table, rows), partitions)
+            stale = rows.select(*table.key) if stale is None else stale
+            self._replace_rows(table, stale, rows, arriving)
 
     def delete(self, table: Table, stale: DataFrame) -> None:
         """Remove the stored rows that match a row of ``stale``."""
         if self._partitions(table):
-            self.upsert(table, self.read(table).where(F.lit(False)), stale)
+            with scratch_scope(self.spark):
+                self._replace_rows(table, stale, self._stored(table).limit(0), [])
 
     def _drop_scratch_databases(self) -> None:
         for database in {name.rpartition(".")[0] for name in self._registered}:
@@ -181,14 +188,11 @@ class Warehouse:
         if has_files and table.partitioning and self.table_format in ("parquet", "orc"):
             self.spark.catalog.recoverPartitions(name)
 
-    def _replace_rows(self, table: Table, rows: DataFrame, stale: DataFrame | None) -> None:
-        if not self._partitions(table):
-            self.append(table, rows)
-            return
-        partition = F.col(table.partitioning.column)
-        rows, arriving = materialize_measured(self._laid_out(table, rows), F.collect_set(partition))
-        stale = rows.select(*table.key) if stale is None else stale
-        doomed = StoredLookup(stale, stale.columns)
+    def _replace_rows(
+        self, table: Table, stale: DataFrame, rows: DataFrame, arriving: list
+    ) -> None:
+        """``rows`` are laid out already, and ``arriving`` lists their partitions."""
+        partition, doomed = F.col(table.partitioning.column), StoredLookup(stale, stale.columns)
         stored = self._stored_around(table, doomed.rows)
         touched = _distinct_values(doomed.matching(stored), partition)
         is_touched = partition.isin(touched)

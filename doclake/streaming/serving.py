@@ -37,9 +37,8 @@ def stream_query_log(
     def store(batch: DataFrame) -> None:
         hours = StoredLookup(batch.select(hour.alias("hour")).distinct(), "hour")
         ends = hours.rows.agg(F.unix_seconds(F.min("hour")), F.unix_seconds(F.max("hour")) + 3600)
-        is_near = F.col("query_ts").between(
-            *(F.timestamp_seconds(F.lit(end).cast("long")) for end in ends.first())
-        )
+        first, last = (F.timestamp_seconds(F.lit(end).cast("long")) for end in ends.first())
+        is_near = F.col("query_ts").between(first, last)
 
         def logged() -> DataFrame:
             near = warehouse.read_partitions(tables.QUERY_LOG, batch).where(is_near)
