@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.dates import run_instant
@@ -70,14 +70,14 @@ def indexable_entries(corpus: Corpus) -> DataFrame:
     return vector_entries(corpus, ("ready", "pending"))
 
 
-def publish_index(warehouse: Warehouse, entries: DataFrame, model: str | None = None) -> None:
+def publish_index(warehouse: Warehouse, entries: DataFrame, cleared: Column | None = None) -> None:
     """Cluster the spaces of the stored ``entries`` anew, in place of what the index had for them.
 
-    All else of ``model`` goes too. The entries of other spaces stay searchable.
+    Spaces that pass the test ``cleared`` go even without new entries. All others stay searchable.
     """
     cells = vector_index.train_cells(entries)
     renewed = StoredLookup(vector_index.spaces(cells).select(*SPACE, "regions"), SPACE)
-    is_replaced = F.col("regions").isNotNull() | F.col("embedding_model").eqNullSafe(model)
+    is_replaced = F.col("regions").isNotNull() | F.lit(cleared).eqNullSafe(True)
     old_entries, old_cells = (
         renewed.join(warehouse.read(table), "left", by="cell")
         for table in (tables.INDEX_ENTRIES, tables.INDEX_CELLS)
@@ -97,7 +97,8 @@ def build_index(
     usable = indexable_entries(Corpus(chunks, warehouse.read(tables.EMBEDDINGS), manifest))
     own = usable.where(vector_status.is_indexable(model, dim))
     entries, count = materialize_measured(own, F.count("*"))
-    publish_index(warehouse, entries, model)
+    is_own = (F.col("embedding_model") == model) & (F.col("embedding_dim") == dim)
+    publish_index(warehouse, entries, cleared=is_own)
     _mark_ready(warehouse, entries)
     return count
 
