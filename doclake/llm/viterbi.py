@@ -10,6 +10,7 @@ looked up. If no piece reaches across the start of a word, all paths converge th
 can be streamed side by side.
 """
 
+from array import array
 from collections.abc import Mapping, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -18,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 
 from doclake.llm.tasks import as_lists
-from doclake.llm.words import offsets_of
+from doclake.llm.words import offsets_of, ranges
 
 SPACE = "▁"
-REMEMBERED_STEPS = 600_000
+REMEMBERED_STEPS = 400_000
 
 # A step leads from a boundary and a character to a boundary and some committed ids. Either pair is
 # held as one integer, with the boundary's number in the high bits.
@@ -85,13 +86,14 @@ class StreamingViterbi:
         starts = cuts + np.arange(len(cuts))
 
         outputs = self._stream(np.insert(chars, cuts[1:], _END_OF_WORD), starts[:-1])
-        committed = pa.array(self._committed, pa.list_(pa.int32())).take(outputs)
-        offsets = committed.offsets.to_numpy()[starts[np.searchsorted(cuts, text_starts)]]
-        return as_lists(committed.values, offsets)
+        bounds = np.array(self._output_bounds)
+        counts = np.diff(bounds)[outputs]
+        ids = np.array(self._output_ids)[ranges(bounds[outputs], counts)]
+        return as_lists(ids, offsets_of(counts)[starts[np.searchsorted(cuts, text_starts)]])
 
     def _forget(self) -> None:
         self._boundaries = [_Boundary()]
-        self._committed: list[tuple[int, ...]] = []
+        self._output_ids, self._output_bounds = array("i"), array("q", [0])
         self._outputs: dict[tuple[int, ...], int] = {}
         self._neighbours: dict[tuple[str, ...], bool] = {}
         self._steps: dict[int, int] = {}
@@ -128,8 +130,9 @@ class StreamingViterbi:
         if step not in self._steps:
             state, ids = self._advance(self._boundaries[step >> _SHIFT], step & _LOW)
             if ids not in self._outputs:
-                self._outputs[ids] = len(self._committed)
-                self._committed.append(ids)
+                self._outputs[ids] = len(self._outputs)
+                self._output_ids.extend(ids)
+                self._output_bounds.append(len(self._output_ids))
             self._steps[step] = state | self._outputs[ids]
         return self._steps[step]
 
@@ -151,7 +154,8 @@ class StreamingViterbi:
         ids, outcome = list(self._ids(opening)), 0
         for char in "".join(rest):
             outcome = self._outcome(outcome & ~_LOW | ord(char))
-            ids += self._committed[outcome & _LOW]
+            output = outcome & _LOW
+            ids += self._output_ids[self._output_bounds[output] : self._output_bounds[output + 1]]
         return outcome & ~_LOW, tuple(ids)
 
     def _likeliest(self, arcs: list[tuple[_Boundary, str]]) -> _Boundary:
