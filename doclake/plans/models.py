@@ -112,7 +112,7 @@ def _classify(
         F.when(is_scorable, predicted).alias("predicted"),
         F.when(is_scorable, confidence).alias("confidence"),
     )
-    is_right = (F.col("predicted") == F.col("given")).cast("int")
+    is_right = F.when(F.col("given").isNotNull(), F.equal_null("predicted", "given")).cast("int")
     return _report(warehouse, name, path, scored, "accuracy", is_right, F.avg("value"))
 
 
