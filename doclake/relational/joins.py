@@ -42,16 +42,17 @@ def salted_join(
     """
     keys = key_list(keys)
     if _is_broadcastable(lookup):
-        hot = {}
-    elif counted:
+        return many.join(lookup, keys, how)
+    hashed = F.hash(*_comparable(keys, many, lookup))
+    if counted:
         counts = lookup if like is None else like
-        hot = _hot_keys(counts.select(F.hash(*keys), F.col(counted).alias("count")))
+        hot = _hot_keys(counts.select(hashed, F.col(counted).alias("count")))
     else:
-        hot = _hot_keys((many if like is None else like).groupBy(F.hash(*keys)).count())
+        hot = _hot_keys((many if like is None else like).groupBy(hashed).count())
     if not hot:
         return many.join(lookup, keys, how)
 
-    pieces = _pieces(keys, hot)
+    pieces = _pieces(hashed, hot)
     split = many.withColumn("_salt", F.pmod(F.xxhash64(by), pieces).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     if how == "inner":
@@ -94,6 +95,12 @@ def restrict(scanned: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     return StoredLookup(wanted.select(*key_list(keys)).distinct(), keys).matching(scanned)
 
 
+def _comparable(keys: list[str], left: DataFrame, right: DataFrame) -> list[Column]:
+    """The keys in types that both sides fit. Equal numbers of two types have different hashes."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(key).cast(field.dataType) for key, field in zip(keys, common)]
+
+
 def _is_broadcastable(rows: DataFrame) -> bool:
     """Spark's own test: whether the plan's estimated size is within the session's threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -112,10 +119,7 @@ def _hot_keys(counts: DataFrame) -> dict[int, list[int]]:
     return hot
 
 
-def _pieces(keys: list[str], hot: dict[int, list[int]]) -> Column:
-    hashed = f"hash({', '.join(f'`{key}`' for key in keys)})"
-    cases = (
-        f"WHEN {hashed} IN ({', '.join(map(str, hashes))}) THEN {pieces}"
-        for pieces, hashes in sorted(hot.items(), reverse=True)
-    )
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+def _pieces(hashed: Column, hot: dict[int, list[int]]) -> Column:
+    most_first = sorted(hot.items(), reverse=True)
+    cases = (F.when(hashed.isin(hashes), pieces) for pieces, hashes in most_first)
+    return F.coalesce(*cases, F.lit(1))

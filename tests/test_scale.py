@@ -61,6 +61,14 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, how):
     assert max(per_task.values()) < 0.25 * per_task.total()
 
 
+def test_a_hot_key_finds_its_match_of_a_wider_type(spark):
+    many = skewed(spark, 6_000).withColumn("key", F.col("key").cast("int"))
+    lookup = spark.range(3).toDF("key")
+    with configured(spark, AS_IF_LARGE):
+        joined = joins.salted_join(many, lookup, "key", by="id")
+        assert tuples(joined) == tuples(many.join(lookup, "key"))
+
+
 def test_every_one_of_hundreds_of_hot_keys_is_split(spark):
     hot_keys, rows_each = 300, 1_000
     key = F.when(F.col("id") < hot_keys * rows_each, F.col("id") % hot_keys).otherwise(F.col("id"))
