@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.arrays import ColumnOrName
+from doclake.relational import sieve
 from doclake.relational.keyed import Keys, key_list, spread, task_count
 from doclake.scratch import materialize_measured
 
@@ -80,14 +81,32 @@ class StoredLookup:
         return salted_join(many, self.rows, self.keys, how, by=by)
 
     def matching(self, scanned: DataFrame) -> DataFrame:
-        """The rows of a table scan whose key is in the lookup.
+        """The rows of a table scan whose key is in the lookup."""
+        return self._join_scan(scanned, "left_semi")
+
+    def not_matching(self, scanned: DataFrame) -> DataFrame:
+        return self._join_scan(scanned, "left_anti")
+
+    def beside(self, scanned: DataFrame) -> DataFrame:
+        """Every row of a table scan, with the lookup's columns or with nulls."""
+        return self._join_scan(scanned, "left")
+
+    def sift(self, scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part a table scan, without a shuffle, into rows that may match and rows that cannot."""
+        if self.is_small:
+            return self.matching(scanned), self.not_matching(scanned)
+        return sieve.sift(scanned, self.rows, _comparable(self.keys, scanned, self.rows))
+
+    def _join_scan(self, scanned: DataFrame, how: str) -> DataFrame:
+        """Only the rows that may match travel to meet a large lookup.
 
         Copies have no column to tell them apart, so hot keys are split by where they were read.
         """
-        return self.join(scanned, "left_semi", by=F.spark_partition_id())
-
-    def not_matching(self, scanned: DataFrame) -> DataFrame:
-        return self.join(scanned, "left_anti", by=F.spark_partition_id())
+        if self.is_small:
+            return scanned.join(F.broadcast(self.rows), self.keys, how)
+        possible, rest = self.sift(scanned)
+        joined = salted_join(possible, self.rows, self.keys, how, by=F.spark_partition_id())
+        return joined if how == "left_semi" else joined.unionByName(rest, allowMissingColumns=True)
 
 
 def restrict(scanned: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:

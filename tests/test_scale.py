@@ -14,7 +14,7 @@ from doclake.operators import chunking, evaluation, extraction, retrieval, tiles
 from doclake.operators.synthetic import generate_manifest
 from doclake.queries.catalog import all_queries
 from doclake.queries.restated import sql_for
-from doclake.relational import graph, joins
+from doclake.relational import graph, joins, sieve
 from doclake.relational.ordering import scan_groups
 from doclake.sources.snapshot import Snapshot
 from tests.support import assert_same_rows, configured, frame, run_sql, tuples
@@ -81,6 +81,33 @@ def test_every_one_of_hundreds_of_hot_keys_is_split(spark):
     assert tasks.groupby("key")["task"].nunique().min() > 4
 
 
+@pytest.mark.parametrize(
+    ("max_bits", "most_strays"), [(sieve.MAX_BITS, 0.01), (40_000, 0.25), (64, 1)]
+)
+def test_a_sieve_passes_every_stored_key_and_few_others(spark, monkeypatch, max_bits, most_strays):
+    monkeypatch.setattr(sieve, "MAX_BITS", max_bits)
+    parts = sieve.sift(spark.range(100_000), spark.range(0, 100_000, 10), [F.col("id")])
+    possible, rest = (part.toArrow()["id"].to_pylist() for part in parts)
+    assert sorted(possible + rest) == list(range(100_000))
+    assert all(key % 10 for key in rest)
+    assert len(possible) <= 10_000 + most_strays * 90_000
+
+
+def test_a_scan_meets_a_large_lookup_as_in_a_plain_join(spark, as_if_large):
+    scanned = skewed(spark, 2_000).withColumn("key", F.col("key").cast("int"))
+    rows = spark.createDataFrame([(0, "a"), (5, "b"), (5, "c"), (None, "d")], "key long, v string")
+    lookup = joins.StoredLookup(rows, "key")
+    ways = {"left_semi": lookup.matching, "left_anti": lookup.not_matching, "left": lookup.beside}
+    for how, join in ways.items():
+        assert tuples(join(scanned)) == tuples(scanned.join(rows, "key", how))
+
+
+def test_rows_are_sifted_where_they_are_read(spark, as_if_large, capsys):
+    for part in joins.StoredLookup(spark.range(50), "id").sift(spark.range(1_000)):
+        plan = physical_plan(part, capsys)
+        assert "BroadcastHashJoin" in plan and " Exchange " not in plan
+
+
 def test_scanning_groups_in_slices_equals_window_functions(spark, as_if_large):
     rows = skewed(spark, 5_000).withColumn("rare", F.when(F.col("id") % 1500 == 0, F.col("id")))
     rare, group = F.col("rare"), Window.partitionBy("key").orderBy("id")
