@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclake.llm.rows import packed, texts_of, unpacked
+from doclake.llm.rows import packed, unpacked, with_texts
 from doclake.llm.setsketch import REGISTER_TYPE, REGISTERS, likeliest_similarity, sketch
 from doclake.llm.tasks import as_lists, over_groups, over_texts, slices, text_slices
 from doclake.llm.tiles import TILE, block_of, in_tiles
@@ -232,7 +232,7 @@ def _links(tiled: DataFrame, docs: DataFrame, search: _Search) -> DataFrame:
         )
     )
     return over_groups(
-        plausible.join(texts_of(docs, plausible), "doc_id"),
+        with_texts(plausible, docs),
         TILE,
         "doc_id",
         partial(_confirmed_forest, search=search),

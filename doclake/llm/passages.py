@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.llm.chaining import Match, align, chains
-from doclake.llm.rows import packed, texts_of, unpacked
+from doclake.llm.rows import packed, unpacked, with_texts
 from doclake.llm.tasks import as_lists, as_structs, over_texts
 from doclake.llm.words import Words, offsets_of, ranges, shingles, spaced_alphabet, split_words
 from doclake.relational.joins import StoredLookup, salted_join
@@ -83,14 +83,12 @@ def cut_repeats(
         .groupBy(*identity)
         .agg(F.sort_array(F.collect_list(passage)).alias("found"))
     )
-    # Only the texts that have a passage travel to meet it.
-    rows, affected = packed(docs, **identity), StoredLookup(found.select("doc_id"), "doc_id")
-    meeting = salted_join(
-        affected.matching(rows), found, list(identity), "left", by=F.spark_partition_id()
-    )
+    # Only the texts that may have a passage travel to meet it.
+    affected, others = StoredLookup(found.select("doc_id"), "doc_id").sift(packed(docs, **identity))
+    meeting = salted_join(affected, found, list(identity), "left", by=F.spark_partition_id())
     has_repeats, text = F.col("found").isNotNull(), F.col("row.text")
     cut = over_texts(lambda: _cut, _CUT_TYPE, F.when(has_repeats, text), "found")
-    every_row = meeting.unionByName(affected.not_matching(rows), allowMissingColumns=True)
+    every_row = meeting.unionByName(others, allowMissingColumns=True)
     return unpacked(
         every_row.withColumn("cut", cut),
         {
@@ -111,7 +109,7 @@ def find_repeats(
         raise ValueError(f"min_words must be {_SEEDED_WORDS} or more, and min_identity 0.6 to 1")
     anchored = materialize(_anchors(docs))
     blocks = _source_blocks(anchored, docs, min_words)
-    work = texts_of(docs, anchored).join(anchored, "doc_id").join(blocks, "doc_id", "left")
+    work = with_texts(anchored, docs).join(blocks, "doc_id", "left")
 
     def prepare() -> Callable:
         return _Aligner(min_words, min_identity).search
@@ -193,9 +191,7 @@ def _source_blocks(anchored: DataFrame, docs: DataFrame, margin: int) -> DataFra
 
     blocks = over_texts(prepare, "array<struct<block long, words string>>", "text", "numbers")
     cut = materialize(
-        texts_of(docs, numbers)
-        .join(numbers, "doc_id")
-        .select(F.col("doc_id").alias("source_id"), F.inline(blocks))
+        with_texts(numbers, docs).select(F.col("doc_id").alias("source_id"), F.inline(blocks))
     )
     return (
         salted_join(wanted, cut, ["source_id", "block"], by="doc_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.arrays import ColumnOrName
-from doclake.relational.joins import StoredLookup, restrict
+from doclake.relational.joins import StoredLookup
 
 
 def draw(seed: int, *identity: ColumnOrName) -> Column:
@@ -14,10 +14,11 @@ def draw(seed: int, *identity: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / 2.0**53
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One ``text``, the greatest, for each ``doc_id`` in ``wanted``."""
-    chosen = restrict(docs.select("doc_id", "text"), wanted, "doc_id")
-    return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, each with one ``text`` of its ``doc_id``: the greatest."""
+    ids = StoredLookup(wanted.select("doc_id").distinct(), "doc_id")
+    possible, _ = ids.sift(docs.select("doc_id", "text"))
+    return possible.groupBy("doc_id").agg(F.max("text").alias("text")).join(wanted, "doc_id")
 
 
 def packed(rows: DataFrame, **keys: Column) -> DataFrame:
@@ -28,10 +29,9 @@ def packed(rows: DataFrame, **keys: Column) -> DataFrame:
 def beside(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
     """Every row, packed, with the columns of ``results`` that its ``keys`` find, or with nulls.
 
-    The rows are only shuffled if the results turn out too large to broadcast.
+    If the results turn out too large to broadcast, the rows that may have one are shuffled.
     """
-    lookup = StoredLookup(results, list(keys))
-    return lookup.join(packed(rows, **keys), "left", by=F.spark_partition_id())
+    return StoredLookup(results, list(keys)).beside(packed(rows, **keys))
 
 
 def unpacked(rows: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
