@@ -5,15 +5,20 @@ the last return the columns of their input, whatever others it has beside ``doc_
 ``lang``, ``source`` and ``n_chars``. An empty table stays empty, and texts are always read whole.
 """
 
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doclake import hadoop
 from doclake.functions.text import is_filled, token_count
 from doclake.llm import language, lines, mixing, near_duplicates
 from doclake.llm.pieces import Tokenizer
 from doclake.llm.queries import read_table
 from doclake.llm.rows import packed, unpacked
-from doclake.scratch import materialize
+from doclake.scratch import scratch_path, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +76,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each one's result is stored as Parquet and read again.
+
+    The results lie in ``work_folder``, by default a new one under ``spark.checkpoint.dir``. Given
+    the folder of an earlier run over the same documents, this goes on after its finished stages.
+    """
+    work_folder = work_folder or scratch_path(spark, "pipeline")
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = _stored_once(spark, f"{work_folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished attempt in ``folder``, or a new one, whose intermediate files go when it ends.
+
+    An attempt that was cut short is passed over and left as it is.
+    """
+    attempts = (f"{folder}/attempt-{number}" for number in count(1))
+    for path in attempts:
+        if hadoop.exists(spark, f"{path}/_SUCCESS"):
+            break
+        if not hadoop.exists(spark, path):
+            with scratch_scope(spark):
+                compute().write.parquet(path)
+            break
+    return spark.read.parquet(path)

@@ -2,11 +2,16 @@
 
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from doclake import hadoop
 from doclake.llm.pieces import Tokenizer
 from doclake.scratch import materialize
 from tests.llm.support import corpus, has_extras, speech
-from tests.support import records
+from tests.support import records, values
 
 
 def test_stages_one_by_one_on_odd_rows(spark):
@@ -50,6 +55,26 @@ def test_stages_one_by_one_on_odd_rows(spark):
     }
 
 
+def test_a_second_run_goes_on_after_the_finished_stages(spark, tmp_path, monkeypatch):
+    spark.range(6).write.parquet(str(tmp_path / "documents.parquet"))
+    steps = []
+
+    def evens(spark, docs, sf_dir):
+        step = materialize(docs.where("id % 2 = 0"))
+        steps.append(step.inputFiles()[0])
+        return step
+
+    def run_ending_with(value):
+        stages = [("evens", evens), ("last", lambda spark, docs, _: docs.select(value.alias("id")))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+
+    with pytest.raises(PySparkException, match="made-up crash"):
+        run_ending_with(F.raise_error("made-up crash").cast("long"))
+    assert values(run_ending_with(F.col("id") + 1), "id") == [1, 3, 5]
+    assert len(steps) == 1 and not hadoop.exists(spark, steps[0])
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
