@@ -4,10 +4,14 @@ from pyspark.sql import SparkSession
 
 # The jobs give the same results without these. Streaming state has one entry per chunk, which
 # belongs on disk rather than on the executors' heap. Recording the Python line behind every
-# column expression would take longer than running a small job.
+# column expression would take longer than running a small job. A job has many steps, so generated
+# classes are kept and shared with each stream's session, and plans are described briefly.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (

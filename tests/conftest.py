@@ -25,8 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("doclake-tests")
         .master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
