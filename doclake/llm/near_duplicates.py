@@ -7,8 +7,9 @@
 
 A crowded bucket is first searched block by block, with its first member in every block. That joins
 a large group of near copies in linear time. What is then still apart is searched in full, except
-for pairs inside the bucket's largest component and for documents that have too few registers in
-common with any other component. So no partner or candidate is ever capped.
+for pairs inside the bucket's largest component, for documents that have too few registers in common
+with any other component, and for those that have too many shingles to themselves. So no partner or
+candidate is ever capped.
 """
 
 import math
@@ -27,7 +28,7 @@ from doclake.llm.rows import packed, unpacked, with_texts
 from doclake.llm.setsketch import REGISTER_TYPE, REGISTERS, likeliest_similarity, sketch
 from doclake.llm.tasks import as_lists, over_groups, over_texts, slices, text_slices
 from doclake.llm.tiles import TILE, block_of, in_tiles
-from doclake.llm.words import SHINGLE_WORDS, ranges, shingle_sets, spaced_alphabet
+from doclake.llm.words import SHINGLE_WORDS, offsets_of, ranges, shingle_sets, spaced_alphabet
 from doclake.relational.graph import component_roots
 from doclake.relational.joins import StoredLookup, salted_join
 from doclake.scratch import materialize, materialize_measured
@@ -41,6 +42,8 @@ _ESTIMATE_SLACK = 5.2  # standard errors
 _PAIRS_AT_ONCE = 1 << 14
 _SAME_SET = ["set_hash", "sketch_hash"]
 
+_Counts = Column | np.ndarray | int
+
 
 class _Search(NamedTuple):
     threshold: Fraction
@@ -165,7 +168,7 @@ def _roots(sets: DataFrame, docs: DataFrame, search: _Search) -> DataFrame:
         return roots
     crowded = materialize(_labelled(members.where(F.col("blocks") > 1), roots))
     unsettled = materialize(crowded.join(_able_to_link(crowded, search), "doc_id", "left_semi"))
-    rest = in_tiles(unsettled, "doc_id", "component", _load())
+    rest = in_tiles(_within_reach(unsettled, docs, search), "doc_id", "component", _load())
     more, count = materialize_measured(_links(rest, docs, search), F.count("*"))
     return component_roots(more.union(roots)) if count else roots
 
@@ -220,6 +223,64 @@ def _able_to_link(members: DataFrame, search: _Search) -> DataFrame:
     )
 
 
+def _within_reach(members: DataFrame, docs: DataFrame, search: _Search) -> DataFrame:
+    """The members, without those that their own shingles keep from every link in their bucket.
+
+    Pages that fill in one template crowd a bucket with components, and are too alike for the
+    registers to rule out. A shingle that only one of them has lies in no intersection, but in each
+    of its unions. Counting those bounds the similarity exactly, in linear time.
+    """
+    tangled, count = materialize_measured(
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("crowd"), F.count_distinct("component").alias("components"))
+        .where(F.col("components") > BLOCK_DOCUMENTS),
+        F.count("*"),
+    )
+    if not count:
+        return members
+    inside, outside = (
+        salted_join(members, tangled, "bucket", how, by="doc_id", counted="crowd")
+        for how in ("left_semi", "left_anti")
+    )
+    texts = with_texts(materialize(inside.select("doc_id").distinct()), docs)
+    counted = materialize(
+        inside.join(_own_shingles(texts, search.width), "doc_id", "left").fillna({"own": 0})
+    )
+    fewest = materialize(
+        counted.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("own").alias("fewest"))
+    )
+    size = F.col("n_shingles")
+    return materialize(
+        salted_join(counted, fewest, "bucket", by="doc_id", counted="crowd")
+        .where(_reaches(size - F.col("own"), size + F.col("fewest"), search))
+        .select(members.columns)
+        .unionByName(outside)
+    )
+
+
+def _own_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """For each ``doc_id`` that has any, the number of shingles that no other of the texts has."""
+
+    def prepare() -> Callable[[list[str]], pa.Array]:
+        alphabet = spaced_alphabet()
+
+        def compute(batch: list[str]) -> pa.Array:
+            sets = shingle_sets(batch, alphabet, width)
+            return as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
+
+        return compute
+
+    shingle = F.explode(over_texts(prepare, "array<long>", "text"))
+    return (
+        texts.select("doc_id", shingle.alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+
+
 def _links(tiled: DataFrame, docs: DataFrame, search: _Search) -> DataFrame:
     """A spanning forest of each tile's confirmed links."""
     plausible = materialize(
@@ -304,5 +365,5 @@ def _are_alike(left: np.ndarray, right: np.ndarray, search: _Search) -> bool:
     return _reaches(shared, len(both) - shared, search)
 
 
-def _reaches(part: np.ndarray | int, whole: np.ndarray | int, search: _Search) -> np.ndarray | bool:
+def _reaches(part: _Counts, whole: _Counts, search: _Search) -> Column | np.ndarray | bool:
     return part * search.threshold.denominator >= whole * search.threshold.numerator

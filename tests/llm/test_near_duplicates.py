@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from doclake.llm import near_duplicates, setsketch
+from doclake.llm import near_duplicates, setsketch, tiles
 from doclake.llm.words import mix
 from tests.llm.support import corpus, has_extras, prose, smallest_reachable
 from tests.support import records, tuples, values
@@ -70,6 +70,23 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     assert tuples(found) == all_pairs(texts)
 
 
+def test_pages_of_one_template_are_told_apart_without_pairing_them(spark, monkeypatch):
+    paired = set()
+
+    def in_tiles(members, *layout):
+        paired.update(values(members, "doc_id"))
+        return tiles.in_tiles(members, *layout)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "in_tiles", in_tiles)
+    # With 90 shingles in common, pages that add 15 words each are right at the threshold.
+    added = [*[25] * 200, 16, 15, 15, 15]
+    texts = [[*prose("template", 94), *prose(number, count)] for number, count in enumerate(added)]
+    found = near_duplicates.components(corpus(spark, enumerate(map(" ".join, texts))))
+    assert tuples(found) == all_pairs(texts)
+    assert {201, 202, 203} <= paired and not paired & set(range(201))
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     texts = [None, "", " \n", "a b", "A\tb ", "a\xa0b", "É", "é"]
