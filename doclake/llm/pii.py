@@ -9,7 +9,9 @@ linear in the length of the text.
 import ipaddress
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -23,7 +25,9 @@ from doclake.llm.tasks import over_texts
 # Values that are recognized by their form alone, and those that need a scheme or a cue before them.
 BASE_KINDS = ("email", "ip", "card", "phone")
 CUED_KINDS = ("login", "ipv6", "iban", "ssn", "account", "local_phone", "street", "secret")
-KINDS = BASE_KINDS + CUED_KINDS
+# Values that a base kind passes over, mostly because another number runs into them.
+RECOVERED_KINDS = {"other_card": "card", "other_phone": "phone"}
+KINDS = (*BASE_KINDS, *CUED_KINDS, *RECOVERED_KINDS)
 
 # The words that announce each cued kind, or for streets follow it, in any ASCII case.
 CUES = {
@@ -48,6 +52,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DIGITS = re.compile(r"[0-9]+")
 _DOTTED_DIGITS = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
+_PRINTED_CARD = re.compile(
+    r"(?:[3-6][0-9]{3}([ -]?)(?:[0-9]{4}\1){2}[0-9]{4}|3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5})"
+    r"(?![0-9])"
+)
 _DIALLED = re.compile(r"[ ().0-9-]*")
 _LABEL_END = re.compile(r"(?i:[ _-]?(?:number|address|no|nr|id)\b)?[ \t\"'.:=#]{1,8}")
 _USER_AND_PASSWORD = re.compile(r"[^\s/:@]*+:[^\s/@]++(?=@)")
@@ -117,7 +125,8 @@ class Scanner:
     """Finds the anchors of a text and hands each to the parsers of its kinds."""
 
     def __init__(self) -> None:
-        anchors = {"@": ("email",), "+": ("phone",)} | dict.fromkeys(string.digits, ("ip", "card"))
+        anchors = {"@": ("email",), "+": ("phone", "other_phone")}
+        anchors |= dict.fromkeys(string.digits, ("ip", "card", "other_card"))
         anchors |= {cue: (kind,) for kind, cues in CUES.items() for cue in cues}
         self._automaton = ahocorasick.Automaton()
         for anchor, kinds in anchors.items():
@@ -125,14 +134,15 @@ class Scanner:
         self._automaton.make_automaton()
 
     def spans(self, text: str) -> list[Span]:
-        found, consumed = [], dict.fromkeys(KINDS, 0)
+        found, consumed, covered = [], dict.fromkeys(KINDS, 0), dict.fromkeys(KINDS, 0)
         for start, end, kinds in self._anchors(text):
             for kind in kinds:
                 if start >= consumed[kind] and (
                     reading := _PARSERS[kind](text, start, end, consumed[kind])
                 ):
                     consumed[kind] = reading.end
-                    if reading.is_valid:
+                    if reading.is_valid and reading.end > covered[RECOVERED_KINDS.get(kind, kind)]:
+                        covered[kind] = reading.end
                         found.append(Span(kind, reading.start, reading.end))
         return sorted(found, key=lambda span: KINDS.index(span.kind))
 
@@ -175,6 +185,23 @@ def _phone(text: str, start: int, end: int, _: int) -> _Reading | None:
     return _Reading(start, end + len(number), 8 <= len(_digits(number)) <= 15)
 
 
+def _other_card(text: str, start: int, *_: int) -> _Reading:
+    """15 or 16 digits, whole or grouped as cards print them, whatever numbers stand beside them."""
+    number = _PRINTED_CARD.match(text, start)
+    is_fraction = text[start - 1 : start] == "." and text[start - 2 : start - 1].isdigit()
+    if number and not is_fraction and _passes_luhn(_digits(number[0])):
+        return _Reading(*number.span(), True)
+    return _Reading(*_DIGITS.match(text, start).span(), False)
+
+
+def _other_phone(text: str, start: int, end: int, _: int) -> _Reading:
+    """As many of the spaced groups after a plus sign as one number can have."""
+    groups = _dialled(text, end).split(" ")
+    fitting = bisect_right(list(accumulate(len(_digits(group)) for group in groups)), 15)
+    number = " ".join(groups[:fitting]).rstrip(" ().-")
+    return _Reading(start, end + len(number), number[:1].isdigit() and len(_digits(number)) >= 8)
+
+
 def _login(text: str, _: int, end: int, __: int) -> _Reading | None:
     return _whole(_USER_AND_PASSWORD.match(text, end))
 
@@ -267,4 +294,6 @@ _PARSERS = {
     "local_phone": _labelled(_local_phone),
     "street": _street,
     "secret": _labelled(_secret),
+    "other_card": _other_card,
+    "other_phone": _other_phone,
 }

@@ -69,12 +69,28 @@ def test_cues_add_spans(scanner, text, kind, value):
     ] == [(kind, value)]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("+1 (555) 555-0100 192.0.2.7", {"ip": "192.0.2.7", "other_phone": "+1 (555) 555-0100"}),
+        ("4111 1111 1111 1111 12 29 123", {"other_card": "4111 1111 1111 1111"}),
+        ("order 90210 4111111111111111", {"other_card": "4111111111111111"}),
+        ("paid by 3782 822463 10005.", {"other_card": "3782 822463 10005"}),
+        ("4111111111111111, +4930555010", {"card": "4111111111111111", "phone": "+4930555010"}),
+    ],
+)
+def test_numbers_that_run_together_are_found_once(scanner, text, expected):
+    found = [(span.kind, text[span.start : span.end]) for span in scanner.spans(text)]
+    assert found == list(expected.items())
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "hotel 5550100123, accountant 1234567, a token gesture of secret admiration",
         "IBAN GB83 WEST 1234 5698 7654 32, SSN 000-12-3456, ip 12:30, http://host:80/a",
         "version 1.2.300.4 costs +1.50 on the 3 Main road @ noon",
+        "4111 1111 1111 1112, 0.378282246310005, +12345678901234567, 2001 2002 2003 2008 2009",
     ],
 )
 def test_look_alikes_are_left_alone(scanner, text):
