@@ -214,7 +214,7 @@ def test_text_search_ranks_as_brute_force_does(spark, result, snapshot, data):
         F.col("question_text").alias("chunk_text"),
     )
     texts = source.chunks.unionByName(questions, allowMissingColumns=True)
-    embedded = records(embed_chunks(texts, HashingModel(), at(1)).dropna())
+    embedded = records(embed_chunks(texts, HashingModel(), at(1)).dropna(subset="embedding_vector"))
     unit = {row["chunk_id"]: directions([row["embedding_vector"]])[0] for row in embedded}
     rankings = defaultdict(list)
     for row in run_sql(snapshot(data), sql_for("question_candidates")).to_pylist():
