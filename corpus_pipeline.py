@@ -31,7 +31,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred before, and the documents that this leaves blank.
+    """Delete the lines that occurred before, and the documents that this leaves blank.
 
     Shortened documents get a new ``n_chars``. All others pass unchanged, even if their text or id
     is null. Repeated rows do not repeat each other here; the next stage makes them one.

@@ -17,7 +17,7 @@ from doclake.llm.rows import beside, unpacked
 from doclake.relational.joins import salted_join
 from doclake.scratch import materialize
 
-MIN_RUN = 3
+MIN_RUN = 1
 
 _LINE_PADDING = " \t\r\f\v"
 
@@ -27,13 +27,14 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
 
     Lines end at LF and are compared without the ASCII white space around them. Blank lines do not
     count and do not end a run; those inside a deleted run go with it. "Before" means in a smaller
-    ``doc_id`` or further up in the same text, so the first occurrence of every line stays.
+    ``doc_id`` or further up in the same text, so the first occurrence of every line stays. By
+    default each line is a run of its own, so every repeated line goes and every blank one stays.
 
     Replaces ``text`` and adds ``n_lines_removed`` and ``removed_runs``, which has the first and
     last line of each run, counted from 0 in the old text.
 
     Null, empty and short texts and rows without an id stay as they are. A text that is repeated as
-    a whole becomes empty. Repeated rows count once and get the same result; different texts under
+    a whole becomes blank. Repeated rows count once and get the same result; different texts under
     one id are ordered by their hashes. The work is linear in the length of a text.
     """
     if min_run < 1:

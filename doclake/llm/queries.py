@@ -25,7 +25,7 @@ def sql_for(query: Callable) -> str:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
+    """Each document's text without the lines that occurred before."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     return lines.delete_repeated_runs(docs).drop("removed_runs")
 

@@ -1,20 +1,13 @@
--- A line goes if it lies in a stretch of three non-blank lines that occurred before.
+-- A line goes if it is not blank and occurred before.
 WITH lines AS (
   SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
   FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), filled AS (
   SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
   FROM lines WHERE content <> ''
-), stretches AS (
-  SELECT doc_id, number AS first_line, lead(number, 2) OVER w AS last_line,
-         [content, lead(content) OVER w, lead(content, 2) OVER w] AS contents
-  FROM filled WINDOW w AS (PARTITION BY doc_id ORDER BY number)
-), repeats AS (
-  SELECT * FROM stretches WHERE last_line IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, first_line) > 1
 ), removed AS (
-  SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS number, true AS is_gone
-  FROM repeats
+  SELECT doc_id, number, true AS is_gone FROM filled
+  QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
 ), rest AS (
   SELECT doc_id, count(is_gone) AS removed,
          coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_gone IS NULL), '') AS text

@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+import corpus_pipeline
+from doclake.llm import queries
 from doclake.llm.lines import delete_repeated_runs
 from doclake.scratch import materialize
 from tests.llm.support import corpus, has_extras
@@ -35,7 +37,21 @@ def test_equals_a_plain_scan_when_few_lines_recur_everywhere(spark, as_if_large,
     assert tuples(result, "doc_id", "text") == list(enumerate(plainly(texts, min_run)))
 
 
-def test_odd_rows_and_no_python(spark, stored_plans):
+def test_the_query_and_the_stage_delete_repeats_of_one_or_two_lines(spark, tmp_path):
+    texts = ["a\nb\nfooter", "own\nfooter", "a\nb\nend\nend", "footer"]
+    expected = list(enumerate(["a\nb\nfooter", "own", "end", ""]))
+    docs = corpus(spark, enumerate(texts))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text") == expected
+    staged = corpus_pipeline.delete_repeated_lines(spark, docs, "")
+    assert tuples(staged, "doc_id", "text") == expected[:3]
+
+
+@pytest.mark.parametrize(
+    ("min_run", "rest", "removed", "runs"),
+    [(1, "own\n\nend", 6, [(1, 1), (3, 5), (7, 8)]), (3, "own\nend\na\nb", 5, [(1, 5)])],
+)
+def test_odd_rows_and_no_python(spark, stored_plans, min_run, rest, removed, runs):
     long = "\n".join(f"line {number}" for number in range(30_000))
     rows = [
         (1, "a\nb\nc\nd"),
@@ -48,12 +64,12 @@ def test_odd_rows_and_no_python(spark, stored_plans):
         (6, long),
         (7, f"head\n{long}\ntail"),
     ]
-    result = materialize(delete_repeated_runs(corpus(spark, rows)))
+    result = materialize(delete_repeated_runs(corpus(spark, rows), min_run))
     assert tuples(result, "doc_id", "text", "n_lines_removed") == [
         (None, "a\nb\nc", 0),
         (1, "a\nb\nc\nd", 0),
         (1, "a\nb\nc\nd", 0),
-        (2, "own\nend\na\nb", 5),
+        (2, rest, removed),
         (3, "", 3),
         (4, None, 0),
         (5, "", 0),
@@ -61,7 +77,8 @@ def test_odd_rows_and_no_python(spark, stored_plans):
         (7, "head\ntail", 30_000),
     ]
     (second,) = records(result.where("doc_id = 2"))
-    assert second["removed_runs"] == [{"first_line": 1, "last_line": 5}] and has_extras(second)
+    assert second["removed_runs"] == [{"first_line": a, "last_line": b} for a, b in runs]
+    assert has_extras(second)
     assert len(stored_plans) > 1 and not re.search("Python|Pandas|InArrow", "".join(stored_plans))
 
 
