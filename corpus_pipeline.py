@@ -55,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that sources and languages are more even and topics stay as they are.
 
-    A null source or language counts among the rare ones. Null and empty texts weigh nothing, and
+    A null source or language is a value of its own. Null and empty texts weigh nothing, and
     repeated rows share their fate.
     """
     margins = mixing.flattened(mixing.cued_topic("text"))

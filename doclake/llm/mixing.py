@@ -3,11 +3,14 @@
 Spark sums the tokens of all documents into one cell per combination of values. Iterative
 proportional fitting (Deming and Stephan, 1940) rakes these cells to the margins, which gives a
 factor for each value. A document is then kept with the product of its factors as its probability.
+
+Every value has its own target and factor, however small it is. Up to ``LOCAL_CELLS`` cells are raked
+in memory, and more than that by the same steps as Spark jobs.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add, mul
 
 import numpy as np
@@ -16,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.arrays import ColumnOrName, bind, column
-from doclake.llm.rows import draw
-from doclake.scratch import materialize_measured
+from doclake.llm.rows import draw, packed, unpacked
+from doclake.relational.joins import StoredLookup
+from doclake.scratch import materialize, materialize_measured
 
-MIN_SHARE = 0.001
-MAX_CELLS = 1_000_000
+LOCAL_CELLS = 1_000_000
 
 # Lower-case cues for a coarse topic, for corpora that have no topic label of their own.
 TOPIC_CUES = {
@@ -34,6 +37,7 @@ GENERAL_TOPIC = "general"
 _TOLERANCE = 1e-9
 _MAX_SWEEPS = 500
 _MAX_FACTOR = 1e30
+_FIGURES = ("factor", "present", "target", "expected")
 
 
 @dataclass(frozen=True)
@@ -45,8 +49,7 @@ class Margin:
 
     Without ``shares``, each value's target follows its present share to the power ``exponent``: 1
     holds the mix and 0 evens it out. No share grows more than ``max_boost`` times, since the whole
-    sample shrinks by that much. Null and the values with less than ``MIN_SHARE`` of the tokens form
-    the pool, whose share does not grow.
+    sample shrinks by that much. Null is a value like any other.
     """
 
     value: ColumnOrName
@@ -59,41 +62,48 @@ class Margin:
 class Mixture:
     """Calibrated probabilities.
 
-    ``report`` has a row for each margin and value, null for the pool, with its ``factor`` and its
-    ``present``, ``target`` and ``expected`` share of the tokens. The last two differ if no sample
-    can meet all the targets; later margins then prevail.
+    ``levels`` has a table for each margin, with each value's ``factor`` and its ``present``,
+    ``target`` and ``expected`` share of the tokens. The last two differ if no sample can meet all
+    the targets; later margins then prevail.
     """
 
     margins: Mapping[str, Margin]
-    report: pd.DataFrame
-
-    def probability(self) -> Column:
-        factors = (self._factor(name, margin) for name, margin in self.margins.items())
-        return F.least(reduce(mul, factors), F.lit(1.0))
+    levels: Sequence[StoredLookup]
+
+    @cached_property
+    def report(self) -> pd.DataFrame:
+        """All of ``levels`` in memory, by ``margin`` and ``value``, which is null for a pool."""
+        parts = (
+            level.rows.select(
+                F.lit(name).alias("margin"), _value(*level.keys).alias("value"), *_FIGURES
+            )
+            for name, level in zip(self.margins, self.levels)
+        )
+        return reduce(DataFrame.union, parts).toArrow().to_pandas()
 
     def decide(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Add each row's ``probability`` and whether it is ``kept``; see ``sample``."""
-        probability = self.probability()
-        return docs.withColumns(
-            {"probability": probability, "kept": draw(seed, "doc_id") < probability}
-        )
+        outputs = {name: F.col(name) for name in ("probability", "kept")}
+        return unpacked(self._decided(docs, seed), outputs)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The kept rows, unchanged and without a shuffle.
+        """The kept rows, unchanged. They are shuffled only to meet factors too many to broadcast.
 
         The draw is a hash of ``doc_id``, so reruns and retried tasks keep the same rows. Rows with
         the same id, or without one, share their draw.
         """
-        return docs.where(draw(seed, "doc_id") < self.probability())
+        return unpacked(self._decided(docs, seed).where("kept"), {})
 
-    def _factor(self, name: str, margin: Margin) -> Column:
-        rows = self.report[self.report["margin"] == name]
-        factors = dict(zip(rows["value"], rows["factor"].tolist()))
-        pooled = F.lit(factors.pop(None, 1.0))
-        if not factors:
-            return pooled
-        named = F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values())))
-        return F.coalesce(named[column(margin.value).cast("string")], pooled)
+    def _decided(self, docs: DataFrame, seed: int) -> DataFrame:
+        rows = packed(docs, **_keys(self.margins), draw=draw(seed, "doc_id"), product=F.lit(1.0))
+        for level in self.levels:
+            rows = (
+                level.join(rows, "left", by="draw")
+                .withColumn("product", F.col("product") * F.coalesce("factor", F.lit(1.0)))
+                .drop(*_FIGURES)
+            )
+        probability = F.least("product", F.lit(1.0))
+        return rows.withColumns({"probability": probability, "kept": F.col("draw") < probability})
 
 
 def flattened(topic: ColumnOrName) -> dict[str, Margin]:
@@ -117,44 +127,22 @@ def calibrate(
     other cells make up for it. Without a budget it is as large as it can be without any cap.
 
     Documents with null or no tokens weigh nothing, and repeated rows weigh as often as they occur.
-    If there are no tokens at all, every probability is 1. The cells are bounded by the product of
-    the margins' values; more than ``MAX_CELLS`` is an error.
+    If there are no tokens at all, every probability is 1.
     """
-    names = [f"value_{number}" for number in range(len(margins))]
-    values = (column(margin.value).cast("string") for margin in margins.values())
+    keys = _keys(margins)
     sums, total = materialize_measured(
-        docs.select(*values, tokens)
-        .toDF(*names, "tokens")
-        .groupBy(names)
+        docs.select(*keys.values(), tokens)
+        .toDF(*keys, "tokens")
+        .groupBy(*keys)
         .agg(F.sum("tokens").cast("double").alias("tokens"))
         .where(F.col("tokens") > 0),
         F.sum("tokens"),
     )
-    frequent = _frequent_values(sums, names, total or 0)
-    pooled = (
-        F.when(F.col(name).isin(list(margin.shares or frequent[name])), F.col(name)).alias(name)
-        for name, margin in zip(names, margins.values())
-    )
-    cells = sums.groupBy(*pooled).agg(F.sum("tokens").alias("tokens")).limit(MAX_CELLS + 1)
-    cells = cells.toArrow().to_pandas().sort_values(names)
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the margins make more than {MAX_CELLS} cells")
-
-    weights = cells["tokens"].to_numpy() / (total or 1)
-    codes, levels = zip(*(pd.factorize(cells[name], use_na_sentinel=False) for name in names))
-    present = [np.bincount(code, weights) for code in codes]
-    targets = list(map(_targets, margins.values(), levels, present))
+    cells = sums.select(*keys, (F.col("tokens") / (total or 1)).alias("weight"))
+    levels = {key: _targets(cells, key, margin) for key, margin in zip(keys, margins.values())}
     kept_share = None if token_budget is None else token_budget / (total or 1)
-    factors = rake(weights, codes, targets, kept_share)
-    sampled = weights * np.minimum(_products(factors, codes), 1)
-    expected = [np.bincount(code, sampled) / (sampled.sum() or 1) for code in codes]
-    report = [
-        (name, None if pd.isna(value) else value, *figures)
-        for name, *columns in zip(margins, levels, factors, present, targets, expected)
-        for value, *figures in zip(*columns)
-    ]
-    headings = ["margin", "value", "factor", "present", "target", "expected"]
-    return Mixture(margins, pd.DataFrame(report, columns=headings))
+    fit = _rake_in_memory if cells.count() <= LOCAL_CELLS else _rake_in_spark
+    return Mixture(margins, list(map(StoredLookup, fit(cells, levels, kept_share), keys)))
 
 
 def rake(
@@ -193,37 +181,102 @@ def cued_topic(text: ColumnOrName, cues: Mapping[str, Sequence[str]] = TOPIC_CUE
     return bind(F.lower(F.coalesce(text, F.lit(""))), best)
 
 
-def _frequent_values(sums: DataFrame, names: list[str], total: float) -> dict[str, list[str]]:
-    """Each margin's values with ``MIN_SHARE`` of the tokens, so at most ``1 / MIN_SHARE``."""
-    found = (
-        sums.unpivot("tokens", names, "margin", "value")
-        .dropna()
-        .groupBy("margin", "value")
-        .agg(F.sum("tokens").alias("tokens"))
-        .where(F.col("tokens") >= MIN_SHARE * total)
-        .collect()
-    )
-    return {name: [row.value for row in found if row.margin == name] for name in names}
+def _keys(margins: Mapping[str, Margin]) -> dict[str, Column]:
+    """Each margin's value as a join key: behind a mark, or empty for null and for a pool."""
+    keys = {}
+    for number, margin in enumerate(margins.values()):
+        value = column(margin.value).cast("string")
+        if margin.shares:
+            value = F.when(value.isin(list(margin.shares)), value)
+        keys[f"key_{number}"] = F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+    return keys
+
 
+def _value(key: str) -> Column:
+    return F.when(F.col(key) != "", F.substr(key, F.lit(2)))
 
-def _targets(margin: Margin, values: pd.Index, present: np.ndarray) -> np.ndarray:
+
+def _targets(cells: DataFrame, key: str, margin: Margin) -> DataFrame:
+    """Each value of a margin with its ``present`` and its ``target`` share."""
+    values = materialize(cells.groupBy(key).agg(F.sum("weight").alias("present")))
     if margin.shares:
-        if min(margin.shares.values()) < 0:
+        shares = list(map(float, margin.shares.values()))
+        if min(shares) < 0:
             raise ValueError("target shares cannot be negative")
-        rest = max(1 - sum(margin.shares.values()), 0)
-        wanted = np.array([margin.shares.get(value, rest) for value in values], float)
-        return wanted / (wanted.sum() or 1)
-    wanted, limits = present**margin.exponent, present * np.where(
-        values.isna(), 1, margin.max_boost
-    )
-    targets, is_free = limits.copy(), np.ones(len(values), bool)
-    while is_free.any():
-        targets[is_free] = wanted[is_free] / wanted[is_free].sum() * (1 - targets[~is_free].sum())
-        if (targets <= limits).all():
+        named = F.map_from_arrays(F.lit(list(margin.shares)), F.lit(shares))
+        wanted = F.coalesce(named[_value(key)], F.lit(max(1 - sum(shares), 0.0)))
+        return values.withColumn("target", wanted / (values.agg(F.sum(wanted)).first()[0] or 1))
+
+    # What the values at their limit cannot take goes to the others, until no more reach theirs.
+    wanted, limit = F.col("present") ** margin.exponent, F.col("present") * margin.max_boost
+    scale, limited = 0.0, -1
+    while True:
+        is_limited = wanted * scale > limit
+        count, taken, free = values.agg(
+            F.count_if(is_limited),
+            F.sum(F.when(is_limited, limit)),
+            F.sum(F.when(~is_limited, wanted)),
+        ).first()
+        if count <= limited or not free:
+            return values.withColumn("target", F.least(wanted * scale, limit))
+        scale, limited = (1 - (taken or 0)) / free, count
+
+
+def _rake_in_memory(
+    cells: DataFrame, levels: Mapping[str, DataFrame], kept_share: float | None
+) -> list[DataFrame]:
+    held = cells.toArrow().to_pandas().sort_values(list(levels))
+    tables = {key: rows.toArrow().to_pandas().sort_values(key) for key, rows in levels.items()}
+    weights = held["weight"].to_numpy()
+    codes = [pd.Index(table[key]).get_indexer(held[key]) for key, table in tables.items()]
+    targets = [table["target"].to_numpy() for table in tables.values()]
+    factors = rake(weights, codes, targets, kept_share)
+    sampled = weights * np.minimum(_products(factors, codes), 1)
+    sampled /= sampled.sum() or 1
+    return [
+        cells.sparkSession.createDataFrame(
+            table.assign(factor=factor, expected=np.bincount(code, sampled)),
+            f"{key} string, present double, target double, factor double, expected double",
+        )
+        for (key, table), code, factor in zip(tables.items(), codes, factors)
+    ]
+
+
+def _rake_in_spark(
+    cells: DataFrame, levels: Mapping[str, DataFrame], kept_share: float | None
+) -> list[DataFrame]:
+    """The steps of ``rake`` over tables. Each cell carries the ``product`` of its factors."""
+    cap, scale = (np.inf, 1) if kept_share is None else (1.0, kept_share)
+    levels = {key: rows.withColumn("factor", F.lit(1.0)) for key, rows in levels.items()}
+    cells = cells.withColumn("product", F.lit(1.0))
+    weight, product, factor, reached = map(F.col, ("weight", "product", "factor", "reached"))
+    wanted = F.col("target") * scale
+    step = F.when(reached > 0, wanted / reached).otherwise(1.0)
+    for _ in range(_MAX_SWEEPS):
+        extremes = []
+        for key, rows in levels.items():
+            sums = cells.groupBy(key).agg(
+                F.sum(weight * F.least(product, F.lit(cap))).alias("reached")
+            )
+            steps = StoredLookup(
+                rows.join(sums, key).withColumns({"step": step, "factor": factor * step}), key
+            )
+            extremes.append(steps.rows.agg(F.max(F.abs(reached - wanted)), F.max(factor)).first())
+            levels[key] = steps.rows.drop("reached", "step")
+            cells = materialize(
+                steps.join(cells, by=F.struct(*levels)).select(
+                    *levels, weight, (product * F.col("step")).alias("product")
+                )
+            )
+        worst, greatest = np.max(extremes, axis=0)
+        if worst <= _TOLERANCE * scale or greatest > _MAX_FACTOR:
             break
-        is_free &= targets <= limits
-        targets = np.minimum(targets, limits)
-    return targets
+    if kept_share is None:
+        first, top = next(iter(levels)), cells.agg(F.max(product)).first()[0] or 1
+        levels[first], product = levels[first].withColumn("factor", factor / top), product / top
+    sampled = F.sum(weight * F.least(product, F.lit(1.0)))
+    expected = (sampled / (cells.agg(sampled).first()[0] or 1)).alias("expected")
+    return [rows.join(cells.groupBy(key).agg(expected), key) for key, rows in levels.items()]
 
 
 def _products(factors: Sequence[np.ndarray], codes: Sequence[np.ndarray]) -> np.ndarray:

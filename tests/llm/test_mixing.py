@@ -66,6 +66,26 @@ def test_tempering_bounds_the_boost_and_a_stray_row_does_not_shrink_the_sample(s
     assert (web, books) == pytest.approx((0.85 / 0.9 / 1.5, 1), abs=1e-4)
 
 
+def test_every_source_of_a_long_tail_is_tempered_by_its_own_share(spark):
+    sizes = np.array([600_000, *[990, 1_010] * 600])
+    docs = table(spark, SCHEMA, ((n, f"s{n}", "en", "", int(k)) for n, k in enumerate(sizes)))
+    decided = mixing.calibrate(docs, mixing.flattened("topic"), "tokens").decide(docs)
+    expected = sizes * [chance for _, chance in tuples(decided, "doc_id", "probability")]
+    assert expected / expected.sum() == pytest.approx(sizes**0.5 / (sizes**0.5).sum())
+
+
+@pytest.mark.parametrize("budget", [None, 900])
+def test_raking_in_spark_equals_raking_in_memory(spark, monkeypatch, budget):
+    rows = [(1, "web", "en", "", 900), (2, "web", None, "", 300)]
+    docs = table(spark, SCHEMA, [*rows, (3, "", "en", "", 301), (4, "", None, "", 100)])
+    margins = {"lang": Margin("lang", exponent=0.7), "source": Margin("source", {"web": 0.6})}
+    in_memory = mixing.calibrate(docs, margins, "tokens", budget)
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    in_spark = mixing.calibrate(docs, margins, "tokens", budget)
+    one, other = (m.report.set_index(["margin", "value"]).sort_index() for m in (in_memory, in_spark))
+    assert len(one) == 4 and np.allclose(one, other)
+
+
 @pytest.mark.parametrize(
     "rows", [[], [(None,) * 5, (1, "web", "en", "law", 0), (1, "web", "en", "law", 0)]]
 )
