@@ -5,8 +5,9 @@ The sequences are the *text*, in which passages are sought, and a *source* that
 
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 GAP_COST = 0.08
@@ -94,9 +95,16 @@ def chains(matches: Sequence[Match]) -> list[list[Match]]:
 
 
 def align(
-    chain: Sequence[Match], text: Sequence[int], source: Sequence[int], min_identity: float
+    chain: Sequence[Match],
+    text: Sequence[int],
+    source: Sequence[int],
+    min_identity: float,
+    min_words: int = 0,
 ) -> Iterator[Alignment]:
-    """Fill a chain's gaps, split it at the worst until it is alike enough, and extend its ends."""
+    """Fill a chain's gaps, split it at the worst until it is alike enough, and extend its ends.
+
+    What stays shorter than ``min_words`` is widened to that, if the identity allows it.
+    """
     gaps = [
         edit_distance(text[left.end : right.start], source[left.source_end : right.source_start])
         for left, right in pairwise(chain)
@@ -116,9 +124,13 @@ def align(
             text, source, head.start - 1, head.source_start - 1, -1, cost
         )
         after, after_edits = _extend(text, source, tail.end, tail.source_end, 1, cost)
-        yield Alignment(
+        found = Alignment(
             core.start - before, core.end + after, core.edits + before_edits + after_edits
         )
+        if found.end - found.start < min_words:
+            wider = _widened(core, head, tail, text, source, min_identity, min_words)
+            found = max(wider, key=lambda other: other.identity, default=found)
+        yield found
 
 
 def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
@@ -174,6 +186,61 @@ def _extend(
     return best
 
 
+def _widened(
+    core: Alignment,
+    head: Match,
+    tail: Match,
+    text: Sequence[int],
+    source: Sequence[int],
+    min_identity: float,
+    min_words: int,
+) -> Iterator[Alignment]:
+    """The alignments around a short ``core`` that are long enough and still alike enough."""
+    allowed = math.ceil(min_words * (1 - min_identity)) + 1
+    reach = min_words - (core.end - core.start) + allowed
+    start, source_start = max(head.start - reach, 0), max(head.source_start - reach, 0)
+    # An edit parts two pairs of neighbours at most, which rules out most cores at little cost.
+    ours = list(pairwise(text[start : tail.end + reach]))
+    theirs = Counter(pairwise(source[source_start : tail.source_end + reach]))
+    needed = min_words - 1 - 2 * allowed
+    if sum(map(theirs.__contains__, ours)) < needed or (Counter(ours) & theirs).total() < needed:
+        return
+    lefts = _reaches(
+        text[start : head.start][::-1], source[source_start : head.source_start][::-1], allowed
+    )
+    rights = _reaches(
+        text[tail.end : tail.end + reach],
+        source[tail.source_end : tail.source_end + reach],
+        allowed,
+    )
+    for (before, left_edits), (after, right_edits) in product(lefts, rights):
+        edits = core.edits + left_edits + right_edits
+        wider = Alignment(core.start - before, core.end + after, edits)
+        if wider.end - wider.start >= min_words and wider.identity >= min_identity:
+            yield wider
+
+
+def _reaches(text: Sequence[int], source: Sequence[int], allowed: int) -> list[tuple[int, int]]:
+    """The words and edits of the longest beginnings that align and end in two unchanged words."""
+    found, front = [(0, 0)], {0: 0}
+    for edits in range(allowed + 1):
+        onward: dict[int, int] = {}
+        for shift, begun in front.items():
+            words, limit = begun, min(len(text), len(source) - shift)
+            if words > limit:
+                continue
+            while words < limit and text[words] == source[words + shift]:
+                words += 1
+            if words - begun >= 2 or not edits:
+                found.append((words, edits))
+            for diagonal, further in (
+                (shift, words + 1), (shift - 1, words + 1), (shift + 1, words)
+            ):
+                onward[diagonal] = max(further, onward.get(diagonal, -1))
+        front = onward
+    return found
+
+
 def _pairs(words: Sequence[int], at: int, step: int, cost: float) -> set[tuple[int, int]]:
     """The neighbouring words as far as an extension could get on single matches between edits."""
     reach = 2 * math.ceil(cost * _MAX_DROP_EDITS / (cost - 2)) + 4

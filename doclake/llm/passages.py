@@ -7,24 +7,31 @@
 
 A passage can hide from this if each of its seeds first occurred in some shorter fragment. So the
 windows of ``min_words`` in which no seed is new, and that no source explains, are joined by their
-hashes at the end. With that, no exact repeat is missed.
+hashes next. With that, no exact repeat is missed.
+
+Minimizers are too sparse for edited passages, so what is still uncut is searched again with seeds
+that every passage shares with its source; see ``seeding``. Where an alignment comes near the edge
+of an excerpt, the whole source is fetched.
 """
 
 import string
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doclake.llm.chaining import Match, align, chains
+from doclake.llm.chaining import Alignment, Match, align, chains
 from doclake.llm.rows import packed, unpacked, with_texts
-from doclake.llm.tasks import as_lists, as_structs, over_texts
+from doclake.llm.seeding import BLOCK_WORDS, old_pieces, seed_shape
+from doclake.llm.tasks import as_lists, as_structs, over_texts, text_slices
 from doclake.llm.words import Words, offsets_of, ranges, shingles, spaced_alphabet, split_words
 from doclake.relational.joins import StoredLookup, salted_join
+from doclake.relational.keyed import spread
 from doclake.scratch import materialize
 
 MIN_WORDS = 50
@@ -32,11 +39,11 @@ MIN_IDENTITY = 0.8
 SEED_WORDS = 8
 SEED_WINDOW = 16
 
-_BLOCK_WORDS = 64
 _SEEDED_WORDS = SEED_WORDS + SEED_WINDOW - 1
-_FOUND_TYPE = """struct<
-    passages array<struct<start int, end int, source_id long, identity double>>,
-    windows array<struct<hash long, start int, end int>>>"""
+_SPAN = "start int, end int, first int, beyond int"
+_PASSAGES = f"passages array<struct<{_SPAN}, source_id long, identity double>>"
+_FOUND_TYPE = f"struct<{_PASSAGES}, windows array<struct<hash long, {_SPAN}>>>"
+_FURTHER_TYPE = f"struct<{_PASSAGES}, unfinished array<long>>"
 _CUT_TYPE = """struct<
     text string,
     passages array<struct<start int, end int, source_ids array<long>, identity double>>>"""
@@ -66,8 +73,8 @@ def cut_repeats(
     """Every row of ``docs``, without the passages that a document with a smaller id has.
 
     A passage has at least ``min_words`` words, of which at most ``1 - min_identity`` are edited.
-    Words lie between ASCII white space, and A to Z are lower-cased. Edited passages are found if
-    they share a seed with their source. Repeats inside one document are left alone.
+    Words lie between ASCII white space, and A to Z are lower-cased. An edited passage begins and
+    ends with two unchanged words. Repeats inside one document are left alone.
 
     Replaces ``text`` and adds ``passages``: the cut spans of the old text in code points, end
     exclusive, with their ``source_ids`` and least ``identity``. Passages that touch form one span.
@@ -107,8 +114,39 @@ def find_repeats(
     """
     if min_words < _SEEDED_WORDS or not 0.6 <= min_identity <= 1:
         raise ValueError(f"min_words must be {_SEEDED_WORDS} or more, and min_identity 0.6 to 1")
+    found = materialize(_by_minimizers(docs, min_words, min_identity))
+    shape = seed_shape(min_words, min_identity)
+    pieces = materialize(old_pieces(docs, shape))
+
+    def searched(blocks: DataFrame, cuts: DataFrame) -> DataFrame:
+        def prepare() -> Callable:
+            return _Aligner(min_words, min_identity).search_further
+
+        work = spread(with_texts(materialize(blocks), docs), "doc_id").join(cuts, "doc_id", "left")
+        more = over_texts(prepare, _FURTHER_TYPE, "text", "cuts", "blocks").alias("found")
+        return materialize(work.select("doc_id", F.xxhash64("text").alias("version"), more))
+
+    searches = [partial(_first_holders, least_shared=shape.least_shared)]
+    unfinished = []
+    for holders in searches:
+        cuts = _cuts(found)
+        aligned = searched(_source_blocks(holders(pieces, cuts), docs, min_words), cuts)
+        found = found.unionByName(_passages(aligned))
+        unfinished.append(aligned.select("doc_id", F.explode("found.unfinished").alias("source_id")))
+    pairs = materialize(reduce(DataFrame.union, unfinished).distinct())
+    if not pairs.isEmpty():
+        found = found.unionByName(_passages(searched(_whole_sources(pairs, docs), _cuts(found))))
+    return found.drop("first", "beyond")
+
+
+def _by_minimizers(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """All exact passages and most of the others, from the word ``first`` up to ``beyond``."""
     anchored = materialize(_anchors(docs))
-    blocks = _source_blocks(anchored, docs, min_words)
+    source_at = F.col("source_at")
+    spans = anchored.select("doc_id", F.inline("anchors")).withColumns(
+        {"first": source_at, "beyond": source_at + SEED_WORDS}
+    )
+    blocks = _source_blocks(spans, docs, min_words)
     work = with_texts(anchored, docs).join(blocks, "doc_id", "left")
 
     def prepare() -> Callable:
@@ -116,9 +154,41 @@ def find_repeats(
 
     found = over_texts(prepare, _FOUND_TYPE, "text", "anchors", "blocks").alias("found")
     aligned = materialize(work.select("doc_id", F.xxhash64("text").alias("version"), found))
-    passages = aligned.select("doc_id", "version", F.inline("found.passages"))
     windows = aligned.select("doc_id", "version", F.inline("found.windows"))
-    return passages.unionByName(_repeated_windows(windows))
+    return _passages(aligned).unionByName(_repeated_windows(windows))
+
+
+def _passages(aligned: DataFrame) -> DataFrame:
+    return aligned.select("doc_id", "version", F.inline("found.passages"))
+
+
+def _cuts(found: DataFrame) -> DataFrame:
+    """Each document's ``cuts``: the words of its passages, joined where they overlap or touch."""
+    in_order = Window.partitionBy("doc_id").orderBy("first", "beyond")
+    reached = F.max("beyond").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return materialize(
+        found.withColumn("opens", F.col("first") > reached)
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "number")
+        .agg(F.array(F.min("first"), F.max("beyond")).alias("cut"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("cut").alias("cuts"))
+    )
+
+
+def _uncut(spans: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The spans that still have a word outside their document's cuts."""
+    is_cut = F.exists("cuts", lambda cut: (cut[0] <= F.col("first")) & (F.col("beyond") <= cut[1]))
+    return spans.join(cuts, "doc_id", "left").where(F.col("cuts").isNull() | ~is_cut).drop("cuts")
+
+
+def _first_holders(pieces: DataFrame, cuts: DataFrame, least_shared: int) -> DataFrame:
+    """The spans in which a document's uncut seeds first occurred, if a passage's worth did."""
+    pair, first = ["doc_id", "source_id"], F.col("block") * BLOCK_WORDS
+    counted = pieces.withColumn("shared", F.sum("seeds").over(Window.partitionBy(pair)))
+    return _uncut(counted.where(F.col("shared") >= least_shared), cuts).select(
+        *pair, first.alias("first"), (first + BLOCK_WORDS).alias("beyond")
+    )
 
 
 def minimizers(hashes: np.ndarray) -> np.ndarray:
@@ -169,17 +239,21 @@ def _anchors(docs: DataFrame) -> DataFrame:
     )
 
 
-def _source_blocks(anchored: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
-    """For each document, the ``blocks`` of its sources within ``margin`` words of an anchor."""
-    source_at = F.col("anchor.source_at")
+def _whole_sources(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each document, ``blocks`` that each hold the whole text of one of its sources."""
+    texts = with_texts(pairs.select(F.col("source_id").alias("doc_id")).distinct(), docs)
+    whole = materialize(texts.select("doc_id", F.lit(0), "text").toDF("source_id", "block", "words"))
+    return _gathered(salted_join(pairs, whole, "source_id", by="doc_id"))
+
+
+def _source_blocks(spans: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
+    """For each document, the ``blocks`` within ``margin`` words of its spans of sources."""
     around = F.sequence(
-        F.floor(F.greatest(source_at - margin, F.lit(0)) / _BLOCK_WORDS),
-        F.floor((source_at + SEED_WORDS + margin) / _BLOCK_WORDS),
+        F.floor(F.greatest(F.col("first") - margin, F.lit(0)) / BLOCK_WORDS),
+        F.floor((F.col("beyond") + margin) / BLOCK_WORDS),
     )
     wanted = materialize(
-        anchored.select("doc_id", F.explode("anchors").alias("anchor"))
-        .select("doc_id", "anchor.source_id", F.explode(around).alias("block"))
-        .distinct()
+        spans.select("doc_id", "source_id", F.explode(around).alias("block")).distinct()
     )
     numbers = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("block").alias("numbers")
@@ -193,17 +267,18 @@ def _source_blocks(anchored: DataFrame, docs: DataFrame, margin: int) -> DataFra
     cut = materialize(
         with_texts(numbers, docs).select(F.col("doc_id").alias("source_id"), F.inline(blocks))
     )
-    return (
-        salted_join(wanted, cut, ["source_id", "block"], by="doc_id")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("source_id", "block", "words"))).alias("blocks"))
-    )
+    return _gathered(salted_join(wanted, cut, ["source_id", "block"], by="doc_id"))
+
+
+def _gathered(blocks: DataFrame) -> DataFrame:
+    block = F.struct("source_id", "block", "words")
+    return blocks.groupBy("doc_id").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
 
 
 def _blocks(texts: list[str], words: Words, chosen: pa.Array) -> Iterator[list[tuple[int, str]]]:
     for row, (text, numbers) in enumerate(zip(texts, chosen.to_pylist())):
         own = slice(*words.bounds[row : row + 2])
-        starts = [*(words.starts[own][::_BLOCK_WORDS] - words.origins[row]).tolist(), len(text)]
+        starts = [*(words.starts[own][::BLOCK_WORDS] - words.origins[row]).tolist(), len(text)]
         yield [(at, text[starts[at] : starts[at + 1]]) for at in numbers if at + 1 < len(starts)]
 
 
@@ -216,7 +291,8 @@ def _repeated_windows(windows: DataFrame) -> DataFrame:
     return (
         salted_join(windows, earliest, "hash", by=F.struct("doc_id", "start"), counted="count")
         .where(F.col("source_id") < F.col("doc_id"))
-        .select("doc_id", "version", "start", "end", "source_id", F.lit(1.0).alias("identity"))
+        .drop("hash", "count")
+        .withColumn("identity", F.lit(1.0))
     )
 
 
@@ -235,9 +311,57 @@ class _Aligner:
             for text, seeds, own in zip(self._hashed(texts), anchors, excerpts)
         ]
 
-    def _hashed(self, texts: list[str]) -> Iterator[_Hashed]:
+    def search_further(self, texts: list[str], cuts: pa.Array, blocks: pa.Array) -> list[tuple]:
+        """The passages that add to each text's cuts, and the sources whose excerpts fell short."""
+        head = seed_shape(self._min_words, self._min_identity).head
+        excerpts = list(map(_excerpts, blocks.to_pylist()))
+        flat = pa.array([excerpt.text for own in excerpts for excerpt in own], pa.large_string())
+        sources = (source for _, part in text_slices(flat) for source in self._hashed(part, head))
+        results = []
+        for text, spans, own in zip(self._hashed(texts, head), cuts.to_pylist(), excerpts):
+            is_cut = np.zeros(len(text.words), bool)
+            for first, beyond in spans or ():
+                is_cut[first:beyond] = True
+            results.append(self._search_further(text, is_cut, zip(own, sources), head))
+        return results
+
+    def _search_further(
+        self,
+        text: _Hashed,
+        is_cut: np.ndarray,
+        sources: Iterator[tuple[_Excerpt, _Hashed]],
+        head: int,
+    ) -> tuple[list, list]:
+        width, passages, unfinished = self._min_words, [], set()
+        order = np.argsort(text.kmers)
+        for excerpt, source in sources:
+            is_aligned = np.zeros_like(is_cut)
+            for chain in chains(_common_runs(text, order, source, head)):
+                if is_aligned[chain[0].start : chain[-1].end].all():
+                    continue
+                for found in [
+                    *align(chain, text.words, source.words, self._min_identity, width),
+                    *(Alignment(match.start, match.end, 0) for match in chain),
+                ]:
+                    start, end, _ = found
+                    if end - start < width:
+                        continue
+                    is_aligned[start:end] = True
+                    if not is_cut[start:end].all():
+                        is_cut[start:end] = True
+                        passages.append(_passage(text, start, end, excerpt, found.identity))
+                    before = min(match.source_start - match.start for match in chain) + start
+                    reached = max(match.source_start - match.start for match in chain) + end
+                    goes_on = len(source.words) % BLOCK_WORDS == 0
+                    if (excerpt.first_word and before < width and not is_cut[:start].all()) or (
+                        goes_on and len(source.words) - reached < width and not is_cut[end:].all()
+                    ):
+                        unfinished.add(excerpt.source_id)
+        return passages, sorted(unfinished)
+
+    def _hashed(self, texts: list[str], kmer_words: int = SEED_WORDS) -> Iterator[_Hashed]:
         words = split_words(texts, self._alphabet)
-        runs = [shingles(words, width) for width in (SEED_WORDS, self._min_words)]
+        runs = [shingles(words, width) for width in (kmer_words, self._min_words)]
         for row, origin in enumerate(words.origins):
             own = slice(words.bounds[row], words.bounds[row + 1])
             yield _Hashed(
@@ -258,9 +382,7 @@ class _Aligner:
         def accept(start: int, end: int, excerpt: _Excerpt, identity: float) -> None:
             if end - start >= width and not is_cut[start:end].all():
                 is_cut[start:end] = True
-                passages.append(
-                    (text.starts[start], text.ends[end - 1], excerpt.source_id, identity)
-                )
+                passages.append(_passage(text, start, end, excerpt, identity))
 
         source_words = [source.words for source in sources]
         chained = [
@@ -281,7 +403,36 @@ class _Aligner:
         )
         rest = np.flatnonzero((holders < 0) & ~has_new_seed)
         columns = text.windows[rest].view(np.int64), text.starts[rest], text.ends[rest + width - 1]
-        return passages, list(zip(*(values.tolist() for values in columns)))
+        return passages, list(zip(*(values.tolist() for values in (*columns, rest, rest + width))))
+
+
+def _passage(text: _Hashed, first: int, beyond: int, excerpt: _Excerpt, identity: float) -> tuple:
+    return text.starts[first], text.ends[beyond - 1], first, beyond, excerpt.source_id, identity
+
+
+def _common_runs(text: _Hashed, order: np.ndarray, source: _Hashed, width: int) -> list[Match]:
+    """Matches that cover every k-mer of a text that a source has. ``order`` sorts the text's.
+
+    A k-mer that the source repeats is matched on either side of where the last match leads.
+    """
+    low, high = (np.searchsorted(text.kmers, source.kmers, side, order) for side in ("left", "right"))
+    held: dict[tuple[int, int], list[int]] = {}
+    for source_at in np.flatnonzero(high > low).tolist():
+        held.setdefault((low[source_at], high[source_at]), []).append(source_at)
+    hits = sorted((at, places) for (a, b), places in held.items() for at in order[a:b].tolist())
+    matches, last = [], Match(0, 0, 0)
+    for at, places in hits:
+        if at + width <= last.end:
+            continue
+        middle = bisect_right(places, last.source_start + at - last.start)
+        for source_at in places[max(middle - 1, 0) : middle + 1]:
+            length, room = 0, min(len(text.words) - at, len(source.words) - source_at)
+            while length < room and text.words[at + length] == source.words[source_at + length]:
+                length += 1
+            if length:
+                matches.append(Match(at, source_at, length))
+                last = max(last, matches[-1], key=lambda match: match.end)
+    return matches
 
 
 def _holders(hashes: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -313,7 +464,7 @@ def _excerpts(blocks: list[dict] | None) -> list[_Excerpt]:
     for number, block in enumerate(blocks or ()):
         runs.setdefault((block["source_id"], block["block"] - number), []).append(block)
     return [
-        _Excerpt(source_id, run[0]["block"] * _BLOCK_WORDS, "".join(part["words"] for part in run))
+        _Excerpt(source_id, run[0]["block"] * BLOCK_WORDS, "".join(part["words"] for part in run))
         for (source_id, _), run in runs.items()
     ]
 

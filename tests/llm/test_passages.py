@@ -95,6 +95,21 @@ def test_a_passage_whose_seeds_all_occurred_in_shorter_fragments_is_found(spark)
     assert [[span["source_ids"] for span in row["passages"]] for row in rows] == [[], [], [], [[2]]]
 
 
+def test_passages_with_evenly_spread_edits_are_cut_whole(spark):
+    # The edited copies are made up for the test.
+    sources = [prose(name, count) for name, count in zip("abcde", (404, 54, 71, 44, 50))]
+    copies = [
+        ["new" if at % 8 == 7 else word for at, word in enumerate(sources[0])],
+        ["new" if at % 5 == 4 else word for at, word in enumerate(sources[1])],
+        [word for at, word in enumerate(sources[2]) if at % 6 != 5],
+        [word for at in range(0, 44, 4) for word in ("new", *sources[3][at : at + 4])][1:],
+        ["new" if at % 5 == 2 else word for at, word in enumerate(sources[4])],
+    ]
+    rows = cut(spark, [*([*prose(n, 100), *own] for n, own in enumerate(sources)), *copies])
+    assert [row["passages"] for row in rows[:5]] == [[]] * 5
+    assert [row["text"] for row in rows[5:]] == [""] * 5
+
+
 def test_every_exactly_repeated_window_is_cut_among_shuffled_phrases(spark, as_if_large):
     draws = random.Random(0)
     phrases = [prose(f"p{number}", draws.randint(5, 35)) for number in range(9)]
