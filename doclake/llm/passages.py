@@ -10,10 +10,12 @@ windows of ``min_words`` in which no seed is new, and that no source explains, a
 hashes next. With that, no exact repeat is missed.
 
 Minimizers are too sparse for edited passages, so what is still uncut is searched again with seeds
-that every passage shares with its source; see ``seeding``. Where an alignment comes near the edge
-of an excerpt, the whole source is fetched.
+that every passage shares with its source; see ``seeding``. It is aligned with the first holders of
+these seeds, and what remains after that with every earlier document that holds seeds at both ends
+of it. Where an alignment comes near the edge of an excerpt, the whole source is fetched.
 """
 
+import math
 import string
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -126,7 +128,10 @@ def find_repeats(
         more = over_texts(prepare, _FURTHER_TYPE, "text", "cuts", "blocks").alias("found")
         return materialize(work.select("doc_id", F.xxhash64("text").alias("version"), more))
 
-    searches = [partial(_first_holders, least_shared=shape.least_shared)]
+    searches = [
+        partial(_first_holders, least_shared=shape.least_shared),
+        partial(_all_holders, min_words=min_words, min_identity=min_identity),
+    ]
     unfinished = []
     for holders in searches:
         cuts = _cuts(found)
@@ -191,6 +196,53 @@ def _first_holders(pieces: DataFrame, cuts: DataFrame, least_shared: int) -> Dat
     )
 
 
+def _all_holders(
+    pieces: DataFrame, cuts: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """The spans of all earlier documents that begin and end like an uncut stretch of a document.
+
+    Equal seeds first occurred in the same block, so that block names a piece in all its holders.
+    Joining on two pieces keeps the many holders of one short phrase from being paired.
+    """
+    shortest = min_words - 2 * seed_shape(min_words, min_identity).tail - 1
+    slack, first = math.ceil(min_words * (1 - min_identity)), F.col("block") * BLOCK_WORDS
+    origin = F.xxhash64("source_id", "block").alias("origin")
+    later = pieces.select("doc_id", "cell", origin, "first", "beyond")
+    origins = pieces.select("source_id", "block", origin, first, first + BLOCK_WORDS + min_words)
+    asked = _uncut(_stretches(later, shortest, 2 * min_words), cuts)
+    held = _stretches(later.union(origins.distinct()), shortest - slack, 2 * (min_words + slack))
+    length = F.col("beyond") - F.col("first")
+    asked = materialize(
+        asked.select("doc_id", "ends", F.col("gap").alias("least"), length.alias("most"))
+    )
+    held = materialize(
+        held.join(asked, "ends", "left_semi").withColumnRenamed("doc_id", "source_id")
+    )
+    return salted_join(asked, held, "ends", by="doc_id").where(
+        (F.col("source_id") < F.col("doc_id"))
+        & (F.col("gap") <= F.col("most") + 2 * slack)
+        & (F.col("least") <= length + 2 * slack)
+    )
+
+
+def _stretches(pieces: DataFrame, shortest: int, widest_gap: int) -> DataFrame:
+    """The spans from one piece to the same or another, with the ``gap`` between these ``ends``."""
+    cells = F.sequence("cell", F.floor((F.col("beyond") + widest_gap) / BLOCK_WORDS))
+    piece, left, right = F.struct("origin", "first", "beyond"), F.col("left"), F.col("right")
+    return (
+        pieces.select("doc_id", F.explode(cells).alias("cell"), piece.alias("left"))
+        .join(pieces.select("doc_id", "cell", piece.alias("right")), ["doc_id", "cell"])
+        .select(
+            "doc_id",
+            F.xxhash64(left.origin, right.origin).alias("ends"),
+            left.first.alias("first"),
+            right.beyond.alias("beyond"),
+            (right.first - left.beyond).alias("gap"),
+        )
+        .where((F.col("beyond") - F.col("first") >= shortest) & (F.col("gap") <= widest_gap))
+    )
+
+
 def minimizers(hashes: np.ndarray) -> np.ndarray:
     """The place of the smallest hash, the last of equals, in each window of ``SEED_WINDOW``."""
     low_bits = np.uint64(2**32 - 1)

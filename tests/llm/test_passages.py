@@ -95,6 +95,19 @@ def test_a_passage_whose_seeds_all_occurred_in_shorter_fragments_is_found(spark)
     assert [[span["source_ids"] for span in row["passages"]] for row in rows] == [[], [], [], [[2]]]
 
 
+def test_an_edited_passage_whose_seeds_all_occurred_in_shorter_fragments_is_found(spark):
+    # The edited copies are made up for the test.
+    whole, long = prose("whole", 55), prose("long", 404)
+    fragments = [whole[:45], whole[10:]] * 6 + [long[at : at + 30] for at in range(0, 400, 20)]
+    texts = [[*prose(n, 20), *words, *prose(-n - 1, 20)] for n, words in enumerate(fragments)]
+    edited = ["new" if at % 8 == 7 else word for at, word in enumerate(long)]
+    rows = cut(spark, [*texts, whole, long, [*whole[:27], "new", *whole[28:]], edited])
+    assert not any(row["passages"] for row in rows[:-2])
+    assert [(row["text"], row["passages"][0]["source_ids"]) for row in rows[-2:]] == [
+        ("", [len(texts)]), ("", [len(texts) + 1])
+    ]
+
+
 def test_passages_with_evenly_spread_edits_are_cut_whole(spark):
     # The edited copies are made up for the test.
     sources = [prose(name, count) for name, count in zip("abcde", (404, 54, 71, 44, 50))]
