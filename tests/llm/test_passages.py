@@ -4,6 +4,8 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -150,3 +152,38 @@ def test_odd_rows(spark):
         *((5, long), (6, "head  tail"), (7, spam), (8, " ")),
     ]
     assert passages.cut_repeats(corpus(spark, [])).isEmpty()
+
+
+def test_texts_that_share_only_stock_phrases_are_not_chained(monkeypatch):
+    chained = []
+    monkeypatch.setattr(passages, "chains", lambda matches: chained.append(matches) or [])
+    stock = prose("stock", 14)
+    text, *others = (" ".join([*stock, *prose(n, 30), *stock]) for n in range(40))
+    blocks = [{"source_id": n, "block": 0, "words": own} for n, own in enumerate([*others, text])]
+    passages._Aligner(50, 0.8).search_further([text], pa.array([None]), pa.array([blocks]))
+    assert len(chained) == 1
+
+
+@pytest.mark.parametrize("identity", [0.6, 0.8, 0.9, 1])
+def test_the_bound_on_edits_keeps_every_unchanged_word_of_a_passage(identity):
+    draws = random.Random(0)
+    for _ in range(300):
+        length = draws.randint(50, 70)
+        pairs = [(word, word) for word in draws.choices(range(draws.choice([9, 999])), k=length)]
+        for at in draws.sample(range(length), int(round(length * (1 - identity), 6))):
+            word, other = pairs[at][0], draws.randrange(999)
+            edits = [(word, other)], [(word, None)], [pairs[at], (None, other)]
+            pairs[at : at + 1] = draws.choice(edits)
+        sides = [[pair for pair in pairs if pair[side] is not None] for side in (0, 1)]
+        words = [np.array([pair[side] for pair in sides[side]], np.uint64) for side in (0, 1)]
+        for side in (0, 1):
+            possible = chaining.alignable(words[side], words[1 - side], identity, 50)
+            assert possible[[ours == theirs for ours, theirs in sides[side]]].all()
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(WORDS, WORDS, st.integers(0, 6))
+def test_no_reach_beats_the_best_cases(text, source, allowed):
+    side = tuple(text), tuple(source), allowed
+    for words, edits in chaining._reaches(*side):
+        assert any(words <= most and edits >= least for most, least in chaining._best_cases(*side))
