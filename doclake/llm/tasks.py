@@ -13,11 +13,9 @@ from pyspark.sql.types import DataType
 
 from doclake.functions.arrays import ColumnOrName
 from doclake.relational.keyed import spread
+from doclake.session import bound_batches
 
 BYTES_PER_SLICE = 384 * 1024
-BYTES_PER_BATCH = 3 * 1024 * 1024
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -44,7 +42,7 @@ def over_texts(
     Null texts are passed as empty ones, and bytes that are not UTF-8 as U+FFFD.
     """
     kind = to_arrow_type(DataType.fromDDL(returns))
-    _bound_batches(spark := SparkSession.active())
+    bound_batches(spark := SparkSession.active())
     # A worker keeps its copy of a broadcast value from one task to the next.
     prepared = spark.sparkContext.broadcast([])
 
@@ -74,7 +72,7 @@ def over_groups(
     gives the result's columns. Unlike ``applyInArrow`` this costs next to nothing per group.
     """
     result = to_arrow_schema(DataType.fromDDL(schema))
-    _bound_batches(rows.sparkSession)
+    bound_batches(rows.sparkSession)
 
     def offsets(batch: pa.RecordBatch) -> np.ndarray:
         values = [batch[key].to_numpy() for key in keys]
@@ -101,12 +99,3 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send texts to Python in small batches.
-
-    Each batch is held several times over, outside the executor's heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BYTES_PER_BATCH)

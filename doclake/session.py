@@ -19,8 +19,20 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+BYTES_PER_BATCH = 3 * 1024 * 1024
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def session_builder(app_name: str = "doclake") -> SparkSession.Builder:
     """A builder that leaves the master and all sizing to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts and files to Python in small batches.
+
+    Each batch is held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BYTES_PER_BATCH)

@@ -27,13 +27,13 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from doclake.hadoop import exists, qualified
 from doclake.relational.keyed import spread
 from doclake.scratch import materialize
+from doclake.session import BYTES_PER_BATCH, bound_batches
 
 SPLIT_BYTES = 16 * 1024 * 1024
 
 _OVERLAPPED_REQUESTS = 8
 _BYTES_PER_LINE_SEARCH = 64 * 1024
 _NAMES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 * 1024 * 1024
 _PLAIN_NAME = re.compile(r"[^/\x00]+")
 _URI = re.compile(r"(?s)(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?P<host>//[^/]*)?(?P<path>/.*)?")
 # Hadoop's names for object stores that Arrow knows under another scheme.
@@ -245,6 +245,7 @@ def _writing(
     rows = files.withColumns(
         {"content": F.col("content").cast("binary"), "_target": F.array(*names)}
     )
+    bound_batches(files.sparkSession)
     system.create_dir(own_folder)
     try:
         yield rows.mapInArrow(write, files.drop("content").schema)
@@ -261,7 +262,7 @@ def _with_bytes(
             for done, content in enumerate(contents_of(batch), start=1):
                 contents.append(content)
                 held += len(content or b"")
-                if held >= _BYTES_PER_BATCH or done == batch.num_rows:
+                if held >= BYTES_PER_BATCH or done == batch.num_rows:
                     part = batch.slice(done - len(contents), len(contents))
                     yield part.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,3 +204,21 @@ def test_scratch_files_lie_in_the_shared_folder_and_a_scope_removes_only_its_own
         trial = Warehouse.scratch(spark, {NOTES: notes(spark, (1, 1, "a"))})
     assert not inside.parent.exists() and not spark.catalog.databaseExists(f"{trial.prefix}raw")
     assert kept.count() == 3
+
+
+def test_files_reach_python_in_small_batches_once_a_folder_is_written(spark, tmp_path):
+    session, megabyte = spark.newSession(), 1024 * 1024
+    files = session.range(24, numPartitions=1).select(
+        F.col("id").cast("string").alias("file_name"),
+        F.rpad(F.col("id").cast("string"), megabyte, "x").alias("content"),
+    )
+    assert folders.write_files(files, str(tmp_path)) == 24
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    assert max(values(files.mapInArrow(sizes, "bytes long"), "bytes")) < 5 * megabyte
+    stored = folders.read_files(session, str(tmp_path))
+    assert tuples(stored.select("file_name", F.md5("content"))) == tuples(
+        files.select("file_name", F.md5("content"))
+    )
