@@ -17,6 +17,8 @@ SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 LINE_BREAK = r"\v\x1C-\x1E"
 ALPHANUMERIC = r"\p{L}\p{N}"
 
+_SEARCHED_TERMS = 32
+
 
 def decode(content: ColumnOrName) -> Column:
     """Bytes as strict UTF-8 text with CRLF and CR turned into LF; null if they are not UTF-8."""
@@ -66,6 +68,30 @@ def terms(text: ColumnOrName) -> Column:
     return F.coalesce(F.transform(runs, lambda run: F.lower(run)), no_strings())
 
 
+def count_held(asked: Column, texts: Column) -> Column:
+    """For each of the ``texts``, how many of the distinct terms ``asked`` it holds.
+
+    A few terms are searched for, which costs far less than taking the texts apart.
+    """
+
+    def by_search(spaced: Column) -> Column:
+        def count(line: Column) -> Column:
+            return F.size(F.filter(spaced, lambda term: line.contains(term)))
+
+        return F.transform(F.transform(texts, lambda one: _term_line(one)), count)
+
+    # Dropping the terms that no text holds keeps a very long list from being scanned per text.
+    def by_sets(lists: Column) -> Column:
+        return bind(
+            F.array_intersect(asked, F.flatten(lists)),
+            lambda kept: F.transform(lists, lambda own: F.size(F.array_intersect(kept, own))),
+        )
+
+    searched = bind(F.transform(asked, _between_spaces), by_search)
+    intersected = bind(F.transform(texts, lambda one: terms(one)), by_sets)
+    return F.when(F.size(asked) <= _SEARCHED_TERMS, searched).otherwise(intersected)
+
+
 def has_term(text: ColumnOrName) -> Column:
     return F.coalesce(column(text).rlike(f"[{ALPHANUMERIC}]"), F.lit(False))
 
@@ -90,3 +116,13 @@ def legible_share(text: ColumnOrName) -> Column:
         return F.try_divide(F.length(bound) - others, F.length(bound))
 
     return F.coalesce(bind(text, share), F.lit(0.0))
+
+
+def _term_line(text: Column) -> Column:
+    """A text's terms with only spaces around them. Naming a to z first makes the match faster."""
+    parted = F.regexp_replace(text, f"[^a-z {ALPHANUMERIC}]", " ")
+    return _between_spaces(F.coalesce(F.lower(parted), F.lit("")))
+
+
+def _between_spaces(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))

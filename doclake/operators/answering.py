@@ -1,6 +1,7 @@
 """From retrieved chunks to grounded prompts, cited answers and citation payloads."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -39,17 +40,24 @@ class ExtractiveModel:
     def draft(self) -> Column:
         def quote(asked: Column, passage: Column) -> Column:
             sentences = F.split(citations.without_markers(passage["chunk_text"]), _SENTENCE_BREAK)
-            sentence = bind(sentences, lambda bound: F.get(bound, _best_match(asked, bound)))
+            sentence = bind(
+                sentences, lambda own: F.get(own, _best_match(text.count_held(asked, own), own))
+            )
             return F.concat_ws(" ", text.clean(sentence), citations.marker(passage["position"]))
 
-        def from_best_passage(asked: Column) -> Column:
-            best = F.get("context", _best_match(asked, F.col("context.chunk_text")))
-            return bind(best, lambda passage: quote(asked, passage))
+        def from_best_passage(asked: Column, texts: Column, counts: Column) -> Column:
+            best = F.get("context", _best_match(counts, texts))
+            quotation = bind(best, lambda passage: quote(asked, passage))
+            if self.may_abstain:
+                return F.when(F.array_max(counts) > 0, quotation).otherwise(NO_EVIDENCE_ANSWER)
+            return quotation
 
-        quotation = bind(text.terms("question_text"), from_best_passage)
-        if self.may_abstain:
-            return F.when(has_evidence(), quotation).otherwise(NO_EVIDENCE_ANSWER)
-        return quotation
+        def from_passages(asked: Column, texts: Column) -> Column:
+            return bind(text.count_held(asked, texts), partial(from_best_passage, asked, texts))
+
+        return bind(
+            _asked_terms(), lambda asked: bind("context.chunk_text", partial(from_passages, asked))
+        )
 
 
 @dataclass(frozen=True)
@@ -127,9 +135,12 @@ def answer(
         "context",
         lambda passage: F.col("response_text").contains(citations.marker(passage["position"])),
     )
-    asked = F.array_distinct(text.terms("question_text"))
-    supported = F.array_intersect(asked, text.terms(F.array_join("_cited.chunk_text", " ")))
-    confidence = F.coalesce(F.try_divide(F.size(supported), F.size(asked)), F.lit(0.0))
+
+    def supported_share(asked: Column) -> Column:
+        supported = text.count_held(asked, F.array(F.array_join("_cited.chunk_text", " ")))[0]
+        return F.try_divide(supported, F.size(asked))
+
+    confidence = F.coalesce(bind(_asked_terms(), supported_share), F.lit(0.0))
     return (
         prompts.withColumn("_draft", model.draft())
         .withColumn("response_text", response)
@@ -162,24 +173,18 @@ def citation_payload() -> Column:
     return F.to_json(entries, {"ignoreNullFields": "false"})
 
 
-def _best_match(asked: Column, texts: Column) -> Column:
-    """The index of the first text that holds most of the asked terms; wordless texts come last."""
+def _asked_terms() -> Column:
+    return F.array_distinct(text.terms("question_text"))
 
-    def best(term_lists: Column, findable: Column) -> Column:
-        ranks = F.transform(
-            term_lists,
-            lambda terms, index: F.struct(
-                F.size(F.array_except(findable, terms)).alias("unmatched"),
-                (F.size(terms) == 0).alias("is_wordless"),
-                index.alias("index"),
-            ),
-        )
-        return F.array_min(ranks)["index"]
 
-    # Dropping the terms that no text holds keeps a very long question from being scanned per text.
-    return bind(
-        F.transform(texts, lambda one: text.terms(one)),
-        lambda lists: bind(
-            F.array_intersect(asked, F.flatten(lists)), lambda kept: best(lists, kept)
+def _best_match(counts: Column, texts: Column) -> Column:
+    """The index of the first of the bound texts with the greatest count; wordless ones come last."""
+    ranks = F.transform(
+        counts,
+        lambda count, index: F.struct(
+            (-count).alias("shortfall"),
+            ((count == 0) & ~text.has_term(texts[index])).alias("is_wordless"),
+            index.alias("index"),
         ),
     )
+    return F.array_min(ranks)["index"]

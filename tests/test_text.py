@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from doclake.functions import layout, text
 from doclake.functions.chunks import ChunkSize, token_windows
@@ -149,3 +150,26 @@ def test_chunks_of_any_size_are_exact_slices_that_cover_every_token(spark, size)
 def test_a_chunk_size_with_too_much_overlap_is_refused():
     with pytest.raises(ValueError):
         ChunkSize(10, 6)
+
+
+@pytest.mark.parametrize("further_terms", [0, 100])
+def test_counting_held_terms_equals_intersecting_them(spark, further_terms):
+    draws = random.Random(0)
+    pieces = [*"abAB1 .'-_\n", "Σ", "ς", "Α", "İ", "ß", "é", "e\u0301", "\u212a", "𐐀", "🙂", "²"]
+
+    def made_up():
+        return "".join(draws.choices(pieces, k=draws.randint(0, 12)))
+
+    padding = "".join(f" w{n}" for n in range(further_terms))
+    rows = [
+        {"question": (own := made_up()) + padding, "texts": [made_up(), None, own + made_up(), own]}
+        for _ in range(2_000)
+    ]
+    asked = F.array_distinct(text.terms("question"))
+    counted = frame(spark, "question string, texts array<string>", rows).select(
+        text.count_held(asked, F.col("texts")).alias("found"),
+        F.transform("texts", lambda one: F.size(F.array_intersect(asked, text.terms(one)))),
+    )
+    found, expected = zip(*(row.values() for row in records(counted)))
+    assert found == expected
+    assert sum(map(sum, found)) > 2_000
