@@ -1,12 +1,13 @@
 """Filtered top-k search that never forms a row per question and chunk.
 
 Questions and entries are routed to each other by equal keys. Each route is cut into tiles of
-bounded size, however large its share of the data. A task scores one tile as a matrix and returns
-only each question's best, and a last ranking merges the tiles.
+bounded size, however large its share of the data. A task scores one tile, as a matrix or through
+the holders of each term, and returns only each question's best. A last ranking merges the tiles.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from doclake.relational.joins import StoredLookup
 from doclake.relational.keyed import spread
 from doclake.scratch import materialize_measured
 
-# A full tile has a score matrix of 32 MB.
+# A full tile of vectors has a score matrix of 32 MB.
 ENTRIES_PER_TILE = 8192
 QUESTIONS_PER_TILE = 512
 SCORE_DECIMALS = 6
@@ -27,17 +28,35 @@ SCORE_DECIMALS = 6
 _QUESTION_FIELDS = ("query_id", "k", "business_unit", "doc_type", "effective_from", "effective_to")
 _ENTRY_FIELDS = ("chunk_id", "business_unit", "doc_type", "effective_date")
 _HITS = pa.schema([("query_id", pa.string()), ("chunk_id", pa.string()), ("score", pa.float64())])
+# Scores further apart than this differ after rounding too.
+_TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
+
+# For each question of a tile, its k and whether each entry passes its filters.
+_Demands = Iterator[tuple[int, np.ndarray]]
+# For each question, ascending rows of entries that include its k best, and their scores.
+_Contenders = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class Scorer(NamedTuple):
-    """The columns that a score needs, and a function giving it per question and entry.
+    """The columns that a score needs, and a function giving each question's contenders in a tile.
 
-    NaN marks an entry that does not match at all.
+    A scorer that holds no matrix takes tiles with a multiple of the questions and of the entries.
+    Each side is repeated for every cut of the other, so larger tiles shuffle less.
     """
 
     question_columns: tuple[str, ...]
     entry_columns: tuple[str, ...]
-    matrix: Callable[[pa.Table, pa.Table], np.ndarray]
+    contenders: Callable[[pa.Table, pa.Table, _Demands], _Contenders]
+    question_multiple: int = 1
+    entry_multiple: int = 1
+
+
+class _Postings(NamedTuple):
+    """The ascending rows of the entries that hold a term, its weights there, and the greatest."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    peak: float
 
 
 def best_matches(
@@ -60,8 +79,9 @@ def best_matches(
     def cuts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy(*route).agg(F.ceil(F.count("*") / size).alias(name))
 
-    shards = cuts(entries, ENTRIES_PER_TILE, "shard")
-    grid = StoredLookup(shards.join(cuts(searches, QUESTIONS_PER_TILE, "batch"), route), route)
+    shards = cuts(entries, ENTRIES_PER_TILE * scorer.entry_multiple, "shard")
+    batches = cuts(searches, QUESTIONS_PER_TILE * scorer.question_multiple, "batch")
+    grid = StoredLookup(shards.join(batches, route), route)
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         """Put each row into one of its own cuts, and repeat it for each cut of the other side."""
@@ -106,17 +126,17 @@ def _tile_hits(questions: pa.Table, entries: pa.Table, scorer: Scorer) -> pa.Tab
     if not questions.num_rows or not entries.num_rows:
         return _HITS.empty_table()
     entries = entries.sort_by("chunk_id")
-    scores = scorer.matrix(questions, entries)
-    admits = _filter_masks(entries)
-    asked, found = [], []
-    for row, question in enumerate(questions.select(_QUESTION_FIELDS).to_pylist()):
-        eligible = np.flatnonzero(admits(question) & ~np.isnan(scores[row]))
-        best = eligible[_first_largest(_rounded(scores[row, eligible]), question["k"])]
-        asked.append(np.full(len(best), row))
-        found.append(best)
-    asked, found = np.concatenate(asked), np.concatenate(found)
-    columns = [questions["query_id"].take(asked), entries["chunk_id"].take(found)]
-    return pa.table([*columns, _rounded(scores[asked, found])], schema=_HITS)
+    admits, fields = _filter_masks(entries), questions.select(_QUESTION_FIELDS).to_pylist()
+    demands = ((question["k"], admits(question)) for question in fields)
+    found, scores = [], []
+    for question, (rows, exact) in zip(fields, scorer.contenders(questions, entries, demands)):
+        rounded = _rounded(exact)
+        best = _first_largest(rounded, question["k"])
+        found.append(rows[best])
+        scores.append(rounded[best])
+    asked = np.arange(len(fields)).repeat(list(map(len, found)))
+    columns = [questions["query_id"].take(asked), entries["chunk_id"].take(np.concatenate(found))]
+    return pa.table([*columns, np.concatenate(scores)], schema=_HITS)
 
 
 def _filter_masks(entries: pa.Table) -> Callable[[dict], np.ndarray]:
@@ -152,27 +172,70 @@ def _rounded(scores: np.ndarray) -> np.ndarray:
     return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
 
 
-def _cosines(questions: pa.Table, entries: pa.Table) -> np.ndarray:
-    return directions(questions["question_vector"]) @ directions(entries["embedding_vector"]).T
+def _cosines(questions: pa.Table, entries: pa.Table, demands: _Demands) -> _Contenders:
+    matrix = directions(questions["question_vector"]) @ directions(entries["embedding_vector"]).T
+    for scores, (_, admitted) in zip(matrix, demands):
+        rows = np.flatnonzero(admitted & ~np.isnan(scores))
+        yield rows, scores[rows]
 
 
-def _sparse_products(questions: pa.Table, entries: pa.Table) -> np.ndarray:
+def _sparse_products(questions: pa.Table, entries: pa.Table, demands: _Demands) -> _Contenders:
     """Sum the products of positive term weights, in term order so that equal texts tie exactly."""
-    vocabulary = pc.list_flatten(questions["terms"]).unique().sort()
+    terms = pc.list_flatten(questions["terms"])
+    vocabulary = terms.unique().sort()
+    postings = _postings(entries, vocabulary)
+    numbers = pc.index_in(terms, vocabulary).to_numpy()
+    weights = pc.list_flatten(questions["weights"]).to_numpy()
+    bounds = np.append(0, np.cumsum(pc.list_value_length(questions["terms"]).to_numpy()))
+    for (start, end), (k, admitted) in zip(pairwise(bounds), demands):
+        own = dict(zip(numbers[start:end].tolist(), weights[start:end].tolist()))
+        asked = [(own[number], postings[number]) for number in sorted(own) if number in postings]
+        rows = _within_reach(asked, k, admitted)
+        scores = np.zeros(len(rows))
+        for weight, held in asked:
+            at = held.rows.searchsorted(rows, "right") - 1
+            scores += weight * held.weights[at] * (held.rows[at] == rows)
+        yield rows, scores
+
+
+def _postings(entries: pa.Table, vocabulary: pa.Array) -> dict[int, _Postings]:
+    """The holders of each term that has any, by its place in the vocabulary."""
+    term = pc.index_in(pc.list_flatten(entries["terms"]), vocabulary).fill_null(-1).to_numpy()
+    order = np.argsort(term, kind="stable")
+    bounds = np.searchsorted(term[order], np.arange(len(vocabulary) + 1))
+    rows = pc.list_parent_indices(entries["terms"]).to_numpy()[order]
+    weights = pc.list_flatten(entries["weights"]).to_numpy()[order]
+    return {
+        number: _Postings(rows[start:end], weights[start:end], float(weights[start:end].max()))
+        for number, (start, end) in enumerate(pairwise(bounds))
+        if start < end
+    }
+
 
-    def postings(side: pa.Table) -> zip:
-        term = pc.index_in(pc.list_flatten(side["terms"]), vocabulary).fill_null(-1).to_numpy()
-        order = np.argsort(term, kind="stable")
-        starts = np.searchsorted(term[order], np.arange(len(vocabulary)))
-        rows = pc.list_parent_indices(side["terms"]).to_numpy()[order]
-        weights = pc.list_flatten(side["weights"]).to_numpy()[order]
-        return zip(np.split(rows, starts)[1:], np.split(weights, starts)[1:])
+def _within_reach(asked: list[tuple[float, _Postings]], k: int, admitted: np.ndarray) -> np.ndarray:
+    """The admitted entries that may be among the ``k`` best (MaxScore; Turtle and Flood, 1995).
 
-    scores = np.zeros((questions.num_rows, entries.num_rows))
-    for (askers, asked), (holders, held) in zip(postings(questions), postings(entries)):
-        scores[np.ix_(askers, holders)] += np.outer(asked, held)
-    return np.where(scores > 0, scores, np.nan)
+    The weightiest terms are summed first. Once the rest can add little to a score that ``k``
+    entries have reached, their many holders are passed over.
+    """
+    sums, reached = np.zeros(len(admitted)), 0.0
+    rest = sum(weight * held.peak for weight, held in asked) + _TIE_MARGIN
+    for weight, held in sorted(asked, key=lambda term: -term[0] * term[1].peak):
+        raised = sums[held.rows] + weight * held.weights
+        sums[held.rows] = raised
+        rest -= weight * held.peak
+        if len(ahead := raised[(raised > reached) & admitted[held.rows]]) >= k:
+            reached = np.partition(ahead, -k)[-k]
+        if 3 * rest < reached:
+            break
+    return np.flatnonzero((sums > max(reached - rest, 0)) & admitted)
 
 
 COSINE = Scorer(("question_vector",), ("embedding_vector",), _cosines)
-TERM_WEIGHTS = Scorer(("terms", "weights"), ("terms", "weights"), _sparse_products)
+TERM_WEIGHTS = Scorer(
+    ("terms", "weights"),
+    ("terms", "weights"),
+    _sparse_products,
+    question_multiple=128,
+    entry_multiple=4,
+)

@@ -240,3 +240,59 @@ def test_generated_rows_do_not_depend_on_partitioning(spark):
             return tuples(generate_manifest(spark, 200, 7, date(2024, 6, 30)))
 
     assert generated("1") == generated("13")
+
+
+def weighted_terms(questions, chunks):
+    """Searches and entries with few distinct weights, some frequent terms and many ties."""
+    draws = random.Random(0)
+
+    def bag(size):
+        terms = sorted({f"t{int(draws.paretovariate(0.6))}" for _ in range(size)})
+        weights = [draws.choice([0.1, 0.3, 0.3000001]) * len(term) ** 3 for term in terms]
+        return {"terms": terms, "weights": weights, "business_unit": draws.choice([None, "a", "b"])}
+
+    searches = [
+        {"query_id": f"q{n}", "k": draws.choice([1, 5]), "levels": ["public"], **bag(6)}
+        for n in range(questions)
+    ]
+    entries = [{"chunk_id": f"c{n}", "sensitivity_level": "public", **bag(9)} for n in range(chunks)]
+    return searches, entries
+
+
+def term_matches(spark, searches, entries):
+    shared = "terms array<string>, weights array<double>, business_unit string, doc_type string"
+    asking = "query_id string, k int, levels array<string>, effective_from date, effective_to date"
+    held = "chunk_id string, sensitivity_level string, effective_date date"
+    sides = frame(spark, f"{asking}, {shared}", searches), frame(spark, f"{held}, {shared}", entries)
+    return tiles.best_matches(*sides, (), tiles.TERM_WEIGHTS)
+
+
+@pytest.mark.parametrize("entries_per_tile", [10, 1_000])
+def test_a_pruned_keyword_search_equals_scoring_every_pair(spark, monkeypatch, entries_per_tile):
+    monkeypatch.setattr(tiles, "ENTRIES_PER_TILE", entries_per_tile)
+    monkeypatch.setattr(tiles, "QUESTIONS_PER_TILE", 1)
+    searches, entries = weighted_terms(300, 400)
+    expected = []
+    for search in searches:
+        asked, scored = dict(zip(search["terms"], search["weights"])), []
+        for entry in entries:
+            score = 0.0
+            for term, weight in zip(entry["terms"], entry["weights"]):
+                score += asked.get(term, 0) * weight
+            if score and search["business_unit"] in (None, entry["business_unit"]):
+                scored.append((-int(score * 1e6 + 0.5) / 1e6, entry["chunk_id"]))
+        best = enumerate(sorted(scored)[: search["k"]], 1)
+        expected += [(search["query_id"], rank, chunk, -score) for rank, (score, chunk) in best]
+    assert sorted(tuples(term_matches(spark, searches, entries))) == sorted(expected)
+
+
+def test_thousands_of_keyword_searches_share_one_copy_of_the_entries(spark, monkeypatch):
+    grids = []
+
+    def recorded(rows, keys):
+        grids.append(joins.StoredLookup(rows, keys))
+        return grids[-1]
+
+    monkeypatch.setattr(tiles, "StoredLookup", recorded)
+    assert not term_matches(spark, *weighted_terms(5_000, 50)).isEmpty()
+    assert [tuples(grid.rows, "batch") for grid in grids] == [[(1,)]]
