@@ -37,16 +37,18 @@ _KMEANS_ITERATIONS = 10
 
 def train_cells(entries: DataFrame) -> DataFrame:
     """The centres of the regions and of the cells for every space of the stored ``entries``."""
-    vectors = entries.select("chunk_id", *SPACE, "embedding_vector")
-    regions = materialize(_fit(_at_top(vectors)))
-    in_regions = materialize(_descend(_nearest(_at_top(vectors), regions, "embedding_vector")))
-    return regions.unionByName(materialize(_fit(in_regions)))
+    return _trained(entries.select("chunk_id", *SPACE, "embedding_vector"))[0]
+
+
+def cluster(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``train_cells`` and then ``assign_cells`` give, finding each entry's region once."""
+    cells, in_regions = _trained(entries)
+    return cells, _in_cells(in_regions, cells)
 
 
 def assign_cells(entries: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the nearest ``cell`` of the nearest region to stored entries whose space has cells."""
-    in_regions = materialize(_descend(_nearest(_at_top(entries), cells, "embedding_vector")))
-    return _nearest(in_regions, cells, "embedding_vector").drop("region", "distance")
+    return _in_cells(_in_regions(entries, cells), cells)
 
 
 def spaces(cells: DataFrame) -> DataFrame:
@@ -151,6 +153,22 @@ def recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
     )
 
 
+def _trained(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The centres of both levels, and the entries with their regions."""
+    fitted = "chunk_id", *_GROUP, "embedding_vector"
+    regions = materialize(_fit(_at_top(entries).select(*fitted)))
+    in_regions = _in_regions(entries, regions)
+    return regions.unionByName(materialize(_fit(in_regions.select(*fitted)))), in_regions
+
+
+def _in_regions(entries: DataFrame, cells: DataFrame) -> DataFrame:
+    return materialize(_descend(_nearest(_at_top(entries), cells, "embedding_vector")))
+
+
+def _in_cells(in_regions: DataFrame, cells: DataFrame) -> DataFrame:
+    return _nearest(in_regions, cells, "embedding_vector").drop("region", "distance")
+
+
 def _at_top(rows: DataFrame) -> DataFrame:
     return rows.withColumn("region", F.lit(_TOP).cast("bigint"))
 

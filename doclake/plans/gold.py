@@ -164,7 +164,8 @@ def relabel_chunks(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
                 {"business_unit": F.col("new_unit"), "sensitivity_level": F.col("new_level")}
             )
         )
-        warehouse.upsert(table, relabelled, relabelled.select("chunk_id", table.partition_source))
+        stale = relabelled.select("chunk_id", table.partition_source)
+        warehouse.upsert(table, relabelled, stale, stored=True)
     return changes
 
 

@@ -75,7 +75,7 @@ def publish_index(warehouse: Warehouse, entries: DataFrame, cleared: Column | No
 
     Spaces that pass the test ``cleared`` go even without new entries. All others stay searchable.
     """
-    cells = vector_index.train_cells(entries)
+    cells, placed = vector_index.cluster(_as_rows(entries))
     renewed = StoredLookup(vector_index.spaces(cells).select(*SPACE, "regions"), SPACE)
     is_replaced = F.col("regions").isNotNull() | F.lit(cleared).eqNullSafe(True)
     old_entries, old_cells = (
@@ -84,9 +84,7 @@ def publish_index(warehouse: Warehouse, entries: DataFrame, cleared: Column | No
     )
     stale = old_entries.where(is_replaced).select("chunk_id").union(entries.select("chunk_id"))
     all_cells = materialize(old_cells.where(~is_replaced).select(cells.columns).union(cells))
-    warehouse.upsert(
-        tables.INDEX_ENTRIES, vector_index.assign_cells(_as_rows(entries), cells), stale
-    )
+    warehouse.upsert(tables.INDEX_ENTRIES, placed, stale)
     warehouse.overwrite(tables.INDEX_CELLS, all_cells)
 
 
@@ -108,11 +106,14 @@ def update_index(warehouse: Warehouse, entries: DataFrame, stale: DataFrame) ->
 
     They join the present cells. A space that has none, or has outgrown them, gets new ones.
     """
-    entries = materialize(entries)
-    known = StoredLookup(vector_index.spaces(warehouse.read(tables.INDEX_CELLS)), SPACE)
+    entries = materialize(_as_rows(entries))
+    cells = materialize(warehouse.read(tables.INDEX_CELLS))
+    known = StoredLookup(vector_index.spaces(cells), SPACE)
+    placed = vector_index.assign_cells(known.matching(entries), cells)
     if not (unknown := known.not_matching(entries)).isEmpty():
-        warehouse.append(tables.INDEX_CELLS, vector_index.train_cells(unknown))
-    placed = vector_index.assign_cells(_as_rows(entries), warehouse.read(tables.INDEX_CELLS))
+        new_cells, in_new_cells = vector_index.cluster(unknown)
+        warehouse.append(tables.INDEX_CELLS, new_cells)
+        placed = placed.unionByName(in_new_cells)
     warehouse.upsert(tables.INDEX_ENTRIES, placed, stale.select("chunk_id"))
 
     index = warehouse.read(tables.INDEX_ENTRIES)
@@ -142,7 +143,7 @@ def sync_index(warehouse: Warehouse, entries: DataFrame) -> int:
 def refresh_index(warehouse: Warehouse, manifest: DataFrame, model: str) -> None:
     """Bring the index in step with the stored tables, and mark the vectors of ``model`` ready."""
     served = Corpus(warehouse.read(tables.CHUNKS), warehouse.read(tables.EMBEDDINGS), manifest)
-    entries = materialize(indexable_entries(served))
+    entries = materialize(vector_status.with_norm(indexable_entries(served)))
     sync_index(warehouse, entries)
     _mark_ready(warehouse, entries.where(F.col("embedding_model") == model))
 
@@ -154,7 +155,8 @@ def search_index(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
 
 
 def _as_rows(entries: DataFrame) -> DataFrame:
-    return vector_status.with_norm(entries).withColumnRenamed("index_status", "previous_status")
+    measured = entries if "vector_norm" in entries.columns else vector_status.with_norm(entries)
+    return measured.withColumnRenamed("index_status", "previous_status")
 
 
 def _mark_ready(warehouse: Warehouse, entries: DataFrame) -> None:
@@ -162,4 +164,4 @@ def _mark_ready(warehouse: Warehouse, entries: DataFrame) -> None:
     pending = entries.where(F.col("index_status") == "pending")
     rows = restrict(warehouse.read(tables.EMBEDDINGS), pending, row_key).dropDuplicates(row_key)
     ready = materialize(rows.withColumn("index_status", F.lit("ready")))
-    warehouse.upsert(tables.EMBEDDINGS, ready, ready.select(*row_key, "document_id"))
+    warehouse.upsert(tables.EMBEDDINGS, ready, ready.select(*row_key, "document_id"), stored=True)

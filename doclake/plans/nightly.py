@@ -55,7 +55,7 @@ def update(
     vectors = materialize(embed_chunks(chunks, model, run_ts))
     report = materialize(gold.replace_chunks(warehouse, changed, chunks, manifest))
     _displace_namesakes(warehouse, chunks)
-    warehouse.upsert(tables.EMBEDDINGS, vectors)
+    warehouse.upsert(tables.EMBEDDINGS, vectors, stored=True)
     gold.record_served(warehouse, report)
 
     gold.relabel_chunks(warehouse, manifest)

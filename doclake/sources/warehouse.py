@@ -136,20 +136,28 @@ class Warehouse:
         """The rows whose key is not stored. It is only looked for in the row's own partitions."""
         return without_stored(rows, self.read_partitions(table, rows), table.key)
 
-    def upsert(self, table: Table, rows: DataFrame, stale: DataFrame | None = None) -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, stale: DataFrame | None = None, stored: bool = False
+    ) -> None:
         """Store ``rows`` in place of the stored rows that match a row of ``stale``.
 
         ``stale`` matches on all its columns and defaults to the keys of ``rows``. Only partitions
         that hold a stale row are rewritten, and if ``stale`` has the column that they derive from,
         no others are read. New rows are written before old ones go, so a stop between the steps
         leaves a repeat, which the next attempt removes, rather than a gap.
+
+        Rows that are ``stored`` outside the table, as by ``materialize``, are not copied first.
         """
         with scratch_scope(self.spark):
             if not self._partitions(table):
                 self.append(table, rows)
                 return
             partitions = F.collect_set(table.partitioning.column)
-            rows, arriving = materialize_measured(self._laid_out(table, rows), partitions)
+            rows = self._laid_out(table, rows)
+            if stored:
+                arriving = rows.agg(partitions).first()[0]
+            else:
+                rows, arriving = materialize_measured(rows, partitions)
             stale = rows.select(*table.key) if stale is None else stale
             self._replace_rows(table, stale, rows, arriving)
 

@@ -5,7 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from doclake.operators import vector_status
+from doclake.operators import vector_index, vector_status
 from doclake.operators.embedding import PythonModel
 from doclake.plans import indexing, nightly
 from doclake.queries.restated import sql_for
@@ -14,7 +14,15 @@ from doclake.sources import tables
 from doclake.sources.manifest_csv import delivered_lines
 from doclake.sources.snapshot import INPUT_SCHEMAS
 from doclake.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, crashing, data_files, run_sql, values, write_snapshot
+from tests.support import (
+    assert_same_rows,
+    crashing,
+    data_files,
+    run_sql,
+    tuples,
+    values,
+    write_snapshot,
+)
 
 
 def expected_index(folder, amended_folder):
@@ -39,6 +47,15 @@ def test_the_updated_index_matches_its_sql(result, snapshot, tmp_path):
     assert set(expected["is_new"].to_pylist()) == {True, False}
 
 
+def test_a_new_space_is_dealt_into_regions_once(warehouse, awkward, stored_plans):
+    entries = materialize(indexing.indexable_entries(awkward.corpus))
+    indexing.publish_index(warehouse, entries)
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in stored_plans) == 1
+    apart = vector_index.assign_cells(entries, vector_index.train_cells(entries))
+    index = warehouse.read(tables.INDEX_ENTRIES)
+    assert tuples(index, "chunk_id", "cell") == tuples(apart, "chunk_id", "cell") != []
+
+
 def test_a_stopped_run_is_resumed_and_a_second_one_writes_nothing(
     spark, awkward, snapshot, tmp_path
 ):
