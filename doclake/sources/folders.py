@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import batched
+from itertools import batched, repeat
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -200,13 +200,18 @@ def read_named_files(names: DataFrame, folder: str) -> DataFrame:
     return with_content(paths).where(F.col("content").isNotNull())
 
 
-def write_files(files: DataFrame, folder: str) -> int:
+def write_files(files: DataFrame, folder: str, dated: bool = False) -> int:
     """Write each row's ``content`` to its ``file_name`` in a folder and count the files.
 
     Other files are left alone. Each file is moved into place when it is complete, so a task that is
-    lost or overtaken by its retry leaves no half-written one.
+    lost or overtaken by its retry leaves no half-written one. If ``dated``, it appears with its
+    row's ``modified_ts``, which needs a folder on a mounted file system.
     """
-    with _writing(files.select("file_name", "content"), folder, F.col("file_name")) as written:
+    if dated and not _Locator(files.sparkSession).is_local(folder):
+        raise ValueError(f"cannot date files in {folder}")
+    dates = [F.unix_micros("modified_ts").alias("_micros")] if dated else []
+    rows = files.select("file_name", "content", *dates)
+    with _writing(rows, folder, F.col("file_name")) as written:
         return written.count()
 
 
@@ -223,13 +228,15 @@ def _writing(
     """The rows without ``content``. Computing them, within the block, writes the files."""
     system, inner = _Locator(files.sparkSession).folder(qualified(files.sparkSession, folder))
     own_folder = f"{inner}/_writing-{uuid.uuid4().hex}"
+    is_dated = "_micros" in files.columns
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Tasks that created their files in one folder would wait for each other's lock on it.
         system.create_dir(staging := f"{own_folder}/{uuid.uuid4().hex}")
         made = {inner}
         for batch in batches:
-            for parts, content in zip(batch["_target"].to_pylist(), batch["content"]):
+            dates = batch["_micros"].to_pylist() if is_dated else repeat(None)
+            for parts, content, date in zip(batch["_target"].to_pylist(), batch["content"], dates):
                 if not all(map(_PLAIN_NAME.fullmatch, parts)):
                     raise ValueError(f"not a plain file name: {parts[-1]!r}")
                 target = posixpath.join(inner, *parts)
@@ -239,6 +246,8 @@ def _writing(
                         made.add(parent)
                     with system.open_output_stream(f"{staging}/file") as stream:
                         stream.write(content.as_buffer())
+                    if date is not None:
+                        os.utime(f"{staging}/file", ns=(1000 * date,) * 2)
                     system.move(f"{staging}/file", target)
             yield batch.drop_columns(["_target", "content"])
 

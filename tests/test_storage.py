@@ -29,6 +29,16 @@ def notes(spark, *rows):
     return frame(spark, NOTES.schema, [{"id": i, "ts": at(day), "note": n} for i, day, n in rows])
 
 
+def test_dated_files_appear_with_their_own_time(spark, tmp_path):
+    rows = [{"file_name": f"{day}.txt", "content": b"x", "modified_ts": at(day)} for day in (1, 2)]
+    files = frame(spark, "landing_files", rows)
+    assert folders.write_files(files, str(tmp_path), dated=True) == 2
+    dates = files.select("file_name", F.unix_micros("modified_ts") * 1000).collect()
+    assert {path.name: path.stat().st_mtime_ns for path in tmp_path.iterdir()} == dict(dates)
+    with pytest.raises(ValueError, match="cannot date"):
+        folders.write_files(files, "s3a://bucket/folder", dated=True)
+
+
 def test_files_of_every_name_are_read_back_as_written(spark, awkward, tmp_path):
     folder = tmp_path / "100% #1"
     assert folders.write_files(awkward.files, str(folder)) == len(FILES)
