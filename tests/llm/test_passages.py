@@ -110,6 +110,25 @@ def test_an_edited_passage_whose_seeds_all_occurred_in_shorter_fragments_is_foun
     ]
 
 
+def test_pages_of_one_template_do_not_fetch_each_other(spark, monkeypatch):
+    # The pages are made up for the test. The last one's middle has no seed in common with any.
+    header, footer = prose("head", 14), prose("foot", 14)
+    fetched, fetch = [], passages._source_blocks
+    pages = [[*header, *prose(n, 30), *footer] for n in range(120)]
+    edited = ["new" if 14 <= at < 44 and at % 4 == 2 else word for at, word in enumerate(pages[77])]
+
+    def count_and_fetch(wanted, docs):
+        fetched.append(wanted.select("doc_id", "source_id").distinct().count())
+        return fetch(wanted, docs)
+
+    monkeypatch.setattr(passages, "_source_blocks", count_and_fetch)
+    monkeypatch.setattr(passages, "TILE_SIDE", 25)
+    rows = cut(spark, [*pages, edited])
+    assert not any(row["passages"] for row in rows[:-1])
+    assert (rows[-1]["text"], rows[-1]["passages"][0]["source_ids"]) == ("", [77])
+    assert max(fetched) <= len(rows)
+
+
 def test_passages_with_evenly_spread_edits_are_cut_whole(spark):
     # The edited copies are made up for the test.
     sources = [prose(name, count) for name, count in zip("abcde", (404, 54, 71, 44, 50))]
@@ -181,6 +200,20 @@ def test_the_bound_on_edits_keeps_every_unchanged_word_of_a_passage(identity):
             assert possible[[ours == theirs for ours, theirs in sides[side]]].all()
 
 
+@pytest.mark.parametrize("identity", [0.6, 0.8, 0.9, 1])
+def test_the_bound_on_a_crowd_keeps_the_source_of_a_passage(identity):
+    draws = random.Random(0)
+    for _ in range(300):
+        text = draws.choices(range(draws.choice([9, 999])), k=draws.randint(50, 70))
+        source, edits = list(text), int(round(len(text) * (1 - identity), 6))
+        for at in sorted(draws.sample(range(2, len(text) - 2), edits), reverse=True):
+            source[at : at + 1] = draws.choice([[], [1000], [1000, text[at]]])
+        texts = [np.array(words, np.uint64) for words in (text, source, range(2000, 2060))]
+        tables = chaining.holdings(texts, np.array([1, 2]))(0, [0, 1])
+        is_wanted = np.arange(len(text)) == draws.randrange(len(text))
+        assert chaining.spanning(*tables, (6, 44), is_wanted, identity, 50).tolist() == [True, False]
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(WORDS, WORDS, st.integers(0, 6))
 def test_no_reach_beats_the_best_cases(text, source, allowed):
