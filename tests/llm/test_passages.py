@@ -1,7 +1,8 @@
 """Chains and alignments equal their plain versions, and no exact repeat is missed."""
 
 import random
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doclake.llm import chaining, passages
+from doclake.llm import chaining, passages, seeding
 from doclake.llm.chaining import Alignment, Match
+from doclake.llm.words import shingles, spaced_alphabet, split_words
 from tests.llm.support import corpus, has_extras, prose
 from tests.support import records, tuples
 
@@ -220,3 +222,77 @@ def test_no_reach_beats_the_best_cases(text, source, allowed):
     side = tuple(text), tuple(source), allowed
     for words, edits in chaining._reaches(*side):
         assert any(words <= most and edits >= least for most, least in chaining._best_cases(*side))
+
+
+def stock_texts(count):
+    """Texts made up for the tests, of short phrases that each first occur in a text of its own."""
+    draws, phrases = random.Random(0), [prose(f"p{number}", 7) for number in range(40)]
+    return [*phrases, *(sum(draws.sample(phrases, 30), []) for _ in range(count))]
+
+
+def test_cuts_are_joined_to_documents_and_not_to_their_pairs_of_phrases(spark, monkeypatch):
+    texts, frame, joined = stock_texts(4), type(spark.range(0)), []
+    join = frame.join
+
+    def count_and_join(rows, other, *arguments):
+        if other.columns == ["doc_id", "cuts"]:
+            joined.append(rows.count())
+        return join(rows, other, *arguments)
+
+    monkeypatch.setattr(frame, "join", count_and_join)
+    assert not any(row["passages"] for row in cut(spark, texts))
+    assert 0 < max(joined) <= len(texts)
+
+
+def test_neighbouring_blocks_are_fetched_together(spark):
+    words, size = prose("long", 2000), seeding.BLOCK_WORDS
+    spans = [(1, 0, 2 * size, 20 * size), (2, 0, 0, 5), (2, 0, 1990, 2100)]
+    spans = spark.createDataFrame(spans, "doc_id long, source_id long, first int, beyond int")
+    wanted = passages._wanted_blocks(spans, 0)
+    fetched = records(passages._source_blocks(wanted, corpus(spark, [(0, " ".join(words))])))
+    assert {
+        row["doc_id"]: "".join(block["words"] for block in row["blocks"]).split() for row in fetched
+    } == {1: words[2 * size : 21 * size], 2: words[:size] + words[31 * size :]}
+    assert wanted.count() == 6
+
+
+def test_old_seeds_equal_a_plain_search_when_one_phrase_crowds_its_bucket(spark):
+    # The spam is made up for the test.
+    texts = [*stock_texts(3), ["buy"] * 3000, [*prose(0, 70), *["buy"] * 3000]]
+    docs = corpus(spark, reversed(list(enumerate(map(" ".join, texts))))).coalesce(1)
+    firsts, anchors, pieces, shared = {}, set(), defaultdict(list), Counter()
+    for doc_id, words in enumerate(texts):
+        kmers, _ = shingles(split_words([" ".join(words)], spaced_alphabet()), seeding.SEED_WORDS)
+        for at in seeding.minimizers(kmers).tolist():
+            if (first := firsts.setdefault(int(kmers[at]), (doc_id, at))) != (doc_id, at):
+                anchors.add((doc_id, *first, at))
+        for at, skip in product(range(len(words) - 5), (0, 1)):
+            tail = min(at + 4 + skip, len(words) - 2)
+            seed = (*words[at : at + 4], *words[tail : tail + 2])
+            source_id, source_at = firsts.setdefault(seed, (doc_id, at))
+            if source_id < doc_id:
+                pieces[doc_id, source_id, source_at // 64, at // 64].append(at)
+                shared[doc_id, source_id] += 1
+    rows = records(seeding.old_seeds(docs, seeding.seed_shape(50, 0.8)))
+
+    def flat(name):
+        return sorted((row["doc_id"], *item.values()) for row in rows for item in row[name])
+
+    assert flat("anchors") == sorted(anchors)
+    assert flat("pieces") == sorted(
+        (*key[:3], places[0], places[-1] + 6, shared[key[:2]]) for key, places in pieces.items()
+    )
+
+
+def test_the_holders_of_a_common_seed_are_never_in_memory_together(monkeypatch):
+    monkeypatch.setattr(seeding, "_REPEAT_BYTES_AT_ONCE", 1)
+    packs, bucket = [], np.zeros(100, np.uint32)
+    for ids in np.arange(2000)[::-1].reshape(-1, 100):
+        seeds = seeding._Seeds(np.zeros(100, np.uint64), ids, np.zeros(100, np.int32))
+        packs += seeding._packed(seeds, bucket, seeding._are_repeats(seeds, bucket, 4))
+    portions = list(seeding._portions([pa.concat_batches(packs).sort_by("are_repeats")]))
+    hits = [seeding._dense_hits(seeds, done) for _, seeds, done in portions]
+    assert max(len(seeds.ids) for _, seeds, _ in portions) < 120
+    assert sorted(pair for own in hits for pair in zip(own.ids, own.source_ids)) == [
+        (doc_id, 0) for doc_id in range(1, 2000)
+    ]
